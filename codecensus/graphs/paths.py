@@ -1,0 +1,58 @@
+"""Shortest chains along directed edges."""
+
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from codecensus.storage.scratch import checkpointed, scratch_table
+
+
+def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``(node, hops, seed)`` for each node that a ``node`` of ``seeds`` reaches.
+
+    Of equally near seeds the smallest is named. All seeds advance together, one hop per step.
+    """
+    reached = frontier = seeds.select("node", F.lit(0).alias("hops"), F.col("node").alias("seed"))
+    for hops in count(1):
+        step = frontier.join(edges.toDF("node", "next"), "node").select("next", F.lit(hops), "seed")
+        reached = checkpointed(
+            reached.union(step)
+            .groupBy("node")
+            .agg(F.min(F.struct("hops", "seed")).alias("nearest"))
+            .select("node", "nearest.*")
+        )
+        frontier = reached.where(F.col("hops") == hops)
+        if frontier.isEmpty():
+            return reached
+
+
+def shortest_chains(edges: DataFrame) -> DataFrame:
+    """``(src, dst, hops)`` for each pair of different nodes that a chain connects.
+
+    Each step extends only the longest chains found so far. While there are many of those, they
+    advance by one edge, which keeps repeated discoveries few. When there are no more of them
+    than edges, they leap by whole known chains, so a long thin graph needs few steps.
+    """
+    direct = edges.where(F.col("src") != F.col("dst")).withColumn("hops", F.lit(1))
+    levels = [scratch_table(direct.distinct(), "chains")]
+    edge_count = frontier_size = levels[0].count()
+    longest = stride = 1
+    while frontier_size:
+        known = reduce(DataFrame.union, levels)
+        frontier = levels[-1].where(F.col("hops") == longest).select("src", "dst")
+        onward = known.where(F.col("hops") <= stride) if stride > 1 else levels[0]
+        found = (
+            frontier.toDF("src", "via")
+            .join(onward.toDF("via", "dst", "hops"), "via")
+            .where(F.col("src") != F.col("dst"))
+            .groupBy("src", "dst")
+            .agg((F.min("hops") + longest).alias("hops"))
+            .join(known, ["src", "dst"], "left_anti")
+        )
+        levels.append(scratch_table(found, "chains"))
+        longest += stride
+        frontier_size = levels[-1].where(F.col("hops") == longest).count()
+        stride = 2 * stride if frontier_size <= edge_count else 1
+    return reduce(DataFrame.union, levels)

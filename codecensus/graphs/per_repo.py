@@ -1,0 +1,117 @@
+"""Many separate graphs, one per repository: ``edges`` is ``(repo_key, src, dst)``.
+
+Nearly all such graphs are tiny, and iterating over the whole corpus for the sake of the deepest
+would shuffle all of them at every step. So graphs are measured first. One that has at most
+``max_task_rows`` edges and seeds is solved inside a task, after a single shuffle. The larger
+ones go through the distributed algorithms, with the same result.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from codecensus.graphs.cycles import strong_components
+from codecensus.graphs.paths import nearest_seeds
+from codecensus.operators.expansion import expand
+from codecensus.operators.skew import salted_join
+from codecensus.storage.scratch import checkpointed
+
+MAX_TASK_ROWS = 200_000
+
+
+def nearest_seeds_per_repo(
+    edges: DataFrame, seeds: DataFrame, max_task_rows: int = MAX_TASK_ROWS
+) -> DataFrame:
+    """``(repo_key, node, hops, seed)``: ``nearest_seeds`` for ``(repo_key, node)`` seeds."""
+    # A seed travels as an edge from nowhere.
+    links = edges.unionByName(seeds.withColumnRenamed("node", "dst"), allowMissingColumns=True)
+    small, large = _split_by_size(links, max_task_rows)
+    solved = expand(small, _search, "repo_key STRING, node STRING, hops INT, seed STRING")
+    if large is None:
+        return solved
+    is_seed = F.col("src.name").isNull()
+    reached = nearest_seeds(large.where(~is_seed), large.where(is_seed).select("dst").toDF("node"))
+    return solved.union(reached.select("node.repo_key", "node.name", "hops", "seed.name"))
+
+
+def cycles_per_repo(edges: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
+    """``(repo_key, node, first_node, size)`` for each node in a strong component of two or more."""
+    small, large = _split_by_size(edges, max_task_rows)
+    solved = expand(small, _cycles, "repo_key STRING, node STRING, first_node STRING, size BIGINT")
+    if large is None:
+        return solved
+    members = strong_components(large)
+    groups = members.groupBy("component").agg(
+        F.min("node.name").alias("first_node"), F.count("*").alias("size")
+    )
+    in_cycles = salted_join(members, groups.where(F.col("size") > 1), ["component"], ["node"])
+    return solved.union(in_cycles.select("node.repo_key", "node.name", "first_node", "size"))
+
+
+def _split_by_size(links: DataFrame, max_task_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The small graphs as one row each, and the large ones, if any, as one graph."""
+
+    def node(name: str) -> Column:
+        return F.struct("repo_key", F.col(name).alias("name")).alias(name)
+
+    def packed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("repo_key").agg(F.collect_list(F.array("src", "dst")).alias("links"))
+
+    links = checkpointed(links)
+    sizes = links.groupBy("repo_key").count()
+    large_repos = sizes.where(F.col("count") > max_task_rows).select("repo_key")
+    if large_repos.isEmpty():
+        return packed(links), None
+    small, large = (
+        salted_join(links, large_repos, ["repo_key"], ["src", "dst"], how)
+        for how in ("left_anti", "left_semi")
+    )
+    return packed(small), checkpointed(large.select(node("src"), node("dst")))
+
+
+def _search(repo_key: str, links: list[list[str | None]]) -> Iterator[tuple]:
+    """Breadth-first search. The queue stays sorted by seed, so the smallest seed wins ties."""
+    successors = _adjacency(links)
+    queue = [(seed, 0, seed) for seed in sorted(set(successors[None]))]
+    visited = set(successors[None])
+    for node, hops, seed in queue:
+        yield repo_key, node, hops, seed
+        for successor in successors[node]:
+            if successor not in visited:
+                visited.add(successor)
+                queue.append((successor, hops + 1, seed))
+
+
+def _cycles(repo_key: str, links: list[list[str]]) -> Iterator[tuple]:
+    """Kosaraju's algorithm: search backwards, starting from the node that finished last."""
+    successors = _adjacency(links)
+    predecessors = _adjacency([link[::-1] for link in links])
+    visited = set()
+    finished = [node for root, _ in links for node in _post_order(root, successors, visited)]
+    visited.clear()
+    for root in reversed(finished):
+        group = sorted(_post_order(root, predecessors, visited))
+        if len(group) > 1:
+            yield from ((repo_key, node, group[0], len(group)) for node in group)
+
+
+def _adjacency(links: list[list]) -> defaultdict[str | None, list[str]]:
+    successors = defaultdict(list)
+    for src, dst in links:
+        successors[src].append(dst)
+    return successors
+
+
+def _post_order(root: str, successors: dict, visited: set[str]) -> Iterator[str]:
+    """The unvisited nodes below ``root``, depth first, each after its successors."""
+    stack = [(root, False)]
+    while stack:
+        node, is_finished = stack.pop()
+        if is_finished:
+            yield node
+        elif node not in visited:
+            visited.add(node)
+            stack.append((node, True))
+            stack.extend((successor, False) for successor in successors[node])

@@ -1,0 +1,51 @@
+"""Running a small Python helper that turns one row, such as a URL or a folder, into many."""
+
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+BATCH_CHARACTERS = 16 << 20
+BATCH_ROWS = 10_000
+
+
+def spread_out(rows: DataFrame, count: int, rows_per_task: int) -> DataFrame:
+    """Repartition ``count`` rows that are tiny but costly, which Spark would put in one task.
+
+    All cores get work, and no task gets so much that losing it would be expensive.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(count, cores), count // rows_per_task)
+    return rows.repartition(tasks, *rows.columns)
+
+
+def expand(rows: DataFrame, read: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """Replace each row with the tuples that ``read(*row)`` yields, on the executors.
+
+    The tuples are passed on in batches of bounded size, so one row may stand for more data than
+    fits in memory.
+    """
+    spark_schema = StructType.fromDDL(schema)
+    arrow_row = pa.struct(to_arrow_schema(spark_schema))
+
+    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pointers = (row.values() for batch in batches for row in batch.to_pylist())
+        found = (item for pointer in pointers for item in read(*pointer))
+        for chunk in _bounded_chunks(found):
+            yield pa.RecordBatch.from_struct_array(pa.array(chunk, arrow_row))
+
+    return rows.mapInArrow(read_partition, spark_schema)
+
+
+def _bounded_chunks(items: Iterable[tuple]) -> Iterator[list[tuple]]:
+    chunk, characters = [], 0
+    for item in items:
+        chunk.append(item)
+        characters += sum(len(value) for value in item if isinstance(value, str))
+        if characters >= BATCH_CHARACTERS or len(chunk) >= BATCH_ROWS:
+            yield chunk
+            chunk, characters = [], 0
+    if chunk:
+        yield chunk

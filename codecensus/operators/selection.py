@@ -1,0 +1,55 @@
+"""Narrowing a huge table to the repositories or files that a run needs."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from codecensus.operators.skew import salted_join
+
+RowFilter = Callable[[DataFrame], DataFrame]
+
+MAX_LITERAL_KEYS = 200
+MAX_BROADCAST_BYTES = 64 << 20
+FILES_PER_TASK = 20_000
+_ROW_OVERHEAD_BYTES = 64
+
+
+def only_repos(
+    repos: DataFrame,
+    max_literal_keys: int = MAX_LITERAL_KEYS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> RowFilter:
+    """A filter that keeps the files of ``repos``, a stored table with one row per ``repo_key``.
+
+    The keys are measured first, and the cheapest method that fits is used. A few keys become a
+    predicate, with which Parquet skips whole row groups. More are broadcast. Only beyond that
+    are the files shuffled, with large repositories split by path.
+    """
+    keys = repos.select("repo_key")
+    count, size = _measure(keys)
+    if size > max_broadcast_bytes:
+        return lambda files: salted_join(
+            files, keys, ["repo_key"], ["path"], "left_semi", FILES_PER_TASK
+        )
+    if count > max_literal_keys:
+        return lambda files: files.join(F.broadcast(keys), "repo_key", "left_semi")
+    is_wanted = F.col("repo_key").isin([row.repo_key for row in keys.collect()])
+    return lambda files: files.where(is_wanted)
+
+
+def only_keys(keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> RowFilter:
+    """A filter for a table that is unique in the columns of ``keys``, and so has no hot key.
+
+    ``keys`` is broadcast if it measures small enough, and shuffled with the table otherwise.
+    """
+    _, size = _measure(keys)
+    wanted = F.broadcast(keys) if size <= max_broadcast_bytes else keys
+    return lambda rows: rows.join(wanted, keys.columns, "left_semi")
+
+
+def _measure(keys: DataFrame) -> tuple[int, int]:
+    """The number of rows, and about how many bytes they take in a hash table."""
+    width = sum(F.octet_length(F.col(name).cast("string")) for name in keys.columns)
+    count, size = keys.agg(F.count("*"), F.sum(width + _ROW_OVERHEAD_BYTES)).first()
+    return count, size or 0

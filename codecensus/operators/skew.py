@@ -1,0 +1,108 @@
+"""Joins, rankings and running sums that stay balanced when one key holds much of the data."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from codecensus.storage.scratch import checkpointed
+
+# Bounds the broadcast in salted_join. A key that is not among this many of the largest holds
+# under 0.01% of the rows, and is joined unsalted.
+MAX_HOT_KEYS = 10_000
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    rows_per_task: int = 1_000_000,
+) -> DataFrame:
+    """``rows.join(lookup, keys, how)`` with the hot keys of ``rows`` split over many tasks.
+
+    A key with more than ``rows_per_task`` rows is cut into slices by a hash of ``spread_by``,
+    and its ``lookup`` rows are repeated for each slice. ``rows`` is read twice, the first time
+    for its keys alone, so it should be stored data. Right and full outer joins are not possible.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join cannot be salted")
+    hot_keys = F.broadcast(
+        rows.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / rows_per_task).alias("slices"))
+        .where(F.col("slices") > 1)
+        .orderBy(F.desc("slices"), *keys)
+        .limit(MAX_HOT_KEYS)
+    )
+    slices = F.coalesce("slices", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot_keys, list(keys), "left").select(*side.columns, salt.alias("salt"))
+
+    sliced = with_salt(rows, F.pmod(F.xxhash64(*spread_by), slices))
+    repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return sliced.join(repeated, [*keys, "salt"], how).drop("salt")
+
+
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int
+) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in ``place``.
+
+    Spark applies a limit on ``row_number`` in every task before the shuffle, so even the
+    largest group contributes only ``k`` rows per task.
+    """
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= k)
+
+
+def running_weight(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], weight: Column
+) -> DataFrame:
+    """Add ``weight_before``, that of the group's earlier rows, and the whole ``group_weight``.
+
+    A plain window would sort each group in one task. Here the rows are cut into ranges, each
+    range is summed on its own, and only the ranges' totals meet. ``order`` must have no ties
+    within a group, and ``rows`` should be cheap to compute, because it is sampled first.
+    """
+    keyed = rows.withColumns({"_group": F.struct(F.lit(0), *group), "_weight": weight})
+    ranged = checkpointed(
+        keyed.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+    )
+    whole_group = Window.partitionBy("_group")
+    offsets = (
+        ranged.groupBy("_group", "_range")
+        .agg(F.sum("_weight").alias("_sum"))
+        .select(
+            "_group",
+            "_range",
+            (F.sum("_sum").over(whole_group.orderBy("_range")) - F.col("_sum")).alias("_offset"),
+            F.sum("_sum").over(whole_group).alias("group_weight"),
+        )
+    )
+    so_far = F.sum("_weight").over(Window.partitionBy("_group", "_range").orderBy(*order))
+    return ranged.join(offsets, ["_group", "_range"]).select(
+        *rows.columns,
+        (F.col("_offset") + so_far - F.col("_weight")).alias("weight_before"),
+        "group_weight",
+    )
+
+
+def rank_with_ties(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], unique_by: Sequence[str]
+) -> DataFrame:
+    """Add ``rows_below``, the group's rows strictly lower in ``order``, and ``group_rows``.
+
+    Each set of tied rows is followed by one extra row that carries their whole weight, so even
+    a value that most rows share is spread over many tasks. ``rows`` should be stored data.
+    """
+    ties = rows.groupBy(*group, *order).agg(F.count("*").alias("_tied"))
+    stacked = rows.unionByName(ties, allowMissingColumns=True)
+    weight = F.coalesce("_tied", F.lit(0))
+    return (
+        running_weight(stacked, group, [*order, "_tied", *unique_by], weight)
+        .where(F.col("_tied").isNull())
+        .drop("_tied")
+        .withColumnsRenamed({"weight_before": "rows_below", "group_weight": "group_rows"})
+    )
