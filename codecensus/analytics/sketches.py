@@ -58,6 +58,8 @@ def approx_common_lines(files: DataFrame, min_share: float = COMMON_LINE_SHARE)
             F.expr(f"approx_top_k_accumulate(line, {tracked})").alias("sketch"),
             F.count("*").alias("lines"),
         )
+        # Grouping by a constant gives no row for no input, where merging nothing would fail.
+        .groupBy(F.lit("corpus"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("lines").alias("lines"),

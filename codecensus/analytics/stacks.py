@@ -99,7 +99,8 @@ def frequent_library_sets(
         .agg(F.array(F.collect_list("package")).alias("sequence"))
     )
     # The miner rounds its share up to a count; aiming half a basket low makes that exact.
-    miner = PrefixSpan(minSupport=(needed - 0.5) / max(baskets.count(), 1), maxPatternLength=max_size)
+    share = (needed - 0.5) / max(baskets.count(), needed)
+    miner = PrefixSpan(minSupport=share, maxPatternLength=max_size)
     packages = F.sort_array(F.flatten("sequence"))
     return (
         miner.findFrequentSequentialPatterns(baskets)

@@ -13,8 +13,8 @@ from codecensus.functions import lines as line_rules
 
 def with_unix_endings(content: Column) -> Column:
     """The text with CRLF and CR turned into LF. Null content is an empty file."""
-    text = F.replace(F.coalesce(content, F.lit("")), F.lit("\r\n"), F.lit("\n"))
-    return F.replace(text, F.lit("\r"), F.lit("\n"))
+    converted = F.replace(F.replace(content, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    return F.when(content.contains("\r"), converted).otherwise(F.coalesce(content, F.lit("")))
 
 
 def physical_lines(content: Column) -> Column:
@@ -57,12 +57,13 @@ def line_kinds(lines: Column) -> Column:
 
 def imported_libraries(code: Column) -> Column:
     """The library of each import line, in order, repeats included."""
-    return F.array_compact(F.transform(code, line_rules.library))
+    return F.array_compact(F.transform(F.filter(code, line_rules.is_import), line_rules.library))
 
 
 def parameter_counts(lines: Column) -> Column:
     """The parameter count of each definition, also of those inside docstring regions."""
-    return F.array_compact(F.transform(lines, line_rules.parameter_count))
+    definitions = F.filter(lines, line_rules.is_definition)
+    return F.array_compact(F.transform(definitions, line_rules.parameter_count))
 
 
 def nesting_score(code: Column) -> Column:

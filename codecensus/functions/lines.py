@@ -1,8 +1,8 @@
 """The rules that the metrics apply to one physical line.
 
 They are heuristics on purpose: they give an answer for Python 2, for broken syntax and for
-generated code, and they keep new records comparable with those already stored. Several rules
-test for a plain substring first, which spares most lines the regular expression.
+generated code, and they keep new records comparable with those already stored. Some rules test
+for a plain substring first, which spares most lines the regular expression.
 """
 
 from pyspark.sql import Column
@@ -15,6 +15,7 @@ NOT_WHITE_SPACE = r"[^\x00-\x20]"
 INDENTATION = r"^[\x00-\x20]*+"
 IMPORT_LINE = INDENTATION + "(?:import|from)"
 LOOP_LINE = INDENTATION + "for"
+IMPORT_OR_LOOP_LINE = INDENTATION + "(?:import|from|for)"
 PARAMETER_LIST = r"^def[^(]*+\(([^)]*+)\)"
 # Only the last character of the left-hand word is matched, which keeps very long words linear.
 ASSIGNMENT = r"(?U)\w\W=\W++\w++"
@@ -57,7 +58,7 @@ def indent(line: Column) -> Column:
 
 def is_import(line: Column) -> Column:
     """Whether the text starts with ``import`` or ``from``; no word boundary is needed."""
-    return (line.contains("import") | line.contains("from")) & line.rlike(IMPORT_LINE)
+    return line.rlike(IMPORT_LINE)
 
 
 def library(line: Column) -> Column:
@@ -71,12 +72,17 @@ def is_bad_import(line: Column) -> Column:
     return ~F.rtrim(line).contains(" ") & is_import(line)
 
 
+def is_definition(line: Column) -> Column:
+    """Whether the line has ``def`` at column 0; methods and ``async def`` do not count."""
+    return line.startswith("def")
+
+
 def parameter_count(line: Column) -> Column:
-    """The parameters of a ``def`` at column 0; null for other lines and for empty brackets."""
+    """The number of a definition's parameters; null for other lines and for empty brackets."""
     parameters = F.regexp_extract(line, PARAMETER_LIST, 1)
     listed = F.rtrim(parameters, F.lit(","))
     count = F.when(listed == "", 0).otherwise(F.size(F.split(listed, ",")))
-    return F.when(line.startswith("def") & (parameters != ""), count)
+    return F.when(is_definition(line) & (parameters != ""), count)
 
 
 def assignment_count(line: Column) -> Column:
@@ -87,3 +93,7 @@ def assignment_count(line: Column) -> Column:
 def is_loop(line: Column) -> Column:
     """Whether the text starts with ``for``; no word boundary is needed."""
     return line.contains("for") & line.rlike(LOOP_LINE)
+
+
+def is_import_or_loop(line: Column) -> Column:
+    return line.rlike(IMPORT_OR_LOOP_LINE)

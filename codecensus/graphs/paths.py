@@ -1,12 +1,15 @@
 """Shortest chains along directed edges."""
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codecensus.storage.scratch import checkpointed, scratch_table
+from codecensus.storage.folders import BatchFolder
+from codecensus.storage.scratch import checkpointed, scratch_path
+
+# Leaping finds a pair up to about this many times as often as advancing edge by edge does.
+_THIN_CHAINS_PER_EDGE = 4
 
 
 def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -31,28 +34,29 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 def shortest_chains(edges: DataFrame) -> DataFrame:
     """``(src, dst, hops)`` for each pair of different nodes that a chain connects.
 
-    Each step extends only the longest chains found so far. While there are many of those, they
-    advance by one edge, which keeps repeated discoveries few. When there are no more of them
-    than edges, they leap by whole known chains, so a long thin graph needs few steps.
+    Each step extends only the longest chains found so far, and appends only the new pairs. While
+    those chains are many, they advance by one edge, which keeps repeated discoveries few. When
+    they are few, they leap by ever longer known chains, so a long thin graph needs few steps.
     """
-    direct = edges.where(F.col("src") != F.col("dst")).withColumn("hops", F.lit(1))
-    levels = [scratch_table(direct.distinct(), "chains")]
-    edge_count = frontier_size = levels[0].count()
-    longest = stride = 1
-    while frontier_size:
-        known = reduce(DataFrame.union, levels)
-        frontier = levels[-1].where(F.col("hops") == longest).select("src", "dst")
-        onward = known.where(F.col("hops") <= stride) if stride > 1 else levels[0]
+    direct = edges.where(F.col("src") != F.col("dst")).distinct().withColumn("hops", F.lit(1))
+    chains = BatchFolder(edges.sparkSession, scratch_path(edges.sparkSession, "chains"))
+    found, longest, stride, edge_count = direct, 1, 1, None
+    while True:
+        chains.append(found)
+        known = chains.read(direct.schema.toDDL())
+        frontier = known.where(F.col("hops") == longest).select("src", "dst")
+        frontier_size = frontier.count()
+        if not frontier_size:
+            return known
+        edge_count = edge_count or frontier_size
+        is_thin = frontier_size <= _THIN_CHAINS_PER_EDGE * edge_count
+        stride = min(2 * stride, longest) if is_thin else 1
         found = (
             frontier.toDF("src", "via")
-            .join(onward.toDF("via", "dst", "hops"), "via")
+            .join(known.where(F.col("hops") <= stride).toDF("via", "dst", "hops"), "via")
             .where(F.col("src") != F.col("dst"))
             .groupBy("src", "dst")
             .agg((F.min("hops") + longest).alias("hops"))
             .join(known, ["src", "dst"], "left_anti")
         )
-        levels.append(scratch_table(found, "chains"))
         longest += stride
-        frontier_size = levels[-1].where(F.col("hops") == longest).count()
-        stride = 2 * stride if frontier_size <= edge_count else 1
-    return reduce(DataFrame.union, levels)

@@ -3,6 +3,8 @@
 ``files`` is always ``(repo_key, path, content)``. Nothing in this module shuffles.
 """
 
+from functools import cache, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,13 +34,18 @@ def split_files(files: DataFrame) -> DataFrame:
     Expand these columns with ``explode_outer``: for a plain ``explode`` of a column Spark adds
     an is-not-empty filter below the projection, which splits every file again.
     """
+    return reduce(DataFrame.withColumns, _splitting_steps(), files).drop("content")
+
+
+@cache
+def _splitting_steps() -> tuple[dict[str, Column], ...]:
+    """Built once, since every part of an expression is a call into the JVM."""
     is_python = paths.has_suffix(F.col("path"))
-    lines = file_rules.physical_lines(F.when(is_python, F.col("content")))
+    lines = F.when(is_python, file_rules.physical_lines(F.col("content"))).otherwise(F.array())
     return (
-        files.withColumns({"is_python": is_python, "lines": lines})
-        .withColumn("code_in_place", file_rules.code_in_place(F.col("lines")))
-        .withColumn("code", F.array_compact("code_in_place"))
-        .drop("content")
+        {"is_python": is_python, "lines": lines},
+        {"code_in_place": file_rules.code_in_place(F.col("lines"))},
+        {"code": F.array_compact("code_in_place")},
     )
 
 

@@ -6,6 +6,8 @@ a huge repository is no more of a straggler than a small one. ``operators.totals
 six together.
 """
 
+from functools import cache, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,22 @@ COUNTERS = (
 
 def counted_files(files: DataFrame) -> DataFrame:
     """``split_files`` plus the ``COUNTERS``, distinct ``libraries`` and ``bad_import_lines``."""
-    lines, code, definitions = F.col("lines"), F.col("code"), F.col("parameter_counts")
+    return reduce(DataFrame.withColumns, _counting_steps(), split_files(files))
+
+
+@cache
+def _counting_steps() -> tuple[dict[str, Column], ...]:
+    lines, code = F.col("lines"), F.col("code")
+    definitions, imports_and_loops = F.col("parameter_counts"), F.col("imports_and_loops")
+    # One pass picks out the few lines that three of the rules have to look at.
+    selections = {
+        "parameter_counts": file_rules.parameter_counts(lines),
+        "imports_and_loops": F.filter(code, line_rules.is_import_or_loop),
+    }
+    bad_import_lines = F.when(
+        F.exists(imports_and_loops, line_rules.is_bad_import),
+        arrays.positions(F.col("code_in_place"), line_rules.is_bad_import),
+    )
     counts = {
         "python_files": F.col("is_python").cast("bigint"),
         "physical_lines": arrays.count(lines),
@@ -37,15 +54,11 @@ def counted_files(files: DataFrame) -> DataFrame:
         "definitions": arrays.count(definitions),
         "params": arrays.total(definitions),
         "assignments": arrays.total(lines, line_rules.assignment_count),
-        "nesting_score": file_rules.nesting_score(code),
-        "libraries": F.array_distinct(file_rules.imported_libraries(code)),
-        "bad_import_lines": arrays.positions(F.col("code_in_place"), line_rules.is_bad_import),
+        "nesting_score": file_rules.nesting_score(imports_and_loops),
+        "libraries": F.array_distinct(file_rules.imported_libraries(imports_and_loops)),
+        "bad_import_lines": bad_import_lines,
     }
-    return (
-        split_files(files)
-        .withColumn("parameter_counts", file_rules.parameter_counts(lines))
-        .withColumns(counts)
-    )
+    return selections, counts
 
 
 def file_nesting(files: DataFrame) -> DataFrame:

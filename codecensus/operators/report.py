@@ -87,7 +87,8 @@ def _records(repos: DataFrame, tallies: DataFrame) -> DataFrame:
 
 
 def _without_files(repos: DataFrame, checked: DataFrame) -> DataFrame:
-    checkouts = _by_checkout(checked.select("repo_key").distinct())
+    # In a fetched table a failed clone has a row too, but without a path.
+    checkouts = _by_checkout(checked.where(F.col("path").isNotNull()).select("repo_key").distinct())
     return repos.join(checkouts, "checkout_key", "left_anti")
 
 

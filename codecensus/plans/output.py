@@ -3,19 +3,26 @@
 from pyspark.sql import SparkSession
 
 from codecensus.operators.report import Analysis
+from codecensus.session import side_by_side
 from codecensus.storage.folders import BatchFolder, new_batch_name
 from codecensus.storage.results import ResultsFolder
+from codecensus.storage.scratch import checkpointed
 
 
 class ReportOutput:
     """``<path>/results`` with the records as JSON Lines, and ``<path>/diagnostics`` in Parquet."""
 
     def __init__(self, spark: SparkSession, path: str, trailing_commas: bool = False) -> None:
+        self._spark = spark
         self.results = ResultsFolder(spark, f"{path}/results", trailing_commas)
         self.diagnostics = BatchFolder(spark, f"{path}/diagnostics")
 
     def append(self, analysis: Analysis, batch: str | None = None) -> None:
-        """Add one run or micro-batch. Findings go first, so no record is ever without them."""
+        """Add one run or micro-batch. Records appear last, so none is without its findings."""
         batch = batch or new_batch_name()
-        self.diagnostics.append(analysis.diagnostics, batch)
-        self.results.append(analysis.records, batch)
+        records, _ = side_by_side(
+            self._spark,
+            lambda: checkpointed(analysis.records),
+            lambda: self.diagnostics.append(analysis.diagnostics, batch),
+        )
+        self.results.append(records, batch)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from codecensus import schemas
 from codecensus.operators.intake import repo_dedup, skip_processed
-from codecensus.operators.report import analyse
+from codecensus.operators.report import Analysis, analyse
 from codecensus.operators.results import with_repo_keys
 from codecensus.operators.selection import only_repos
 from codecensus.plans.output import ReportOutput
@@ -41,8 +41,10 @@ def run_resume(
         return with_repo_keys(output.results.read().limit(0))
 
     files = only_repos(pending)(read_source_files(spark, files_path))
+    analysis = analyse(messages, pending, files)
+    new_findings = analysis.diagnostics.subtract(output.diagnostics.read(schemas.DIAGNOSTICS))
     batch = new_batch_name()
-    output.append(analyse(messages, pending, files), batch)
+    output.append(Analysis(analysis.records, new_findings), batch)
     _mark_finished(output.results, finished)
     return with_repo_keys(output.results.read(batch))
 

@@ -72,7 +72,8 @@ FROM (
 
 def url_manifest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line of the uploaded CSV lists with its URL and verdict."""
-    return manifests.url_manifest_scan(read_table(spark, data_dir, "manifest_lines"))
+    lines = read_table(spark, data_dir, "manifest_lines")
+    return manifests.url_manifest_scan(lines).drop("line_text")
 
 
 def manifest_sample(spark: SparkSession, data_dir: str) -> DataFrame:

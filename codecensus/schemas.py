@@ -32,6 +32,8 @@ PROCESSED_REPOS = "repo_key STRING, instance_id BIGINT"
 
 RESULT_LINES = "instance_id BIGINT, line_no BIGINT, line_text STRING"
 
+DIAGNOSTICS = "reason STRING, arrival BIGINT, repo_key STRING, path STRING, line_no INT"
+
 REPO_LABELS = "repo_key STRING, category STRING, is_holdout BOOLEAN"
 
 STDLIB_MODULES = "module_name STRING"

@@ -19,7 +19,7 @@ def read_manifest_lines(spark: SparkSession, path: str, file_format: str = "csv"
 
 
 def url_manifest_scan(lines: DataFrame) -> DataFrame:
-    """``(manifest_id, line_no, repository_url, status)`` for every line below a header.
+    """``(manifest_id, line_no, repository_url, status, line_text)`` for all but the headers.
 
     The URL is the first field, and is set only where ``status`` is ``ok`` rather than
     ``malformed`` or ``bad_url``. Each line is judged on its own: Spark's CSV reader would drop
@@ -40,6 +40,7 @@ def url_manifest_scan(lines: DataFrame) -> DataFrame:
             "line_no",
             F.when(urls.is_usable(field), field).alias("repository_url"),
             status.otherwise("bad_url").alias("status"),
+            "line_text",
         )
     )
 
