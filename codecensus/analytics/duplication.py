@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codecensus.functions import arrays
-from codecensus.functions.digests import digest
+from codecensus.functions.digests import wide_hash
 from codecensus.operators.lines import FILE, python_files, split_files
 from codecensus.operators.skew import top_per_group
 
@@ -35,7 +35,7 @@ def duplicate_blocks(files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
     code = F.col("code")
     blocks = F.transform(
         arrays.one_to(F.size(code) - block_lines + 1),
-        lambda start: digest(F.array_join(F.slice(code, start, block_lines), "\n")),
+        lambda start: wide_hash(F.slice(code, start, block_lines)),
     )
 
     def located(line_numbers: Column) -> Column:
@@ -49,7 +49,7 @@ def duplicate_blocks(files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
         split_files(python_files(files))
         .select(*FILE, arrays.let(line_numbers, located).alias("blocks"))
         .select(*FILE, F.inline_outer("blocks"))
-        .groupBy("value", "repo_key")
+        .groupBy("value.high", "value.low", "repo_key")
         .agg(
             F.min(F.struct("path", F.col("first_at").alias("line_no"))).alias("first"),
             F.sum("copies").alias("occurrences"),

@@ -77,9 +77,8 @@ def _modules(files: DataFrame) -> DataFrame:
 
 
 def _edges(modules: DataFrame) -> DataFrame:
-    resolved = salted_join(
-        _wanted_packages(modules), _targets(modules), ["repo_key", "package_path"], ["path"]
-    )
+    wanted = checkpointed(_wanted_packages(modules))
+    resolved = salted_join(wanted, _targets(modules), ["repo_key", "package_path"], ["path"])
     is_package = F.col("target_path") == F.col("package_path")
     return (
         resolved.where(is_package | F.col("may_be_module"))

@@ -12,8 +12,9 @@ Only step 3 can lose a pair: one in 130 at a similarity of 0.8, one in 2,000 at
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from codecensus.functions.digests import HASH_HALVES, wide_hash
 from codecensus.operators.lines import python_files, split_files
-from codecensus.operators.skew import salted_join
+from codecensus.operators.skew import fan_out_join, salted_join
 from codecensus.storage.scratch import checkpointed
 
 MIN_SIMILARITY = 0.8
@@ -22,8 +23,6 @@ BANDS = 16
 HASHES_PER_BAND = 6
 LINES_PER_SHARD = 50_000
 
-_PARTNERS_PER_TASK = 1_000
-
 
 def similar_repos(
     files: DataFrame, min_lines: int = MIN_LINES, lines_per_shard: int = LINES_PER_SHARD
@@ -48,9 +47,8 @@ def similar_repos(
 def _possible_partners(lines: DataFrame, min_lines: int) -> DataFrame:
     """``(repo_key, set_id, size, shareable)``; ``shareable`` lines occur in another repository."""
     # An exclusive or ignores order, so this 128-bit digest needs no sort of the set.
-    set_id = F.struct(
-        *(F.bit_xor(F.xxhash64(F.lit(half), "line")).alias(half) for half in ("high", "low"))
-    )
+    line_hash = wide_hash(F.col("line"))
+    set_id = F.struct(*(F.bit_xor(line_hash[half]).alias(half) for half in HASH_HALVES))
     sizes = lines.groupBy("repo_key").agg(set_id.alias("set_id"), F.count("*").alias("size"))
     # Colliding hashes only make a line look shared, which errs towards keeping a repository.
     private = (
@@ -83,7 +81,7 @@ def _propose(set_lines: DataFrame) -> DataFrame:
     first, second = members.toDF("a", "bucket"), members.toDF("b", "bucket")
     best_case = _jaccard(F.least("a.shareable", "b.shareable"))
     return (
-        salted_join(first, second, ["bucket"], ["a"], rows_per_task=_PARTNERS_PER_TASK)
+        fan_out_join(first, second, ["bucket"], ["a"])
         .where((F.col("a.set_id") < F.col("b.set_id")) & (best_case >= MIN_SIMILARITY))
         .select("a", "b")
         .distinct()
@@ -126,9 +124,7 @@ def _as_repos(set_pairs: DataFrame, repos: DataFrame) -> DataFrame:
     pairs = set_pairs
     for side in ("a", "b"):
         members = repos.select("set_id", "repo_key").toDF(f"set_{side}", f"repo_{side}")
-        pairs = salted_join(
-            members, pairs, [f"set_{side}"], [f"repo_{side}"], rows_per_task=_PARTNERS_PER_TASK
-        )
+        pairs = fan_out_join(members, pairs, [f"set_{side}"], [f"repo_{side}"])
     is_counted = (F.col("set_a") != F.col("set_b")) | (F.col("repo_a") < F.col("repo_b"))
     return pairs.where(is_counted).select(
         F.least("repo_a", "repo_b").alias("repo_a"),

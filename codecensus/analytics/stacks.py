@@ -7,7 +7,7 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codecensus.operators.skew import salted_join, top_per_group
+from codecensus.operators.skew import fan_out_join, salted_join, top_per_group
 from codecensus.storage.scratch import checkpointed
 
 MIN_REPOS = 3
@@ -15,7 +15,6 @@ MIN_SUPPORT = Fraction(1, 200)
 MAX_SET_SIZE = 4
 
 _USE = ["repo_key", "package"]
-_PACKAGES_PER_TASK = 1_000
 
 
 def frequent_pairs(uses: DataFrame, min_repos: int = MIN_REPOS) -> DataFrame:
@@ -35,7 +34,7 @@ def frequent_pairs(uses: DataFrame, min_repos: int = MIN_REPOS) -> DataFrame:
 
     first, second = narrow.toDF("repo_key", "package_a"), narrow.toDF("repo_key", "package_b")
     discovered = (
-        salted_join(first, second, ["repo_key"], ["package_a"], rows_per_task=_PACKAGES_PER_TASK)
+        fan_out_join(first, second, ["repo_key"], ["package_a"])
         .where(F.col("package_a") < F.col("package_b"))
         .groupBy("package_a", "package_b")
         .agg(F.count("*").alias("narrow_repos"))

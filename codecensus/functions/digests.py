@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HASH_HALVES = ("high", "low")
+
 _DIGEST_BYTES = 32
 
 
@@ -14,3 +16,11 @@ def digest(text: Column) -> Column:
 def short_key(text: Column) -> Column:
     """At most 32 bytes that identify the text: itself if shorter, otherwise its digest."""
     return F.when(F.octet_length(text) < _DIGEST_BYTES, text.cast("binary")).otherwise(digest(text))
+
+
+def wide_hash(value: Column) -> Column:
+    """A 128-bit hash as a struct of ``HASH_HALVES``, for where a digest per line is too slow.
+
+    The chance of an accidental collision among a trillion values is below one in 10**14.
+    """
+    return F.struct(*(F.xxhash64(F.lit(half), value).alias(half) for half in HASH_HALVES))

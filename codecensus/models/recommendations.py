@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from codecensus.analytics.stacks import frequent_pairs
 from codecensus.models.training import Evaluated
-from codecensus.operators.skew import running_weight, salted_join, top_per_group
+from codecensus.operators.skew import fan_out_join, running_weight, salted_join, top_per_group
 from codecensus.storage.scratch import checkpointed
 
 SUGGESTIONS = 10
@@ -78,7 +78,7 @@ def most_popular(uses: DataFrame, k: int) -> DataFrame:
 
 
 def _suggest(uses: DataFrame, popular: DataFrame, k: int) -> DataFrame:
-    by_rule = salted_join(uses, _rules(uses), ["package"], ["repo_key"]).select(
+    by_rule = fan_out_join(uses, _rules(uses), ["package"], ["repo_key"]).select(
         "repo_key", F.col("suggestion").alias("package"), "popularity", "confidence"
     )
     candidates = (

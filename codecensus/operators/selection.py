@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codecensus.operators.skew import salted_join
+from codecensus.session import side_by_side
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -27,29 +28,33 @@ def only_repos(
     are the files shuffled, with large repositories split by path.
     """
     keys = repos.select("repo_key")
-    count, size = _measure(keys)
-    if size > max_broadcast_bytes:
-        return lambda files: salted_join(
-            files, keys, ["repo_key"], ["path"], "left_semi", FILES_PER_TASK
-        )
-    if count > max_literal_keys:
+    size, values = _measure(keys, max_literal_keys)
+    if values is not None:
+        return lambda files: files.where(F.col("repo_key").isin(values))
+    if size <= max_broadcast_bytes:
         return lambda files: files.join(F.broadcast(keys), "repo_key", "left_semi")
-    is_wanted = F.col("repo_key").isin([row.repo_key for row in keys.collect()])
-    return lambda files: files.where(is_wanted)
+    return lambda files: salted_join(files, keys, ["repo_key"], ["path"], "left_semi", FILES_PER_TASK)
 
 
 def only_keys(keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> RowFilter:
     """A filter for a table that is unique in the columns of ``keys``, and so has no hot key.
 
-    ``keys`` is broadcast if it measures small enough, and shuffled with the table otherwise.
+    ``keys`` is broadcast if it measures small enough, and shuffled with the table otherwise. If
+    its first column has only a few values, they also become a predicate for the scan.
     """
-    _, size = _measure(keys)
+    leading = keys.columns[0]
+    size, values = _measure(keys, MAX_LITERAL_KEYS)
     wanted = F.broadcast(keys) if size <= max_broadcast_bytes else keys
-    return lambda rows: rows.join(wanted, keys.columns, "left_semi")
+    may_be_wanted = F.lit(True) if values is None else F.col(leading).isin(values)
+    return lambda rows: rows.where(may_be_wanted).join(wanted, keys.columns, "left_semi")
 
 
-def _measure(keys: DataFrame) -> tuple[int, int]:
-    """The number of rows, and about how many bytes they take in a hash table."""
+def _measure(keys: DataFrame, max_values: int) -> tuple[int, list | None]:
+    """About how many bytes the keys take in a hash table, and the first column's values if few."""
     width = sum(F.octet_length(F.col(name).cast("string")) for name in keys.columns)
-    count, size = keys.agg(F.count("*"), F.sum(width + _ROW_OVERHEAD_BYTES)).first()
-    return count, size or 0
+    size, values = side_by_side(
+        keys.sparkSession,
+        lambda: keys.agg(F.sum(width + _ROW_OVERHEAD_BYTES)).first()[0],
+        lambda: keys.select(keys.columns[0]).distinct().take(max_values + 1),
+    )
+    return size or 0, [row[0] for row in values] if len(values) <= max_values else None

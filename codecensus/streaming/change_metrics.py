@@ -17,6 +17,7 @@ from codecensus.operators.lines import FILE
 from codecensus.operators.metrics import counted_files
 from codecensus.operators.selection import only_keys
 from codecensus.plans.file_store import FileStore
+from codecensus.session import side_by_side
 from codecensus.sources.tables import read_source_files
 from codecensus.sources.topic import Endpoint
 from codecensus.storage.keyed_table import KeyedTable
@@ -43,8 +44,13 @@ class ChangeMetrics:
         if self._totals.exists():
             return
         added = counted_files(files.withColumn("sign", F.lit(1)))
-        self._files.create(files)
-        self._line_counts.create(_line_changes(added))
+        # Stored in order of repository, so that later batches can skip most of the table.
+        line_counts = _line_changes(added).repartitionByRange(*_LINE)
+        side_by_side(
+            files.sparkSession,
+            lambda: self._files.create(files),
+            lambda: self._line_counts.create(line_counts),
+        )
         gained = self._line_counts.read().select("repo_key", F.lit(1).alias("distinct_lines"))
         self._totals.create(_add_up(_counter_changes(added), gained))
 
