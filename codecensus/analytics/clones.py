@@ -14,7 +14,7 @@ from codecensus.functions import arrays, tokens
 from codecensus.functions.digests import digest
 from codecensus.graphs.components import connected_components
 from codecensus.operators.lines import FILE, LINE, python_files, split_files
-from codecensus.operators.skew import salted_join
+from codecensus.scaling.joins import salted_join
 from codecensus.storage.scratch import checkpointed, scratch_table
 
 # Shorter bodies, such as getters, look alike without having been pasted.

@@ -7,7 +7,7 @@ from codecensus.functions import arrays
 from codecensus.functions.digests import digest
 from codecensus.graphs.components import connected_components
 from codecensus.operators.lines import FILE, python_files, split_files
-from codecensus.operators.skew import salted_join
+from codecensus.scaling.joins import salted_join
 from codecensus.storage.scratch import checkpointed
 
 MIN_CODE_LINES = 10

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from codecensus.graphs.paths import shortest_chains
 from codecensus.graphs.rank import page_rank
 from codecensus.operators.packages import external_libraries
-from codecensus.operators.skew import salted_join
+from codecensus.scaling.joins import salted_join
 from codecensus.storage.scratch import checkpointed
 
 TOP_LEVEL_PACKAGE = r"^([^/]++)/__init__\.py\z"

@@ -9,8 +9,8 @@ from codecensus.functions import files as file_rules
 from codecensus.functions.metrics import duplication_percent, mean_or_zero
 from codecensus.operators.lines import python_files, split_files
 from codecensus.operators.metrics import counted_files
-from codecensus.operators.skew import rank_with_ties, running_weight
 from codecensus.operators.totals import sum_files
+from codecensus.scaling.ranks import rank_with_ties, running_weight
 from codecensus.storage.scratch import checkpointed
 
 NUMERIC_METRICS = (

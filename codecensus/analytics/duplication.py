@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from codecensus.functions import arrays
 from codecensus.functions.digests import wide_hash
 from codecensus.operators.lines import FILE, python_files, split_files
-from codecensus.operators.skew import top_per_group
+from codecensus.scaling.ranks import top_per_group
 
 TOP_LINES = 5
 BLOCK_LINES = 4
@@ -41,7 +41,7 @@ def duplicate_blocks(files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
     def located(line_numbers: Column) -> Column:
         return F.transform(
             arrays.value_counts(blocks),
-            lambda block: block.withField("first_at", F.element_at(line_numbers, block["first_at"])),
+            lambda block: block.withField("line_no", F.element_at(line_numbers, block["first_at"])),
         )
 
     line_numbers = arrays.positions(F.col("code_in_place"), F.isnotnull)
@@ -51,7 +51,7 @@ def duplicate_blocks(files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
         .select(*FILE, F.inline_outer("blocks"))
         .groupBy("value.high", "value.low", "repo_key")
         .agg(
-            F.min(F.struct("path", F.col("first_at").alias("line_no"))).alias("first"),
+            F.min(F.struct("path", "line_no")).alias("first"),
             F.sum("copies").alias("occurrences"),
             F.count("*").alias("files"),
         )

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codecensus.functions.files import physical_lines
-from codecensus.operators.changes import apply_changes, touched_repos
-from codecensus.operators.packages import external_libraries, package_uses
-from codecensus.operators.selection import only_repos
-from codecensus.operators.skew import rank_with_ties
+from codecensus.operators.changes import deciding_changes, touched_repos
+from codecensus.operators.lines import FILE
+from codecensus.operators.packages import external_libraries, file_names, package_uses
+from codecensus.scaling.ranks import rank_with_ties
+from codecensus.scaling.selection import only_repos
 from codecensus.storage.scratch import checkpointed
 
 REQUIREMENTS_FILE = "requirements.txt"
@@ -17,9 +18,9 @@ REQUIREMENT_NAME = r"^[A-Za-z][A-Za-z0-9_-]*"
 
 
 def library_popularity(files: DataFrame, stdlib: DataFrame) -> DataFrame:
-    """``(package, repos, files, repo_share, place)``; packages with equal ``repos`` share a place."""
+    """``(package, repos, files, repo_share, place)``; ties in ``repos`` share a place."""
     counts = checkpointed(
-        package_uses(files, stdlib)
+        package_uses(file_names(files), stdlib)
         .groupBy("package")
         .agg(F.count("*").alias("repos"), F.sum("files").alias("files"))
         .withColumn("rarity", -F.col("repos"))
@@ -60,11 +61,14 @@ def requirements_audit(files: DataFrame, stdlib: DataFrame) -> DataFrame:
 def library_changes(files: DataFrame, changes: DataFrame, stdlib: DataFrame) -> DataFrame:
     """``(repo_key, package, direction)``: the packages that the changes ``added`` or ``removed``.
 
-    Only repositories with a change are analysed.
+    Only repositories with a change are analysed, and their unchanged files only once.
     """
     touched = only_repos(checkpointed(touched_repos(changes)))(files)
-    before = external_libraries(touched, stdlib)
-    after = external_libraries(apply_changes(touched, changes), stdlib)
+    old_names = checkpointed(file_names(touched))
+    unchanged = old_names.join(changes.select(*FILE).distinct(), list(FILE), "left_anti")
+    rewritten = file_names(deciding_changes(changes).where(~F.col("is_deleted")))
+    before = package_uses(old_names, stdlib)
+    after = package_uses(unchanged.unionByName(rewritten), stdlib)
     direction = F.when(F.col("in_second"), "added").otherwise("removed")
     return (
         _compare(before, after, F.col("package"))

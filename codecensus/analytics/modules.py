@@ -7,7 +7,7 @@ from codecensus.functions import arrays, paths
 from codecensus.functions import lines as line_rules
 from codecensus.graphs.per_repo import cycles_per_repo, nearest_seeds_per_repo
 from codecensus.operators.lines import FILE, python_files, split_files
-from codecensus.operators.skew import salted_join
+from codecensus.scaling.joins import salted_join
 from codecensus.storage.scratch import checkpointed
 
 PACKAGE_FILE = "__init__.py"
@@ -114,9 +114,9 @@ def _wanted_packages(modules: DataFrame) -> DataFrame:
 def _targets(modules: DataFrame) -> DataFrame:
     """The file that answers for each ``package_path``: the package itself, or else a module."""
     path = F.col("path")
-    stem = F.left(path, F.length(path) - len(paths.PYTHON_SUFFIX))
+    stem = F.when(path.endswith(paths.PYTHON_SUFFIX), paths.without_suffix(path))
     as_package = F.when(paths.file_name(path) == PACKAGE_FILE, path)
-    as_module = F.when(path.endswith(paths.PYTHON_SUFFIX), F.concat(stem, F.lit(f"/{PACKAGE_FILE}")))
+    as_module = F.concat(stem, F.lit(f"/{PACKAGE_FILE}"))
     offers = F.posexplode(F.array(as_package, as_module)).alias("preference", "package_path")
     return (
         modules.select(*FILE, offers)

@@ -7,8 +7,8 @@ from codecensus.functions import paths, urls
 from codecensus.functions.metrics import duplication_percent, mean_or_zero
 from codecensus.operators.lines import python_files
 from codecensus.operators.metrics import counted_files, file_nesting
-from codecensus.operators.skew import top_per_group
 from codecensus.operators.totals import sum_files
+from codecensus.scaling.ranks import top_per_group
 from codecensus.storage.scratch import checkpointed
 
 HOTSPOTS = 3

@@ -1,6 +1,6 @@
 """Forks and lightly edited copies: pairs of repositories with nearly the same code lines.
 
-1. Repositories with equal sets of lines are collapsed into one *set*.
+1. Lines are reduced to 128-bit hashes, and repositories with equal lines become one *set*.
 2. A set with too many lines that no other repository has cannot be in a pair, and is dropped.
 3. MinHash bands propose pairs among the remaining sets.
 4. Every proposed pair is measured exactly, in shards, so no set has to fit in a task.
@@ -12,9 +12,9 @@ Only step 3 can lose a pair: one in 130 at a similarity of 0.8, one in 2,000 at
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codecensus.functions.digests import HASH_HALVES, wide_hash
-from codecensus.operators.lines import python_files, split_files
-from codecensus.operators.skew import fan_out_join, salted_join
+from codecensus.functions.digests import wide_hash
+from codecensus.operators.lines import code_lines
+from codecensus.scaling.joins import fan_out_join, pinned, salted_join
 from codecensus.storage.scratch import checkpointed
 
 MIN_SIMILARITY = 0.8
@@ -29,16 +29,16 @@ def similar_repos(
 ) -> DataFrame:
     """``(repo_a, repo_b, shared_lines, similarity)`` for a Jaccard similarity of 0.8 or more."""
     lines = checkpointed(
-        split_files(python_files(files))
-        .select("repo_key", F.explode_outer("code").alias("line"))
-        .where(F.col("line").isNotNull())
+        code_lines(files)
+        .select("repo_key", wide_hash(F.col("line")).alias("line"))
+        .select("repo_key", "line.high", "line.low")
         .distinct()
     )
     repos = checkpointed(_possible_partners(lines, min_lines))
     sets = repos.groupBy("set_id", "size").agg(
         F.min("repo_key").alias("repo_key"), F.min("shareable").alias("shareable")
     )
-    set_lines = checkpointed(salted_join(lines, sets, ["repo_key"], ["line"]).drop("repo_key"))
+    set_lines = checkpointed(salted_join(lines, sets, ["repo_key"], ["high"]).drop("repo_key"))
     similar_sets = _measure(_propose(set_lines), set_lines, lines_per_shard)
     equal_sets = sets.select("set_id", "set_id", "size", F.lit(1.0))
     return _as_repos(similar_sets.union(equal_sets), repos)
@@ -47,12 +47,11 @@ def similar_repos(
 def _possible_partners(lines: DataFrame, min_lines: int) -> DataFrame:
     """``(repo_key, set_id, size, shareable)``; ``shareable`` lines occur in another repository."""
     # An exclusive or ignores order, so this 128-bit digest needs no sort of the set.
-    line_hash = wide_hash(F.col("line"))
-    set_id = F.struct(*(F.bit_xor(line_hash[half]).alias(half) for half in HASH_HALVES))
+    set_id = F.struct(F.bit_xor("high").alias("high"), F.bit_xor("low").alias("low"))
     sizes = lines.groupBy("repo_key").agg(set_id.alias("set_id"), F.count("*").alias("size"))
-    # Colliding hashes only make a line look shared, which errs towards keeping a repository.
+    # Half the hash will do: a collision makes a line look shared, and so drops nothing.
     private = (
-        lines.groupBy(F.xxhash64("line"))
+        lines.groupBy("high")
         .agg(F.min("repo_key").alias("repo_key"), F.count("*").alias("repos"))
         .where(F.col("repos") == 1)
         .groupBy("repo_key")
@@ -69,12 +68,10 @@ def _possible_partners(lines: DataFrame, min_lines: int) -> DataFrame:
 
 def _propose(set_lines: DataFrame) -> DataFrame:
     """Pairs of sets ``a`` and ``b`` that agree on a whole band and whose sizes allow a match."""
-    line_hash = F.col("line_hash")
-    minima = [F.min(F.xxhash64(line_hash, F.lit(seed))) for seed in range(BANDS * HASHES_PER_BAND)]
+    minima = [F.min(F.xxhash64("high", F.lit(seed))) for seed in range(BANDS * HASHES_PER_BAND)]
     buckets = F.array(*(F.xxhash64(F.lit(band), *minima[band::BANDS]) for band in range(BANDS)))
     members = checkpointed(
-        set_lines.withColumn("line_hash", F.xxhash64("line"))
-        .groupBy(F.struct("set_id", "size", "shareable").alias("set"))
+        set_lines.groupBy(F.struct("set_id", "size", "shareable").alias("set"))
         .agg(buckets.alias("buckets"))
         .select("set", F.explode_outer("buckets").alias("bucket"))
     )
@@ -99,11 +96,9 @@ def _measure(pairs: DataFrame, set_lines: DataFrame, lines_per_shard: int) -> Da
         doublings = F.greatest(F.ceil(F.log2(F.col(size) / lines_per_shard)), F.lit(0))
         return F.pow(2, doublings).cast("bigint")
 
-    pieces = set_lines.groupBy("set_id", F.pmod(F.xxhash64("line"), shards("size"))).agg(
-        F.collect_list("line")
-    )
+    pieces = set_lines.groupBy("set_id", F.pmod("high", shards("size"))).agg(F.collect_list("low"))
     finer = F.sequence(F.lit(0), F.greatest(shards("a.size"), shards("b.size")) - 1)
-    matched = pairs.withColumn("shard", F.explode(finer))
+    matched = pinned(pairs.withColumn("shard", F.explode(finer)), "a", "b", "shard")
     for side in ("a", "b"):
         piece = {
             f"set_{side}": F.col(f"{side}.set_id"),

@@ -7,7 +7,8 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codecensus.operators.skew import fan_out_join, salted_join, top_per_group
+from codecensus.scaling.joins import fan_out_join, salted_join
+from codecensus.scaling.ranks import top_per_group
 from codecensus.storage.scratch import checkpointed
 
 MIN_REPOS = 3
@@ -97,7 +98,7 @@ def frequent_library_sets(
         .groupBy("repo_key")
         .agg(F.array(F.collect_list("package")).alias("sequence"))
     )
-    # The miner rounds its share up to a count; aiming half a basket low makes that exact.
+    # The miner takes the ceiling of share * baskets; aiming half a basket low makes that exact.
     share = (needed - 0.5) / max(baskets.count(), needed)
     miner = PrefixSpan(minSupport=share, maxPatternLength=max_size)
     packages = F.sort_array(F.flatten("sequence"))

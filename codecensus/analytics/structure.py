@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from codecensus.functions import lines as line_rules
 from codecensus.functions.files import with_unix_endings
 from codecensus.functions.paths import has_suffix
-from codecensus.operators.expansion import expand
 from codecensus.operators.lines import python_files, split_files
+from codecensus.scaling.expansion import expand
 
 LOOP_STATEMENT = line_rules.INDENTATION + "(?:for|while|async for) "
 COMMENT_LINE = line_rules.INDENTATION + line_rules.COMMENT
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 _SYNTAX_COUNTS = ("parsed_files", "failed_files", "functions", "params", "loops")
 # The fields in which a syntax node can hold statements.
@@ -50,7 +50,7 @@ def _loops_by_depth(code: Column) -> Column:
         return F.when(line["is_loop"], entered).otherwise(state(enclosing, before["counts"]))
 
     statements = F.transform(
-        F.filter(code, lambda line: ~(line.contains(line_rules.COMMENT) & line.rlike(COMMENT_LINE))),
+        F.filter(code, lambda line: ~line.rlike(COMMENT_LINE)),
         lambda line: F.struct(
             line_rules.indent(line).alias("indent"), line.rlike(LOOP_STATEMENT).alias("is_loop")
         ),

@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HASH_HALVES = ("high", "low")
-
 _DIGEST_BYTES = 32
 
 
@@ -19,8 +17,8 @@ def short_key(text: Column) -> Column:
 
 
 def wide_hash(value: Column) -> Column:
-    """A 128-bit hash as a struct of ``HASH_HALVES``, for where a digest per line is too slow.
+    """A 128-bit hash as a ``(high, low)`` struct, for where a digest per line is too slow.
 
     The chance of an accidental collision among a trillion values is below one in 10**14.
     """
-    return F.struct(*(F.xxhash64(F.lit(half), value).alias(half) for half in HASH_HALVES))
+    return F.struct(*(F.xxhash64(F.lit(half), value).alias(half) for half in ("high", "low")))

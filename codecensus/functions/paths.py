@@ -13,6 +13,10 @@ def has_suffix(path: Column, suffix: str = PYTHON_SUFFIX) -> Column:
     return path.rlike(rf"(?i){re.escape(suffix)}\z")
 
 
+def without_suffix(python_path: Column) -> Column:
+    return F.left(python_path, F.length(python_path) - len(PYTHON_SUFFIX))
+
+
 def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
@@ -31,5 +35,5 @@ def enclosing_folders(path: Column) -> Column:
 
 def top_level_name(path: Column) -> Column:
     """The name under which a Python file, or the package around it, is imported from the root."""
-    module = F.left(path, F.length(path) - len(PYTHON_SUFFIX))
-    return F.when(path.contains("/"), F.substring_index(path, "/", 1)).otherwise(module)
+    package = F.substring_index(path, "/", 1)
+    return F.when(path.contains("/"), package).otherwise(without_suffix(path))

@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not merges or not edges.isEmpty():
         merges.append(checkpointed(_merge_targets(edges, len(merges))))
-        edges = scratch_table(_contract(edges, merges[-1]), "components")
+        edges = scratch_table(_merged_edges(edges, merges[-1]), "components")
 
     roots = reduce(_through_later_merges, reversed(merges))
     if len(merges) <= _ORDERED_STEPS:
@@ -50,7 +50,7 @@ def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
+def _merged_edges(edges: DataFrame, targets: DataFrame) -> DataFrame:
     return (
         edges.join(targets.toDF("src", "a"), "src")
         .join(targets.toDF("dst", "b"), "dst")

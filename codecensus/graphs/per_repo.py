@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from codecensus.graphs.cycles import strong_components
 from codecensus.graphs.paths import nearest_seeds
-from codecensus.operators.expansion import expand
-from codecensus.operators.skew import salted_join
+from codecensus.scaling.expansion import expand
+from codecensus.scaling.joins import salted_join
 from codecensus.storage.scratch import checkpointed
 
 MAX_TASK_ROWS = 200_000

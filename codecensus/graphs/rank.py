@@ -1,34 +1,58 @@
 """PageRank with a fixed number of iterations."""
 
-from pyspark.sql import DataFrame, Observation
+from functools import reduce
+from itertools import batched
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from codecensus.scaling.joins import salted_join
 from codecensus.storage.scratch import checkpointed, scratch_table
 
+_STEPS_PER_CHECKPOINT = 5
+
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``(node, score)`` for each distinct ``node``. Nodes without edges share their score evenly.
 
-    A score is a ``base`` that all nodes have, plus what the node ``received`` along edges. Scores
-    sum to 1, which fixes the base. So the iterations touch only the edges, however many nodes
-    are isolated, and one number per iteration is all that leaves the executors.
+    In every iteration all nodes get the same *base* amount, and the rest of the score flows along
+    edges. A final score is therefore the sum, over ``k``, of the base of ``k`` iterations ago
+    times what walks of ``k`` edges deliver to the node. The walks need no global sum between
+    their steps and soon thin out; the bases follow afterwards, because scores always add up to 1.
     """
     node_count = max(nodes.count(), 1)
-    out_degrees = checkpointed(edges.groupBy("src").agg(F.count("*").alias("out_degree")))
-    links = scratch_table(edges.join(out_degrees, "src"), "links")
-
-    base = 1 / node_count
-    received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
-    for _ in range(iterations):
-        passed_on = damping * (base + F.coalesce("received", F.lit(0.0))) / F.col("out_degree")
-        totals = Observation()
-        received = checkpointed(
-            links.join(received.toDF("src", "received"), "src", "left")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(passed_on).alias("received"))
-            .observe(totals, F.sum("received").alias("received"))
-        )
-        base = (1 - (totals.get["received"] or 0.0)) / node_count
-
-    score = base + F.coalesce("received", F.lit(0.0))
-    return nodes.join(received, "node", "left").select("node", score.alias("score"))
+    walks = _walks(nodes, edges, iterations, damping)
+    delivered = dict(walks.groupBy("length").sum("weight").collect())
+
+    bases = []
+    for _ in range(iterations + 1):
+        flowing = sum(base * delivered.get(age, 0.0) for age, base in enumerate(bases, 1))
+        bases.insert(0, (1 - flowing) / node_count)
+
+    score = F.sum(F.col("weight") * F.lit(bases)[F.col("length")])
+    return walks.groupBy("node").agg(score.alias("score"))
+
+
+def _walks(nodes: DataFrame, edges: DataFrame, longest: int, damping: float) -> DataFrame:
+    """``(node, weight, length)``: what arrives over ``length`` edges if all nodes start at 1."""
+    shares = edges.groupBy("src").agg((damping / F.count("*")).alias("share"))
+    # Each step is both stored and joined on. Spark computes it once only if the two plans are the
+    # same, so the null checks that the join would add are made here for both.
+    links = scratch_table(salted_join(edges, shares, ["src"], ["dst"]), "links").where(
+        F.col("src").isNotNull() & F.col("dst").isNotNull()
+    )
+    latest = nodes.select("node", F.lit(1.0).alias("weight"), F.lit(0).alias("length"))
+    stored = [latest]
+    for lengths in batched(range(1, longest + 1), _STEPS_PER_CHECKPOINT):
+        steps = []
+        for _ in lengths:
+            latest = (
+                latest.withColumnRenamed("node", "src")
+                .join(links, "src")
+                .groupBy(F.col("dst").alias("node"), (F.col("length") + 1).alias("length"))
+                .agg(F.sum(F.col("weight") * F.col("share")).alias("weight"))
+            )
+            steps.append(latest)
+        stored.append(checkpointed(reduce(DataFrame.unionByName, steps)))
+        latest = stored[-1].where(F.col("length") == lengths[-1])
+    return reduce(DataFrame.unionByName, stored)

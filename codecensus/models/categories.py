@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from codecensus.models.training import Evaluated
 from codecensus.operators.packages import external_libraries
-from codecensus.operators.skew import salted_join
+from codecensus.scaling.joins import salted_join
 from codecensus.storage.scratch import checkpointed
 
 MAX_CATEGORIES = 100

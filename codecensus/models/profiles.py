@@ -10,6 +10,7 @@ from codecensus.models.training import SEED, in_fixed_order
 from codecensus.storage.scratch import checkpointed
 
 STYLES = 5
+REPO_STYLES = "repo_key STRING, cluster_no INT, distance DOUBLE"
 # The 99.9% point of the chi-squared distribution with five degrees of freedom.
 OUTLIER_SCORE = 20.515
 
@@ -39,7 +40,7 @@ def repo_style_clusters(files: DataFrame, styles: int = STYLES) -> DataFrame:
     profiles = scaled_profiles(files)
     count = profiles.count()
     if not count:
-        return profiles.select("repo_key", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
+        return files.sparkSession.createDataFrame([], REPO_STYLES)
     k_means = KMeans(k=styles, seed=SEED, maxIter=100, tol=0.01, predictionCol="cluster_no")
     model = k_means.fit(in_fixed_order(profiles, count))
     assigned = checkpointed(model.transform(profiles))
@@ -63,7 +64,7 @@ def repo_metric_outliers(files: DataFrame, threshold: float = OUTLIER_SCORE) ->
     whitening = (directions[:, varies] / np.sqrt(variances[varies])).T
 
     def along(direction: np.ndarray) -> Column:
-        return sum(value * weight for value, weight in zip(features, direction.tolist(), strict=True))
+        return sum(features[at] * float(direction[at]) for at in _FEATURES)
 
     score = sum((along(direction) ** 2 for direction in whitening), F.lit(0.0))
     scored = profiles.select("repo_key", score.alias("score"))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from codecensus.analytics.stacks import frequent_pairs
 from codecensus.models.training import Evaluated
-from codecensus.operators.skew import fan_out_join, running_weight, salted_join, top_per_group
+from codecensus.scaling.joins import fan_out_join, salted_join
+from codecensus.scaling.ranks import running_weight, top_per_group
 from codecensus.storage.scratch import checkpointed
 
 SUGGESTIONS = 10

@@ -1,4 +1,4 @@
-"""Applying a log of file changes to a table of files.
+"""Reading a log of file changes.
 
 ``changes`` is ``(change_id, repo_key, path, is_deleted, content, changed_at)``. Changes may be
 repeated and may be received out of order; every change is newer than the stored file.
@@ -25,12 +25,5 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(files: DataFrame, changes: DataFrame) -> DataFrame:
-    """``files`` as the changes leave them."""
-    changed = deciding_changes(changes).where(~F.col("is_deleted")).select(*FILE, "content")
-    untouched = files.join(changes.select(*FILE).distinct(), list(FILE), "left_anti")
-    return untouched.unionByName(changed)
-
-
 def touched_repos(changes: DataFrame) -> DataFrame:
     return changes.select("repo_key").distinct()

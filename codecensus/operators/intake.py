@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from codecensus.functions import urls
 from codecensus.functions.urls import Identity
-from codecensus.operators.skew import salted_join
+from codecensus.scaling.joins import salted_join
 from codecensus.storage.scratch import checkpointed
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codecensus.functions import paths
-from codecensus.operators.lines import python_files
+from codecensus.operators.lines import FILE, python_files
 from codecensus.operators.metrics import counted_files
 
 PACKAGE_NAME = r"^[A-Za-z_][A-Za-z0-9_]*"
@@ -18,18 +18,21 @@ def imported_packages(libraries: Column) -> Column:
     return F.array_except(names, F.lit(list(NOT_PACKAGES)))
 
 
-def package_uses(files: DataFrame, stdlib: DataFrame) -> DataFrame:
-    """``(repo_key, package, files)``: each third-party package and how many files import it.
-
-    Every file also reports its own top-level name, so one aggregate both counts the imports and
-    recognises the repository's own modules. ``stdlib`` has a ``module_name`` column.
-    """
+def file_names(files: DataFrame) -> DataFrame:
+    """``(repo_key, path, names)``: a Python file's own top-level name, then its packages."""
     own_name = paths.top_level_name(F.col("path"))
     names = F.concat(F.array(own_name), imported_packages(F.col("libraries")))
+    return counted_files(python_files(files)).select(*FILE, names.alias("names"))
+
+
+def package_uses(names: DataFrame, stdlib: DataFrame) -> DataFrame:
+    """``(repo_key, package, files)`` from ``file_names``: how many files import each package.
+
+    One aggregate both counts the imports and recognises the repository's own modules.
+    ``stdlib`` has a ``module_name`` column.
+    """
     return (
-        counted_files(python_files(files))
-        .select("repo_key", names.alias("names"))
-        .select("repo_key", F.posexplode_outer("names").alias("at", "package"))
+        names.select("repo_key", F.posexplode_outer("names").alias("at", "package"))
         .groupBy("repo_key", "package")
         .agg(F.count("*").alias("files"), F.bool_or(F.col("at") == 0).alias("is_own"))
         .where(~F.col("is_own"))
@@ -40,4 +43,4 @@ def package_uses(files: DataFrame, stdlib: DataFrame) -> DataFrame:
 
 def external_libraries(files: DataFrame, stdlib: DataFrame) -> DataFrame:
     """The distinct ``(repo_key, package)`` pairs; elsewhere this table is called ``uses``."""
-    return package_uses(files, stdlib).drop("files")
+    return package_uses(file_names(files), stdlib).drop("files")

@@ -9,8 +9,8 @@ from codecensus.functions import urls
 from codecensus.functions.metrics import metric_columns
 from codecensus.operators.lines import FILE
 from codecensus.operators.metrics import counted_files
-from codecensus.operators.skew import salted_join
 from codecensus.operators.totals import repo_totals, tally_files
+from codecensus.scaling.joins import salted_join
 from codecensus.storage.scratch import checkpointed
 
 
@@ -22,9 +22,26 @@ class Analysis:
     diagnostics: DataFrame
 
 
+def locate(repos: DataFrame, remotes: DataFrame | None = None) -> DataFrame:
+    """Add ``checkout_key``, the ``repo_key`` under which a repository's files are stored.
+
+    That is its own key, unless ``remotes`` maps each ``remote_url`` to a ``checkout_key``.
+    """
+    if remotes is None:
+        return repos.withColumn("checkout_key", urls.without_trailing_slashes(F.col("repo_key")))
+    remote_url = urls.without_trailing_slashes(F.col("repository_url"))
+    # Unknown URLs get distinct keys that match nothing; as nulls they would all meet in one task.
+    checkout_key = F.coalesce("checkout_key", F.concat("remote_url", F.lit("/")))
+    return (
+        repos.withColumn("remote_url", remote_url)
+        .join(remotes, "remote_url", "left")
+        .select(*repos.columns, checkout_key.alias("checkout_key"))
+    )
+
+
 def repo_report(repos: DataFrame, files: DataFrame) -> DataFrame:
     """The seven-field record of each repository; the empty record if it has no Python files."""
-    return _records(_with_checkout_keys(repos), tally_files(files))
+    return _records(locate(repos), tally_files(files))
 
 
 def repo_diagnostics(messages: DataFrame, repos: DataFrame, files: DataFrame) -> DataFrame:
@@ -37,43 +54,22 @@ def repo_diagnostics(messages: DataFrame, repos: DataFrame, files: DataFrame) ->
     Columns that do not apply to a reason are null.
     """
     checked = checkpointed(counted_files(files).select(*FILE, "bad_import_lines"))
-    repos = _with_checkout_keys(repos)
-    return _findings(messages, repos, checked, _without_files(repos, checked))
+    located = locate(repos)
+    return _findings(messages, located, checked, _without_files(located, checked))
 
 
 def analyse(
-    messages: DataFrame,
-    repos: DataFrame,
-    files: DataFrame,
-    remotes: DataFrame | None = None,
-    failed: DataFrame | None = None,
+    messages: DataFrame, located: DataFrame, files: DataFrame, failed: DataFrame | None = None
 ) -> Analysis:
     """Records and diagnostics together, from one pass over the file contents.
 
-    ``repos`` are the repositories accepted from ``messages``. Their files are looked up under
-    their own key, unless ``remotes`` maps each ``remote_url`` to another ``checkout_key``.
-    ``failed`` are the rows of ``repos`` that could not be fetched, if the caller knows better
-    than "those without any file".
+    ``located`` is ``locate`` of the repositories accepted from ``messages``. ``failed`` are those
+    of them that could not be fetched, if the caller knows better than "all without any file".
     """
     tallies = checkpointed(tally_files(files))
-    repos = _with_checkout_keys(repos, remotes)
     if failed is None:
-        failed = _without_files(repos, tallies)
-    return Analysis(_records(repos, tallies), _findings(messages, repos, tallies, failed))
-
-
-def _with_checkout_keys(repos: DataFrame, remotes: DataFrame | None = None) -> DataFrame:
-    """Add ``checkout_key``, the ``repo_key`` that the repository's files have."""
-    if remotes is None:
-        return repos.withColumn("checkout_key", urls.without_trailing_slashes(F.col("repo_key")))
-    remote_url = urls.without_trailing_slashes(F.col("repository_url"))
-    # Unknown URLs get distinct keys that match nothing; as nulls they would all meet in one task.
-    checkout_key = F.coalesce("checkout_key", F.concat("remote_url", F.lit("/")))
-    return (
-        repos.withColumn("remote_url", remote_url)
-        .join(remotes, "remote_url", "left")
-        .select(*repos.columns, checkout_key.alias("checkout_key"))
-    )
+        failed = _without_files(located, tallies)
+    return Analysis(_records(located, tallies), _findings(messages, located, tallies, failed))
 
 
 def _by_checkout(rows: DataFrame) -> DataFrame:

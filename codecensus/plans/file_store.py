@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from codecensus import schemas
 from codecensus.operators.changes import deciding_changes, version
 from codecensus.operators.lines import FILE
-from codecensus.operators.selection import RowFilter, only_keys
+from codecensus.scaling.selection import RowFilter, only_keys
 from codecensus.storage.keyed_table import KeyedTable
 
 STORED_FILES = f"{schemas.SOURCE_FILES}, is_deleted BOOLEAN, changed_at TIMESTAMP, change_id BIGINT"
@@ -30,7 +30,7 @@ class FileStore:
         }
         self._table.create(files.withColumns(unchanged))
 
-    def files(self, only: RowFilter = lambda rows: rows) -> DataFrame:
+    def files(self, only: RowFilter | None = None) -> DataFrame:
         """``(repo_key, path, content, change_id)`` for the files that are present."""
         present = self._table.read(only).where(~F.col("is_deleted"))
         return present.select(*FILE, "content", "change_id")

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from codecensus import schemas
 from codecensus.functions.metrics import metric_columns
 from codecensus.operators.changes import touched_repos
-from codecensus.operators.selection import only_repos
 from codecensus.operators.totals import repo_metrics, repo_totals, tally_files
 from codecensus.plans.file_store import FileStore
+from codecensus.scaling.selection import only_repos
 from codecensus.sources.tables import read_source_files
 from codecensus.storage.keyed_table import KeyedTable
 from codecensus.storage.scratch import checkpointed

@@ -7,12 +7,14 @@ from codecensus import schemas
 from codecensus.functions import urls
 from codecensus.functions.urls import Identity
 from codecensus.operators.intake import repo_dedup
-from codecensus.operators.report import analyse
+from codecensus.operators.report import analyse, locate
 from codecensus.plans.output import ReportOutput
+from codecensus.scaling.selection import only_repos
 from codecensus.sources.checkouts import source_tree_scan
 from codecensus.sources.git import DEFAULT_BRANCH, hosted_files, public_remotes
 from codecensus.sources.tables import read_source_files
 from codecensus.sources.topic import DEFAULT_TOPIC, topic_messages
+from codecensus.storage.scratch import checkpointed
 
 
 def write_report(
@@ -23,7 +25,9 @@ def write_report(
     remotes: DataFrame | None = None,
 ) -> None:
     """Append a record for each repository that ``messages`` name, and the run's diagnostics."""
-    output.append(analyse(messages, repo_dedup(messages, identity), files, remotes))
+    repos = checkpointed(locate(repo_dedup(messages, identity), remotes))
+    submitted = only_repos(repos.select(F.col("checkout_key").alias("repo_key")), may_shuffle=False)
+    output.append(analyse(messages, repos, submitted(files)))
 
 
 def run_report(

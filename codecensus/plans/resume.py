@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from codecensus import schemas
 from codecensus.operators.intake import repo_dedup, skip_processed
-from codecensus.operators.report import Analysis, analyse
+from codecensus.operators.report import Analysis, analyse, locate
 from codecensus.operators.results import with_repo_keys
-from codecensus.operators.selection import only_repos
 from codecensus.plans.output import ReportOutput
+from codecensus.scaling.selection import only_repos
 from codecensus.sources.tables import read_source_files
 from codecensus.storage.folders import BatchFolder, new_batch_name
 from codecensus.storage.results import ResultsFolder
@@ -41,7 +41,7 @@ def run_resume(
         return with_repo_keys(output.results.read().limit(0))
 
     files = only_repos(pending)(read_source_files(spark, files_path))
-    analysis = analyse(messages, pending, files)
+    analysis = analyse(messages, locate(pending), files)
     new_findings = analysis.diagnostics.subtract(output.diagnostics.read(schemas.DIAGNOSTICS))
     batch = new_batch_name()
     output.append(Analysis(analysis.records, new_findings), batch)

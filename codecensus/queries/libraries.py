@@ -64,7 +64,8 @@ total AS (SELECT count(DISTINCT repo_key) AS n FROM uses),
 holders AS (
     SELECT DISTINCT repo_key, []::VARCHAR[] AS names, 0::BIGINT AS repos FROM uses
     UNION ALL
-    SELECT repo_key, list_append(names, package), count(*) OVER (PARTITION BY names, package) AS hits
+    SELECT repo_key, list_append(names, package),
+           count(*) OVER (PARTITION BY names, package) AS hits
     FROM holders JOIN uses USING (repo_key)
     WHERE len(names) < 4 AND package > coalesce(names[-1], '')
     QUALIFY hits >= 3 AND hits * 200 >= (SELECT n FROM total))
@@ -84,7 +85,8 @@ WITH requirements AS (SELECT * FROM source_files WHERE path = 'requirements.txt'
 declared AS (
     SELECT DISTINCT repo_key, replace(lower(name), '-', '_') AS package, true AS is_declared
     FROM (
-        SELECT repo_key, unnest(regexp_extract_all(content, '(?:^|[\r\n])([A-Za-z][\w-]*)', 1)) AS name
+        SELECT repo_key,
+               unnest(regexp_extract_all(content, '(?:^|[\r\n])([A-Za-z][\w-]*)', 1)) AS name
         FROM requirements)),
 imported AS (
     SELECT DISTINCT repo_key, lower(package) AS package, true AS is_imported

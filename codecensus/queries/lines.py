@@ -17,7 +17,8 @@ SOURCE_LINES_SQL = rf"""
 SELECT repo_key, path, generate_subscripts(lines, 1)::INT AS line_no, unnest(lines) AS line
 FROM (
     SELECT repo_key, path,
-           regexp_split_to_array(regexp_replace(content, '(\r\n|\r|\n)\z', ''), '\r\n|\r|\n') AS lines
+           regexp_split_to_array(regexp_replace(content, '(\r\n|\r|\n)\z', ''), '\r\n|\r|\n')
+               AS lines
     FROM ({PYTHON_FILES_SQL}) WHERE content <> '')
 """
 

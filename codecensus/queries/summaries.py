@@ -5,11 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from codecensus.analytics import distribution, rollups
 from codecensus.queries.intake import repo_dedup
 from codecensus.queries.lines import CODE_LINES_SQL
-from codecensus.queries.metrics import (
-    DUPLICATION_PERCENT_SQL,
-    FILE_METRICS_SQL,
-    FILE_NESTING_SQL,
-)
+from codecensus.queries.metrics import DUPLICATION_PERCENT_SQL, FILE_METRICS_SQL, FILE_NESTING_SQL
 from codecensus.queries.reports import REPO_REPORT_SQL
 from codecensus.sources.tables import read_corpus
 

@@ -1,4 +1,4 @@
-"""Joins, rankings and running sums that stay balanced when one key holds much of the data."""
+"""Rankings and running sums that never sort a whole group in one task."""
 
 from collections.abc import Sequence
 
@@ -7,70 +7,6 @@ from pyspark.sql import functions as F
 
 from codecensus.storage.scratch import checkpointed
 
-# Bounds the broadcast in salted_join. A key that is not among this many of the largest holds
-# under 0.01% of the rows, and is joined unsalted.
-MAX_HOT_KEYS = 10_000
-ROWS_PER_TASK = 200_000
-FAN_OUT_ROWS_PER_TASK = 250
-
-
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
-    """``rows.join(lookup, keys, how)`` with the hot keys of ``rows`` split over many tasks.
-
-    A key with more than ``rows_per_task`` rows is cut into slices by a hash of ``spread_by``,
-    and its ``lookup`` rows are repeated for each slice. ``rows`` is read twice, the first time
-    for its keys alone, so it should be stored data. Right and full outer joins are not possible.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join cannot be salted")
-    sliced, repeated = _salted(rows, lookup, keys, spread_by, rows_per_task)
-    return sliced.join(repeated, [*keys, "salt"], how).drop("salt")
-
-
-def fan_out_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
-) -> DataFrame:
-    """An inner ``salted_join`` in which each of ``rows`` may match very many of ``lookup``.
-
-    Spark sizes tasks by their input, which here is far smaller than their output. So the slices
-    are thin, and the number of tasks is pinned to keep them from being merged again.
-    """
-    sliced, repeated = _salted(rows, lookup, keys, spread_by, FAN_OUT_ROWS_PER_TASK)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sliced.repartition(tasks, *keys, "salt").join(repeated, [*keys, "salt"]).drop("salt")
-
-
-def _salted(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    rows_per_task: int,
-) -> tuple[DataFrame, DataFrame]:
-    hot_keys = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("slices"))
-        .where(F.col("slices") > 1)
-        .orderBy(F.desc("slices"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
-    slices = F.coalesce("slices", F.lit(1))
-
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot_keys, list(keys), "left").select(*side.columns, salt.alias("salt"))
-
-    return (
-        with_salt(rows, F.pmod(F.xxhash64(*spread_by), slices)),
-        with_salt(lookup, F.explode(F.sequence(F.lit(0), slices - 1))),
-    )
-
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int

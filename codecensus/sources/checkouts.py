@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codecensus.functions import paths
-from codecensus.operators.expansion import expand, spread_out
+from codecensus.scaling.expansion import expand, spread_out
 from codecensus.storage.scratch import checkpointed
 
 SCANNED_FILES = "repo_key STRING, path STRING, size_bytes BIGINT, content STRING"

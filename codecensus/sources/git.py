@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from codecensus import schemas
 from codecensus.functions import paths, urls
-from codecensus.operators.expansion import expand, spread_out
+from codecensus.scaling.expansion import expand, spread_out
 from codecensus.sources.git_client import FetchError, shallow_clone
 from codecensus.storage.filesystem import mounted_path
 from codecensus.storage.scratch import shared_folder

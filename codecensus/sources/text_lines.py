@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from codecensus.operators.skew import running_weight
+from codecensus.scaling.ranks import running_weight
 from codecensus.storage.scratch import checkpointed
 
 _SPLIT = ["file", "split_start"]

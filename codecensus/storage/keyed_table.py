@@ -1,10 +1,12 @@
 """A Parquet table that is upserted by key, all or nothing."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from codecensus.scaling.joins import can_broadcast
+from codecensus.scaling.selection import RowFilter
 from codecensus.storage.folders import BatchFolder, new_batch_name
 
 _SNAPSHOT = "snapshot"
@@ -59,26 +61,29 @@ class KeyedTable:
         """Fold the upserts into a new snapshot, which makes reading a plain scan again."""
         self._publish(self.read(), _SNAPSHOT)
 
-    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, only: RowFilter | None = None) -> DataFrame:
         """The current rows. ``only`` filters them by key at the scan, ahead of any shuffle."""
         snapshot, upserts = self._live_batches()
         if snapshot is None:
             return self._folder.read(self._schema)
-        stored = only(self._scan([snapshot]))
+        narrow = only or (lambda rows: rows)
+        stored = narrow(self._scan([snapshot]))
         if not upserts:
             return stored
-        replaced_keys = self._scan(upserts).select(*self._keys)
-        kept = stored.join(replaced_keys, self._keys, "left_anti")
-        return self._latest(upserts, only).unionByName(kept)
+        replaced = self._scan(upserts).select(*self._keys)
+        if only is None and can_broadcast(replaced):
+            replaced = F.broadcast(replaced)
+        kept = stored.join(replaced, self._keys, "left_anti")
+        return self._latest(upserts, narrow).unionByName(kept)
 
-    def _latest(self, upserts: list[str], only: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _latest(self, upserts: list[str], narrow: RowFilter) -> DataFrame:
         rows = self._scan(upserts)
         if len(upserts) == 1:
-            return only(rows)
+            return narrow(rows)
         # Batch folders are numbered, so a later batch has the greater path.
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("stored_in"))
         return (
-            only(rows.withColumn("stored_in", F.col("_metadata.file_path")))
+            narrow(rows.withColumn("stored_in", F.col("_metadata.file_path")))
             .withColumn("age", F.row_number().over(newest_first))
             .where(F.col("age") == 1)
             .drop("stored_in", "age")

@@ -15,8 +15,8 @@ from codecensus import schemas
 from codecensus.functions.metrics import duplication_percent, mean_or_zero
 from codecensus.operators.lines import FILE
 from codecensus.operators.metrics import counted_files
-from codecensus.operators.selection import only_keys
 from codecensus.plans.file_store import FileStore
+from codecensus.scaling.selection import only_keys
 from codecensus.session import side_by_side
 from codecensus.sources.tables import read_source_files
 from codecensus.sources.topic import Endpoint

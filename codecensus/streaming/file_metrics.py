@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from codecensus import schemas
 from codecensus.functions.digests import short_key
 from codecensus.functions.metrics import metric_columns
-from codecensus.operators.selection import only_keys
 from codecensus.operators.totals import TOTALS_SCHEMA, file_facts, repo_totals, tally_facts
+from codecensus.scaling.selection import only_keys
 from codecensus.sources.topic import Endpoint
 from codecensus.storage.keyed_table import KeyedTable
 from codecensus.streaming.runtime import first_seen, start_stream

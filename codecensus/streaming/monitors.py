@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from codecensus import schemas
 from codecensus.functions import urls
 from codecensus.operators.packages import external_libraries
-from codecensus.operators.selection import only_keys, only_repos
-from codecensus.operators.skew import salted_join
+from codecensus.scaling.joins import salted_join
+from codecensus.scaling.selection import only_keys, only_repos
 from codecensus.sources.tables import read_source_files
 from codecensus.sources.topic import Endpoint
 from codecensus.storage.keyed_table import KeyedTable
@@ -22,11 +22,6 @@ INTAKE_COUNTERS = ("messages", "bad_urls", "repos", "new_repos")
 _SECONDS_PER_HOUR = 3600
 
 
-def intake_windows_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = ", ".join(["hour_start TIMESTAMP", *(f"{name} BIGINT" for name in INTAKE_COUNTERS)])
-    return KeyedTable(spark, path, schema, ["hour_start"])
-
-
 def start_intake_windows(
     spark: SparkSession,
     source: Endpoint,
@@ -38,21 +33,32 @@ def start_intake_windows(
 
     No hour is ever closed, so a late message corrects its own hour.
     """
-    table = intake_windows_table(spark, table_path)
+    table = _intake_table(spark, table_path)
 
     def add(sightings: DataFrame, batch: str) -> None:
         counts = (F.count_if(F.col("counter") == name).alias(name) for name in INTAKE_COUNTERS)
         sums = [F.sum(name).alias(name) for name in INTAKE_COUNTERS]
-        _accumulate(table, "hour_start", sightings.groupBy("hour_start").agg(*counts), sums, batch)
+        _accumulate(table, "hour", sightings.groupBy("hour").agg(*counts), sums, batch)
 
     sightings = _new_sightings(source.read_stream(spark, schemas.REPO_MESSAGES))
     return start_stream(sightings, add, checkpoint_path, until_drained)
 
 
+def read_intake_windows(spark: SparkSession, table_path: str) -> DataFrame:
+    """``hour_start`` and the ``INTAKE_COUNTERS``, as of the last finished batch."""
+    hour_start = F.timestamp_seconds(F.col("hour") * _SECONDS_PER_HOUR).alias("hour_start")
+    return _intake_table(spark, table_path).read().select(hour_start, *INTAKE_COUNTERS)
+
+
+def _intake_table(spark: SparkSession, path: str) -> KeyedTable:
+    schema = ", ".join(f"{name} BIGINT" for name in ("hour", *INTAKE_COUNTERS))
+    return KeyedTable(spark, path, schema, ["hour"])
+
+
 def _new_sightings(messages: DataFrame) -> DataFrame:
-    """``(counter, hour_start)`` once for each distinct thing that a counter counts."""
-    seconds = F.unix_seconds("sent_at")
-    hour = seconds - F.pmod(seconds, F.lit(_SECONDS_PER_HOUR))
+    """``(counter, hour)`` once for each distinct thing that a counter counts."""
+    # Hours are counted from the epoch, so the session's time zone plays no part.
+    hour = F.floor(F.unix_seconds("sent_at") / _SECONDS_PER_HOUR)
     url, message = F.col("repository_url"), F.col("arrival").cast("string")
     key = F.when(urls.is_usable(url), urls.repo_name(url))
     things = {
@@ -62,19 +68,14 @@ def _new_sightings(messages: DataFrame) -> DataFrame:
         "new_repos": key,
     }
     sightings = (
-        messages.withColumns({"hour_start": F.timestamp_seconds(hour), **things})
-        .unpivot(["arrival", "hour_start"], list(things), "counter", "thing")
+        messages.withColumns({"hour": hour, **things})
+        .unpivot(["arrival", "hour"], list(things), "counter", "thing")
         .where(F.col("thing").isNotNull())
     )
-    first_hour = F.min_by("hour_start", "arrival").alias("hour_start")
+    first_hour = F.min_by("hour", "arrival").alias("hour")
     return first_seen(sightings, ["counter", "thing"], first_hour).drop("thing")
 
 
-def library_counts_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = "package STRING, repos BIGINT, first_repo_key STRING, first_arrival BIGINT"
-    return KeyedTable(spark, path, schema, ["package"])
-
-
 def start_library_counts(
     spark: SparkSession,
     source: Endpoint,
@@ -85,7 +86,7 @@ def start_library_counts(
     until_drained: bool = False,
 ) -> StreamingQuery:
     """Count the accepted repositories that use each third-party package, and name the first."""
-    table = library_counts_table(spark, table_path)
+    table = _library_table(spark, table_path)
     files = read_source_files(spark, files_path)
     stdlib = spark.read.schema(schemas.STDLIB_MODULES).parquet(stdlib_path)
 
@@ -111,6 +112,16 @@ def start_library_counts(
     return start_stream(repos, add, checkpoint_path, until_drained)
 
 
+def read_library_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """``(package, repos, first_repo_key)``, as of the last finished batch."""
+    return _library_table(spark, table_path).read().drop("first_arrival")
+
+
+def _library_table(spark: SparkSession, path: str) -> KeyedTable:
+    schema = "package STRING, repos BIGINT, first_repo_key STRING, first_arrival BIGINT"
+    return KeyedTable(spark, path, schema, ["package"])
+
+
 def _accumulate(
     table: KeyedTable, key: str, increments: DataFrame, combined: Sequence[Column], batch: str
 ) -> None:

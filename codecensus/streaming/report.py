@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from codecensus import schemas
 from codecensus.functions import urls
 from codecensus.functions.urls import Identity
-from codecensus.operators.report import analyse
-from codecensus.operators.selection import only_repos
+from codecensus.operators.report import analyse, locate
 from codecensus.plans.output import ReportOutput
+from codecensus.scaling.selection import only_repos
 from codecensus.sources.git import FetchOptions, repo_fetch
 from codecensus.sources.tables import read_source_files
 from codecensus.sources.topic import DEFAULT_TOPIC, Endpoint, read_topic, topic_messages
@@ -33,7 +33,7 @@ def start_repo_report(
 
     def report(messages: DataFrame, batch: str) -> None:
         repos = _accepted(messages)
-        output.append(analyse(messages, repos, only_repos(repos)(files)), batch)
+        output.append(analyse(messages, locate(repos), only_repos(repos)(files)), batch)
 
     messages = new_messages(source.read_stream(spark, schemas.REPO_MESSAGES))
     return start_stream(messages, report, checkpoint_path, until_drained)
@@ -58,7 +58,8 @@ def start_clone_report(
     output = ReportOutput(spark, output_path, trailing_commas)
 
     def clone_and_report(messages: DataFrame, batch: str) -> None:
-        repos = _accepted(messages)
+        # Fetched files are stored under exactly the key that they were asked for with.
+        repos = _accepted(messages).withColumn("checkout_key", F.col("repo_key"))
         with temporary_folder(spark, "fetched") as folder:
             fetched = repo_fetch(repos, f"{folder}/files", fetch)
             has_failed = F.col("fetch_error").isNotNull()

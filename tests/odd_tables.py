@@ -39,7 +39,7 @@ SOURCE_FILES = [
     ("alpha", "requirements.txt", "Flask==2\rbeta-core>=1\r\n# redis\n -e .\nunused\nFLASK\n"),
     ("alpha", "unreadable.py", None),
     ("Alpha", "a b/[1]/例.py", "\ufeff# mark\n\u00a0\n \t\f\ne\u0301 = \u00fc\na\fb\u2028c\x85d\n"),
-    ("Alpha", "a b/z.py", '"""One line."""\nimport hidden\ndef f(a, b):\n# note\n"""\nx = 1\nx = 1'),
+    ("Alpha", "a b/z.py", '"""One line."""\nimport hidden\ndef f(a, b):\n# n\n"""\nx = 1\nx = 1'),
     ("Alpha", "\U0001f680.py", "import rocket\nimportlib.reload(m)\nimport \nimport\tos\n"),
     ("Alpha", "\uff21.py", "import wide\n    importlib.reload(m)\nimportant = 1\n"),
     ("Alpha", "requirements.txt", None),
@@ -55,7 +55,8 @@ SOURCE_FILES = [
     (
         "gamma.git",
         "lib/loops.py",
-        "for a in b:\n    for c in a:\n  # aside\n\n        while c:\n\t\t\t\t\t\t\t\t\tfor d in c:\n"
+        "for a in b:\n    for c in a:\n  # aside\n\n        while c:\n"
+        "\t\t\t\t\t\t\t\t\tfor d in c:\n"
         "    async for e in a:\n        format(e)\nx = 1\n for f in b:\nfor(g) in b:\n",
     ),
     ("gamma.git", "long.py", "w" * 6000 + " = " + "a = b; " * 3000),

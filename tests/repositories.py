@@ -7,9 +7,10 @@ HOST = "https://git.example.com/ann"
 FILES = {
     "alpha": {
         "a.py": (
-            '"""\ndef ghost(a, b, c)\nimport hidden\n"""\nimport os\nfrom collections import deque\n'
-            "\n# n = 0\ndef walk(rows, limit):\n    total = 0\n    for r in rows:\n"
-            "        for c in r:\n            total += c\n    return total\n"
+            '"""\ndef ghost(a, b, c)\nimport hidden\n"""\nimport os\n'
+            "from collections import deque\n\n# n = 0\ndef walk(rows, limit):\n"
+            "    total = 0\n    for r in rows:\n        for c in r:\n"
+            "            total += c\n    return total\n"
         ),
         "notes.txt": "import nope\n",
         "pkg/B.PY": (

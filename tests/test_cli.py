@@ -39,7 +39,7 @@ def test_fetch_then_report_then_merge(spark, tmp_path):
 
 
 def test_consume_another_topic_and_branch(spark, tmp_path):
-    url = commit_tree(write_tree(tmp_path / "hidden", repositories.FILES["hidden"]), "main")
+    url = commit_tree(write_tree(tmp_path / "hidden", repositories.FILES["hidden"]), "main") + "/"
     records = [("urls", 0, 0, None, url.encode(), minute(0))]
     write_parquet(tmp_path / "topic/0.parquet", records, schemas.TOPIC_RECORDS)
 

@@ -74,7 +74,8 @@ def test_library_reach(spark, data_dir):
 
 def test_library_summaries_merge_when_repositories_span_portions(spark, sample_dir):
     files, in_first = read_corpus(spark, sample_dir), F.hash("path") > 0
-    first, second = (sketches.library_summaries(files.where(part)) for part in (in_first, ~in_first))
+    first = sketches.library_summaries(files.where(in_first))
+    second = sketches.library_summaries(files.where(~in_first))
     assert_reach_is_close(sketches.approx_library_reach(first.union(second)).collect(), sample_dir)
 
 

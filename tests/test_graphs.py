@@ -92,9 +92,8 @@ def test_nearest_seeds_break_ties_by_name(spark, max_task_rows):
         for node, hops in distances(graphs[repo]).get(seed, {seed: 0}).items():
             nearest[repo, node] = min(nearest.get((repo, node), (hops, seed)), (hops, seed))
 
-    found = per_repo.nearest_seeds_per_repo(
-        repo_edges(spark, graphs), frame(spark, seeds, "repo_key STRING, node STRING"), max_task_rows
-    )
+    seed_rows = frame(spark, seeds, "repo_key STRING, node STRING")
+    found = per_repo.nearest_seeds_per_repo(repo_edges(spark, graphs), seed_rows, max_task_rows)
     assert_same_rows(found, [(*node, *best) for node, best in nearest.items()])
 
 
@@ -116,7 +115,8 @@ def test_dependency_rank_equals_the_plain_iteration(spark, request, folder):
         received = Counter()
         for src, dst in edges:
             received[dst] += scores[src] / out_degrees[src]
-        scores = {node: (0.15 + 0.85 * loose) / len(nodes) + 0.85 * received[node] for node in nodes}
+        base = (0.15 + 0.85 * loose) / len(nodes)
+        scores = {node: base + 0.85 * received[node] for node in nodes}
 
     expected = [(node, score, in_degrees[node]) for node, score in scores.items()]
     assert_same_rows(queries.repo_dependency_rank(spark, data_dir), expected)

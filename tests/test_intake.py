@@ -17,6 +17,8 @@ from tests import repositories
 from tests.repositories import HOST
 from tests.support import assert_same_rows, frame, minute, run_sql, write_parquet, write_tree
 
+LISTED_URLS = "manifest_id BIGINT, line_no BIGINT, repository_url STRING"
+
 # In order of arrival: (URL, its key, whether it is accepted)
 MESSAGES = [
     (f"{HOST}/alpha", "alpha", True),
@@ -81,7 +83,8 @@ def test_each_listed_line_is_judged_on_its_own(spark):
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path):
     long_list = ["" if number % 7 == 0 else f"line {number} \u00e9" for number in range(1, 3000)]
-    write_tree(tmp_path, {"b/long.csv": "\r\n".join(long_list), "a.csv": b"x\n\n\xff\n", "c.csv": "z"})
+    lists = {"b/long.csv": "\r\n".join(long_list), "a.csv": b"x\n\n\xff\n", "c.csv": "z"}
+    write_tree(tmp_path, lists)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 4096)
 
@@ -123,7 +126,7 @@ def test_every_good_line_is_published_once_in_its_keys_batch(spark, request, fol
 
 
 def test_batches_are_even(spark):
-    listed = spark.range(4000).selectExpr("1 manifest_id", "id line_no", "string(id) repository_url")
+    listed = frame(spark, [(1, number, f"r{number}") for number in range(4000)], LISTED_URLS)
     sizes = Counter(row.batch_no for row in publish.batch_messages(listed, 16).collect())
     assert sorted(sizes) == list(range(16))
     assert max(sizes.values()) < 4000 / 8
@@ -142,7 +145,7 @@ def test_csv_files_become_a_report(spark, tmp_path):
 
 
 def test_what_is_sent_to_kafka_decodes_to_the_same_url(spark):
-    listed = frame(spark, [(7, 2, "a/\u00e9")], "manifest_id BIGINT, line_no BIGINT, repository_url STRING")
+    listed = frame(spark, [(7, 2, "a/\u00e9")], LISTED_URLS)
     sent = publish.to_kafka(publish.batch_messages(listed, 1))
     delivered = sent.withColumns(
         {

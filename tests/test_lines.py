@@ -159,9 +159,8 @@ def test_a_one_line_docstring_opens_a_region_that_ends_with_its_file(spark):
     marks = lines.docstring_blocks(files).orderBy("path", "line_no").collect()
     assert [row.in_doc for row in marks] == [False, True, True, False, False, True, True, False]
     assert [row.line_no for row in marks if row.is_fence] == [2, 4, 6]
-    assert_same_rows(
-        lines.code_lines(files), [("r", "a.py", 1, "a"), ("r", "a.py", 5, "c"), ("r", "b.py", 1, "e")]
-    )
+    code = [("r", "a.py", 1, "a"), ("r", "a.py", 5, "c"), ("r", "b.py", 1, "e")]
+    assert_same_rows(lines.code_lines(files), code)
 
 
 def test_imports(spark):

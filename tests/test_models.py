@@ -110,7 +110,7 @@ def test_suggestions_are_complete_and_find_hidden_packages(spark, request, folde
     hidden = {key: own.pop(len(key) % len(own)) for key, own in visible.items() if len(own) >= 3}
     counts = Counter(package for own in visible.values() for package in own)
     ranking = sorted(counts, key=lambda package: (-counts[package], package))
-    candidates = {key: [name for name in ranking if name not in own] for key, own in visible.items()}
+    candidates = {key: [p for p in ranking if p not in own] for key, own in visible.items()}
 
     result = recommendations.library_recommendations(frame(spark, uses, USES))
 

@@ -6,8 +6,8 @@ import pytest
 
 from codecensus.analytics import duplication, rollups, sketches, structure
 from codecensus.operators import lines, metrics, totals
-from codecensus.operators.selection import only_repos
 from codecensus.queries import intake
+from codecensus.scaling.selection import only_repos
 from codecensus.sources.tables import read_table
 from tests.support import frame, physical_plan
 
@@ -61,7 +61,8 @@ def test_a_single_metric_does_not_pay_for_the_others(files):
 
 
 def test_top_lines_are_cut_before_the_shuffle(files):
-    assert re.search("WindowGroupLimit.*Partial", physical_plan(duplication.most_repeated_lines(files)))
+    plan = physical_plan(duplication.most_repeated_lines(files))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_a_few_repositories_are_selected_inside_the_scan(spark, files):

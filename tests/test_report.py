@@ -114,7 +114,8 @@ def test_the_same_job_by_name_keeps_only_the_first_owner(spark, odd_dir, tmp_pat
 
 
 def test_resuming_twice_appends_nothing_more(spark, tables, tmp_path):
-    arguments = [*tables("repo_messages", "source_files"), str(tmp_path), *tables("processed_repos")]
+    messages, files, processed = tables("repo_messages", "source_files", "processed_repos")
+    arguments = [messages, files, str(tmp_path), processed]
     expected = [(key, f"{HOST}/{key}", *METRICS[key]) for key in METRICS if key != "alpha"]
 
     assert_same_rows(run_resume(spark, *arguments), expected)

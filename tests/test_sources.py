@@ -6,8 +6,8 @@ import time
 import pytest
 
 from codecensus import schemas
-from codecensus.operators import expansion
 from codecensus.plans.report import run_checkout_report
+from codecensus.scaling import expansion
 from codecensus.sources.checkouts import source_tree_scan
 from codecensus.sources.git import FetchOptions, repo_fetch
 from codecensus.sources.git_client import FetchError, shallow_clone
@@ -112,7 +112,9 @@ def test_untrusted_urls_reach_neither_the_host_nor_a_shell(tmp_path, template):
 def test_scan_loses_no_file_and_follows_no_link(spark, tmp_path, awkward_tree, entries_per_walk):
     folders = {"r": str(awkward_tree), "missing": str(tmp_path / "missing"), "null": None}
     roots = frame(spark, folders.items(), "repo_key STRING, folder STRING")
-    expected = [("r", path, len(raw), PYTHON_TEXTS.get(path)) for path, raw in AWKWARD_FILES.items()]
+    expected = [
+        ("r", path, len(raw), PYTHON_TEXTS.get(path)) for path, raw in AWKWARD_FILES.items()
+    ]
     assert_same_rows(source_tree_scan(roots, entries_per_walk=entries_per_walk), expected)
 
 

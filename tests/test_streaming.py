@@ -136,7 +136,7 @@ def test_late_messages_correct_their_own_hour(spark, feed):
     output = feed(monitors.start_intake_windows, schemas.REPO_MESSAGES, [early, late])
 
     hour = (F.unix_seconds("hour_start") - int(minute(0).timestamp())) / 3600
-    counts = monitors.intake_windows_table(spark, output).read().withColumn("hour_start", hour)
+    counts = monitors.read_intake_windows(spark, output).withColumn("hour_start", hour)
     assert_same_rows(counts, [(-34.0, 1, 1, 0, 0), (0.0, 3, 0, 2, 1), (1.0, 2, 1, 1, 1)])
 
 
@@ -151,8 +151,7 @@ def test_each_repository_counts_once_for_its_packages(spark, odd_dir, feed):
         if key in arrivals:
             users.setdefault(package, []).append(key)
     expected = [(name, len(keys), min(keys, key=arrivals.get)) for name, keys in users.items()]
-    counts = monitors.library_counts_table(spark, output).read()
-    assert_same_rows(counts.drop("first_arrival"), expected)
+    assert_same_rows(monitors.read_library_counts(spark, output), expected)
 
 
 def test_files_may_land_in_any_order_and_twice(spark, odd_dir, feed):
@@ -174,9 +173,11 @@ def test_changes_count_once_wherever_the_job_is_stopped(spark, odd_dir, feed):
         stops=["line_counts", "files"],
     )
 
-    files = plain.python_files(row[:3] for row in run_sql(reports.SOURCE_FILES_MERGE_SQL, odd_dir)[1])
+    _, merged = run_sql(reports.SOURCE_FILES_MERGE_SQL, odd_dir)
+    _, refreshed = run_sql(reports.REPORT_REFRESH_SQL, odd_dir)
+    files = plain.python_files(row[:3] for row in merged)
     expected = [
         (key, len(files[key]), lines, nesting, duplication)
-        for key, lines, _, nesting, duplication, *_ in run_sql(reports.REPORT_REFRESH_SQL, odd_dir)[1]
+        for key, lines, _, nesting, duplication, *_ in refreshed
     ]
     assert_same_rows(change_metrics.ChangeMetrics(spark, output).read(), expected)

@@ -66,7 +66,9 @@ def test_the_sample_equals_a_full_walk_of_every_syntax_tree(spark, sample_dir):
                 text = "".join(f"{line}\n" for line in plain.physical_lines(content))
                 trees.append(ast.parse(text.removeprefix("\ufeff")))
         nodes = [node for tree in trees for node in ast.walk(tree)]
-        signatures = [n.args for n in nodes if isinstance(n, ast.FunctionDef | ast.AsyncFunctionDef)]
+        signatures = [
+            node.args for node in nodes if isinstance(node, ast.FunctionDef | ast.AsyncFunctionDef)
+        ]
         params = [
             len(s.posonlyargs + s.args + s.kwonlyargs) + bool(s.vararg) + bool(s.kwarg)
             for s in signatures
