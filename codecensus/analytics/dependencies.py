@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codecensus.graphs.paths import shortest_chains
+from codecensus.graphs.chains import shortest_chains
 from codecensus.graphs.rank import page_rank
 from codecensus.operators.packages import external_libraries
 from codecensus.scaling.joins import salted_join

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from codecensus.functions import arrays, paths
 from codecensus.functions import lines as line_rules
-from codecensus.graphs.per_repo import cycles_per_repo, nearest_seeds_per_repo
+from codecensus.graphs.cycles import cycle_groups
+from codecensus.graphs.reach import nearest_seeds
 from codecensus.operators.lines import FILE, python_files, split_files
 from codecensus.scaling.joins import salted_join
 from codecensus.storage.scratch import checkpointed
@@ -29,7 +30,7 @@ def module_import_edges(files: DataFrame) -> DataFrame:
 def import_cycles(files: DataFrame) -> DataFrame:
     """``(repo_key, path, group_path, group_size)`` for files that import each other in a circle."""
     edges = module_import_edges(files).drop("line_no").toDF("repo_key", "src", "dst")
-    return cycles_per_repo(edges).toDF(*FILE, "group_path", "group_size")
+    return cycle_groups(edges).toDF(*FILE, "group_path", "group_size")
 
 
 def entry_point_reach(files: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def entry_point_reach(files: DataFrame) -> DataFrame:
     modules = _modules(files)
     edges = _edges(modules).drop("line_no").toDF("repo_key", "src", "dst")
     scripts = modules.where("is_script").select(*FILE).toDF("repo_key", "node")
-    reached = nearest_seeds_per_repo(edges, scripts).withColumnRenamed("node", "path")
+    reached = nearest_seeds(edges, scripts).withColumnRenamed("node", "path")
     return modules.join(reached, list(FILE), "left").select(*FILE, "hops", "code_lines")
 
 
@@ -49,7 +50,7 @@ def change_impact(files: DataFrame, changes: DataFrame) -> DataFrame:
     modules = _modules(files)
     imported_by = _edges(modules).select("repo_key", "target_path", "path")
     changed = modules.join(changes.select(*FILE).distinct(), list(FILE), "left_semi")
-    reached = nearest_seeds_per_repo(
+    reached = nearest_seeds(
         imported_by.toDF("repo_key", "src", "dst"), changed.select(*FILE).toDF("repo_key", "node")
     )
     return reached.toDF(*FILE, "hops", "changed_path")

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from codecensus import schemas
 from codecensus.functions.urls import Identity
 from codecensus.operators.intake import repo_dedup
+from codecensus.plans.cloning import run_clone_report
 from codecensus.plans.publish import DEFAULT_BATCHES, run_manifest_report, run_publish
 from codecensus.plans.refresh import run_refresh
 from codecensus.plans.report import run_checkout_report, run_report
@@ -31,6 +32,19 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(build_session(f"codecensus {args.command}"), args)
 
 
+def clone_report(spark: SparkSession, args: Namespace) -> None:
+    """Clone the repositories of some CSV lists and report on them."""
+    run_clone_report(
+        spark,
+        args.lists,
+        args.output,
+        fetch=_fetch_options(args),
+        identity=args.identity,
+        fraction=args.sample,
+        trailing_commas=args.trailing_commas,
+    )
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Report on submitted URLs whose files are already in a table."""
     run_report(spark, args.messages, args.files, args.output, args.identity, args.trailing_commas)
@@ -139,6 +153,7 @@ _FLAGS = {
         "help": "tell repositories apart by last URL segment (default) or by whole URL",
     },
     "trailing-commas": {"action": "store_true", "help": "end each JSON line with a comma"},
+    "sample": {"type": float, "default": 1.0, "help": "share of the repositories, for a trial"},
     "batches": {"type": int, "default": DEFAULT_BATCHES, "help": "default: %(default)s"},
     "format": {"required": True, "help": "Spark format of the stream, such as kafka or parquet"},
     "option": {
@@ -151,7 +166,11 @@ _FLAGS = {
     "until-drained": {"action": "store_true", "help": "stop once all waiting input is done"},
     "branch": {"default": FetchOptions.branch, "help": "default: %(default)s"},
     "protocols": {"nargs": "+", "default": FetchOptions.protocols, "help": "URL schemes to clone"},
-    "timeout": {"type": float, "default": FetchOptions.timeout_seconds, "help": "seconds a clone"},
+    "timeout": {
+        "type": float,
+        "default": FetchOptions.timeout_seconds,
+        "help": "seconds after which a clone is given up (default: %(default)s)",
+    },
     "work-dir": {"metavar": "PATH", "help": "mounted folder for clones in progress"},
 }
 
@@ -159,6 +178,7 @@ _ENDPOINT = ("format", "option")
 _CLONING = ("branch", "protocols", "timeout", "work-dir")
 _CONTINUOUS = (*_ENDPOINT, "output", "checkpoint", "trailing-commas", "until-drained")
 _COMMANDS: dict[Command, tuple[str, ...]] = {
+    clone_report: ("lists", "output", "identity", "sample", "trailing-commas", *_CLONING),
     report: ("messages", "files", "output", "identity", "trailing-commas"),
     resume: ("messages", "files", "output", "processed"),
     report_folders: ("checkouts", "output"),

@@ -20,8 +20,11 @@ FUNCTION = (
     r"(?:\n(?:\2[ \t)].*+|[ \t]*+(?:#.*+)?$))*+))"
 )
 FUNCTION_NAME = rf"(?U){DEFINITION}(\w*+)"
-SIGNATURE = r"(?s)^.*?\)\s*+(?:->[^:]*+)?:"
-STRING = r'''"""(?s:.*?)"""|\'\'\'(?s:.*?)\'\'\'|"(?:[^"\\\n]++|\\.)*+"?|'(?:[^'\\\n]++|\\.)*+'?'''
+SIGNATURE = r"(?s)^.*?\)\s*+(?::|->[^:]*+:?)"
+QUOTES = "\"'"
+STRING = "|".join(
+    rf"{quote * 3}(?s:.*?){quote * 3}|{quote}(?:[^{quote}\\\n]++|\\.)*+{quote}?" for quote in QUOTES
+)
 TOKEN = rf"(?Ud)#.*+|{STRING}|\d[\w.]*+|\w++|\S"
 
 # How far back, in tokens, an earlier use of the same name is looked for.
@@ -64,7 +67,7 @@ def shape_of(tokens: Column) -> Column:
         distance = F.array_position(F.reverse(F.slice(tokens, at - seen + 1, seen)), token)
         initial = F.ascii(token)
         return (
-            F.when(initial.isin(*map(ord, "\"'" + string.digits)), "''")
+            F.when(initial.isin(*map(ord, QUOTES + string.digits)), "''")
             .when(token.isin(*keyword.kwlist, *string.punctuation.replace("_", "")), token)
             .otherwise(distance.cast("string"))
         )

@@ -1,5 +1,5 @@
-"""Graph algorithms as joins and aggregates. ``edges`` is always a stored ``(src, dst)`` table.
+"""Graph algorithms as joins and aggregates over stored tables of ``src`` and ``dst``.
 
-Every step is written to the shared folder. That cuts the lineage, survives lost executors, and
+Steps are written to the shared folder. That cuts the lineage, survives lost executors, and
 leaves both sides of the next join as plain tables, whose hot keys adaptive execution can split.
 """

@@ -1,65 +1,126 @@
-"""Strongly connected components, by spreading labels forwards and backwards."""
+"""Strongly connected components, in one graph per repository."""
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from codecensus.graphs.parts import MAX_TASK_LINKS, adjacency, split_by_size
+from codecensus.scaling.expansion import expand
+from codecensus.scaling.joins import salted_join
 from codecensus.storage.scratch import checkpointed, scratch_table
 
-_SPEAKER = ["is_forward", "speaker"]
+CYCLE_GROUPS = "repo_key STRING, node STRING, first_node STRING, size BIGINT"
 
 
-def strong_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)``, where nodes with the same ``component`` all reach each other.
+def cycle_groups(edges: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
+    """``CYCLE_GROUPS`` for each node of ``(repo_key, src, dst)`` in a component of two or more.
 
-    A node on no cycle is either missing or alone in its component.
-
-    In each pass every node learns the first of its ancestors and the first of its descendants,
-    in a hashed order. Where both are the same node, it is in that node's component. No cycle can
-    use an edge whose ends disagree on either, so only the other edges go on to the next pass.
+    A graph that is too large for a task is broken up. Every node learns the first of its
+    ancestors and the first of its descendants, in a random order. Where both are the same node,
+    it is in that node's component. The other nodes fall into parts by those two labels, and no
+    cycle leaves its part. Parts that are still too large are broken up again.
     """
-    found = []
-    while not found or not edges.isEmpty():
-        labels = checkpointed(_first_relatives(edges, seed=len(found)))
-        is_settled = F.col("ancestor") == F.col("descendant")
-        found.append(labels.where(is_settled).select("node", F.col("ancestor").alias("component")))
-        unsettled = labels.where(~is_settled).select("node", F.struct("ancestor", "descendant"))
-        remaining = edges.join(unsettled.toDF("src", "labels"), "src").join(
-            unsettled.toDF("dst", "labels"), ["dst", "labels"]
-        )
-        edges = scratch_table(remaining.select("src", "dst"), "cycles")
-    return reduce(DataFrame.union, found)
+    groups = []
+    links = checkpointed(edges.withColumn("part", F.lit(0)))
+    while True:
+        small, large = split_by_size(links, ["repo_key", "part"], max_task_links)
+        groups.append(expand(small, _groups_in_task, CYCLE_GROUPS))
+        if large is None:
+            return reduce(DataFrame.union, groups)
+        nodes = checkpointed(_labelled_nodes(large, seed=len(groups)))
+        is_settled = F.col("part.ancestor") == F.col("part.descendant")
+        groups.append(_as_groups(nodes.where(is_settled)))
+        links = scratch_table(_inside_parts(large, nodes.where(~is_settled)), "parts")
 
 
-def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:
-    """``(node, ancestor, descendant)``; a node counts as its own ancestor and descendant.
+def _labelled_nodes(links: DataFrame, seed: int) -> DataFrame:
+    """``(repo_key, node, part)``, where ``part`` holds the ``ancestor`` and ``descendant``."""
+    shuffled = F.xxhash64("repo_key", "node", F.lit(seed))
+    nodes = checkpointed(
+        links.select("repo_key", F.explode(F.array("src", "dst")).alias("node"))
+        .distinct()
+        .repartition(shuffled)
+        .sortWithinPartitions(shuffled)
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    numbered = (
+        links.join(nodes.toDF("repo_key", "src", "src_id"), ["repo_key", "src"])
+        .join(nodes.toDF("repo_key", "dst", "dst_id"), ["repo_key", "dst"])
+        .select("src_id", "dst_id")
+    )
+    labels = _lowest_relatives(nodes.select("id"), scratch_table(numbered, "numbered"))
+    part = F.struct(
+        F.max(F.when(F.col("is_forward"), F.col("label"))).alias("ancestor"),
+        F.max(F.when(~F.col("is_forward"), F.col("label"))).alias("descendant"),
+    )
+    return nodes.join(labels.groupBy("id").agg(part.alias("part")), "id").drop("id")
+
+
+def _lowest_relatives(ids: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(is_forward, id, label)``: the lowest id that reaches a node, and the lowest it reaches.
 
     A node listens to its neighbours and also to the node it is currently labelled with, which
-    lets a label cross a long chain in a logarithmic number of steps.
+    lets a label jump along a long cycle instead of walking it.
     """
-    links = edges.select(F.lit(True), "dst", "src").union(edges.select(F.lit(False), "src", "dst"))
-    links = links.toDF("is_forward", "node", "speaker")
-    own_label = F.struct(F.xxhash64("node", F.lit(seed)).alias("priority"), "node")
-    nodes = links.select("node").distinct()
-    labels = nodes.select(
-        F.explode(F.lit([True, False])).alias("is_forward"), "node", own_label.alias("label")
-    )
+    forwards = edges.select(F.lit(True), "dst_id", "src_id").toDF("is_forward", "id", "speaker")
+    neighbours = forwards.union(edges.select(F.lit(False), "src_id", "dst_id"))
+    direction = F.explode(F.lit([True, False])).alias("is_forward")
+    labels = ids.select(direction, "id", F.col("id").alias("label"))
     while True:
-        listeners = links.union(labels.select("is_forward", "node", "label.node"))
-        heard = listeners.join(labels.toDF("is_forward", "speaker", "label"), _SPEAKER)
+        speakers = labels.toDF("is_forward", "speaker", "label")
+        heard = neighbours.union(labels).join(speakers, ["is_forward", "speaker"]).drop("speaker")
         updated = scratch_table(
             labels.withColumn("before", F.col("label"))
-            .unionByName(heard.drop("speaker"), allowMissingColumns=True)
-            .groupBy("is_forward", "node")
+            .unionByName(heard, allowMissingColumns=True)
+            .groupBy("is_forward", "id")
             .agg(F.min("label").alias("label"), (F.min("label") < F.min("before")).alias("moved")),
             "labels",
         )
         labels = updated.drop("moved")
         if updated.where("moved").isEmpty():
-            break
-    relative = F.col("label.node")
-    return labels.groupBy("node").agg(
-        F.max(F.when(F.col("is_forward"), relative)).alias("ancestor"),
-        F.max(F.when(~F.col("is_forward"), relative)).alias("descendant"),
+            return labels
+
+
+def _as_groups(members: DataFrame) -> DataFrame:
+    groups = (
+        members.groupBy("part")
+        .agg(F.min("node").alias("first_node"), F.count("*").alias("size"))
+        .where(F.col("size") > 1)
+    )
+    return salted_join(members, groups, ["part"], ["node"]).drop("part")
+
+
+def _inside_parts(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links whose ends are both among ``nodes`` and in the same new part."""
+    return (
+        links.drop("part")
+        .join(nodes.withColumnRenamed("node", "src"), ["repo_key", "src"])
+        .join(nodes.withColumnRenamed("node", "dst"), ["repo_key", "dst", "part"])
     )
+
+
+def _groups_in_task(repo_key: str, links: list[list[str]]) -> Iterator[tuple]:
+    """Kosaraju's algorithm: search backwards, starting from the node that finished last."""
+    successors, predecessors = adjacency(links), adjacency(link[::-1] for link in links)
+    visited = set()
+    finished = [node for root, _ in links for node in _post_order(root, successors, visited)]
+    visited.clear()
+    for root in reversed(finished):
+        group = sorted(_post_order(root, predecessors, visited))
+        if len(group) > 1:
+            yield from ((repo_key, node, group[0], len(group)) for node in group)
+
+
+def _post_order(root: str, successors: dict, visited: set[str]) -> Iterator[str]:
+    """The unvisited nodes below ``root``, depth first, each after its successors."""
+    stack = [(root, False)]
+    while stack:
+        node, is_finished = stack.pop()
+        if is_finished:
+            yield node
+        elif node not in visited:
+            visited.add(node)
+            stack.append((node, True))
+            stack.extend((successor, False) for successor in successors[node])

@@ -13,6 +13,8 @@ from codecensus.functions.urls import Identity
 from codecensus.scaling.joins import salted_join
 from codecensus.storage.scratch import checkpointed
 
+SAMPLE_SEED = 42
+
 
 def repo_keys(messages: DataFrame, identity: Identity = Identity.NAME) -> DataFrame:
     """Every message with the ``repo_key`` by which repeats are recognised."""
@@ -44,7 +46,7 @@ def skip_processed(repos: DataFrame, processed: DataFrame) -> DataFrame:
     return repos.join(processed.select("repo_key").distinct(), "repo_key", "left_anti")
 
 
-def sample_repos(repos: DataFrame, fraction: float, seed: int) -> DataFrame:
+def sample_repos(repos: DataFrame, fraction: float, seed: int = SAMPLE_SEED) -> DataFrame:
     """Draw each repository with probability ``fraction``.
 
     The draw is a hash of the key and the seed, so further input never changes a key's fate.

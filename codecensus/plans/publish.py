@@ -15,6 +15,16 @@ from codecensus.storage.folders import BatchFolder, new_batch_name
 DEFAULT_BATCHES = 16
 
 
+def load_lists(
+    spark: SparkSession, lists_path: str, rejected_path: str, lists_format: str = "csv"
+) -> DataFrame:
+    """The good lines of some CSV lists. The others are set aside with their raw text."""
+    listed = url_manifest_scan(read_manifest_lines(spark, lists_path, lists_format))
+    is_ok = F.col("status") == "ok"
+    BatchFolder(spark, rejected_path).append(listed.where(~is_ok).drop("repository_url"))
+    return listed.where(is_ok)
+
+
 def batch_messages(listed: DataFrame, batches: int, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """``schemas.PUBLISHED_MESSAGES`` for each listed URL. URLs with one key share a batch."""
     if batches < 1:
@@ -68,11 +78,8 @@ def run_publish(
     lists_format: str = "csv",
 ) -> None:
     """Publish one message per listed URL; set malformed lines and bad URLs aside."""
-    listed = url_manifest_scan(read_manifest_lines(spark, lists_path, lists_format))
-    is_ok = F.col("status") == "ok"
-    messages = batch_messages(listed.where(is_ok), batches, topic)
-    BatchFolder(spark, rejected_path).append(listed.where(~is_ok).drop("repository_url"))
-    url_batch_publish(messages, sink)
+    listed = load_lists(spark, lists_path, rejected_path, lists_format)
+    url_batch_publish(batch_messages(listed, batches, topic), sink)
 
 
 def run_manifest_report(

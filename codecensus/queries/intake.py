@@ -10,7 +10,6 @@ from codecensus.sources.topic import Endpoint
 from codecensus.storage.scratch import scratch_path
 
 SAMPLE_FRACTION = 0.1
-SAMPLE_SEED = 42
 
 URL_KEY_SQL = "string_split(rtrim(repository_url, '/'), '/')[-1]"
 REPO_KEYS_SQL = f"SELECT arrival, repository_url, {URL_KEY_SQL} AS repo_key FROM repo_messages"
@@ -79,7 +78,7 @@ def url_manifest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def manifest_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable tenth of the listed repositories, for a trial run."""
     repos = intake.repo_dedup(manifests.manifest_messages(url_manifest_scan(spark, data_dir)))
-    return intake.sample_repos(repos, SAMPLE_FRACTION, SAMPLE_SEED).drop("arrival")
+    return intake.sample_repos(repos, SAMPLE_FRACTION).drop("arrival")
 
 
 def url_batch_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ def fan_out_join(
 ) -> DataFrame:
     """An inner ``salted_join``, in thin slices, for rows that each match many of ``lookup``."""
     sliced, repeated = _salted(rows, lookup, keys, spread_by, FAN_OUT_ROWS_PER_TASK)
-    return pinned(sliced, *keys, "salt").join(repeated, [*keys, "salt"]).drop("salt")
+    slice_keys = [*keys, "salt"]
+    return pinned(sliced, *slice_keys).join(pinned(repeated, *slice_keys), slice_keys).drop("salt")
 
 
 def _salted(

@@ -1,5 +1,8 @@
 """The few file operations that DataFrames do not offer, on whatever storage Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
@@ -30,8 +33,19 @@ class FileSystem:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
 
-    def remove(self, folder: str) -> None:
-        self._files.delete(self._path(folder), True)
+    @contextmanager
+    def temporary_folder(self, parent: str, label: str) -> Iterator[str]:
+        """Make a new folder in ``parent``, and remove just that one when the block ends."""
+        folder = unused_path(parent, label)
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._path(folder), True)
+
+
+def unused_path(parent: str, label: str) -> str:
+    return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
 def mounted_path(location: str) -> str:

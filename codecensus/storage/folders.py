@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codecensus.storage.filesystem import FileSystem
+from codecensus.storage.filesystem import FileSystem, unused_path
 
 _BATCH_PREFIX = "batch="
 
@@ -42,7 +42,7 @@ class BatchFolder:
         target = self.location(batch)
         if self._files.exists(target):
             return
-        staged = f"{self.path}/_staging-{uuid.uuid4().hex}"
+        staged = unused_path(self.path, "_staging")
         write(staged)
         self._files.rename(staged, target)
 
@@ -50,8 +50,11 @@ class BatchFolder:
         """Publish ``rows`` as a batch of Parquet files."""
         self.publish(batch or new_batch_name(), rows.write.parquet)
 
-    def read(self, schema: str, file_format: str = "parquet") -> DataFrame:
-        """The rows of all batches published so far; none if the folder does not exist yet."""
-        if not self._files.exists(self.path):
+    def read(
+        self, schema: str, batch: str | None = None, file_format: str = "parquet"
+    ) -> DataFrame:
+        """The rows of one batch, or of all published so far, of which there may be none."""
+        if batch is None and not self._files.exists(self.path):
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.load(self.path, file_format, schema, recursiveFileLookup=True)
+        path = self.path if batch is None else self.location(batch)
+        return self.spark.read.load(path, file_format, schema, recursiveFileLookup=True)

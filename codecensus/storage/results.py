@@ -19,7 +19,6 @@ class ResultsFolder:
     """
 
     def __init__(self, spark: SparkSession, path: str, trailing_commas: bool = False) -> None:
-        self._spark = spark
         self._folder = BatchFolder(spark, path)
         self._line_end = ",\n" if trailing_commas else "\n"
 
@@ -37,10 +36,7 @@ class ResultsFolder:
 
     def read_with_text(self, batch: str | None = None) -> DataFrame:
         """The records, each with the ``line_text`` it was parsed from."""
-        if batch is None:
-            lines = self._folder.read("value STRING", "text")
-        else:
-            lines = self._spark.read.text(self._folder.location(batch))
+        lines = self._folder.read("value STRING", batch, "text")
         record = F.from_json(
             without_trailing_comma(F.col("value")), schemas.RECORD, {"mode": "FAILFAST"}
         )

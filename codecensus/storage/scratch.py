@@ -1,13 +1,11 @@
 """Intermediate results, kept on shared storage so that they survive the loss of an executor."""
 
 import tempfile
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codecensus.storage.filesystem import FileSystem
+from codecensus.storage.filesystem import FileSystem, unused_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -30,19 +28,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-
-
-@contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """Make a new folder inside the shared folder, and remove it when the block ends."""
-    folder = scratch_path(spark, label)
-    files = FileSystem(spark, folder)
-    files.make_folder(folder)
-    try:
-        yield folder
-    finally:
-        files.remove(folder)
+    return unused_path(shared_folder(spark), label)
+
+
+def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A new folder in the shared folder, for the length of a ``with`` block."""
+    parent = shared_folder(spark)
+    return FileSystem(spark, parent).temporary_folder(parent, label)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

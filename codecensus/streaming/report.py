@@ -8,12 +8,12 @@ from codecensus import schemas
 from codecensus.functions import urls
 from codecensus.functions.urls import Identity
 from codecensus.operators.report import analyse, locate
+from codecensus.plans.cloning import clone_and_report
 from codecensus.plans.output import ReportOutput
 from codecensus.scaling.selection import only_repos
-from codecensus.sources.git import FetchOptions, repo_fetch
+from codecensus.sources.git import FetchOptions
 from codecensus.sources.tables import read_source_files
 from codecensus.sources.topic import DEFAULT_TOPIC, Endpoint, read_topic, topic_messages
-from codecensus.storage.scratch import temporary_folder
 from codecensus.streaming.dedup import new_messages
 from codecensus.streaming.runtime import start_stream
 
@@ -52,23 +52,15 @@ def start_clone_report(
 ) -> StreamingQuery:
     """The whole consumer: read the topic, clone each new repository and append its record.
 
-    A repository that cannot be cloned gets the empty record and a ``fetch_failed`` finding. It
-    has still used up its key.
+    A repository that cannot be cloned has still used up its key: later URLs are not tried.
     """
     output = ReportOutput(spark, output_path, trailing_commas)
 
-    def clone_and_report(messages: DataFrame, batch: str) -> None:
-        # Fetched files are stored under exactly the key that they were asked for with.
-        repos = _accepted(messages).withColumn("checkout_key", F.col("repo_key"))
-        with temporary_folder(spark, "fetched") as folder:
-            fetched = repo_fetch(repos, f"{folder}/files", fetch)
-            has_failed = F.col("fetch_error").isNotNull()
-            failed = repos.join(fetched.where(has_failed), "repo_key", "left_semi")
-            analysis = analyse(messages, repos, fetched.where(~has_failed), failed=failed)
-            output.append(analysis, batch)
+    def report(messages: DataFrame, batch: str) -> None:
+        clone_and_report(messages, _accepted(messages), output, fetch, batch)
 
     messages = new_messages(topic_messages(read_topic(spark, source, topic), topic), identity)
-    return start_stream(messages, clone_and_report, checkpoint_path, until_drained)
+    return start_stream(messages, report, checkpoint_path, until_drained)
 
 
 def _accepted(messages: DataFrame) -> DataFrame:

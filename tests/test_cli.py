@@ -21,6 +21,21 @@ def run(command_line):
     cli.main(command_line.split())
 
 
+@pytest.mark.parametrize("sample", [1, 0])
+def test_a_csv_list_is_cloned_and_reported(spark, tmp_path, sample):
+    host = tmp_path / "host"
+    urls = [commit_tree(write_tree(host / key, files)) for key, files in repositories.FILES.items()]
+    write_tree(tmp_path, {"list.csv": "\n".join(["url", *urls, '"torn', *urls])})
+
+    run(
+        f"clone-report --lists {tmp_path}/list.csv --output {tmp_path}/out --protocols file "
+        f"--sample {sample}"
+    )
+
+    expected = repositories.records(host.as_uri()) if sample else []
+    assert_same_rows(ReportOutput(spark, f"{tmp_path}/out").results.read(), expected)
+
+
 def test_fetch_then_report_then_merge(spark, tmp_path):
     host = tmp_path / "host"
     urls = [commit_tree(write_tree(host / "alpha", repositories.FILES["alpha"])), "gone"]

@@ -6,9 +6,10 @@ from itertools import count, pairwise
 
 import pytest
 
-from codecensus.graphs import per_repo
+from codecensus.graphs.chains import shortest_chains
 from codecensus.graphs.components import connected_components
-from codecensus.graphs.paths import shortest_chains
+from codecensus.graphs.cycles import cycle_groups
+from codecensus.graphs.reach import nearest_seeds
 from codecensus.queries import graphs as queries
 from tests.support import assert_same_rows, frame, read_rows, run_sql
 
@@ -64,8 +65,8 @@ def test_shortest_chains(spark, edges):
     assert_same_rows(shortest_chains(frame(spark, edges, EDGES)), expected)
 
 
-@pytest.mark.parametrize("max_task_rows", [1000, 20], ids=["in-task", "mixed"])
-def test_cycles(spark, max_task_rows):
+@pytest.mark.parametrize("max_task_links", [1000, 20], ids=["in-task", "mixed"])
+def test_cycles(spark, max_task_links):
     graphs = {
         "rings": ring("a", 30) + ring("b", 2) + [("a003", "bridge"), ("bridge", "b000")],
         "tangle": tangle(3, 30, 45),
@@ -76,11 +77,11 @@ def test_cycles(spark, max_task_rows):
         reach = distances(edges)
         groups = {node: [other for other in reach[node] if node in reach[other]] for node in reach}
         expected += [(repo, node, min(g), len(g)) for node, g in groups.items() if len(g) > 1]
-    assert_same_rows(per_repo.cycles_per_repo(repo_edges(spark, graphs), max_task_rows), expected)
+    assert_same_rows(cycle_groups(repo_edges(spark, graphs), max_task_links), expected)
 
 
-@pytest.mark.parametrize("max_task_rows", [1000, 20], ids=["in-task", "mixed"])
-def test_nearest_seeds_break_ties_by_name(spark, max_task_rows):
+@pytest.mark.parametrize("max_task_links", [1000, 20], ids=["in-task", "mixed"])
+def test_nearest_seeds_break_ties_by_name(spark, max_task_links):
     graphs = {
         "tangle": tangle(4, 30, 60),
         "tie": [("t2", "m"), ("t1", "n"), ("m", "end"), ("n", "end")],
@@ -93,12 +94,12 @@ def test_nearest_seeds_break_ties_by_name(spark, max_task_rows):
             nearest[repo, node] = min(nearest.get((repo, node), (hops, seed)), (hops, seed))
 
     seed_rows = frame(spark, seeds, "repo_key STRING, node STRING")
-    found = per_repo.nearest_seeds_per_repo(repo_edges(spark, graphs), seed_rows, max_task_rows)
+    found = nearest_seeds(repo_edges(spark, graphs), seed_rows, max_task_links)
     assert_same_rows(found, [(*node, *best) for node, best in nearest.items()])
 
 
 def test_a_very_long_import_chain_needs_no_recursion(spark):
-    found = per_repo.cycles_per_repo(repo_edges(spark, {"r": ring("m", 5000)}))
+    found = cycle_groups(repo_edges(spark, {"r": ring("m", 5000)}))
     assert_same_rows(found.groupBy("first_node", "size").count(), [("m000", 5000, 5000)])
 
 
