@@ -36,8 +36,3 @@ def host_and_owner(url: Column) -> tuple[Column, Column]:
     address = F.regexp_replace(without_trailing_slashes(url), r"(?s)^.*?://", "")
     segments = r"^([^/]*+)/([^/]*+)/"
     return F.regexp_extract(address, segments, 1), F.regexp_extract(address, segments, 2)
-
-
-def utf8_text(raw: Column) -> Column:
-    """Bytes read as UTF-8, with U+FFFD in place of each ill-formed part."""
-    return F.make_valid_utf8(raw.cast("string"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from codecensus import schemas
 from codecensus.functions import paths, urls
+from codecensus.functions.files import utf8_text
 from codecensus.scaling.expansion import expand, spread_out
 from codecensus.sources.git_client import FetchError, shallow_clone
 from codecensus.storage.filesystem import mounted_path
@@ -81,7 +82,7 @@ def hosted_files(entries: DataFrame, branch: str = DEFAULT_BRANCH) -> DataFrame:
     return entries.where((F.col("branch_name") == branch) & ~F.col("is_link")).select(
         F.col("remote_id").cast("string").alias("repo_key"),
         "path",
-        urls.utf8_text(F.col("file_bytes")).alias("content"),
+        utf8_text(F.col("file_bytes")).alias("content"),
     )
 
 

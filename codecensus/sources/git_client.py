@@ -4,6 +4,7 @@ The clone is bare and shallow. Files are read from its object store and never ch
 nothing in a repository can run, follow a link or write outside the clone.
 """
 
+import errno
 import os
 import re
 import signal
@@ -13,6 +14,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 _URL = re.compile(r"(?P<protocol>[a-z]+)://[^\x00-\x1f]{1,8000}")
+# Git marks whatever it merely relays with "remote", so a host cannot fake this.
+_DISK_FULL = re.compile(rb"^(?!.*remote).*No space left on device$", re.MULTILINE)
 _REGULAR_FILE_MODE = b"100"
 # All that git inherits from the worker: enough to reach a host, nothing to log in with.
 _INHERITED_VARIABLES = (
@@ -55,6 +58,9 @@ class Clone:
                 # The transport runs in child processes, so the whole process group has to go.
                 os.killpg(git.pid, signal.SIGKILL)
                 raise FetchError("timeout") from None
+        if git.returncode and _DISK_FULL.search(errors):
+            # Failing the task gets it retried. The remote would keep its empty record for good.
+            raise OSError(errno.ENOSPC, "No room for a clone", self._folder)
         if git.returncode:
             raise FetchError("no_branch" if b"not found in upstream" in errors else "unreachable")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codecensus import schemas
-from codecensus.functions import urls
+from codecensus.functions.files import utf8_text
 
 DEFAULT_TOPIC = "users"
 
@@ -29,6 +29,8 @@ class Endpoint:
 
     def read_stream(self, spark: SparkSession, schema: str) -> DataFrame:
         """A stream of rows with a declared schema, from the start of a file source."""
+        if self.is_kafka:
+            raise ValueError("Kafka delivers raw records, which only read_topic can read")
         return spark.readStream.format(self.format).schema(schema).options(**self.options).load()
 
 
@@ -57,7 +59,7 @@ def decode_records(records: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     return records.where(F.col("topic") == topic).select(
         "partition_id",
         "record_offset",
-        urls.utf8_text(F.col("record_value")).alias("repository_url"),
+        utf8_text(F.col("record_value")).alias("repository_url"),
         "logged_at",
     )
 

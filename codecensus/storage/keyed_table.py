@@ -17,8 +17,8 @@ class KeyedTable:
 
     An upsert writes only its own rows, so it costs the same whatever the size of the table, and
     it appears atomically: a job that stops midway leaves the table as it was. After
-    ``compact_after`` upserts a new snapshot is written. Batches older than the latest snapshot
-    are no longer read and can be left to a retention policy. One job writes at a time.
+    ``compact_after`` upserts a new snapshot is written. Batches older than the last two
+    snapshots are no longer needed and can be left to a retention policy. One job writes at a time.
     """
 
     def __init__(
@@ -70,7 +70,7 @@ class KeyedTable:
         stored = narrow(self._scan([snapshot]))
         if not upserts:
             return stored
-        replaced = self._scan(upserts).select(*self._keys)
+        replaced = narrow(self._scan(upserts)).select(*self._keys)
         if only is None and can_broadcast(replaced):
             replaced = F.broadcast(replaced)
         kept = stored.join(replaced, self._keys, "left_anti")

@@ -1,12 +1,12 @@
 """What all the continuous jobs share: remembering keys, and handling each batch exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from codecensus.session import default_settings
 from codecensus.storage.scratch import temporary_folder
 
 # Keys never expire, so state is kept off the heap unless the session says otherwise.
@@ -64,18 +64,6 @@ def start_stream(
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(handle_stored)
     )
-    with _state_settings(spark):
+    # A stream copies the session's settings as it starts, so they need only last that long.
+    with default_settings(spark, STATE_SETTINGS):
         return (writer.trigger(availableNow=True) if until_drained else writer).start()
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they need only last that long."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from codecensus.analytics import similarity
 from codecensus.analytics.clones import renamed_code_clones
 from codecensus.analytics.similarity import similar_repos
 from codecensus.queries import duplication
@@ -63,8 +64,8 @@ def assert_pairs_are_found(found, rows):
     assert all(similarity < 1 for *_, similarity in missing)
 
 
-@pytest.mark.parametrize("lines_per_shard", [50_000, 23])
-def test_families_of_equal_and_edited_repositories(spark, lines_per_shard):
+def families():
+    """Twelve families of equal and more or less edited repositories, and some that cannot pair."""
     rng = random.Random(5)
     rows = [(key, "a.py", "\n".join(map(str, range(19)))) for key in ("tiny", "tiny-fork")]
     rows += [("unreadable", "a.py", None), ("prose", "a.txt", "\n".join(map(str, range(50))))]
@@ -74,9 +75,38 @@ def test_families_of_equal_and_edited_repositories(spark, lines_per_shard):
             kept = rng.sample(lines, len(lines) - dropped) + [f"own_{member}"] * (dropped % 2)
             key = f"r{rng.random()}"
             rows += [(key, "a.py", "\n".join(kept[:60])), (key, "b.PY", "\r\n".join(kept[40:]))]
+    return rows
+
+
+@pytest.mark.parametrize("lines_per_shard", [50_000, 23])
+def test_families_of_equal_and_edited_repositories(spark, lines_per_shard):
+    found = similar_repos(files_frame(spark, families()), lines_per_shard=lines_per_shard)
+    assert_pairs_are_found(found, families())
+
+
+def test_crowded_buckets_lose_no_pair(spark):
+    found = similar_repos(files_frame(spark, families()), max_bucket_sets=0)
+    assert_same_rows(found, true_pairs(families()))
+
+
+def test_a_library_that_thousands_vendor_proposes_only_the_true_pairs(spark, monkeypatch):
+    """Any two of these have a similarity of about 0.7, and only twins reach 0.8."""
+    library = "".join(f"vendored_{line} = 1\n" for line in range(40))
+    rows = [
+        (f"{twin}{number}", "a.py", library + "".join(f"own_{number}_{n}\n" for n in range(own)))
+        for number in range(1000)
+        for twin, own in (("a", 8), ("b", 9))
+    ]
+    measure, proposed = similarity._measure, []
+
+    def count_and_measure(pairs, *arguments):
+        proposed.append(pairs.count())
+        return measure(pairs, *arguments)
 
-    found = similar_repos(files_frame(spark, rows), lines_per_shard=lines_per_shard)
-    assert_pairs_are_found(found, rows)
+    monkeypatch.setattr(similarity, "_measure", count_and_measure)
+    found = similar_repos(files_frame(spark, rows))
+    assert_same_rows(found, [(f"a{number}", f"b{number}", 48, 48 / 49) for number in range(1000)])
+    assert proposed == [1000]
 
 
 def test_similar_repositories_of_the_sample(spark, sample_dir):
@@ -99,6 +129,7 @@ def test_each_kind_of_clone_is_named(spark):
         ("f", "notes.txt", ORIGINAL),
         ("f", "short.py", "def a(x):\n    return x\ndef b(y):\n    return y\ndef (\n"),
         ("f", "unreadable.py", None),
+        ("f", "endless_signature.py", "def f" + ") -> " * 100_000),
     ]
     expected = [
         ("a", "first.py", 3, "total_price", "first"),
