@@ -14,57 +14,72 @@ from codecensus.storage.scratch import checkpointed
 MIN_REPOS = 3
 MIN_SUPPORT = Fraction(1, 200)
 MAX_SET_SIZE = 4
+# A repository with more packages than this is wide.
+MAX_NARROW_PACKAGES = 50
 
 _USE = ["repo_key", "package"]
 
 
-def frequent_pairs(uses: DataFrame, min_repos: int = MIN_REPOS) -> DataFrame:
+def frequent_pairs(
+    uses: DataFrame, min_repos: int = MIN_REPOS, max_narrow_packages: int = MAX_NARROW_PACKAGES
+) -> DataFrame:
     """``(package_a, package_b, repos_both, repos_a, repos_b)`` for pairs in ``min_repos`` or more.
 
     The counts are exact, yet a repository with a huge number of packages is not expanded into
-    all their pairs. Each package sets aside its ``min_repos - 1`` widest repositories. A frequent
-    pair has more than that in common, so it is still discovered in a narrower one; the wide ones
-    are then merely asked whether they have it. Rare packages drop out in the same step. ``uses``
-    should be stored data.
+    all their pairs. Each package sets aside up to ``min_repos - 1`` of its widest repositories.
+    A frequent pair has more than that in common, so it is still discovered in a narrower one;
+    those set aside are then merely asked whether they have it. ``uses`` should be stored data.
     """
-    widths = uses.groupBy("repo_key").agg(F.count("*").alias("width"))
-    by_width = salted_join(uses, widths, ["repo_key"], ["package"])
-    widest = top_per_group(by_width, ["package"], [F.desc("width"), "repo_key"], min_repos - 1)
-    set_aside = checkpointed(widest.select(*_USE))
-    narrow = checkpointed(uses.join(set_aside, _USE, "left_anti"))
-
-    first, second = narrow.toDF("repo_key", "package_a"), narrow.toDF("repo_key", "package_b")
+    packages = checkpointed(_common_packages(uses, min_repos, max_narrow_packages))
+    paired = checkpointed(
+        salted_join(uses, packages, ["package"], ["repo_key"])
+        .where(~F.array_contains("aside", F.col("repo_key")))
+        .select(*_USE)
+    )
+    first, second = paired.toDF("repo_key", "package_a"), paired.toDF("repo_key", "package_b")
+    aside = F.array_union("aside_a", "aside_b")
     discovered = (
         fan_out_join(first, second, ["repo_key"], ["package_a"])
         .where(F.col("package_a") < F.col("package_b"))
         .groupBy("package_a", "package_b")
-        .agg(F.count("*").alias("narrow_repos"))
+        .agg(F.count("*").alias("repos_paired"))
+        .join(packages.toDF("package_a", "repos_a", "aside_a"), "package_a")
+        .join(packages.toDF("package_b", "repos_b", "aside_b"), "package_b")
+        .where(F.col("repos_paired") + F.size(aside) >= min_repos)
     )
-    packages = checkpointed(
-        uses.groupBy("package")
-        .count()
-        .join(set_aside.groupBy("package").agg(F.collect_list("repo_key")), "package", "left")
+
+    is_known_to_have_a = F.array_contains("aside_a", F.col("repo_key"))
+    other_package = F.when(is_known_to_have_a, F.col("package_b")).otherwise(F.col("package_a"))
+    return (
+        discovered.withColumn("repo_key", F.explode_outer(aside))
+        .withColumn("package", other_package)
+        .join(uses.withColumn("has_both", F.lit(True)), _USE, "left")
+        .groupBy("package_a", "package_b", "repos_a", "repos_b")
+        .agg((F.max("repos_paired") + F.count("has_both")).alias("repos_both"))
+        .where(F.col("repos_both") >= min_repos)
+        .select("package_a", "package_b", "repos_both", "repos_a", "repos_b")
     )
-    asked = (
-        discovered.join(packages.toDF("package_a", "repos_a", "wide_a"), "package_a")
-        .join(packages.toDF("package_b", "repos_b", "wide_b"), "package_b")
-        .withColumn("repo_key", F.explode_outer(F.array_union("wide_a", "wide_b")))
-        .withColumn(
-            "package",
-            F.when(F.array_contains("wide_a", F.col("repo_key")), F.col("package_b")).otherwise(
-                F.col("package_a")
-            ),
-        )
+
+
+def _common_packages(uses: DataFrame, min_repos: int, max_narrow_packages: int) -> DataFrame:
+    """``(package, repos, aside)`` for the packages that are common enough to be in a pair."""
+    wide_repos = (
+        uses.groupBy("repo_key")
+        .agg(F.count("*").alias("width"))
+        .where(F.col("width") > max_narrow_packages)
+    )
+    wide_uses = salted_join(uses, wide_repos, ["repo_key"], ["package"])
+    set_aside = (
+        top_per_group(wide_uses, ["package"], [F.desc("width"), "repo_key"], min_repos - 1)
+        .groupBy("package")
+        .agg(F.collect_list("repo_key").alias("aside"))
     )
     return (
-        asked.join(uses.withColumn("has_both", F.lit(True)), _USE, "left")
-        .groupBy("package_a", "package_b")
-        .agg(
-            (F.max("narrow_repos") + F.count("has_both")).alias("repos_both"),
-            F.max("repos_a").alias("repos_a"),
-            F.max("repos_b").alias("repos_b"),
-        )
-        .where(F.col("repos_both") >= min_repos)
+        uses.groupBy("package")
+        .agg(F.count("*").alias("repos"))
+        .where(F.col("repos") >= min_repos)
+        .join(set_aside, "package", "left")
+        .withColumn("aside", F.coalesce("aside", F.array()))
     )
 
 

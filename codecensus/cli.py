@@ -14,11 +14,12 @@ from codecensus.plans.cloning import run_clone_report
 from codecensus.plans.publish import DEFAULT_BATCHES, run_manifest_report, run_publish
 from codecensus.plans.refresh import run_refresh
 from codecensus.plans.report import run_checkout_report, run_report
-from codecensus.plans.results import run_merge_results
+from codecensus.plans.results import run_merge_results, run_upsert
 from codecensus.plans.resume import run_resume
 from codecensus.queries.catalog import all_queries
 from codecensus.session import build_session
 from codecensus.sources.git import FetchOptions, repo_fetch
+from codecensus.sources.tables import read_parquet
 from codecensus.sources.topic import DEFAULT_TOPIC, Endpoint
 from codecensus.streaming.report import start_clone_report, start_repo_report
 
@@ -57,7 +58,7 @@ def resume(spark: SparkSession, args: Namespace) -> None:
 
 def report_folders(spark: SparkSession, args: Namespace) -> None:
     """Report on repositories that lie as folders on a shared mount."""
-    run_checkout_report(spark.read.schema(schemas.CHECKOUTS).parquet(args.checkouts), args.output)
+    run_checkout_report(read_parquet(spark, args.checkouts, schemas.CHECKOUTS), args.output)
 
 
 def report_lists(spark: SparkSession, args: Namespace) -> None:
@@ -67,7 +68,7 @@ def report_lists(spark: SparkSession, args: Namespace) -> None:
 
 def fetch(spark: SparkSession, args: Namespace) -> None:
     """Clone the submitted repositories into a new table of files."""
-    messages = spark.read.schema(schemas.REPO_MESSAGES).parquet(args.messages)
+    messages = read_parquet(spark, args.messages, schemas.REPO_MESSAGES)
     repo_fetch(repo_dedup(messages), args.output, _fetch_options(args))
 
 
@@ -109,6 +110,11 @@ def merge_results(spark: SparkSession, args: Namespace) -> None:
     run_merge_results(spark, args.results, args.output)
 
 
+def upsert(spark: SparkSession, args: Namespace) -> None:
+    """Replace stale records in a results table with those of a fresh report."""
+    run_upsert(spark, args.messages, args.files, args.results, args.output)
+
+
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge file changes into a store and analyse the touched repositories again."""
     run_refresh(spark, args.files, args.changes, args.output)
@@ -188,6 +194,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     publish: ("lists", "rejected", *_ENDPOINT, "topic", "batches"),
     consume: (*_CONTINUOUS, "topic", "identity", *_CLONING),
     merge_results: ("results", "output"),
+    upsert: ("messages", "files", "results", "output"),
     refresh: ("files", "changes", "output"),
 }
 

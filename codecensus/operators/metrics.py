@@ -43,9 +43,10 @@ def _counting_steps() -> tuple[dict[str, Column], ...]:
         "parameter_counts": file_rules.parameter_counts(lines),
         "imports_and_loops": F.filter(code, line_rules.is_import_or_loop),
     }
+    # Bad imports are so rare that classifying their files again beats keeping all line numbers.
     bad_import_lines = F.when(
         F.exists(imports_and_loops, line_rules.is_bad_import),
-        arrays.positions(F.col("code_in_place"), line_rules.is_bad_import),
+        arrays.positions(file_rules.code_in_place(lines), line_rules.is_bad_import),
     )
     counts = {
         "python_files": F.col("is_python").cast("bigint"),

@@ -29,7 +29,7 @@ TOTALS_SCHEMA = ", ".join(
 def file_facts(files: DataFrame) -> DataFrame:
     """``(repo_key, line, file)``, with exactly one of the last two set.
 
-    Each file gives one row per distinct code ``line``, and one row whose ``file`` struct holds
+    Each file gives one row per code ``line``, and one row whose ``file`` struct holds
     everything else there is to know about it.
     """
     summary = F.struct("path", *COUNTERS, "libraries", "bad_import_lines")
@@ -98,6 +98,6 @@ def sum_files(
 
 def _facts(counted: DataFrame, summary: Column, group: Sequence[str]) -> DataFrame:
     # Zipping pads the shorter array with nulls: (null, summary), (line, null), (line, null), ...
-    lines = F.concat(F.array(F.lit(None)), F.array_distinct("code"))
+    lines = F.concat(F.array(F.lit(None)), "code")
     facts = F.arrays_zip(lines.alias("line"), F.array(summary).alias("file"))
-    return counted.select(*group, facts.alias("facts")).select(*group, F.inline_outer("facts"))
+    return counted.select(*group, F.inline(facts))

@@ -9,7 +9,7 @@ from codecensus.operators.changes import touched_repos
 from codecensus.operators.totals import repo_metrics, repo_totals, tally_files
 from codecensus.plans.file_store import FileStore
 from codecensus.scaling.selection import only_repos
-from codecensus.sources.tables import read_source_files
+from codecensus.sources.tables import read_parquet, read_source_files
 from codecensus.storage.keyed_table import KeyedTable
 from codecensus.storage.scratch import checkpointed
 
@@ -48,4 +48,4 @@ def run_refresh(
 
 
 def _read_changes(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.FILE_CHANGES).parquet(path)
+    return read_parquet(spark, path, schemas.FILE_CHANGES)

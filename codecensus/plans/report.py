@@ -12,7 +12,7 @@ from codecensus.plans.output import ReportOutput
 from codecensus.scaling.selection import only_repos
 from codecensus.sources.checkouts import source_tree_scan
 from codecensus.sources.git import DEFAULT_BRANCH, hosted_files, public_remotes
-from codecensus.sources.tables import read_source_files
+from codecensus.sources.tables import read_parquet, read_source_files
 from codecensus.sources.topic import DEFAULT_TOPIC, topic_messages
 from codecensus.storage.scratch import checkpointed
 
@@ -39,7 +39,7 @@ def run_report(
     trailing_commas: bool = False,
 ) -> ReportOutput:
     """Report on submitted URLs whose files are already in a table."""
-    messages = spark.read.schema(schemas.REPO_MESSAGES).parquet(messages_path)
+    messages = read_parquet(spark, messages_path, schemas.REPO_MESSAGES)
     output = ReportOutput(spark, output_path, trailing_commas)
     write_report(messages, read_source_files(spark, files_path), output, identity)
     return output
@@ -56,9 +56,9 @@ def run_hosted_report(
     branch: str = DEFAULT_BRANCH,
 ) -> ReportOutput:
     """Report on the URLs in a table of broker records, reading files from a Git host's export."""
-    records = spark.read.schema(schemas.TOPIC_RECORDS).parquet(records_path)
-    remotes = spark.read.schema(schemas.GIT_REMOTES).parquet(remotes_path)
-    entries = spark.read.schema(schemas.GIT_ENTRIES).parquet(entries_path)
+    records = read_parquet(spark, records_path, schemas.TOPIC_RECORDS)
+    remotes = read_parquet(spark, remotes_path, schemas.GIT_REMOTES)
+    entries = read_parquet(spark, entries_path, schemas.GIT_ENTRIES)
     messages, files = topic_messages(records, topic), hosted_files(entries, branch)
     output = ReportOutput(spark, output_path)
     write_report(messages, files, output, identity, public_remotes(remotes))

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codecensus import schemas
+from codecensus.operators.intake import repo_dedup
+from codecensus.operators.report import repo_report
 from codecensus.operators.results import merge_results, rejected_results, with_repo_keys
 from codecensus.sources.result_files import parse_result_lines, read_result_lines
+from codecensus.sources.tables import read_parquet, read_source_files
 from codecensus.storage.folders import BatchFolder
 from codecensus.storage.keyed_table import KeyedTable
 from codecensus.storage.scratch import checkpointed
@@ -46,6 +49,9 @@ class ResultsTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = KeyedTable(spark, path, STORED_RESULTS, ["repo_key"])
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def create(self, records: DataFrame) -> None:
         """Start the table with ``records``, one per repository, unless it exists."""
         history = {"outcome": F.lit("kept"), "previous_lines": F.col("numberOfLines")}
@@ -60,3 +66,21 @@ class ResultsTable:
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+
+def run_upsert(
+    spark: SparkSession,
+    messages_path: str,
+    files_path: str,
+    results_path: str,
+    table_path: str,
+    results_format: str = "text",
+) -> ResultsTable:
+    """Upsert a fresh report into a table, which on first use starts as the workers' results."""
+    table = ResultsTable(spark, table_path)
+    if not table.exists():
+        lines = read_result_lines(spark, results_path, results_format)
+        table.create(merge_results(parse_result_lines(lines)))
+    repos = repo_dedup(read_parquet(spark, messages_path, schemas.REPO_MESSAGES))
+    table.upsert(repo_report(repos, read_source_files(spark, files_path)))
+    return table

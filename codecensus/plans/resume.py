@@ -8,7 +8,7 @@ from codecensus.operators.report import Analysis, analyse, locate
 from codecensus.operators.results import with_repo_keys
 from codecensus.plans.output import ReportOutput
 from codecensus.scaling.selection import only_repos
-from codecensus.sources.tables import read_source_files
+from codecensus.sources.tables import read_parquet, read_source_files
 from codecensus.storage.folders import BatchFolder, new_batch_name
 from codecensus.storage.results import ResultsFolder
 from codecensus.storage.scratch import checkpointed
@@ -31,11 +31,11 @@ def run_resume(
     output = ReportOutput(spark, output_path)
     finished = BatchFolder(spark, f"{output_path}/finished")
     if processed_path:
-        marks = spark.read.schema(schemas.PROCESSED_REPOS).parquet(processed_path)
+        marks = read_parquet(spark, processed_path, schemas.PROCESSED_REPOS)
         finished.append(marks.select("repo_key"), "earlier-workers")
     _mark_finished(output.results, finished)
 
-    messages = spark.read.schema(schemas.REPO_MESSAGES).parquet(messages_path)
+    messages = read_parquet(spark, messages_path, schemas.REPO_MESSAGES)
     pending = checkpointed(skip_processed(repo_dedup(messages), finished.read(FINISHED_KEYS)))
     if pending.isEmpty():
         return with_repo_keys(output.results.read().limit(0))

@@ -8,7 +8,7 @@ from codecensus.operators.results import merge_results, reconcile
 from codecensus.plans.publish import run_manifest_report
 from codecensus.plans.refresh import run_merge_files, run_refresh
 from codecensus.plans.report import run_hosted_report, run_report
-from codecensus.plans.results import ResultsTable, load_results, run_merge_results
+from codecensus.plans.results import load_results, run_merge_results, run_upsert
 from codecensus.plans.resume import run_resume
 from codecensus.queries.intake import (
     REPO_DEDUP_SQL,
@@ -53,7 +53,7 @@ def repo_report_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report as comma-terminated JSON lines, each beside the record parsed from it."""
     folder = ResultsFolder(spark, scratch_path(spark, "results"), trailing_commas=True)
-    folder.append(_fresh_records(spark, data_dir))
+    folder.append(report.repo_report(repo_dedup(spark, data_dir), read_corpus(spark, data_dir)))
     return folder.read_with_text()
 
 
@@ -168,7 +168,8 @@ FULL JOIN ({MERGE_INSTANCE_RESULTS_SQL}) USING (repo_key)
 def results_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which repositories are done, duplicated, lost or pending after a crash."""
     processed = read_table(spark, data_dir, "processed_repos")
-    return reconcile(repo_dedup(spark, data_dir), processed, _earlier_records(spark, data_dir))
+    merged = merge_results(parse_result_lines(read_table(spark, data_dir, "earlier_results")))
+    return reconcile(repo_dedup(spark, data_dir), processed, merged)
 
 
 REPORT_UPSERT_SQL = f"""
@@ -185,10 +186,8 @@ SELECT *, 'kept', numberOfLines FROM earlier WHERE repo_key NOT IN (SELECT repo_
 
 def report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of earlier results after a fresh run's records have been upserted."""
-    table = ResultsTable(spark, scratch_path(spark, "results-table"))
-    table.create(_earlier_records(spark, data_dir))
-    table.upsert(_fresh_records(spark, data_dir))
-    return table.read()
+    inputs = _paths(data_dir, "repo_messages", "source_files", "earlier_results")
+    return run_upsert(spark, *inputs, scratch_path(spark, "results-table"), "parquet").read()
 
 
 SOURCE_FILES_MERGE_SQL = """
@@ -224,11 +223,3 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _paths(data_dir: str, *tables: str) -> list[str]:
     return [table_path(data_dir, table) for table in tables]
-
-
-def _fresh_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.repo_report(repo_dedup(spark, data_dir), read_corpus(spark, data_dir))
-
-
-def _earlier_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge_results(parse_result_lines(read_table(spark, data_dir, "earlier_results")))

@@ -12,6 +12,7 @@ from codecensus.functions import paths, urls
 from codecensus.functions.files import utf8_text
 from codecensus.scaling.expansion import expand, spread_out
 from codecensus.sources.git_client import FetchError, shallow_clone
+from codecensus.sources.tables import read_parquet
 from codecensus.storage.filesystem import mounted_path
 from codecensus.storage.scratch import shared_folder
 
@@ -70,7 +71,7 @@ def repo_fetch(repos: DataFrame, table: str, options: FetchOptions = FetchOption
     wanted = repos.select("repo_key", options.clone_url(F.col("repository_url")).alias("url"))
     tasks = spread_out(wanted, wanted.count(), CLONES_PER_TASK)
     expand(tasks, fetch, FETCHED_FILES).write.parquet(table)
-    return spark.read.schema(FETCHED_FILES).parquet(table)
+    return read_parquet(spark, table, FETCHED_FILES)
 
 
 def hosted_files(entries: DataFrame, branch: str = DEFAULT_BRANCH) -> DataFrame:

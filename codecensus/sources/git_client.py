@@ -88,7 +88,8 @@ class Clone:
 
     def _git(self, *arguments: str) -> subprocess.Popen:
         return subprocess.Popen(
-            ["git", *arguments],
+            # A clone is thrown away after use, so it need not reach the disk safely.
+            ["git", "-c", "core.fsync=none", *arguments],
             cwd=self._folder,
             env=self._environment,
             stdin=subprocess.PIPE,

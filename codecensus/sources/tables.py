@@ -5,13 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from codecensus import schemas
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``schemas.TABLES`` from a data folder."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
 def read_source_files(spark: SparkSession, path: str) -> DataFrame:
@@ -20,7 +24,7 @@ def read_source_files(spark: SparkSession, path: str) -> DataFrame:
     Source text compresses well and is costly to analyse, so a table with too few splits to busy
     even half of the cores is spread out first. A large table is never shuffled here.
     """
-    files = spark.read.schema(schemas.SOURCE_FILES).parquet(path)
+    files = read_parquet(spark, path, schemas.SOURCE_FILES)
     cores = spark.sparkContext.defaultParallelism
     if 2 * files.rdd.getNumPartitions() <= cores:
         return files.repartition(cores, "repo_key", "path")

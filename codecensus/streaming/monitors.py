@@ -11,7 +11,7 @@ from codecensus.functions import urls
 from codecensus.operators.packages import external_libraries
 from codecensus.scaling.joins import salted_join
 from codecensus.scaling.selection import only_keys, only_repos
-from codecensus.sources.tables import read_source_files
+from codecensus.sources.tables import read_parquet, read_source_files
 from codecensus.sources.topic import Endpoint
 from codecensus.storage.keyed_table import KeyedTable
 from codecensus.storage.scratch import checkpointed
@@ -88,7 +88,7 @@ def start_library_counts(
     """Count the accepted repositories that use each third-party package, and name the first."""
     table = _library_table(spark, table_path)
     files = read_source_files(spark, files_path)
-    stdlib = spark.read.schema(schemas.STDLIB_MODULES).parquet(stdlib_path)
+    stdlib = read_parquet(spark, stdlib_path, schemas.STDLIB_MODULES)
 
     def add(repos: DataFrame, batch: str) -> None:
         uses = checkpointed(external_libraries(only_repos(repos)(files), stdlib))

@@ -15,8 +15,6 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # On tiny tables the optimising compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
