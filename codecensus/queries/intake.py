@@ -71,7 +71,7 @@ FROM (
 
 def url_manifest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line of the uploaded CSV lists with its URL and verdict."""
-    lines = read_table(spark, data_dir, "manifest_lines")
+    lines = manifests.read_manifest_lines(spark, table_path(data_dir, "manifest_lines"), "parquet")
     return manifests.url_manifest_scan(lines).drop("line_text")
 
 

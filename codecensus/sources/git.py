@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from codecensus.scaling.expansion import expand, spread_out
 from codecensus.sources.git_client import FetchError, shallow_clone
 from codecensus.sources.tables import read_parquet
 from codecensus.storage.filesystem import mounted_path
-from codecensus.storage.scratch import shared_folder
+from codecensus.storage.scratch import temporary_folder
 
 DEFAULT_BRANCH = "master"
 FETCHED_FILES = f"{schemas.SOURCE_FILES}, fetch_error STRING"
@@ -51,27 +50,29 @@ def repo_fetch(repos: DataFrame, table: str, options: FetchOptions = FetchOption
     at once means that nothing downstream can cause a second clone.
     """
     spark = repos.sparkSession
+    wanted = repos.select("repo_key", options.clone_url(F.col("repository_url")).alias("url"))
+    tasks = spread_out(wanted, wanted.count(), CLONES_PER_TASK)
+    # Tasks remove their own clones; this folder takes with it those of lost executors.
+    with temporary_folder(spark, "clones") as shared_work_dir:
+        fetch = _fetcher(options, mounted_path(options.work_dir or shared_work_dir))
+        expand(tasks, fetch, FETCHED_FILES).write.parquet(table)
+    return read_parquet(spark, table, FETCHED_FILES)
+
+
+def _fetcher(options: FetchOptions, work_dir: str) -> Callable[..., Iterator[tuple]]:
+    """What a task does with one ``(repo_key, url)``."""
     suffix = options.suffix
-    clone = partial(
-        shallow_clone,
-        branch=options.branch,
-        protocols=options.protocols,
-        timeout_seconds=options.timeout_seconds,
-        work_dir=mounted_path(options.work_dir or shared_folder(spark)),
-    )
+    settings = (options.branch, options.protocols, options.timeout_seconds, work_dir)
 
     def fetch(repo_key: str, url: str | None) -> Iterator[tuple]:
         try:
-            with clone(url) as tip:
-                for path, raw in tip.files(suffix):
+            with shallow_clone(url, *settings) as clone:
+                for path, raw in clone.files(suffix):
                     yield repo_key, path, raw.decode(errors="replace"), None
         except FetchError as error:
             yield repo_key, None, None, str(error)
 
-    wanted = repos.select("repo_key", options.clone_url(F.col("repository_url")).alias("url"))
-    tasks = spread_out(wanted, wanted.count(), CLONES_PER_TASK)
-    expand(tasks, fetch, FETCHED_FILES).write.parquet(table)
-    return read_parquet(spark, table, FETCHED_FILES)
+    return fetch
 
 
 def hosted_files(entries: DataFrame, branch: str = DEFAULT_BRANCH) -> DataFrame:

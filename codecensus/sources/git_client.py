@@ -16,6 +16,7 @@ from contextlib import contextmanager
 _URL = re.compile(r"(?P<protocol>[a-z]+)://[^\x00-\x1f]{1,8000}")
 # Git marks whatever it merely relays with "remote", so a host cannot fake this.
 _DISK_FULL = re.compile(rb"^(?!.*remote).*No space left on device$", re.MULTILINE)
+_NO_SUCH_BRANCH = b"not found in upstream"
 _REGULAR_FILE_MODE = b"100"
 # All that git inherits from the worker: enough to reach a host, nothing to log in with.
 _INHERITED_VARIABLES = (
@@ -37,9 +38,12 @@ class FetchError(Exception):
 class Clone:
     """The tip of one branch, in a folder that exists for the length of ``shallow_clone``."""
 
-    def __init__(self, folder: str, branch: str, protocols: Sequence[str]) -> None:
+    def __init__(
+        self, folder: str, branch: str, protocols: Sequence[str], timeout_seconds: float
+    ) -> None:
         self._folder = folder
         self._branch = branch
+        self._timeout_seconds = timeout_seconds
         self._environment = {
             **{name: os.environ[name] for name in _INHERITED_VARIABLES if name in os.environ},
             "HOME": os.devnull,
@@ -49,25 +53,20 @@ class Clone:
             "GIT_TERMINAL_PROMPT": "0",
         }
 
-    def download(self, url: str, timeout_seconds: float) -> None:
+    def download(self, url: str) -> None:
         options = ["--quiet", "--bare", "--template=", "--depth=1", "--no-tags"]
-        with self._git("clone", *options, f"--branch={self._branch}", "--", url, ".") as git:
-            try:
-                _, errors = git.communicate(timeout=timeout_seconds)
-            except subprocess.TimeoutExpired:
-                # The transport runs in child processes, so the whole process group has to go.
-                os.killpg(git.pid, signal.SIGKILL)
-                raise FetchError("timeout") from None
-        if git.returncode and _DISK_FULL.search(errors):
+        cloned = self._run("clone", *options, f"--branch={self._branch}", "--", url, ".")
+        if cloned.returncode == 0:
+            return
+        if _DISK_FULL.search(cloned.stderr):
             # Failing the task gets it retried. The remote would keep its empty record for good.
             raise OSError(errno.ENOSPC, "No room for a clone", self._folder)
-        if git.returncode:
-            raise FetchError("no_branch" if b"not found in upstream" in errors else "unreachable")
+        raise FetchError("no_branch" if _NO_SUCH_BRANCH in cloned.stderr else "unreachable")
 
     def files(self, suffix: str) -> Iterator[tuple[str, bytes]]:
         """The path and bytes of each regular file with the suffix, one file at a time."""
         wanted = [entry for entry in self._listing() if entry[0].lower().endswith(suffix.lower())]
-        with self._git("--git-dir=.", "cat-file", "--batch") as git:
+        with self._start("--git-dir=.", "cat-file", "--batch") as git:
             for path, blob in wanted:
                 git.stdin.write(blob + b"\n")
                 git.stdin.flush()
@@ -76,17 +75,26 @@ class Clone:
                 git.stdout.readline()
 
     def _listing(self) -> Iterator[tuple[str, bytes]]:
-        with self._git("--git-dir=.", "ls-tree", "-r", "-z", f"refs/heads/{self._branch}") as git:
-            listing, _ = git.communicate()
-        if git.returncode:
+        listed = self._run("--git-dir=.", "ls-tree", "-r", "-z", f"refs/heads/{self._branch}")
+        if listed.returncode:
             # Cloning also accepts a tag with the branch's name.
             raise FetchError("no_branch")
-        for entry in listing.split(b"\0"):
+        for entry in listed.stdout.split(b"\0"):
             if entry.startswith(_REGULAR_FILE_MODE):
                 header, _, path = entry.partition(b"\t")
                 yield path.decode(errors="backslashreplace"), header.split()[2]
 
-    def _git(self, *arguments: str) -> subprocess.Popen:
+    def _run(self, *arguments: str) -> subprocess.CompletedProcess:
+        with self._start(*arguments) as git:
+            try:
+                output, errors = git.communicate(timeout=self._timeout_seconds)
+            except subprocess.TimeoutExpired:
+                # The transport runs in child processes, so the whole process group has to go.
+                os.killpg(git.pid, signal.SIGKILL)
+                raise FetchError("timeout") from None
+        return subprocess.CompletedProcess(git.args, git.returncode, output, errors)
+
+    def _start(self, *arguments: str) -> subprocess.Popen:
         return subprocess.Popen(
             # A clone is thrown away after use, so it need not reach the disk safely.
             ["git", "-c", "core.fsync=none", *arguments],
@@ -109,6 +117,6 @@ def shallow_clone(
         raise FetchError("unreachable")
     os.makedirs(work_dir, exist_ok=True)
     with tempfile.TemporaryDirectory(prefix="clone-", dir=work_dir) as folder:
-        clone = Clone(folder, branch, protocols)
-        clone.download(url, timeout_seconds)
+        clone = Clone(folder, branch, protocols, timeout_seconds)
+        clone.download(url)
         yield clone

@@ -11,9 +11,12 @@ from codecensus.scaling import expansion
 from codecensus.sources.checkouts import source_tree_scan
 from codecensus.sources.git import FetchOptions, repo_fetch
 from codecensus.sources.git_client import FetchError, shallow_clone
+from codecensus.storage import scratch
 from tests import repositories
 from tests.support import assert_same_rows, commit_tree, frame, git, write_tree
 
+REPOS = "repo_key STRING, repository_url STRING"
+
 # The ill-formed UTF-8 is made up for the test.
 AWKWARD_FILES = {
     "__init__.py": b"",
@@ -41,7 +44,7 @@ def awkward_tree(tmp_path):
 
 
 def fetch(spark, tmp_path, urls, **options):
-    repos = frame(spark, urls.items(), "repo_key STRING, repository_url STRING")
+    repos = frame(spark, urls.items(), REPOS)
     options = FetchOptions(protocols=("file",), work_dir=str(tmp_path / "work"), **options)
     return repo_fetch(repos, str(tmp_path / "fetched"), options)
 
@@ -71,6 +74,30 @@ def test_branch_and_suffix_are_parameters(spark, tmp_path, awkward_tree):
     assert_same_rows(fetched, [("r", "stubs/api.pyi", "def f(): ...", None)])
 
 
+def test_by_default_clones_lie_in_the_shared_folder_and_none_stays(
+    spark, tmp_path, awkward_tree, monkeypatch
+):
+    shared = tmp_path / "shared"
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: shared.as_uri())
+    repos = frame(spark, [("r", commit_tree(awkward_tree))], REPOS)
+
+    fetched = repo_fetch(repos, f"{tmp_path}/fetched", FetchOptions(protocols=("file",)))
+
+    assert fetched.count() == len(PYTHON_TEXTS)
+    assert os.listdir(shared) == []
+
+
+@pytest.mark.parametrize(("speaker", "error"), [("fatal", OSError), ("remote", FetchError)])
+def test_only_a_full_local_disk_fails_the_task(tmp_path, monkeypatch, speaker, error):
+    # This failing git is made up for the test.
+    script = f"#!/bin/sh\necho '{speaker}: write error: No space left on device' >&2\nexit 128\n"
+    (write_tree(tmp_path, {"git": script}) / "git").chmod(0o755)
+    monkeypatch.setenv("PATH", str(tmp_path))
+    clone = shallow_clone("file:///repo", "master", ["file"], 10, str(tmp_path))
+    with pytest.raises(error), clone:
+        pass
+
+
 def test_a_hanging_clone_is_stopped_and_the_others_finish(spark, tmp_path):
     urls = {key: commit_tree(write_tree(tmp_path / key, {"a.py": "x"})) for key in ("good", "hung")}
     # Git blocks for ever on opening a pipe that nobody writes to.
