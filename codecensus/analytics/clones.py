@@ -80,7 +80,7 @@ def _functions(files: DataFrame, min_tokens: int) -> DataFrame:
                 lambda start: F.xxhash64(F.array_join(F.slice(shape, start, RUN_TOKENS), " ")),
             )
             return F.struct(
-                F.xxhash64(words).alias("token_hash"),
+                F.xxhash64(F.array_join(words, " ")).alias("token_hash"),
                 digest(F.array_join(shape, " ")).alias("shape"),
                 F.sort_array(F.array_distinct(runs)).alias("runs"),
             )

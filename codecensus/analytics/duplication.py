@@ -16,8 +16,7 @@ def most_repeated_lines(files: DataFrame, k: int = TOP_LINES) -> DataFrame:
     """``(repo_key, place, line, occurrences, files)``: each repository's most repeated lines."""
     repeated = (
         split_files(python_files(files))
-        .select("repo_key", arrays.value_counts(F.col("code")).alias("lines"))
-        .select("repo_key", F.inline_outer("lines"))
+        .select("repo_key", F.inline(arrays.value_counts(F.col("code"))))
         .groupBy("repo_key", F.col("value").alias("line"))
         .agg(F.sum("copies").alias("occurrences"), F.count("*").alias("files"))
         .where(F.col("occurrences") > 1)
@@ -35,7 +34,7 @@ def duplicate_blocks(files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
     code = F.col("code")
     blocks = F.transform(
         arrays.one_to(F.size(code) - block_lines + 1),
-        lambda start: wide_hash(F.slice(code, start, block_lines)),
+        lambda start: F.concat_ws("\n", *(code[start + ahead - 1] for ahead in range(block_lines))),
     )
 
     def located(line_numbers: Column) -> Column:
@@ -47,9 +46,9 @@ def duplicate_blocks(files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
     line_numbers = arrays.positions(F.col("code_in_place"), F.isnotnull)
     return (
         split_files(python_files(files))
-        .select(*FILE, arrays.let(line_numbers, located).alias("blocks"))
-        .select(*FILE, F.inline_outer("blocks"))
-        .groupBy("value.high", "value.low", "repo_key")
+        .select(*FILE, F.inline(arrays.let(line_numbers, located)))
+        .withColumn("block", wide_hash(F.col("value")))
+        .groupBy("block.high", "block.low", "repo_key")
         .agg(
             F.min(F.struct("path", "line_no")).alias("first"),
             F.sum("copies").alias("occurrences"),

@@ -1,6 +1,6 @@
 """Each repository's internal import graph, and what can be read from it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codecensus.functions import arrays, paths
@@ -58,12 +58,12 @@ def change_impact(files: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _modules(files: DataFrame) -> DataFrame:
     """All that the graph needs of each Python file, so that contents are read only once."""
-    imports = F.transform(
-        "code_in_place",
-        lambda line, at: F.struct(
-            (at + 1).alias("line_no"), line_rules.library(line).alias("library")
-        ),
-    )
+
+    def import_at(line_no: Column) -> Column:
+        library = line_rules.library(F.element_at("code_in_place", line_no))
+        return F.struct(line_no.alias("line_no"), library.alias("library"))
+
+    imports = F.transform(arrays.positions(F.col("code_in_place"), line_rules.is_import), import_at)
     is_script = (paths.file_name(F.col("path")) == MAIN_FILE) | F.exists(
         "code", lambda line: line.startswith(MAIN_GUARD)
     )
