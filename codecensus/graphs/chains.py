@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from codecensus.scaling.joins import fan_out_join
 from codecensus.storage.folders import BatchFolder
 from codecensus.storage.scratch import scratch_path
 
@@ -30,9 +31,9 @@ def shortest_chains(edges: DataFrame) -> DataFrame:
         edge_count = edge_count or frontier_size
         is_thin = frontier_size <= _THIN_CHAINS_PER_EDGE * edge_count
         stride = min(2 * stride, longest) if is_thin else 1
+        onward = known.where(F.col("hops") <= stride).toDF("via", "dst", "hops")
         found = (
-            frontier.toDF("src", "via")
-            .join(known.where(F.col("hops") <= stride).toDF("via", "dst", "hops"), "via")
+            fan_out_join(frontier.toDF("src", "via"), onward, ["via"], ["src"])
             .where(F.col("src") != F.col("dst"))
             .groupBy("src", "dst")
             .agg((F.min("hops") + longest).alias("hops"))

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from codecensus.scaling.joins import salted_join
 from codecensus.storage.scratch import checkpointed, scratch_table
 
 # Merging into the smallest neighbour finishes stars and cliques at once, but takes one step per
@@ -19,8 +20,8 @@ _ORDERED_STEPS = 2
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node with an edge to another; ``component`` is the smallest.
 
-    Edges count in both directions. The edge table never grows, and a node with very many edges
-    is only ever aggregated, so the steps are few and balanced.
+    Edges count in both directions. The edge table never grows, and the edges of a hub are
+    split over tasks, so the steps are few and balanced.
     """
     edges = edges.where(F.col("src") != F.col("dst"))
     merges = []
@@ -31,8 +32,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     roots = reduce(_through_later_merges, reversed(merges))
     if len(merges) <= _ORDERED_STEPS:
         return roots
-    smallest = checkpointed(roots.groupBy("component").agg(F.min("node").alias("smallest")))
-    return roots.join(smallest, "component").select("node", F.col("smallest").alias("component"))
+    smallest = roots.groupBy("component").agg(F.min("node").alias("smallest"))
+    named = salted_join(roots, smallest, ["component"], ["node"])
+    return named.select("node", F.col("smallest").alias("component"))
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
@@ -51,15 +53,22 @@ def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _merged_edges(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """The edges that remain between merged nodes.
+
+    One end is renamed at a time and repeats are dropped in between, so the edges of a hub whose
+    neighbours have merged into it are gone before the second join.
+    """
+    half_renamed = checkpointed(
+        salted_join(edges, targets.toDF("src", "a"), ["src"], ["dst"]).select("a", "dst").distinct()
+    )
     return (
-        edges.join(targets.toDF("src", "a"), "src")
-        .join(targets.toDF("dst", "b"), "dst")
+        salted_join(half_renamed, targets.toDF("dst", "b"), ["dst"], ["a"])
         .where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+        .select(F.greatest("a", "b").alias("src"), F.least("a", "b").alias("dst"))
         .distinct()
     )
 
 
 def _through_later_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    joined = earlier.join(later.toDF("component", "root"), "component", "left")
+    joined = salted_join(earlier, later.toDF("component", "root"), ["component"], ["node"], "left")
     return checkpointed(joined.select("node", F.coalesce("root", "component").alias("component")))
