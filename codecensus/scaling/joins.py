@@ -26,12 +26,17 @@ def can_broadcast(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool
     return keys.agg(hashed_bytes(keys)).first()[0] <= max_bytes
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that a shuffle of ``rows`` starts with."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def pinned(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` into as many tasks as any shuffle starts with, and keep them all.
 
     Spark merges tasks by the size of their input, which is wrong for small rows that are costly.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def salted_join(
@@ -54,6 +59,19 @@ def salted_join(
     return sliced.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join to a stored ``lookup``: by broadcast if it measures small, else by ``salted_join``."""
+    if can_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, spread_by, how)
+
+
 def fan_out_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """Intermediate results, kept on shared storage so that they survive the loss of an executor."""
 
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,8 @@ from codecensus.storage.filesystem import FileSystem, unused_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -51,6 +54,19 @@ def scratch_table(rows: DataFrame, label: str) -> DataFrame:
     That costs a little more per call. In return readers get column pruning and true sizes,
     where a checkpoint inherits estimates that grow without bound in a loop of self-joins.
     """
-    path = scratch_path(rows.sparkSession, label)
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A function that stores rows as ``scratch_table`` does, until the ``with`` block ends.
+
+    The tables are then removed, so a result that outlives the block must be ``checkpointed``.
+    """
+    with temporary_folder(spark, label) as folder:
+        yield lambda rows: _written(rows, unused_path(folder, "table"))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
