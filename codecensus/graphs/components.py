@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codecensus.scaling.joins import salted_join
-from codecensus.storage.scratch import checkpointed, scratch_table
+from codecensus.storage.scratch import checkpointed, scratch_tables
 
 # Merging into the smallest neighbour finishes stars and cliques at once, but takes one step per
 # node on a sorted chain. After this many steps a hashed order takes over, which shrinks any
@@ -25,9 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.where(F.col("src") != F.col("dst"))
     merges = []
-    while not merges or not edges.isEmpty():
-        merges.append(checkpointed(_merge_targets(edges, len(merges))))
-        edges = scratch_table(_merged_edges(edges, merges[-1]), "components")
+    with scratch_tables(edges.sparkSession, "components") as store:
+        while not merges or not edges.isEmpty():
+            merges.append(checkpointed(_merge_targets(edges, len(merges))))
+            edges, before = store(_merged_edges(edges, merges[-1])), edges
+            store.discard(before)
 
     roots = reduce(_through_later_merges, reversed(merges))
     if len(merges) <= _ORDERED_STEPS:

@@ -1,10 +1,13 @@
 """Joins that split hot keys, and broadcasts that check their size first."""
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from codecensus.storage.scratch import checkpointed
+
 # Bounds the broadcast in salted_join. A key that is not among this many of the largest holds
 # under 0.01% of the rows, and is joined unsalted.
 MAX_HOT_KEYS = 10_000
@@ -39,6 +42,54 @@ def pinned(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
+class HotKeys:
+    """The keys of which stored ``rows`` have more than ``rows_per_task``, cut into slices."""
+
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+    ) -> None:
+        self._keys = list(keys)
+        self._has_none = False
+        self._slices = (
+            rows.groupBy(*keys)
+            .agg(F.ceil(F.count("*") / rows_per_task).alias("slices"))
+            .where(F.col("slices") > 1)
+            .orderBy(F.desc("slices"), *keys)
+            .limit(MAX_HOT_KEYS)
+        )
+
+    def counted_once(self) -> Self:
+        """Count now, for the joins of a loop, instead of in every plan that they are part of."""
+        self._slices = checkpointed(self._slices)
+        self._has_none = self._slices.isEmpty()
+        return self
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, spread_by: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"A {how} join cannot be salted")
+        if self._has_none:
+            return rows.join(lookup, self._keys, how)
+        sliced, repeated = self.salted(rows, lookup, spread_by)
+        return sliced.join(repeated, [*self._keys, "salt"], how).drop("salt")
+
+    def salted(
+        self, rows: DataFrame, lookup: DataFrame, spread_by: Sequence[str]
+    ) -> tuple[DataFrame, DataFrame]:
+        """``rows``, each with the ``salt`` of its slice, and ``lookup`` once for every slice."""
+        slices = F.coalesce("slices", F.lit(1))
+
+        def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+            counted = side.join(F.broadcast(self._slices), self._keys, "left")
+            return counted.select(*side.columns, salt.alias("salt"))
+
+        return (
+            with_salt(rows, F.pmod(F.xxhash64(*spread_by), slices)),
+            with_salt(lookup, F.explode(F.sequence(F.lit(0), slices - 1))),
+        )
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -53,10 +104,7 @@ def salted_join(
     and its ``lookup`` rows are repeated for each slice. ``rows`` is read twice, the first time
     for its keys alone, so it should be stored data. Right and full outer joins are not possible.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join cannot be salted")
-    sliced, repeated = _salted(rows, lookup, keys, spread_by, rows_per_task)
-    return sliced.join(repeated, [*keys, "salt"], how).drop("salt")
+    return HotKeys(rows, keys, rows_per_task).join(rows, lookup, spread_by, how)
 
 
 def lookup_join(
@@ -76,31 +124,6 @@ def fan_out_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
     """An inner ``salted_join``, in thin slices, for rows that each match many of ``lookup``."""
-    sliced, repeated = _salted(rows, lookup, keys, spread_by, FAN_OUT_ROWS_PER_TASK)
+    sliced, repeated = HotKeys(rows, keys, FAN_OUT_ROWS_PER_TASK).salted(rows, lookup, spread_by)
     slice_keys = [*keys, "salt"]
     return pinned(sliced, *slice_keys).join(pinned(repeated, *slice_keys), slice_keys).drop("salt")
-
-
-def _salted(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    rows_per_task: int,
-) -> tuple[DataFrame, DataFrame]:
-    hot_keys = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("slices"))
-        .where(F.col("slices") > 1)
-        .orderBy(F.desc("slices"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
-    slices = F.coalesce("slices", F.lit(1))
-
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot_keys, list(keys), "left").select(*side.columns, salt.alias("salt"))
-
-    return (
-        with_salt(rows, F.pmod(F.xxhash64(*spread_by), slices)),
-        with_salt(lookup, F.explode(F.sequence(F.lit(0), slices - 1))),
-    )

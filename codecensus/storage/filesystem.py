@@ -1,7 +1,7 @@
 """The few file operations that DataFrames do not offer, on whatever storage Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from urllib.parse import urlsplit
 
@@ -25,6 +25,26 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]
 
+    def size(self, pattern: str) -> int:
+        """The bytes of all files at or under the paths that match."""
+        matches = self._files.globStatus(self._path(pattern)) or []
+        return sum(self._files.getContentSummary(entry.getPath()).getLength() for entry in matches)
+
+    def walk(self, pattern: str, skip: Callable[[str], object]) -> Iterator[tuple[str, list[str]]]:
+        """Each file at or under the paths that match: its URI, and the names that lead to it."""
+        pending = [(entry, None) for entry in self._files.globStatus(self._path(pattern)) or []]
+        while pending:
+            entry, folders = pending.pop()
+            path = entry.getPath()
+            names = [*(folders or []), path.getName()]
+            if skip(names[-1]):
+                continue
+            if entry.isDirectory():
+                below = [] if folders is None else names
+                pending.extend((child, below) for child in self._files.listStatus(path))
+            else:
+                yield path.toUri().toASCIIString(), names
+
     def make_folder(self, folder: str) -> None:
         if not self._files.mkdirs(self._path(folder)):
             raise OSError(f"Could not create {folder}")
@@ -33,6 +53,10 @@ class FileSystem:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
 
+    def remove(self, folder: str) -> None:
+        """Remove a folder that this run has made under an ``unused_path``."""
+        self._files.delete(self._path(folder), True)
+
     @contextmanager
     def temporary_folder(self, parent: str, label: str) -> Iterator[str]:
         """Make a new folder in ``parent``, and remove just that one when the block ends."""
@@ -41,7 +65,7 @@ class FileSystem:
         try:
             yield folder
         finally:
-            self._files.delete(self._path(folder), True)
+            self.remove(folder)
 
 
 def unused_path(parent: str, label: str) -> str:

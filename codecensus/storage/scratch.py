@@ -1,7 +1,7 @@
 """Intermediate results, kept on shared storage so that they survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,6 @@ from codecensus.storage.filesystem import FileSystem, unused_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-Store = Callable[[DataFrame], DataFrame]
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -49,22 +47,39 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame, label: str) -> DataFrame:
-    """Like ``checkpointed``, but through Parquet.
+    """Write a result as a Parquet table in the shared folder, where it stays, and open it."""
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+class ScratchTables:
+    """Stores rows like ``checkpointed``, but through Parquet.
 
     That costs a little more per call. In return readers get column pruning and true sizes,
     where a checkpoint inherits estimates that grow without bound in a loop of self-joins.
     """
-    return _written(rows, scratch_path(rows.sparkSession, label))
 
+    def __init__(self, folder: str) -> None:
+        self.folder = folder
+        self._paths: dict[DataFrame, str] = {}
 
-@contextmanager
-def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
-    """A function that stores rows as ``scratch_table`` does, until the ``with`` block ends.
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        path = unused_path(self.folder, "table")
+        table = _written(rows, path)
+        self._paths[table] = path
+        return table
 
-    The tables are then removed, so a result that outlives the block must be ``checkpointed``.
-    """
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove those of ``tables`` that were stored here. Nothing may read them afterwards."""
+        for table in tables:
+            if path := self._paths.pop(table, None):
+                FileSystem(table.sparkSession, path).remove(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[ScratchTables]:
+    """Tables that are removed when the block ends; a result that outlives it is checkpointed."""
     with temporary_folder(spark, label) as folder:
-        yield lambda rows: _written(rows, unused_path(folder, "table"))
+        yield ScratchTables(folder)
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
