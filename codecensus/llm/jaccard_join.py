@@ -27,7 +27,7 @@ from codecensus.llm.rows import among, identity, packed, unpacked, without
 from codecensus.llm.shingles import HOT_SHINGLE_SETS, ordered_sets
 from codecensus.scaling.joins import pinned, salted_join
 from codecensus.scaling.ranks import top_per_group
-from codecensus.storage.scratch import Store, checkpointed, scratch_tables
+from codecensus.storage.scratch import ScratchTables, checkpointed, scratch_tables
 
 _EDGES = "src BIGINT, dst BIGINT"
 _LINKS = f"{_EDGES}, intersection BIGINT, union BIGINT"
@@ -127,7 +127,7 @@ def without_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings()
     return kept.union(unpacked(top_per_group(repeats, ["identity"], [F.to_json("row")], 1)))
 
 
-def _candidates(docs: DataFrame, settings: JoinSettings, store: Store) -> _Candidates:
+def _candidates(docs: DataFrame, settings: JoinSettings, store: ScratchTables) -> _Candidates:
     """The sets that share a prefix token with a set of a fitting size, each in one family."""
     percent = settings.min_percent
     if not 0 < percent <= 100 or settings.shingle_words < 1:
@@ -170,7 +170,7 @@ def _fits_size_bounds() -> Column:
 
 
 def _with_crowds_connected(
-    sets: DataFrame, settings: JoinSettings, store: Store
+    sets: DataFrame, settings: JoinSettings, store: ScratchTables
 ) -> tuple[DataFrame, DataFrame]:
     """The sets with ``is_connected``, and the edges which show that such a family is connected.
 

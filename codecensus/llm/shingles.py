@@ -21,7 +21,7 @@ from codecensus.llm import arrays
 from codecensus.llm.rows import IDENTITY, identity
 from codecensus.llm.words import WHITE_SPACE, split_words, window_hashes
 from codecensus.scaling.joins import shuffle_partitions
-from codecensus.storage.scratch import Store
+from codecensus.storage.scratch import ScratchTables
 
 SLICE_BYTES = 8 << 20
 POSTINGS_PER_BUCKET = 2_000_000
@@ -53,7 +53,7 @@ class _Shingled(NamedTuple):
 
 
 def ordered_sets(
-    docs: DataFrame, width: int, store: Store, hot_shingle_sets: int = HOT_SHINGLE_SETS
+    docs: DataFrame, width: int, store: ScratchTables, hot_shingle_sets: int = HOT_SHINGLE_SETS
 ) -> OrderedSets:
     """The set of every document, and the tokens of the distinct sets that share any shingle.
 
