@@ -61,14 +61,15 @@ class SentencePieceEncoder:
         self.cut_margin = max(map(len, pieces))
 
     def encode(self, text: str) -> Encoding:
-        found = self._processor.encode(text, out_type="immutable_proto").pieces
+        found = self._processor.encode(text, return_type="offset_mapping")
+        ids, pieces = found["ids"], found["pieces"]
 
         def is_stable(token: int) -> bool:
-            before, after = found[token - 1], found[token]
-            is_fallback = any(self._processor.is_byte([before.id, after.id]))
-            return not is_fallback and (before.piece[-1], after.piece[0]) not in self._joinable
+            is_fallback = any(self._processor.is_byte(ids[token - 1 : token + 1]))
+            characters = pieces[token - 1][-1], pieces[token][0]
+            return not is_fallback and characters not in self._joinable
 
-        return Encoding([piece.id for piece in found], lambda token: found[token].begin, is_stable)
+        return Encoding(ids, lambda token: found["offsets"][token][0], is_stable)
 
 
 Encoder = PreTokenizedEncoder | SentencePieceEncoder
