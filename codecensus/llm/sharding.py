@@ -5,15 +5,16 @@ The ranges are measured exactly, overfull ones are sampled and cut again, and ru
 ranges become the shards. A task sorts a range, never a shard, so few shards still use many cores.
 """
 
-import json
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import count
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType
 
+from codecensus.llm.arrays import arrow_schema
 from codecensus.llm.rows import packed, unpacked
 from codecensus.scaling.joins import shuffle_partitions
 from codecensus.storage.scratch import checkpointed
@@ -57,15 +58,14 @@ def with_shards(
     )
     wanted_ranges = max(shards * ranges_per_shard, 4 * shuffle_partitions(rows))
     range_number, measured = _ranges(checkpointed(placed.drop("row")), shards, wanted_ranges, seed)
-    shard_of, first_slot_of = (_literal(part, LongType()) for part in _layout(measured, shards))
+    layout = F.broadcast(rows.sparkSession.createDataFrame(_layout(measured, shards)))
     in_range = F.count("*").over(
         Window.partitionBy("range").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     )
-    sharded = placed.withColumn("range", range_number).withColumns(
-        {
-            "shard": shard_of[F.col("range")].cast("int"),
-            "slot": first_slot_of[F.col("range")] + in_range,
-        }
+    sharded = (
+        placed.withColumn("range", range_number)
+        .join(layout, "range", "left")
+        .withColumn("slot", F.col("first_slot") + in_range)
     )
     return unpacked(sharded, "shard", "slot")
 
@@ -81,7 +81,7 @@ def _ranges(
     """The range of a ``position``, and the measured ranges, once none is left to subdivide."""
     splitters: set[Splitter] = set()
     for attempt in count():
-        range_number = _range_number(splitters, positions.schema["position"].dataType)
+        range_number = _range_number(positions.sparkSession, splitters)
         ranged = positions.withColumn("range", range_number)
         measured = _measure(ranged)
         total = sum(part.weight for part in measured)
@@ -136,34 +136,32 @@ def _quantiles(sample: Sequence[Row], step: float) -> Iterator[Row]:
             yield drawn
 
 
-def _range_number(splitters: set[Splitter], position_type: DataType) -> Column:
-    """The number of splitters at or before ``position``, by binary search."""
+def _range_number(spark: SparkSession, splitters: set[Splitter]) -> Column:
+    """The number of splitters at or before ``position``."""
     if not splitters:
         return F.lit(0)
-    ordered = F.sort_array(_literal([{"key": k, "tie": t} for k, t in splitters], position_type))
-    steps = [1 << power for power in reversed(range(len(splitters).bit_length()))]
+    ordered = spark.sparkContext.broadcast(sorted(_sortable(*splitter) for splitter in splitters))
+
+    def search(positions: pa.Array) -> pa.Array:
+        keys, ties = (field.to_pylist() for field in positions.flatten())
+        found = (bisect_right(ordered.value, position) for position in map(_sortable, keys, ties))
+        return pa.array(found, pa.int32())
+
+    return F.arrow_udf(search, "INT")("position")
 
-    def advance(passed: Column, step: Column) -> Column:
-        is_passed = F.get(ordered, passed + step - 1) <= F.col("position")
-        return F.when(is_passed, passed + step).otherwise(passed)
 
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+def _sortable(key: Any, tie: int) -> tuple:
+    """A position that Python orders as Spark does, null keys first."""
+    return key is not None, key, tie
 
 
-def _layout(measured: Sequence[Row], shards: int) -> tuple[list[int], list[int]]:
-    """By range number: the shard in which the range's middle falls, and its first slot there."""
+def _layout(measured: Sequence[Row], shards: int) -> pa.Table:
+    """For each range, the shard in which its middle falls, and its first slot there."""
     total = sum(part.weight for part in measured)
-    length = measured[-1].range + 1 if measured else 0
-    shard_of, first_slot_of, filled = [0] * length, [0] * length, [0] * shards
-    before = 0
+    layout, filled, before = [], [0] * shards, 0
     for part in measured:
         shard = shards * (2 * before + part.weight) // (2 * total)
-        shard_of[part.range], first_slot_of[part.range] = shard, filled[shard]
+        layout.append({"range": part.range, "shard": shard, "first_slot": filled[shard]})
         filled[shard] += part.rows
         before += part.weight
-    return shard_of, first_slot_of
-
-
-def _literal(values: list, item_type: DataType) -> Column:
-    """A constant array, sent to Spark in one call where ``lit`` would make one for each item."""
-    return F.from_json(F.lit(json.dumps(values)), ArrayType(item_type))
+    return pa.Table.from_pylist(layout, arrow_schema("range INT, shard INT, first_slot BIGINT"))
