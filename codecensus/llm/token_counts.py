@@ -7,9 +7,11 @@ left chunk is right up to there because it was from the previous splice; the rig
 from there because nothing before such a boundary affects what follows it.
 """
 
-from bisect import bisect_left
+import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
-from itertools import chain, pairwise
+from functools import cached_property
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 from typing import Any, NamedTuple
 
@@ -25,6 +27,11 @@ OVERLAP_CHARS = 256
 
 _AGREEING_TOKENS = 4
 
+# A word with the white space before it. Only Python takes U+001C to U+001F for white space.
+_SPACED_WORD = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]+|\s+")
+_MAX_REMEMBERED_WORDS = 400_000
+_MAX_REMEMBERED_CHARS = 32
+
 
 class Encoding(NamedTuple):
     ids: list[int]
@@ -32,8 +39,56 @@ class Encoding(NamedTuple):
     is_stable: Callable[[int], bool]  # whether no context lets a token span this one's start
 
 
+class _RememberedWords(dict):
+    """The token ids of recent short words."""
+
+    def __init__(self, tokenizer: tokenizers.Tokenizer) -> None:
+        self._tokenizer = tokenizer
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = tuple(self._tokenizer.encode(word, add_special_tokens=False).ids)
+        if len(self) >= _MAX_REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= _MAX_REMEMBERED_CHARS:
+            self[word] = ids
+        return ids
+
+
+class _WordwiseEncoding:
+    """An ``Encoding`` from remembered words. Offsets are worked out only where they are asked."""
+
+    def __init__(self, text: str, known: _RememberedWords, encode: Callable[[str], Encoding]) -> None:
+        self._words = _SPACED_WORD.findall(text)
+        self._runs = list(map(known.__getitem__, self._words))
+        self._encode, self._encoded = encode, {}
+        self.ids = list(chain.from_iterable(self._runs))
+
+    def offset_of(self, token: int) -> int:
+        word_start, word, place = self._locate(token)
+        return word_start + word.offset_of(place)
+
+    def is_stable(self, token: int) -> bool:
+        _, word, place = self._locate(token)
+        return place == 0 or word.is_stable(place)
+
+    @cached_property
+    def _starts(self) -> list[list[int]]:
+        return [list(accumulate(map(len, parts), initial=0)) for parts in (self._words, self._runs)]
+
+    def _locate(self, token: int) -> tuple[int, Encoding, int]:
+        first_chars, first_tokens = self._starts
+        at = bisect_right(first_tokens, token) - 1
+        if at not in self._encoded:
+            self._encoded[at] = self._encode(self._words[at])
+        return first_chars[at], self._encoded[at], token - first_tokens[at]
+
+
 class PreTokenizedEncoder:
-    """A ``tokenizers`` file. Its model sees one word at a time, so word starts are stable."""
+    """A ``tokenizers`` file. Its model sees one word at a time, so word starts are stable.
+
+    A plain byte-level tokenizer always cuts where white space begins. The library is then asked
+    only once for each distinct word, which is several times faster and gives the same tokens.
+    """
 
     def __init__(self, model: bytes) -> None:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(model)
@@ -41,8 +96,23 @@ class PreTokenizedEncoder:
         self._tokenizer.no_padding()
         added = self._tokenizer.get_added_tokens_decoder().values()
         self.cut_margin = max((len(token.content) for token in added), default=0)
+        splitter = self._tokenizer.pre_tokenizer
+        cuts_before_space = (
+            self._tokenizer.normalizer is None
+            and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and not any(token.rstrip or re.search(r"\s", token.content) for token in added)
+        )
+        self._known = _RememberedWords(self._tokenizer) if cuts_before_space else None
 
     def encode(self, text: str) -> Encoding:
+        if self._known is None:
+            return self._encode_at_once(text)
+        found = _WordwiseEncoding(text, self._known, self._encode_at_once)
+        return Encoding(found.ids, found.offset_of, found.is_stable)
+
+    def _encode_at_once(self, text: str) -> Encoding:
         found = self._tokenizer.encode(text, add_special_tokens=False)
         return Encoding(
             found.ids,
