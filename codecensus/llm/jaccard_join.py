@@ -177,17 +177,17 @@ def _with_crowds_connected(
     Each family of several slices first searches just one of them. Where that connects more than
     a slice of sets, they become a family of their own, within which no more links are needed.
     """
-    crowded = store(_slice_counts(sets, "family", "slices", settings).where("slices > 1"))
+    crowded = store(_larger_than_a_slice(sets, "family", settings))
     if crowded.isEmpty():
         no_edges = sets.select("node", "family").limit(0)
         return sets.withColumn("is_connected", F.lit(False)), no_edges
     crowds = store(salted_join(sets, crowded, ["family"], ["node"]))
-    cores = crowds.where(F.pmod(F.xxhash64("family", "node"), F.col("slices")) == 0)
+    cores = crowds.where(F.pmod(F.xxhash64("family", "node"), F.col("n_slices")) == 0)
     tiles = _tiles(cores, crowds.withColumn("visited", F.col("family")), settings)
     edges = store(tiles.applyInArrow(_link_spanner(settings.min_percent), _EDGES))
 
     parts = store(connected_components(edges).join(crowds.select("node", "load"), "node"))
-    large = _slice_counts(parts, "component", "slices", settings).where("slices > 1")
+    large = _larger_than_a_slice(parts, "component", settings)
     moved = salted_join(parts.drop("load"), large, ["component"], ["node"], "left_semi")
     rehoused = sets.join(moved, "node", "left").withColumns(
         {
@@ -216,8 +216,9 @@ def _visits(sets: DataFrame, prefixes: DataFrame, is_connected: Column) -> DataF
     return sets.join(routes, "node")
 
 
-def _slice_counts(sets: DataFrame, key: str, name: str, settings: JoinSettings) -> DataFrame:
-    return sets.groupBy(key).agg(F.ceil(F.sum("load") / settings.slice_load).alias(name))
+def _larger_than_a_slice(sets: DataFrame, key: str, settings: JoinSettings) -> DataFrame:
+    n_slices = F.ceil(F.sum("load") / settings.slice_load).alias("n_slices")
+    return sets.groupBy(key).agg(n_slices).where(F.col("n_slices") > 1)
 
 
 def _tiles(stored: DataFrame, visits: DataFrame, settings: JoinSettings) -> GroupedData:
