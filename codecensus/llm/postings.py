@@ -41,7 +41,8 @@ class Postings:
             phrase = part.start + owners_of(lengths)
             anchor = self._positions[ranges(self._starts[rarest[part]], lengths)]
             for places in rare_first.T[1:]:
-                term, offset = phrases[phrase, places[phrase]], places[phrase] - rare_first[phrase, 0]
+                term = phrases[phrase, places[phrase]]
+                offset = places[phrase] - rare_first[phrase, 0]
                 earliest = anchor + offset - slop * (offset < 0)
                 fits = (term < 0) | (self._at_or_after(term, earliest) <= earliest + slop)
                 phrase, anchor = phrase[fits], anchor[fits]

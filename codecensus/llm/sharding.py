@@ -41,8 +41,8 @@ def with_shards(
     """Add ``shard`` and ``slot``, both gapless from 0, in the order of a string or integer ``key``.
 
     Rows with equal keys share a shard, unless they fill more than ``MAX_WHOLE_GROUP_SHARE`` of
-    one; then they may be cut by a hash of ``row_id``. Rows equal in both always stay together. A
-    shard misses its fair size by at most two ranges, or by the largest group that stays whole.
+    one, or eight ranges; then they may be cut by a hash of ``row_id``. Rows equal in both always
+    stay together. A shard misses its fair size by at most two ranges or its largest whole group.
 
     Null keys come first. A null or non-positive size counts as 1. With fewer rows than shards,
     some shards stay empty. What is collected and broadcast grows with the number of shards and
@@ -86,11 +86,12 @@ def _ranges(
         measured = _measure(ranged)
         total = sum(part.weight for part in measured)
         fair_weight = total / wanted_ranges
-        whole_group = min(MAX_WHOLE_GROUP_SHARE * total / shards, 8 * fair_weight)
+        range_limit = 2 * fair_weight
+        group_limit = min(MAX_WHOLE_GROUP_SHARE * total / shards, 4 * range_limit)
         overfull = {
             part.range: part
             for part in measured
-            if part.is_divisible and part.weight > (whole_group if part.is_group else 2 * fair_weight)
+            if part.is_divisible and part.weight > (group_limit if part.is_group else range_limit)
         }
         if not overfull:
             return range_number, measured

@@ -102,7 +102,8 @@ covered AS (
     FROM filled
     SEMI JOIN (SELECT doc_id, unnest(range(place, place + 3)) AS place FROM later)
         USING (doc_id, place)),
-spans AS (SELECT doc_id, min(line_no) AS low, max(line_no) AS high FROM covered GROUP BY doc_id, span),
+spans AS (
+    SELECT doc_id, min(line_no) AS low, max(line_no) AS high FROM covered GROUP BY doc_id, span),
 edited AS (
     SELECT l.doc_id, count(*) AS n, count(low) AS removed, count(DISTINCT low) AS n_spans,
            coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (low IS NULL), '') AS kept

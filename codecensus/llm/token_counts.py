@@ -57,7 +57,9 @@ class _RememberedWords(dict):
 class _WordwiseEncoding:
     """An ``Encoding`` from remembered words. Offsets are worked out only where they are asked."""
 
-    def __init__(self, text: str, known: _RememberedWords, encode: Callable[[str], Encoding]) -> None:
+    def __init__(
+        self, text: str, known: _RememberedWords, encode: Callable[[str], Encoding]
+    ) -> None:
         self._words = _SPACED_WORD.findall(text)
         self._runs = list(map(known.__getitem__, self._words))
         self._encode, self._encoded = encode, {}
@@ -158,9 +160,11 @@ def with_token_counts(
     empty text has 0 tokens, and invalid UTF-8 counts as U+FFFD. Rows are independent, so ties and
     repeats do not matter and nothing is shuffled.
     """
-    counts = _tokenized(
-        docs, tokenizer_file, chunk_chars, overlap_chars, lambda runs: sum(map(len, runs)), pa.int64()
-    )
+
+    def counted(runs: Iterator[list[int]]) -> int:
+        return sum(map(len, runs))
+
+    counts = _tokenized(docs, tokenizer_file, chunk_chars, overlap_chars, counted, pa.int64())
     return docs.withColumn("n_tokens", counts)
 
 

@@ -67,7 +67,8 @@ def test_odd_documents_and_items(spark):
         (6, "Short, item!"),
         (None, "unnamed words " * 500),
     ]
-    items = [(9, passage), (10, passage), (10, "short item"), (None, "unnamed"), (1, None), (2, "?")]
+    items = [(9, passage), (10, passage), (10, "short item"), (None, "unnamed")]
+    items += [(1, None), (2, "?")]
     found = decontamination.contamination(
         texts_frame(spark, docs).coalesce(1).orderBy("doc_id"), frame(spark, items, ITEMS)
     )
@@ -80,7 +81,8 @@ def test_proximity_matches_allow_a_few_words_in_between(spark, tmp_path, block_b
     index = inverted_index.write_index(texts_frame(spark, enumerate(texts)), f"{tmp_path}/index")
     items = frame(spark, [(1, "a b c d"), (2, "e e"), (3, "a absent")], ITEMS)
 
-    found = inverted_index.phrase_matches(index, decontamination.item_windows(items), 2, block_bytes)
+    phrases = decontamination.item_windows(items)
+    found = inverted_index.phrase_matches(index, phrases, 2, block_bytes)
     assert_same_rows(
         found.select("identity.doc_id", *found.columns[1:]),
         [(0, "1", 1, 5, True), (1, "1", 0, 6, False), (4, "1", 1, 6, False), (5, "2", 0, 2, True)],

@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from codecensus.llm import mixing
 from tests.llm.corpus import TEXTS, assert_columns_are_passed_on, with_clashing_columns
@@ -37,7 +36,7 @@ def docs(spark):
     ],
     ids=["no-cap", "caps-in-turn", "too-little-text", "no-weight"],
 )
-def test_each_source_comes_within_half_a_document_of_its_target(spark, docs, weights, volume, targets):
+def test_targets_are_met_within_half_a_document(spark, docs, weights, volume, targets):
     rows = mixing.mix_counts(docs, recipe(spark, dict(zip(SIZES, weights)), volume)).collect()
     for (source, size), target in zip(SIZES.items(), targets):
         own = [row for row in rows if row.source == source]

@@ -84,7 +84,9 @@ def test_order_repeats_and_unusable_labels_do_not_change_the_model(spark, model)
     assert all(map(np.array_equal, fit(spark, docs, labels), model))
 
 
-@pytest.mark.parametrize(("bound", "bags"), [({"max_documents": 20}, 20), ({"max_passages": 65}, 10)])
+@pytest.mark.parametrize(
+    ("bound", "bags"), [({"max_documents": 20}, 20), ({"max_passages": 65}, 10)]
+)
 def test_the_training_sample_is_bounded(spark, monkeypatch, bound, bags):
     monkeypatch.setattr(quality_classifier, "train", lambda sample, labels, seed: sample)
     assert fit(spark, **bound).bounds.tolist() == list(range(0, 6 * bags + 1, 6))

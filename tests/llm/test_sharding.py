@@ -35,8 +35,8 @@ def lopsided():
     """A third of the rows have one key, and the first keys are far heavier than the last."""
     rng = random.Random(3)
     numbers = [rng.randrange(2000) for _ in range(6000)]
-    records = [(at, f"k{number:04}", 5 + 2000 // (number + 20)) for at, number in enumerate(numbers)]
-    return records + [(-at, "k1000\"\u00e9", 10) for at in range(1, 3001)]
+    records = [(at, f"k{key:04}", 5 + 2000 // (key + 20)) for at, key in enumerate(numbers)]
+    return records + [(-at, 'k1000"\u00e9', 10) for at in range(1, 3001)]
 
 
 def test_sizes_are_even_and_only_the_hot_key_is_cut(spark, lopsided):
