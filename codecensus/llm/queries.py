@@ -22,6 +22,7 @@ from codecensus.llm import (
 )
 from codecensus.llm.token_counts import with_token_counts
 from codecensus.llm.url_filters import ALLOW, BLOCK, Rule
+from codecensus.scaling.joins import salted_join
 from codecensus.sources.tables import table_path
 from codecensus.storage.scratch import checkpointed
 
@@ -80,20 +81,23 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     number = F.regexp_extract(url_filters.url_path(F.col("url")), r"/([0-9]++)[^/]*+/?\z", 1)
     is_bad = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
     labels = read_table(spark, data_dir, "labels")
-    labelled = pages.withColumn("doc_id", number.try_cast("long")).join(
-        labels.groupBy("doc_id").agg(F.max(is_bad).alias("is_bad")), "doc_id"
-    )
+    marks = labels.groupBy("doc_id").agg(F.max(is_bad).alias("is_bad"))
+    numbered = pages.withColumn("doc_id", number.try_cast("long"))
+    labelled = salted_join(numbered, marks, ["doc_id"], ["page_id", "url"])
     judged = url_filters.with_url_verdicts(pages, url_filters.fit_templates(labelled), URL_RULES)
     return judged.drop("url")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in ``SHARDS`` shards of nearly equal bytes, equal texts together."""
+    """Each document's place in ``SHARDS`` shards of nearly equal bytes, equal texts together.
+
+    A null text has no bytes, and so the size and checksum of an empty one.
+    """
     digests = checkpointed(
         read_table(spark, data_dir, "documents").select(
             "doc_id",
             record_size().alias("size"),
-            F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+            F.zeroifnull(F.crc32(F.col("text").cast("binary"))).alias("text_crc32"),
             F.xxhash64("text").alias("key"),
         )
     )
