@@ -1,20 +1,18 @@
 """Telling a repository's category from the packages it imports, with multinomial naive Bayes.
 
-The model is a table with one row per package, so it is fitted by an aggregate and applied by a
-join. Neither the vocabulary nor one repository's packages have to fit in one place.
+The model is a table with one row per package and category in which it was seen, so it is fitted by
+an aggregate and applied by a join. Neither the vocabulary, the categories nor one repository's
+packages have to fit in one place.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codecensus.models.training import Evaluated
 from codecensus.operators.packages import external_libraries
-from codecensus.scaling.joins import salted_join
+from codecensus.scaling.joins import lookup_join, salted_join
 from codecensus.storage.scratch import checkpointed
 
-MAX_CATEGORIES = 100
 SMOOTHING = 1.0
 
 # Log-probabilities are summed as integers of this unit, so the order of rows cannot tip a tie.
@@ -31,68 +29,66 @@ def repo_category_classifier(files: DataFrame, stdlib: DataFrame, labels: DataFr
     repos = checkpointed(files.select("repo_key").distinct().join(labels, "repo_key", "left"))
     labelled = repos.where(F.col("category").isNotNull())
     training = labelled.where(~F.col("is_holdout")).select("repo_key", "category")
-    sizes = _category_sizes(training)
-    if sizes:
+    sizes = checkpointed(training.groupBy("category").agg(F.count("*").alias("size")))
+    commonest = sizes.orderBy(F.desc("size"), "category").first()
+    guess = F.lit(commonest.category if commonest else None)
+    if commonest:
         uses = checkpointed(external_libraries(files, stdlib))
-        predictions = _predict(repos.select("repo_key"), uses, _fit(training, uses, sizes), sizes)
+        seen = salted_join(uses, training, ["repo_key"], ["package"])
+        model = checkpointed(seen.groupBy("package", "category").count())
+        guesses = repos.select("repo_key", guess.alias("category"))
+        predictions = _predict(guesses, uses, model, sizes)
     else:
         unknown = (F.lit(None).cast("string"), F.lit(None).cast("double"))
         predictions = repos.select("repo_key", *unknown)
     predictions = checkpointed(predictions.toDF("repo_key", "predicted", "confidence"))
 
-    commonest = F.lit(max(sizes, key=sizes.get, default=None))
     evaluation = (
         labelled.where("is_holdout")
         .join(predictions, "repo_key")
         .agg(
             F.count("*").alias("holdout_repos"),
             _share_right(F.col("predicted")).alias("accuracy"),
-            _share_right(commonest).alias("baseline_accuracy"),
+            _share_right(guess).alias("baseline_accuracy"),
         )
     )
     return Evaluated(predictions, evaluation)
 
 
-def _category_sizes(training: DataFrame) -> dict[str, int]:
-    sizes = training.groupBy("category").count().take(MAX_CATEGORIES + 1)
-    if len(sizes) > MAX_CATEGORIES:
-        raise ValueError(f"The labels have more than {MAX_CATEGORIES} categories")
-    return dict(sorted(sizes))
-
+def _predict(guesses: DataFrame, uses: DataFrame, model: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The likeliest category and its probability, among those that a repository can be in.
 
-def _fit(training: DataFrame, uses: DataFrame, sizes: dict[str, int]) -> DataFrame:
-    """``(package, evidence)``: the package's log-likelihood under each category, in order."""
-    per_category = F.array(*(F.count_if(F.col("category") == name) for name in sizes))
-    counts = checkpointed(
-        salted_join(uses, training, ["repo_key"], ["package"])
-        .groupBy("package")
-        .agg(per_category.alias("counts"))
+    They are the one in ``guesses`` and all in which any of its packages was seen.
+    """
+    vocabulary = checkpointed(model.select("package").distinct())
+    known = salted_join(uses, vocabulary, ["package"], ["repo_key"]).groupBy("repo_key").count()
+    smoothed_uses = F.zeroifnull("uses") + SMOOTHING * max(vocabulary.count(), 1)
+    categories = checkpointed(
+        sizes.join(model.groupBy("category").agg(F.sum("count").alias("uses")), "category", "left")
+        .withColumn("unseen", F.log(SMOOTHING / smoothed_uses))
+        .drop("uses")
     )
-    smoothed = [F.col("counts")[at] + SMOOTHING for at in range(len(sizes))]
-    totals = counts.agg(*map(F.sum, smoothed)).first()
-    evidence = [
-        F.round(F.log(count / F.lit(total)) / _LOG_UNIT).cast("bigint")
-        for count, total in zip(smoothed, totals, strict=True)
-    ]
-    return counts.select("package", F.array(*evidence).alias("evidence"))
 
-
-def _predict(
-    repos: DataFrame, uses: DataFrame, model: DataFrame, sizes: dict[str, int]
-) -> DataFrame:
-    sums = F.array(*(F.sum(F.col("evidence")[at]) for at in range(len(sizes))))
-    evidence = salted_join(uses, model, ["package"], ["repo_key"]).groupBy("repo_key")
-    scores = [
-        F.zeroifnull(F.col("sums")[at]) * _LOG_UNIT + math.log(size)
-        for at, size in enumerate(sizes.values())
-    ]
-    best = F.array_max("scores")
-    odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
-    category = F.element_at(F.lit(list(sizes)), F.array_position("scores", best).cast("int"))
+    # Every known package counts as unseen in a category, plus its gain where it was seen.
+    gain = F.round(F.log1p(F.col("count") / SMOOTHING) / _LOG_UNIT).cast("bigint")
+    gains = (
+        salted_join(uses, model, ["package"], ["repo_key"])
+        .select("repo_key", "category", gain.alias("gain"))
+        .union(guesses.withColumn("gain", F.lit(0)))
+        .groupBy("repo_key", "category")
+        .agg((F.sum("gain") * _LOG_UNIT).alias("gain"))
+    )
+    score = F.log("size") + F.zeroifnull("count") * F.col("unseen") + F.col("gain")
+    scores = checkpointed(
+        lookup_join(gains.join(known, "repo_key", "left"), categories, ["category"], ["repo_key"])
+        .select("repo_key", "category", score.alias("score"))
+    )
+    best_first = F.struct((-F.col("score")).alias("cost"), "category")
+    odds = F.exp(F.col("score") + F.col("best.cost")).cast("decimal(18,15)")
     return (
-        repos.join(evidence.agg(sums.alias("sums")), "repo_key", "left")
-        .withColumn("scores", F.array(*scores))
-        .select("repo_key", category, 1 / odds)
+        scores.join(scores.groupBy("repo_key").agg(F.min(best_first).alias("best")), "repo_key")
+        .groupBy("repo_key", "best.category")
+        .agg(1 / F.sum(odds).cast("double"))
     )
 
 

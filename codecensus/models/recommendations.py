@@ -1,27 +1,31 @@
 """Suggesting packages from what repositories with similar imports use.
 
-The model is a table of rules "who imports A also imports B", each with a confidence. A
-candidate's score is the sum of the confidences of the rules that lead to it. Candidates that no
-rule leads to come after those, in order of popularity, so every candidate has a place.
+Repositories are put into overlapping clusters by min-hashing, after Das, Datar, Garg and Rajaram
+(2007): each joins the clusters of the few of its shared packages that hash lowest, so the more
+alike two repositories are, the more clusters they share. The model is the share of each cluster
+that uses a package, and so has a fixed number of rows per use. A candidate's score is the sum of
+its shares in the repository's clusters and, with less weight, in the whole corpus.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codecensus.analytics.stacks import frequent_pairs
 from codecensus.models.training import Evaluated
-from codecensus.scaling.joins import fan_out_join, salted_join
+from codecensus.scaling.joins import salted_join
 from codecensus.scaling.ranks import running_weight, top_per_group
 from codecensus.storage.scratch import checkpointed
 
 SUGGESTIONS = 10
 MIN_PACKAGES_TO_HIDE = 3
-MIN_RULE_REPOS = 2
-MIN_CONFIDENCE = 0.02
-# A rule is judged as if this many further repositories had A without B, which discounts flukes.
+CLUSTERS_PER_REPO = 8
+MIN_CLUSTER_USERS = 2
+# A cluster is judged as if it had this many further members with no package, to discount flukes.
 SCEPTICISM = 10
+CORPUS_WEIGHT = 0.25
 
 _USE = ["repo_key", "package"]
+# Decimals make sums ignore the order of rows.
+_SHARE = "decimal(13,12)"
 
 
 def library_recommendations(uses: DataFrame, k: int = SUGGESTIONS) -> Evaluated:
@@ -60,54 +64,55 @@ def recommend(uses: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
 
 
 def most_popular(uses: DataFrame, k: int) -> DataFrame:
-    """``(repo_key, package, popularity)``: the ``k`` commonest packages that a repository lacks.
-
-    For a repository with ``m`` packages these are among the first ``m + k`` of the ranking.
-    """
+    """``(repo_key, package, popularity)``: the ``k`` commonest packages that a repository lacks."""
     counts = uses.groupBy("package").agg(F.count("*").alias("popularity"))
-    ranking = running_weight(counts, [], [F.desc("popularity"), "package"], F.lit(1))
-    slots = (
-        uses.groupBy("repo_key")
-        .count()
-        .select("repo_key", F.explode(F.sequence(F.lit(0), F.col("count") + k - 1)))
-        .toDF("repo_key", "weight_before")
-    )
-    lacking = salted_join(slots, ranking, ["weight_before"], ["repo_key"]).join(
-        uses, _USE, "left_anti"
-    )
+    leading = _leading(uses.groupBy("repo_key").count(), counts, [], "popularity", k)
+    lacking = leading.join(uses, _USE, "left_anti")
     return top_per_group(lacking, ["repo_key"], ["weight_before"], k).select(*_USE, "popularity")
 
 
+def _leading(
+    repos: DataFrame, packages: DataFrame, group: list[str], merit: str, k: int
+) -> DataFrame:
+    """Each of ``repos`` with the best ``packages`` of its group, among them the best it lacks.
+
+    For a repository with ``count`` packages, those ``k`` are among the first ``count + k``.
+    """
+    ranking = running_weight(packages, group, [F.desc(merit), "package"], F.lit(1))
+    places = F.explode(F.sequence(F.lit(0), F.col("count") + k - 1)).alias("weight_before")
+    slots = repos.select("repo_key", *group, places)
+    return salted_join(slots, ranking, [*group, "weight_before"], ["repo_key"])
+
+
 def _suggest(uses: DataFrame, popular: DataFrame, k: int) -> DataFrame:
-    by_rule = fan_out_join(uses, _rules(uses), ["package"], ["repo_key"]).select(
-        "repo_key", F.col("suggestion").alias("package"), "popularity", "confidence"
-    )
+    members, shares = cluster_model(uses)
+    repos = checkpointed(uses.groupBy("repo_key").count())
+    overall_share = (CORPUS_WEIGHT * F.col("popularity") / max(repos.count(), 1)).cast(_SHARE)
     candidates = (
-        by_rule.unionByName(popular.withColumn("confidence", F.lit(0)))
+        _leading(members.join(repos, "repo_key"), shares, ["cluster"], "share", k)
+        .unionByName(popular.withColumn("share", overall_share), allowMissingColumns=True)
         .groupBy(*_USE)
-        .agg(F.sum("confidence").alias("score"), F.max("popularity").alias("popularity"))
+        .agg(F.sum("share").alias("score"))
         .join(uses, _USE, "left_anti")
     )
-    best_first = [F.desc("score"), F.desc("popularity"), "package"]
+    best_first = [F.desc("score"), "package"]
     return top_per_group(candidates, ["repo_key"], best_first, k).select(
         "repo_key", "place", "package", F.col("score").cast("double")
     )
 
 
-def _rules(uses: DataFrame) -> DataFrame:
-    """``(package, suggestion, popularity, confidence)``. Decimals make sums ignore row order."""
-
-    def rule(given: str, then: str) -> Column:
-        confidence = F.col("repos_both") / (F.col(f"repos_{given}") + SCEPTICISM)
-        return F.struct(
-            F.col(f"package_{given}").alias("package"),
-            F.col(f"package_{then}").alias("suggestion"),
-            F.col(f"repos_{then}").alias("popularity"),
-            confidence.cast("decimal(7,6)").alias("confidence"),
-        )
-
-    return (
-        frequent_pairs(uses, MIN_RULE_REPOS)
-        .select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
+def cluster_model(uses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(repo_key, cluster)`` and ``(cluster, package, share)`` from stored ``uses``."""
+    shared = uses.groupBy("package").count().where(F.col("count") >= MIN_CLUSTER_USERS)
+    eligible = salted_join(uses, shared, ["package"], ["repo_key"], "left_semi")
+    lowest = top_per_group(eligible, ["repo_key"], [F.xxhash64("package")], CLUSTERS_PER_REPO)
+    members = checkpointed(lowest.select("repo_key", F.col("package").alias("cluster")))
+    users = checkpointed(
+        salted_join(uses, members, ["repo_key"], ["package"])
+        .groupBy("cluster", "package")
+        .agg(F.count("*").alias("users"))
+        .where(F.col("users") >= MIN_CLUSTER_USERS)
     )
+    share = (F.col("users") / (F.col("count") + SCEPTICISM)).cast(_SHARE)
+    sized = salted_join(users, members.groupBy("cluster").count(), ["cluster"], ["package"])
+    return members, checkpointed(sized.select("cluster", "package", share.alias("share")))

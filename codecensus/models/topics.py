@@ -1,48 +1,57 @@
 """Technology themes, found without labels by latent Dirichlet allocation over imports."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codecensus.models.training import SEED, in_fixed_order
+from codecensus.scaling.joins import salted_join
+from codecensus.scaling.ranks import top_per_group
 from codecensus.storage.scratch import checkpointed
 
 TOPICS = 8
 PACKAGES_PER_LABEL = 5
 ITERATIONS = 25
-# The size of the model: themes are described in terms of this many of the commonest packages.
-VOCABULARY_SIZE = 50_000
-REPO_TOPICS = "repo_key STRING, topic_no INT, top_packages STRING, weight DOUBLE"
 
+# Packages are hashed into terms, so every one counts while the model's size stays bounded.
+TERMS_PER_PACKAGE = 16
+MAX_TERMS = 1 << 18
 
-def library_topics(uses: DataFrame, topics: int = TOPICS) -> DataFrame:
-    """``(repo_key, topic_no, top_packages, weight)`` for each repository of ``uses`` and theme.
 
-    ``top_packages`` names the theme, and a repository's weights sum to 1. A package that only
-    one repository uses says nothing about themes; with no other, a repository is an even mix.
+def library_topics(
+    repos: DataFrame, uses: DataFrame, topics: int = TOPICS, max_terms: int = MAX_TERMS
+) -> DataFrame:
+    """``(repo_key, topic_no, top_packages, weight)`` for each of ``repos`` and each theme.
+
+    ``top_packages`` names the theme by the packages that it brings the most users. A repository's
+    weights sum to 1; without any package it is an even mix.
     """
     uses = checkpointed(uses)
-    vocabulary = checkpointed(
-        uses.groupBy("package")
-        .count()
-        .where(F.col("count") > 1)
-        .orderBy(F.desc("count"), "package")
-        .limit(VOCABULARY_SIZE)
+    mixes = checkpointed(_mixes(uses, topics, max_terms))
+    even_mix = F.array_repeat(F.lit(1 / topics), topics)
+    label = F.lit(_labels(uses, mixes, topics))[F.col("topic_no")]
+    return (
+        repos.select("repo_key")
+        .distinct()
+        .join(mixes, "repo_key", "left")
+        .select("repo_key", F.posexplode(F.coalesce("mix", even_mix)).alias("topic_no", "weight"))
+        .select("repo_key", "topic_no", label.alias("top_packages"), "weight")
     )
-    names = sorted(row.package for row in vocabulary.collect())
-    if not names:
-        return uses.sparkSession.createDataFrame([], REPO_TOPICS)
 
-    known_package = F.when(F.col("count").isNotNull(), F.col("package"))
-    baskets = (
-        uses.join(F.broadcast(vocabulary), "package", "left")
-        .groupBy("repo_key")
-        .agg(F.collect_list(known_package).alias("packages"))
-    )
-    counter = CountVectorizerModel.from_vocabulary(names, "packages", "features")
-    documents = counter.transform(in_fixed_order(baskets, baskets.count()))
+
+def _mixes(uses: DataFrame, topics: int, max_terms: int) -> DataFrame:
+    """``(repo_key, mix)`` for the repositories of ``uses``."""
+    packages, repos = uses.agg(F.count_distinct("package"), F.count_distinct("repo_key")).first()
+    if not packages:
+        return uses.select("repo_key", F.array(F.lit(0.0)).alias("mix"))
+    # Hashing before the packages are gathered bounds the row of even the widest repository.
+    hashed = F.pmod(F.xxhash64("package"), 4 * MAX_TERMS)
+    baskets = uses.groupBy("repo_key").agg(F.collect_set(hashed).alias("packages"))
+    terms = min(TERMS_PER_PACKAGE * packages, max_terms)
+    counter = HashingTF(numFeatures=terms, inputCol="packages", outputCol="features")
+    documents = counter.transform(in_fixed_order(baskets, repos))
     # Every iteration sees every repository, and so may take a nearly full step.
     model = LDA(
         k=topics,
@@ -53,15 +62,17 @@ def library_topics(uses: DataFrame, topics: int = TOPICS) -> DataFrame:
         learningDecay=0.1,
         optimizeDocConcentration=False,
     ).fit(documents)
+    mix = vector_to_array(F.col("topicDistribution")).alias("mix")
+    return model.transform(documents).select("repo_key", mix)
 
-    described = model.describeTopics(PACKAGES_PER_LABEL).orderBy("topic").collect()
-    labels = [",".join(names[at] for at in topic.termIndices) for topic in described]
-    mix = F.when(F.size("packages") > 0, vector_to_array(F.col("topicDistribution"))).otherwise(
-        F.array_repeat(F.lit(1 / topics), topics)
-    )
-    label = F.lit(labels)[F.col("topic_no")]
-    return (
-        model.transform(documents)
-        .select("repo_key", F.posexplode(mix).alias("topic_no", "weight"))
-        .select("repo_key", "topic_no", label.alias("top_packages"), "weight")
+
+def _labels(uses: DataFrame, mixes: DataFrame, topics: int) -> list[str]:
+    users = (
+        salted_join(uses, mixes, ["repo_key"], ["package"])
+        .select("package", F.posexplode("mix").alias("topic_no", "weight"))
+        .groupBy("topic_no", "package")
+        .agg(F.sum(F.col("weight").cast("decimal(7,6)")).alias("users"))
     )
+    leading = top_per_group(users, ["topic_no"], [F.desc("users"), "package"], PACKAGES_PER_LABEL)
+    rows = sorted(leading.collect(), key=lambda row: row.place)
+    return [",".join(row.package for row in rows if row.topic_no == at) for at in range(topics)]

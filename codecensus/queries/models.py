@@ -37,7 +37,8 @@ def library_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def library_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's mix of technology themes."""
-    return topics.library_topics(external_libraries(spark, data_dir))
+    repos = read_table(spark, data_dir, "source_files")
+    return topics.library_topics(repos, external_libraries(spark, data_dir))
 
 
 def _reported(subject: str, result: Evaluated) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -101,6 +102,14 @@ def test_categories_with_nothing_to_learn_from(spark, labels, prediction):
     assert_same_rows(result.output, [(key, *prediction) for key in "ab"])
 
 
+def test_any_number_of_categories_can_be_learned(spark):
+    rows = [(f"{kind}{at}", "a.py", f"import p{at}") for kind in "tu" for at in range(101)]
+    labels = frame(spark, [(f"t{at}", f"c{at}", False) for at in range(101)], schemas.REPO_LABELS)
+    stdlib = frame(spark, [], schemas.STDLIB_MODULES)
+    result = categories.repo_category_classifier(files_frame(spark, rows), stdlib, labels)
+    assert_same_rows(result.output.drop("confidence"), [(key, f"c{key[1:]}") for key, *_ in rows])
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
 def test_suggestions_are_complete_and_find_hidden_packages(spark, request, folder):
     uses = run_sql(libraries.EXTERNAL_LIBRARIES_SQL, request.getfixturevalue(folder))[1]
@@ -128,6 +137,20 @@ def test_suggestions_are_complete_and_find_hidden_packages(spark, request, folde
     assert hit_rate >= baseline
 
 
+def test_suggestions_clearly_beat_popularity_on_the_large_sample(spark, sample_dir):
+    uses = libraries.external_libraries(spark, str(Path(sample_dir).with_name("sf0.1")))
+    evaluation = recommendations.library_recommendations(uses).evaluation.first()
+    assert evaluation.hiding_repos >= 1000
+    assert evaluation.hit_rate >= 1.2 * evaluation.baseline_hit_rate
+
+
+def test_wide_forks_give_a_linear_model_that_still_knows_all_their_packages(spark):
+    uses = [(fork, f"p{number}") for fork in "ab" for number in range(10_000)]
+    _, shares = recommendations.cluster_model(frame(spark, uses, USES))
+    assert shares.count() == recommendations.CLUSTERS_PER_REPO * 10_000
+    assert shares.select("package").distinct().count() == 10_000
+
+
 def test_a_companion_package_outranks_a_merely_popular_one(spark):
     uses = [(f"web{at}", name) for at in range(3) for name in ("flask", "jinja2")]
     uses += [(f"other{at}", "numpy") for at in range(9)] + [("new", "flask")]
@@ -144,7 +167,8 @@ def test_planted_themes_are_recovered(spark):
         for number in range(60)
         for package in rng.sample(range(10), 5)
     ]
-    rows = topics.library_topics(frame(spark, [*uses, ("loner", "unique")], USES), 3).collect()
+    repos = frame(spark, [*uses, ("loner", None)], USES)
+    rows = topics.library_topics(repos, frame(spark, uses, USES), 3).collect()
 
     mixes = defaultdict(dict)
     for row in rows:
@@ -155,3 +179,20 @@ def test_planted_themes_are_recovered(spark):
         assert sum(mix.values()) == pytest.approx(1)
         leading = max(mix, key=mix.get).split(",")
         assert {package.partition("_")[0] for package in leading} == {key.partition("-")[0]}
+
+
+def test_a_theme_of_the_rarest_packages_is_found(spark):
+    """Each of 51,000 other packages has more users than any of the theme's."""
+    common = [(f"wide-{copy}", f"common_{number}") for copy in range(3) for number in range(51_000)]
+    rare = [(f"niche-{copy}", f"rare_{number}") for copy in range(2) for number in range(40_000)]
+    uses = frame(spark, common + rare, USES)
+    leading = topics.library_topics(uses, uses, 2).where("weight > 0.5").collect()
+    themes = {(row.repo_key.split("-")[0], row.top_packages.split("_")[0]) for row in leading}
+    assert themes == {("wide", "common"), ("niche", "rare")}
+
+
+def test_repositories_that_share_nothing_all_get_a_mix(spark):
+    repos = frame(spark, [("a", "x"), ("b", "y"), ("c", None)], USES)
+    for uses in (repos.dropna(), repos.limit(0)):
+        totals = topics.library_topics(repos, uses).groupBy("repo_key").sum("weight")
+        assert_same_rows(totals, [(key, 1.0) for key in "abc"])
