@@ -1,41 +1,42 @@
 """Functions that were pasted and then renamed, reformatted or lightly edited.
 
 Function bodies with the same *shape* (see ``functions.tokens``) are clones outright and are
-handled once from there on. Shapes are then compared as sets of overlapping token runs. Each is
-measured only against the first shape of each bucket that it falls into, never against all the
-others, so the work stays linear however often something was pasted. Connected components join
-those matches into groups.
+handled once from there on. Shapes are then compared as sets of overlapping token runs, exactly
+(see ``set_pairs``), and connected components join the matches into groups.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from codecensus.analytics.set_pairs import similar_sets
 from codecensus.functions import arrays, tokens
 from codecensus.functions.digests import digest
 from codecensus.graphs.components import connected_components
 from codecensus.operators.lines import FILE, LINE, python_files, split_files
 from codecensus.scaling.joins import salted_join
-from codecensus.storage.scratch import checkpointed, scratch_table
+from codecensus.storage.scratch import checkpointed, scratch_tables
 
-# Shorter bodies, such as getters, look alike without having been pasted.
-MIN_TOKENS = 40
 MIN_SIMILARITY = 0.5
 RUN_TOKENS = 14
-BUCKETS_PER_SHAPE = 16
 
 
-def renamed_code_clones(
-    files: DataFrame, min_tokens: int = MIN_TOKENS, min_similarity: float = MIN_SIMILARITY
-) -> DataFrame:
+def renamed_code_clones(files: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """One row per function in a group of clones that are not all verbatim copies.
 
     Returns ``(repo_key, path, line_no, function_name, kind, group_size, first_repo_key,
-    first_path, first_line_no)``. ``kind`` says how the body relates to that of the group's
-    ``first`` function: ``copied``, ``reformatted``, ``renamed`` or ``edited``.
+    first_path, first_line_no, tokens)``. ``kind`` says how the body relates to that of the
+    group's ``first`` function: ``copied``, ``reformatted``, ``renamed`` or ``edited``. Functions
+    of any length count. Very short ones, such as getters, look alike without having been pasted,
+    so filter on ``tokens``, the length of the body, to leave those out.
     """
-    functions = scratch_table(_functions(files, min_tokens), "functions")
-    shapes = checkpointed(functions.groupBy("shape").agg(F.first("runs").alias("runs")))
-    components = connected_components(checkpointed(_similar_shapes(shapes, min_similarity)))
+    with scratch_tables(files.sparkSession, "functions") as store:
+        functions = store(_functions(files))
+        shapes = store(functions.groupBy("shape").agg(F.first("runs").alias("runs")))
+        components = connected_components(store(_similar_shapes(shapes, min_similarity)))
+        return _described_groups(functions, components)
+
+
+def _described_groups(functions: DataFrame, components: DataFrame) -> DataFrame:
     members = checkpointed(
         salted_join(
             functions.drop("runs"), components.toDF("shape", "group"), ["shape"], LINE, "left"
@@ -67,11 +68,12 @@ def renamed_code_clones(
         kind.alias("kind"),
         "group_size",
         *(F.col(f"first.{name}").alias(f"first_{name}") for name in LINE),
+        "tokens",
     )
 
 
-def _functions(files: DataFrame, min_tokens: int) -> DataFrame:
-    """Each long enough function with hashes of its body and the sorted hashes of its runs."""
+def _functions(files: DataFrame) -> DataFrame:
+    """Each function with hashes of its body and the sorted hashes of its runs."""
 
     def describe(words: Column) -> Column:
         def summary(shape: Column) -> Column:
@@ -80,15 +82,13 @@ def _functions(files: DataFrame, min_tokens: int) -> DataFrame:
                 lambda start: F.xxhash64(F.array_join(F.slice(shape, start, RUN_TOKENS), " ")),
             )
             return F.struct(
+                F.size(words).alias("tokens"),
                 F.xxhash64(F.array_join(words, " ")).alias("token_hash"),
                 digest(F.array_join(shape, " ")).alias("shape"),
                 F.sort_array(F.array_distinct(runs)).alias("runs"),
             )
 
-        # A short function gives null rather than a one-element array, and so no row.
-        return F.when(
-            F.size(words) >= min_tokens, F.array(arrays.let(tokens.shape_of(words), summary))
-        )
+        return F.array(arrays.let(tokens.shape_of(words), summary))
 
     body = F.col("body")
     return (
@@ -105,29 +105,7 @@ def _functions(files: DataFrame, min_tokens: int) -> DataFrame:
 
 
 def _similar_shapes(shapes: DataFrame, min_similarity: float) -> DataFrame:
-    """``(src, dst)`` shapes whose sets of runs have at least that Jaccard similarity.
-
-    A bucket is two successive values among a shape's smallest run hashes. Similar sets are very
-    likely to have one in common, and a single commonplace run is not enough to form one.
-    """
-    runs = F.col("runs")
-    buckets = F.transform(
-        F.slice(runs, 2, BUCKETS_PER_SHAPE), lambda run, before: F.xxhash64(runs[before], run)
-    )
-    members = shapes.select(F.col("shape").alias("src"), F.explode(buckets).alias("bucket"))
-    firsts = (
-        members.groupBy("bucket")
-        .agg(F.min("src").alias("dst"), F.count("*").alias("shapes"))
-        .where(F.col("shapes") > 1)
-    )
-    shared = F.size(F.array_intersect("src_runs", "dst_runs"))
-    return (
-        salted_join(members, firsts, ["bucket"], ["src"])
-        .where(F.col("src") != F.col("dst"))
-        .select("src", "dst")
-        .distinct()
-        .join(shapes.toDF("dst", "dst_runs"), "dst")
-        .join(shapes.toDF("src", "src_runs"), "src")
-        .where(shared >= min_similarity * F.size(F.array_union("src_runs", "dst_runs")))
-        .select("src", "dst")
-    )
+    """``(src, dst)`` shapes whose sets of runs have at least that Jaccard similarity."""
+    runs = shapes.select("shape", F.size("runs"), F.explode("runs")).toDF("set_id", "size", "high")
+    pairs = similar_sets(runs.withColumn("low", F.col("high")), min_similarity)
+    return pairs.select(F.col("set_a").alias("src"), F.col("set_b").alias("dst"))

@@ -2,37 +2,26 @@
 
 1. Lines are reduced to 128-bit hashes, and repositories with equal lines become one *set*.
 2. A set with too many lines that no other repository has cannot be in a pair, and is dropped.
-3. MinHash bands put the remaining sets into buckets, and small buckets propose pairs. A crowded
-   bucket, as when many repositories vendor one library, is not paired up: its sets are sorted
-   into new buckets by their rarest lines instead, which misses none of their pairs.
-4. Every proposed pair is measured exactly, in shards, so no set has to fit in a task.
-5. Pairs of sets are expanded back into pairs of repositories.
-
-Only the bands can lose a pair: one in 130 at a similarity of 0.8, one in 2,000 at 0.85.
+3. The remaining sets are paired up exactly, through their rarest lines (see ``set_pairs``), so a
+   library that many repositories vendor proposes no pairs.
+4. Pairs of sets are expanded back into pairs of repositories.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from codecensus.analytics.set_pairs import ITEMS_PER_SHARD, similar_sets
 from codecensus.functions.digests import wide_hash
 from codecensus.operators.lines import code_lines
-from codecensus.scaling.joins import fan_out_join, pinned, salted_join
-from codecensus.scaling.ranks import running_weight
+from codecensus.scaling.joins import fan_out_join, salted_join
 from codecensus.storage.scratch import checkpointed
 
 MIN_SIMILARITY = 0.8
 MIN_LINES = 20
-BANDS = 16
-HASHES_PER_BAND = 6
-MAX_BUCKET_SETS = 100
-LINES_PER_SHARD = 50_000
 
 
 def similar_repos(
-    files: DataFrame,
-    min_lines: int = MIN_LINES,
-    max_bucket_sets: int = MAX_BUCKET_SETS,
-    lines_per_shard: int = LINES_PER_SHARD,
+    files: DataFrame, min_lines: int = MIN_LINES, lines_per_shard: int = ITEMS_PER_SHARD
 ) -> DataFrame:
     """``(repo_a, repo_b, shared_lines, similarity)`` for a Jaccard similarity of 0.8 or more."""
     lines = checkpointed(
@@ -42,14 +31,11 @@ def similar_repos(
         .distinct()
     )
     repos = checkpointed(_possible_partners(lines, min_lines))
-    sets = repos.groupBy("set_id", "size").agg(
-        F.min("repo_key").alias("repo_key"), F.min("shareable").alias("shareable")
-    )
+    sets = repos.groupBy("set_id", "size").agg(F.min("repo_key").alias("repo_key"))
     set_lines = checkpointed(salted_join(lines, sets, ["repo_key"], ["high"]).drop("repo_key"))
-    proposed = _propose(_buckets(set_lines, max_bucket_sets))
-    similar_sets = _measure(proposed, set_lines, lines_per_shard)
+    different_sets = similar_sets(set_lines, MIN_SIMILARITY, lines_per_shard)
     equal_sets = sets.select("set_id", "set_id", "size", F.lit(1.0))
-    return _as_repos(similar_sets.union(equal_sets), repos)
+    return _as_repos(different_sets.union(equal_sets), repos)
 
 
 def _possible_partners(lines: DataFrame, min_lines: int) -> DataFrame:
@@ -74,90 +60,6 @@ def _possible_partners(lines: DataFrame, min_lines: int) -> DataFrame:
     )
 
 
-def _buckets(set_lines: DataFrame, max_bucket_sets: int) -> DataFrame:
-    """``(set, at_most, bucket)``; a pair found through a row shares ``at_most`` so many lines."""
-    minima = [F.min(F.xxhash64("high", F.lit(seed))) for seed in range(BANDS * HASHES_PER_BAND)]
-    bands = F.array(*(F.xxhash64(F.lit(band), *minima[band::BANDS]) for band in range(BANDS)))
-    banded = checkpointed(
-        set_lines.groupBy(_the_set(), F.col("shareable").alias("at_most"))
-        .agg(bands.alias("bands"))
-        .select("set", "at_most", F.explode_outer("bands").alias("bucket"))
-    )
-    crowded = banded.groupBy("bucket").count().where(F.col("count") > max_bucket_sets)
-    if crowded.isEmpty():
-        return banded
-    in_crowds = salted_join(banded, crowded, ["bucket"], ["set"]).select("set.set_id").distinct()
-    crowd_lines = checkpointed(salted_join(set_lines, in_crowds, ["set_id"], ["high"]))
-    uncrowded = salted_join(banded, crowded, ["bucket"], ["set"], "left_anti")
-    return checkpointed(_rare_line_buckets(crowd_lines).unionByName(uncrowded))
-
-
-def _rare_line_buckets(set_lines: DataFrame) -> DataFrame:
-    """Prefix filtering (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", 2007).
-
-    With lines ordered from rare to common, two similar sets must meet before either has passed
-    a fifth of its lines. Lines that exactly the same sets hold go into one bucket together.
-    """
-    holders = set_lines.groupBy("high").agg(
-        F.count("*").alias("holders"), F.bit_xor(F.xxhash64("set_id")).alias("bucket")
-    )
-    blocks = (
-        salted_join(set_lines, holders, ["high"], ["set_id"])
-        .groupBy(_the_set(), "holders", "bucket")
-        .count()
-    )
-    return (
-        running_weight(blocks, ["set"], ["holders", "bucket"], F.col("count"))
-        .withColumn("at_most", F.col("set.size") - F.col("weight_before"))
-        .where((F.col("holders") > 1) & (F.col("at_most") / F.col("set.size") >= MIN_SIMILARITY))
-        .select("set", "at_most", "bucket")
-    )
-
-
-def _propose(buckets: DataFrame) -> DataFrame:
-    """The pairs of a set ``a`` and a larger set ``b`` that share a bucket and could be similar."""
-    # Against a partner of its own size a set does best, so this needs no partner to test.
-    at_most, size = F.col("at_most"), F.col("set.size")
-    smaller = buckets.where(at_most / (2 * size - at_most) >= MIN_SIMILARITY)
-    first, second = smaller.toDF("a", "a_most", "bucket"), buckets.toDF("b", "b_most", "bucket")
-    best_case = _jaccard(F.least("a_most", "b_most"))
-    return (
-        fan_out_join(first, second, ["bucket"], ["a"])
-        .where((F.col("a") < F.col("b")) & (best_case >= MIN_SIMILARITY))
-        .select("a", "b")
-        .distinct()
-    )
-
-
-def _measure(pairs: DataFrame, set_lines: DataFrame, lines_per_shard: int) -> DataFrame:
-    """``(set_a, set_b, shared_lines, similarity)`` for the pairs that really are similar.
-
-    A set is cut by line hash into a power of two of shards. If two sets differ in that number,
-    each finer shard lies within exactly one coarser shard, so matching them is still exact.
-    """
-
-    def shards(size: str) -> Column:
-        doublings = F.greatest(F.ceil(F.log2(F.col(size) / lines_per_shard)), F.lit(0))
-        return F.pow(2, doublings).cast("bigint")
-
-    pieces = set_lines.groupBy("set_id", F.pmod("high", shards("size"))).agg(F.collect_list("low"))
-    finer = F.sequence(F.lit(0), F.greatest(shards("a.size"), shards("b.size")) - 1)
-    matched = pinned(pairs.withColumn("shard", F.explode(finer)), "a", "b", "shard")
-    for side in ("a", "b"):
-        piece = {
-            f"set_{side}": F.col(f"{side}.set_id"),
-            f"shard_{side}": F.col("shard") % shards(f"{side}.size"),
-        }
-        matched = matched.withColumns(piece).join(pieces.toDF(*piece, f"lines_{side}"), list(piece))
-    return (
-        matched.groupBy("a", "b")
-        .agg(F.sum(F.size(F.array_intersect("lines_a", "lines_b"))).alias("shared_lines"))
-        .select("a.set_id", "b.set_id", "shared_lines", _jaccard(F.col("shared_lines")))
-        .toDF("set_a", "set_b", "shared_lines", "similarity")
-        .where(F.col("similarity") >= MIN_SIMILARITY)
-    )
-
-
 def _as_repos(set_pairs: DataFrame, repos: DataFrame) -> DataFrame:
     """One row for each two repositories behind a pair of sets; every such row is a result."""
     pairs = set_pairs
@@ -168,15 +70,6 @@ def _as_repos(set_pairs: DataFrame, repos: DataFrame) -> DataFrame:
     return pairs.where(is_counted).select(
         F.least("repo_a", "repo_b").alias("repo_a"),
         F.greatest("repo_a", "repo_b").alias("repo_b"),
-        "shared_lines",
+        F.col("shared").alias("shared_lines"),
         "similarity",
     )
-
-
-def _the_set() -> Column:
-    """A set as one value, which sorts by size."""
-    return F.struct("size", "set_id").alias("set")
-
-
-def _jaccard(shared: Column) -> Column:
-    return shared / (F.col("a.size") + F.col("b.size") - shared)

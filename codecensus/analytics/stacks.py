@@ -7,7 +7,7 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codecensus.scaling.joins import fan_out_join, salted_join
+from codecensus.scaling.joins import fan_out_join, lookup_join, salted_join
 from codecensus.scaling.ranks import top_per_group
 from codecensus.storage.scratch import checkpointed
 
@@ -38,21 +38,24 @@ def frequent_pairs(
     )
     first, second = paired.toDF("repo_key", "package_a"), paired.toDF("repo_key", "package_b")
     aside = F.array_union("aside_a", "aside_b")
-    discovered = (
+    discovered = checkpointed(
         fan_out_join(first, second, ["repo_key"], ["package_a"])
         .where(F.col("package_a") < F.col("package_b"))
         .groupBy("package_a", "package_b")
         .agg(F.count("*").alias("repos_paired"))
-        .join(packages.toDF("package_a", "repos_a", "aside_a"), "package_a")
-        .join(packages.toDF("package_b", "repos_b", "aside_b"), "package_b")
-        .where(F.col("repos_paired") + F.size(aside) >= min_repos)
     )
+    for side, other in ("ab", "ba"):
+        described = packages.toDF(f"package_{side}", f"repos_{side}", f"aside_{side}")
+        discovered = lookup_join(discovered, described, [f"package_{side}"], [f"package_{other}"])
 
     is_known_to_have_a = F.array_contains("aside_a", F.col("repo_key"))
     other_package = F.when(is_known_to_have_a, F.col("package_b")).otherwise(F.col("package_a"))
+    # A pair with nobody to ask matches nothing; under its own name it makes no hot key either.
+    asked = F.nvl2("repo_key", other_package, F.concat("package_a", "package_b"))
     return (
-        discovered.withColumn("repo_key", F.explode_outer(aside))
-        .withColumn("package", other_package)
+        discovered.where(F.col("repos_paired") + F.size(aside) >= min_repos)
+        .withColumn("repo_key", F.explode_outer(aside))
+        .withColumn("package", asked)
         .join(uses.withColumn("has_both", F.lit(True)), _USE, "left")
         .groupBy("package_a", "package_b", "repos_a", "repos_b")
         .agg((F.max("repos_paired") + F.count("has_both")).alias("repos_both"))

@@ -1,17 +1,16 @@
 """Near copies of repositories and of functions."""
 
-import math
 import random
 from itertools import combinations
 
 import pytest
 
-from codecensus.analytics import similarity
+from codecensus.analytics import set_pairs
 from codecensus.analytics.clones import renamed_code_clones
 from codecensus.analytics.similarity import similar_repos
 from codecensus.queries import duplication
 from tests import plain
-from tests.support import assert_same_rows, files_frame, read_rows
+from tests.support import assert_same_rows, files_frame, frame, read_rows
 
 ORIGINAL = """\
 def total_price(orders, tax):
@@ -55,15 +54,6 @@ def true_pairs(rows):
     return {pair for pair in measured if pair[3] >= 0.8}
 
 
-def assert_pairs_are_found(found, rows):
-    found, expected = [tuple(row) for row in found.collect()], true_pairs(rows)
-    missing = expected - set(found)
-    assert len(found) == len(set(found))
-    assert set(found) <= expected
-    assert len(missing) <= math.ceil(0.05 * len(expected))
-    assert all(similarity < 1 for *_, similarity in missing)
-
-
 def families():
     """Twelve families of equal and more or less edited repositories, and some that cannot pair."""
     rng = random.Random(5)
@@ -81,11 +71,6 @@ def families():
 @pytest.mark.parametrize("lines_per_shard", [50_000, 23])
 def test_families_of_equal_and_edited_repositories(spark, lines_per_shard):
     found = similar_repos(files_frame(spark, families()), lines_per_shard=lines_per_shard)
-    assert_pairs_are_found(found, families())
-
-
-def test_crowded_buckets_lose_no_pair(spark):
-    found = similar_repos(files_frame(spark, families()), max_bucket_sets=0)
     assert_same_rows(found, true_pairs(families()))
 
 
@@ -97,13 +82,13 @@ def test_a_library_that_thousands_vendor_proposes_only_the_true_pairs(spark, mon
         for number in range(1000)
         for twin, own in (("a", 8), ("b", 9))
     ]
-    measure, proposed = similarity._measure, []
+    measure, proposed = set_pairs._measure, []
 
     def count_and_measure(pairs, *arguments):
         proposed.append(pairs.count())
         return measure(pairs, *arguments)
 
-    monkeypatch.setattr(similarity, "_measure", count_and_measure)
+    monkeypatch.setattr(set_pairs, "_measure", count_and_measure)
     found = similar_repos(files_frame(spark, rows))
     assert_same_rows(found, [(f"a{number}", f"b{number}", 48, 48 / 49) for number in range(1000)])
     assert proposed == [1000]
@@ -111,7 +96,19 @@ def test_a_library_that_thousands_vendor_proposes_only_the_true_pairs(spark, mon
 
 def test_similar_repositories_of_the_sample(spark, sample_dir):
     found = duplication.similar_repos(spark, sample_dir)
-    assert_pairs_are_found(found, read_rows(sample_dir, "source_files"))
+    assert_same_rows(found, true_pairs(read_rows(sample_dir, "source_files")))
+
+
+def test_sets_that_are_half_alike_equal_brute_force(spark):
+    rng = random.Random(4)
+    sets = [set(rng.sample(range(at % 40, at % 40 + 14), rng.randint(1, 12))) for at in range(300)]
+    rows = [(at, len(own), item, item) for at, own in enumerate(sets) for item in own]
+    items = frame(spark, rows, "set_id BIGINT, size BIGINT, high BIGINT, low BIGINT")
+
+    found = [(*sorted(row[:2]), row.shared) for row in set_pairs.similar_sets(items, 0.5).collect()]
+    pairs = combinations(enumerate(sets), 2)
+    expected = [(i, j, len(a & b)) for (i, a), (j, b) in pairs if 2 * len(a & b) >= len(a | b)]
+    assert_same_rows(found, expected)
 
 
 def test_each_kind_of_clone_is_named(spark):
@@ -138,8 +135,14 @@ def test_each_kind_of_clone_is_named(spark):
         ("d", "renamed.py", 3, "t_price", "renamed"),
         ("e", "edited.py", 1, "total_price", "edited"),
     ]
-    found = renamed_code_clones(files_frame(spark, rows))
-    assert_same_rows(found, [(*row, 5, "a", "first.py", 3) for row in expected])
+    short = [("f", "short.py", 1, "a", "first"), ("f", "short.py", 3, "b", "renamed")]
+    found = renamed_code_clones(files_frame(spark, rows)).collect()
+    assert_same_rows(
+        [row[:-1] for row in found],
+        [(*row, 5, "a", "first.py", 3) for row in expected]
+        + [(*row, 2, "f", "short.py", 1) for row in short],
+    )
+    assert {row.tokens for row in found if row.path == "short.py"} == {2}
 
 
 def test_planted_clones_are_found_among_lookalike_functions(spark):
@@ -162,4 +165,4 @@ def test_planted_clones_are_found_among_lookalike_functions(spark):
 
     found = renamed_code_clones(files_frame(spark, rows)).collect()
     assert all(row.path == row.first_path for row in found)
-    assert sum(row.repo_key == "paste" for row in found) >= 95
+    assert sum(row.repo_key == "paste" for row in found) == 100
