@@ -1,5 +1,6 @@
 """Graph algorithms as joins and aggregates over stored tables of ``src`` and ``dst``.
 
 Steps are written to the shared folder. That cuts the lineage, survives lost executors, and
-leaves both sides of the next join as plain tables, whose hot keys adaptive execution can split.
+leaves both sides of the next join as plain tables, whose hot keys can be counted and salted.
+A step's table is removed once the next no longer needs it.
 """

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from codecensus.scaling.joins import fan_out_join
 from codecensus.storage.folders import BatchFolder
-from codecensus.storage.scratch import scratch_path
+from codecensus.storage.scratch import checkpointed, temporary_folder
 
 # Leaping finds a pair up to about this many times as often as advancing edge by edge does.
 _THIN_CHAINS_PER_EDGE = 4
@@ -18,8 +18,12 @@ def shortest_chains(edges: DataFrame) -> DataFrame:
     those chains are many, they advance by one edge, which keeps repeated discoveries few. When
     they are few, they leap by ever longer known chains, so a long thin graph needs few steps.
     """
+    with temporary_folder(edges.sparkSession, "chains") as folder:
+        return checkpointed(_extend(edges, BatchFolder(edges.sparkSession, folder)))
+
+
+def _extend(edges: DataFrame, chains: BatchFolder) -> DataFrame:
     direct = edges.where(F.col("src") != F.col("dst")).distinct().withColumn("hops", F.lit(1))
-    chains = BatchFolder(edges.sparkSession, scratch_path(edges.sparkSession, "chains"))
     found, longest, stride, edge_count = direct, 1, 1, None
     while True:
         chains.append(found)

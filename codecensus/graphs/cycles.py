@@ -3,24 +3,28 @@
 from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codecensus.graphs.parts import MAX_TASK_LINKS, adjacency, split_by_size
 from codecensus.scaling.expansion import expand
-from codecensus.scaling.joins import salted_join
-from codecensus.storage.scratch import checkpointed, scratch_table
+from codecensus.scaling.joins import HotKeys, lookup_join, salted_join
+from codecensus.storage.scratch import ScratchTables, checkpointed, scratch_tables
 
 CYCLE_GROUPS = "repo_key STRING, node STRING, first_node STRING, size BIGINT"
 
+# Peeling goes on while a pass removes at least this share of the links.
+_MIN_PEELED_SHARE = 0.1
+
 
 def cycle_groups(edges: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
     """``CYCLE_GROUPS`` for each node of ``(repo_key, src, dst)`` in a component of two or more.
 
-    A graph that is too large for a task is broken up. Every node learns the first of its
-    ancestors and the first of its descendants, in a random order. Where both are the same node,
-    it is in that node's component. The other nodes fall into parts by those two labels, and no
-    cycle leaves its part. Parts that are still too large are broken up again.
+    A graph that is too large for a task is first peeled of the nodes that no cycle can enter or
+    leave, and then broken up. Every node learns the first of its ancestors and the first of its
+    descendants, in a random order. Where both are the same node, it is in that node's component.
+    The other nodes fall into parts by those two labels, and no cycle leaves its part. Parts that
+    are still too large are broken up again.
     """
     groups = []
     links = checkpointed(edges.withColumn("part", F.lit(0)))
@@ -29,28 +33,50 @@ def cycle_groups(edges: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> Data
         groups.append(expand(small, _groups_in_task, CYCLE_GROUPS))
         if large is None:
             return reduce(DataFrame.union, groups)
-        nodes = checkpointed(_labelled_nodes(large, seed=len(groups)))
-        is_settled = F.col("part.ancestor") == F.col("part.descendant")
-        groups.append(_as_groups(nodes.where(is_settled)))
-        links = scratch_table(_inside_parts(large, nodes.where(~is_settled)), "parts")
-
-
-def _labelled_nodes(links: DataFrame, seed: int) -> DataFrame:
+        with scratch_tables(edges.sparkSession, "cycles") as store:
+            core = _peeled(store(large), store)
+            nodes = checkpointed(_labelled_nodes(core, len(groups), store))
+            is_settled = F.col("part.ancestor") == F.col("part.descendant")
+            groups.append(_as_groups(nodes.where(is_settled)))
+            links = checkpointed(_inside_parts(core, nodes.where(~is_settled)))
+
+
+def _peeled(links: DataFrame, store: ScratchTables) -> DataFrame:
+    """The stored ``links`` less most of those of nodes without a predecessor or a successor."""
+    remaining = links.count()
+    while remaining:
+        ends = links.select("repo_key", F.posexplode(F.array("src", "dst")).alias("end", "node"))
+        is_outer = (F.min("end") == F.max("end")).alias("is_outer")
+        nodes = ends.groupBy("repo_key", "node").agg(is_outer)
+        outer = store(nodes.where("is_outer").drop("is_outer"))
+        if outer.isEmpty():
+            break
+        inner = links
+        for end, other in (("src", "dst"), ("dst", "src")):
+            keys = ["repo_key", end]
+            inner = lookup_join(inner, outer.toDF(*keys), keys, [other], "left_anti")
+        inner = store(inner)
+        store.discard(links, outer)
+        links, before, remaining = inner, remaining, inner.count()
+        if remaining > (1 - _MIN_PEELED_SHARE) * before:
+            break
+    return links
+
+
+def _labelled_nodes(links: DataFrame, seed: int, store: ScratchTables) -> DataFrame:
     """``(repo_key, node, part)``, where ``part`` holds the ``ancestor`` and ``descendant``."""
     shuffled = F.xxhash64("repo_key", "node", F.lit(seed))
-    nodes = checkpointed(
+    nodes = store(
         links.select("repo_key", F.explode(F.array("src", "dst")).alias("node"))
         .distinct()
         .repartition(shuffled)
         .sortWithinPartitions(shuffled)
         .withColumn("id", F.monotonically_increasing_id())
     )
-    numbered = (
-        links.join(nodes.toDF("repo_key", "src", "src_id"), ["repo_key", "src"])
-        .join(nodes.toDF("repo_key", "dst", "dst_id"), ["repo_key", "dst"])
-        .select("src_id", "dst_id")
-    )
-    labels = _lowest_relatives(nodes.select("id"), scratch_table(numbered, "numbered"))
+    for end, other in (("src", "dst"), ("dst", "src")):
+        keys = ["repo_key", end]
+        links = lookup_join(links, nodes.toDF(*keys, f"{end}_id"), keys, [other])
+    labels = _lowest_relatives(nodes.select("id"), links.select("src_id", "dst_id"), store)
     part = F.struct(
         F.max(F.when(F.col("is_forward"), F.col("label"))).alias("ancestor"),
         F.max(F.when(~F.col("is_forward"), F.col("label"))).alias("descendant"),
@@ -58,28 +84,38 @@ def _labelled_nodes(links: DataFrame, seed: int) -> DataFrame:
     return nodes.join(labels.groupBy("id").agg(part.alias("part")), "id").drop("id")
 
 
-def _lowest_relatives(ids: DataFrame, edges: DataFrame) -> DataFrame:
+def _lowest_relatives(ids: DataFrame, edges: DataFrame, store: ScratchTables) -> DataFrame:
     """``(is_forward, id, label)``: the lowest id that reaches a node, and the lowest it reaches.
 
-    A node listens to its neighbours and also to the node it is currently labelled with, which
-    lets a label jump along a long cycle instead of walking it.
+    A node hears those of its neighbours whose label has just changed. It also listens to the node
+    it is currently labelled with, which lets a label jump along a long cycle instead of walking
+    it. Both joins are salted: a hub has many listeners, and so has a large component's label.
     """
-    forwards = edges.select(F.lit(True), "dst_id", "src_id").toDF("is_forward", "id", "speaker")
-    neighbours = forwards.union(edges.select(F.lit(False), "src_id", "dst_id"))
+
+    def listening(is_forward: bool, listener: str, speaker: str) -> Column:
+        ends = F.col(listener).alias("id"), F.col(speaker).alias("speaker")
+        return F.struct(F.lit(is_forward).alias("is_forward"), *ends)
+
+    directions = F.array(listening(True, "dst_id", "src_id"), listening(False, "src_id", "dst_id"))
+    neighbours = store(edges.select(F.inline(directions)))
+    source = ["is_forward", "speaker"]
+    hubs = HotKeys(neighbours, source).counted_once()
     direction = F.explode(F.lit([True, False])).alias("is_forward")
-    labels = ids.select(direction, "id", F.col("id").alias("label"))
+    labels = ids.select(direction, "id", F.col("id").alias("label"), F.lit(True).alias("moved"))
     while True:
-        speakers = labels.toDF("is_forward", "speaker", "label")
-        heard = neighbours.union(labels).join(speakers, ["is_forward", "speaker"]).drop("speaker")
-        updated = scratch_table(
+        speakers = labels.withColumnRenamed("id", "speaker")
+        from_near = hubs.join(neighbours, speakers.where("moved"), ["id"])
+        listeners = labels.select("is_forward", "id", F.col("label").alias("speaker"))
+        heard = from_near.union(salted_join(listeners, speakers, source, ["id"]))
+        updated = store(
             labels.withColumn("before", F.col("label"))
             .unionByName(heard, allowMissingColumns=True)
             .groupBy("is_forward", "id")
-            .agg(F.min("label").alias("label"), (F.min("label") < F.min("before")).alias("moved")),
-            "labels",
+            .agg(F.min("label").alias("label"), (F.min("label") < F.min("before")).alias("moved"))
         )
-        labels = updated.drop("moved")
-        if updated.where("moved").isEmpty():
+        store.discard(labels)
+        labels = updated
+        if labels.where("moved").isEmpty():
             return labels
 
 
@@ -94,11 +130,9 @@ def _as_groups(members: DataFrame) -> DataFrame:
 
 def _inside_parts(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """The links whose ends are both among ``nodes`` and in the same new part."""
-    return (
-        links.drop("part")
-        .join(nodes.withColumnRenamed("node", "src"), ["repo_key", "src"])
-        .join(nodes.withColumnRenamed("node", "dst"), ["repo_key", "dst", "part"])
-    )
+    sources, targets = (nodes.withColumnRenamed("node", end) for end in ("src", "dst"))
+    started = lookup_join(links.drop("part"), sources, ["repo_key", "src"], ["dst"])
+    return lookup_join(started, targets, ["repo_key", "dst", "part"], ["src"])
 
 
 def _groups_in_task(repo_key: str, links: list[list[str]]) -> Iterator[tuple]:

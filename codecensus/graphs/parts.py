@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codecensus.scaling.joins import salted_join
-from codecensus.storage.scratch import scratch_table
 
 MAX_TASK_LINKS = 500_000
 
@@ -35,7 +34,7 @@ def split_by_size(
         return packed(links), None
     small = salted_join(links, large_parts, part, ["src", "dst"], "left_anti")
     large = salted_join(links, large_parts, part, ["src", "dst"], "left_semi")
-    return packed(small), scratch_table(large, "large-graphs")
+    return packed(small), large
 
 
 def adjacency(links: Iterable[Sequence]) -> defaultdict[str | None, list[str]]:

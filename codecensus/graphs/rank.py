@@ -6,8 +6,8 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codecensus.scaling.joins import salted_join
-from codecensus.storage.scratch import checkpointed, scratch_table
+from codecensus.scaling.joins import HotKeys
+from codecensus.storage.scratch import ScratchTables, checkpointed, scratch_tables
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -21,7 +21,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     their steps and soon thin out; the bases follow afterwards, because scores always add up to 1.
     """
     node_count = max(nodes.count(), 1)
-    walks = _walks(nodes, edges, iterations, damping)
+    with scratch_tables(nodes.sparkSession, "links") as store:
+        walks = _walks(nodes, edges, iterations, damping, store)
     delivered = dict(walks.groupBy("length").sum("weight").collect())
 
     bases = []
@@ -33,12 +34,15 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     return walks.groupBy("node").agg(score.alias("score"))
 
 
-def _walks(nodes: DataFrame, edges: DataFrame, longest: int, damping: float) -> DataFrame:
+def _walks(
+    nodes: DataFrame, edges: DataFrame, longest: int, damping: float, store: ScratchTables
+) -> DataFrame:
     """``(node, weight, length)``: what arrives over ``length`` edges if all nodes start at 1."""
     shares = edges.groupBy("src").agg((damping / F.count("*")).alias("share"))
+    hubs = HotKeys(edges, ["src"]).counted_once()
     # Each step is both stored and joined on. Spark computes it once only if the two plans are the
     # same, so the null checks that the join would add are made here for both.
-    links = scratch_table(salted_join(edges, shares, ["src"], ["dst"]), "links").where(
+    links = store(hubs.join(edges, shares, ["dst"])).where(
         F.col("src").isNotNull() & F.col("dst").isNotNull()
     )
     latest = nodes.select("node", F.lit(1.0).alias("weight"), F.lit(0).alias("length"))
@@ -47,8 +51,7 @@ def _walks(nodes: DataFrame, edges: DataFrame, longest: int, damping: float) ->
         steps = []
         for _ in lengths:
             latest = (
-                latest.withColumnRenamed("node", "src")
-                .join(links, "src")
+                hubs.join(links, latest.withColumnRenamed("node", "src"), ["dst"])
                 .groupBy(F.col("dst").alias("node"), (F.col("length") + 1).alias("length"))
                 .agg(F.sum(F.col("weight") * F.col("share")).alias("weight"))
             )

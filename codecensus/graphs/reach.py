@@ -1,18 +1,23 @@
 """Distances from the nearest of some seeds, in one graph per repository."""
 
 from collections.abc import Iterator
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codecensus.graphs.parts import MAX_TASK_LINKS, adjacency, split_by_size
 from codecensus.scaling.expansion import expand
+from codecensus.scaling.joins import lookup_join, salted_join
 from codecensus.storage.folders import BatchFolder
-from codecensus.storage.scratch import checkpointed, scratch_path
+from codecensus.storage.scratch import ScratchTables, checkpointed, scratch_tables
 
 REACHED = "repo_key STRING, node STRING, hops INT, seed STRING"
 
+# Leaps double in length as long as that makes at most this many for each link of the graph.
+_LEAPS_PER_LINK = 4
+
+_FROM, _TO = ["repo_key", "src"], ["repo_key", "dst"]
+
 
 def nearest_seeds(
     edges: DataFrame, seeds: DataFrame, max_task_links: int = MAX_TASK_LINKS
@@ -25,26 +30,59 @@ def nearest_seeds(
     links = edges.unionByName(seeds.withColumnRenamed("node", "dst"), allowMissingColumns=True)
     small, large = split_by_size(checkpointed(links), ["repo_key"], max_task_links)
     reached = expand(small, _search_in_task, REACHED)
-    return reached if large is None else reached.union(_search_by_joins(large))
-
-
-def _search_by_joins(links: DataFrame) -> DataFrame:
-    """All seeds advance together, and each step writes only the nodes that are new."""
-    spark = links.sparkSession
-    levels = BatchFolder(spark, scratch_path(spark, "reached"))
-    edges = links.withColumnRenamed("src", "node")
-    arrivals = links.where(F.col("src").isNull()).withColumn("seed", F.col("dst"))
-    for hops in count():
-        levels.append(
-            arrivals.groupBy("repo_key", F.col("dst").alias("node"))
-            .agg(F.lit(hops).alias("hops"), F.min("seed").alias("seed"))
-            .join(levels.read(REACHED), ["repo_key", "node"], "left_anti"),
-            str(hops),
+    if large is None:
+        return reached
+    with scratch_tables(edges.sparkSession, "reach") as store:
+        return reached.union(checkpointed(_search_by_joins(store(large), store)))
+
+
+def _search_by_joins(links: DataFrame, store: ScratchTables) -> DataFrame:
+    """All seeds advance together, by *leaps* of ``stride`` edges.
+
+    The nodes of the latest ``stride`` distances leap to all those of the next ``stride``. Leaps
+    into reached nodes are dropped, so no step looks at earlier ones, and hubs soon vanish. What
+    is left of a thin graph is leapt in doubling strides, so a long chain takes few steps.
+    """
+    found = BatchFolder(links.sparkSession, f"{store.folder}/reached")
+    budget = _LEAPS_PER_LINK * links.count()
+    seeds = links.where(F.col("src").isNull()).select(*_TO).distinct()
+    band = store(seeds.select(*_TO, F.lit(0).alias("hops"), F.col("dst").alias("seed")))
+    leaps, stride = store(_not_into(band, links.where(F.col("src").isNotNull()))), 1
+    found.append(band.withColumnRenamed("dst", "node"))
+    while True:
+        arrival = F.struct((F.col("hops") + stride).alias("hops"), "seed")
+        new = store(
+            lookup_join(leaps, band.withColumnRenamed("dst", "src"), _FROM, ["dst"])
+            .groupBy(*_TO)
+            .agg(F.min(arrival).alias("first"))
+            .select(*_TO, "first.*")
         )
-        frontier = levels.read(REACHED, batch=str(hops))
-        if frontier.isEmpty():
-            return levels.read(REACHED)
-        arrivals = edges.join(frontier, ["repo_key", "node"])
+        if new.isEmpty():
+            return found.read(REACHED)
+        found.append(new.withColumnRenamed("dst", "node"))
+        onward, finished = store(_not_into(new, leaps)), [band, leaps]
+        if _walk_count(leaps, onward) <= budget:
+            finished += [new, onward]
+            band, leaps, stride = store(band.union(new)), store(_walks(leaps, onward)), 2 * stride
+        else:
+            band, leaps = new, onward
+        store.discard(*finished)
+
+
+def _not_into(nodes: DataFrame, leaps: DataFrame) -> DataFrame:
+    return lookup_join(leaps, nodes.select(*_TO), _TO, ["src"], "left_anti")
+
+
+def _walk_count(first: DataFrame, second: DataFrame) -> int:
+    """How many rows ``_walks`` would have to join."""
+    arriving = first.groupBy(*_TO).count().toDF(*_FROM, "arriving")
+    joined = arriving.join(second.groupBy(*_FROM).count(), _FROM)
+    return joined.agg(F.sum(F.col("arriving").cast("double") * F.col("count"))).first()[0] or 0
+
+
+def _walks(first: DataFrame, second: DataFrame) -> DataFrame:
+    halves = first.withColumnRenamed("dst", "via"), second.withColumnRenamed("src", "via")
+    return salted_join(*halves, ["repo_key", "via"], ["src"]).drop("via").distinct()
 
 
 def _search_in_task(repo_key: str, links: list[list[str | None]]) -> Iterator[tuple]:

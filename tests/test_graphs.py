@@ -98,6 +98,16 @@ def test_nearest_seeds_break_ties_by_name(spark, max_task_links):
     assert_same_rows(found, [(*node, *best) for node, best in nearest.items()])
 
 
+def test_joins_cross_a_long_ring_beside_a_hub_as_a_single_task_does(spark):
+    spokes = [(f"m{number:03}", "hub") for number in range(40)]
+    leaves = [("hub", f"leaf{number}") for number in range(300)]
+    edges = repo_edges(spark, {"r": [*ring("m", 40), *spokes, *leaves, ("leaf7", "hub")]})
+    seeds = frame(spark, [("r", "m000"), ("r", "m010")], "repo_key STRING, node STRING")
+
+    assert_same_rows(nearest_seeds(edges, seeds, 0), nearest_seeds(edges, seeds).collect())
+    assert_same_rows(cycle_groups(edges, 10), cycle_groups(edges).collect())
+
+
 def test_a_very_long_import_chain_needs_no_recursion(spark):
     found = cycle_groups(repo_edges(spark, {"r": ring("m", 5000)}))
     assert_same_rows(found.groupBy("first_node", "size").count(), [("m000", 5000, 5000)])
