@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codecensus.functions import paths, urls
+from codecensus.functions.digests import wide_hash
 from codecensus.functions.metrics import duplication_percent, mean_or_zero
 from codecensus.operators.lines import python_files
 from codecensus.operators.metrics import counted_files, file_nesting
-from codecensus.operators.totals import sum_files
+from codecensus.operators.totals import counter_facts, sum_facts, sum_files
 from codecensus.scaling.ranks import top_per_group
 from codecensus.storage.scratch import checkpointed
 
@@ -43,15 +44,21 @@ def owner_rollup(repos: DataFrame, files: DataFrame) -> DataFrame:
 def directory_rollup(files: DataFrame) -> DataFrame:
     """Size, nesting and duplication of every folder, as if it were a repository of its own.
 
-    Distinct lines do not add up from folder to parent, so a file counts once in each folder
-    above it. It is analysed before it is repeated.
+    Distinct lines do not add up from folder to parent. So they are first found in each file's own
+    folder, and only their hashes are then repeated for the folders above it.
     """
+    in_folders = counted_files(python_files(files)).withColumn(
+        "segments", paths.folder_segments(F.col("path"))
+    )
+    facts = counter_facts(in_folders, _SIZE_AND_NESTING, ["repo_key", "segments"])
+    hashed = F.when(F.col("line").isNotNull(), wide_hash(F.col("line")))
     per_folder = (
-        counted_files(python_files(files))
-        .select("repo_key", "path", "code", *_SIZE_AND_NESTING)
-        .withColumn("folder", F.explode(paths.enclosing_folders(F.col("path"))))
+        facts.withColumn("line", hashed)
+        .distinct()
+        .withColumn("folder", F.explode(paths.folders_down_to(F.col("segments"))))
+        .drop("segments")
     )
-    return _with_ratios(sum_files(per_folder, _SIZE_AND_NESTING, ["repo_key", "folder"])).select(
+    return _with_ratios(sum_facts(per_folder, ["repo_key", "folder"])).select(
         "repo_key",
         "folder",
         "python_files",

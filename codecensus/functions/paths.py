@@ -27,10 +27,10 @@ def folder_segments(path: Column) -> Column:
     return F.slice(segments, 1, F.size(segments) - 1)
 
 
-def enclosing_folders(path: Column) -> Column:
-    """The root and every folder above the file: ``a/b/c.py`` gives ``['', a, a/b]``."""
-    segments = F.split(path, "/")
-    return F.transform(segments, lambda _, depth: F.array_join(F.slice(segments, 1, depth), "/"))
+def folders_down_to(segments: Column) -> Column:
+    """The root and every folder on the way: ``[a, b]`` gives ``['', a, a/b]``."""
+    depths = F.sequence(F.lit(0), F.size(segments))
+    return F.transform(depths, lambda depth: F.array_join(F.slice(segments, 1, depth), "/"))
 
 
 def top_level_name(path: Column) -> Column:

@@ -85,15 +85,19 @@ def sum_files(
 
     This is the shorter way to the numeric metrics, for jobs that need no list of libraries.
     """
-    return (
-        _facts(counted, F.struct("path", *counters), group)
-        .distinct()
-        .groupBy(*group)
-        .agg(
-            *(F.sum(f"file.{name}").alias(name) for name in counters),
-            F.count("line").alias("distinct_lines"),
-        )
-    )
+    return sum_facts(counter_facts(counted, counters, group), group)
+
+
+def counter_facts(counted: DataFrame, counters: Sequence[str], group: Sequence[str]) -> DataFrame:
+    """Like ``file_facts``, but with the columns of ``group`` and only some counters."""
+    return _facts(counted, F.struct("path", *counters), group)
+
+
+def sum_facts(facts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The counters and the ``distinct_lines`` of ``counter_facts``, per group."""
+    _, *counters = facts.schema["file"].dataType.names
+    sums = (F.sum(f"file.{name}").alias(name) for name in counters)
+    return facts.distinct().groupBy(*group).agg(*sums, F.count("line").alias("distinct_lines"))
 
 
 def _facts(counted: DataFrame, summary: Column, group: Sequence[str]) -> DataFrame:

@@ -30,7 +30,7 @@ SHUFFLES = {
     metrics.repo_libraries: 2,
     totals.repo_metrics: 4,
     structure.loop_depths: 1,
-    rollups.directory_rollup: 2,
+    rollups.directory_rollup: 3,
     duplication.most_repeated_lines: 2,
     duplication.duplicate_blocks: 1,
     duplication.cross_repo_duplication: 2,
