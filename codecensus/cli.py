@@ -9,8 +9,7 @@ from pyspark.sql import SparkSession
 
 from codecensus import schemas
 from codecensus.functions.urls import Identity
-from codecensus.operators.intake import repo_dedup
-from codecensus.plans.cloning import run_clone_report
+from codecensus.plans.cloning import run_clone_report, run_fetch
 from codecensus.plans.publish import DEFAULT_BATCHES, run_manifest_report, run_publish
 from codecensus.plans.refresh import run_refresh
 from codecensus.plans.report import run_checkout_report, run_report
@@ -18,10 +17,14 @@ from codecensus.plans.results import run_merge_results, run_upsert
 from codecensus.plans.resume import run_resume
 from codecensus.queries.catalog import all_queries
 from codecensus.session import build_session
-from codecensus.sources.git import FetchOptions, repo_fetch
+from codecensus.sources.git import FetchOptions
 from codecensus.sources.tables import read_parquet
 from codecensus.sources.topic import DEFAULT_TOPIC, Endpoint
-from codecensus.streaming.report import start_clone_report, start_repo_report
+from codecensus.streaming.report import (
+    run_publish_and_consume,
+    start_clone_report,
+    start_repo_report,
+)
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -68,8 +71,7 @@ def report_lists(spark: SparkSession, args: Namespace) -> None:
 
 def fetch(spark: SparkSession, args: Namespace) -> None:
     """Clone the submitted repositories into a new table of files."""
-    messages = read_parquet(spark, args.messages, schemas.REPO_MESSAGES)
-    repo_fetch(repo_dedup(messages), args.output, _fetch_options(args))
+    run_fetch(spark, args.messages, args.output, _fetch_options(args), args.identity)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -92,6 +94,13 @@ def consume(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
+def publish_and_consume(spark: SparkSession, args: Namespace) -> None:
+    """Publish CSV lists, then clone and report until the topic is drained; resumable."""
+    run_publish_and_consume(
+        spark, args.lists, _endpoint(args), args.output, args.checkpoint, _fetch_options(args)
+    )
+
+
 def report_stream(spark: SparkSession, args: Namespace) -> None:
     """Report on a stream of messages whose repositories are already in a table."""
     start_repo_report(
@@ -172,27 +181,30 @@ _FLAGS = {
     "until-drained": {"action": "store_true", "help": "stop once all waiting input is done"},
     "branch": {"default": FetchOptions.branch, "help": "default: %(default)s"},
     "protocols": {"nargs": "+", "default": FetchOptions.protocols, "help": "URL schemes to clone"},
-    "timeout": {
+    "stall-timeout": {
         "type": float,
-        "default": FetchOptions.timeout_seconds,
-        "help": "seconds after which a clone is given up (default: %(default)s)",
+        "default": FetchOptions.stall_seconds,
+        "help": "seconds without progress after which a clone is stopped (default: %(default)s)",
     },
+    "portion": {"type": int, "help": "repositories to clone before their records are appended"},
     "work-dir": {"metavar": "PATH", "help": "mounted folder for clones in progress"},
 }
 
 _ENDPOINT = ("format", "option")
-_CLONING = ("branch", "protocols", "timeout", "work-dir")
+_CLONING = ("branch", "protocols", "stall-timeout", "work-dir")
+_PORTIONED = (*_CLONING, "portion")
 _CONTINUOUS = (*_ENDPOINT, "output", "checkpoint", "trailing-commas", "until-drained")
 _COMMANDS: dict[Command, tuple[str, ...]] = {
-    clone_report: ("lists", "output", "identity", "sample", "trailing-commas", *_CLONING),
+    clone_report: ("lists", "output", "identity", "sample", "trailing-commas", *_PORTIONED),
     report: ("messages", "files", "output", "identity", "trailing-commas"),
     resume: ("messages", "files", "output", "processed"),
     report_folders: ("checkouts", "output"),
     report_lists: ("lists", "files", "output", "batches"),
     report_stream: ("files", *_CONTINUOUS),
-    fetch: ("messages", "output", *_CLONING),
+    fetch: ("messages", "output", "identity", *_CLONING),
     publish: ("lists", "rejected", *_ENDPOINT, "topic", "batches"),
-    consume: (*_CONTINUOUS, "topic", "identity", *_CLONING),
+    consume: (*_CONTINUOUS, "topic", "identity", *_PORTIONED),
+    publish_and_consume: ("lists", *_ENDPOINT, "output", "checkpoint", *_PORTIONED),
     merge_results: ("results", "output"),
     upsert: ("messages", "files", "results", "output"),
     refresh: ("files", "changes", "output"),
@@ -227,6 +239,7 @@ def _fetch_options(args: Namespace) -> FetchOptions:
     return FetchOptions(
         branch=args.branch,
         protocols=tuple(args.protocols),
-        timeout_seconds=args.timeout,
+        stall_seconds=args.stall_timeout,
+        repos_per_portion=vars(args).get("portion"),
         work_dir=args.work_dir,
     )

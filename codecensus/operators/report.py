@@ -55,20 +55,24 @@ def repo_diagnostics(messages: DataFrame, repos: DataFrame, files: DataFrame) ->
     """
     checked = checkpointed(counted_files(files).select(*FILE, "bad_import_lines"))
     located = locate(repos)
-    return _findings(messages, located, checked, _without_files(located, checked))
+    failed = _without_files(located, checked)
+    return _findings(messages, located, checked, failed).drop("fetch_error")
 
 
 def analyse(
-    messages: DataFrame, located: DataFrame, files: DataFrame, failed: DataFrame | None = None
+    messages: DataFrame, located: DataFrame, files: DataFrame, errors: DataFrame | None = None
 ) -> Analysis:
     """Records and diagnostics together, from one pass over the file contents.
 
-    ``located`` is ``locate`` of the repositories accepted from ``messages``. ``failed`` are those
-    of them that could not be fetched, if the caller knows better than "all without any file".
+    ``located`` is ``locate`` of the repositories accepted from ``messages``. ``errors`` is
+    ``(repo_key, fetch_error)``, keyed like the files, if it is known which clones have failed;
+    otherwise every repository without any file counts as failed, for no known reason.
     """
     tallies = checkpointed(tally_files(files))
-    if failed is None:
+    if errors is None:
         failed = _without_files(located, tallies)
+    else:
+        failed = located.join(_by_checkout(errors), "checkout_key")
     return Analysis(_records(located, tallies), _findings(messages, located, tallies, failed))
 
 
@@ -85,7 +89,8 @@ def _records(repos: DataFrame, tallies: DataFrame) -> DataFrame:
 def _without_files(repos: DataFrame, checked: DataFrame) -> DataFrame:
     # In a fetched table a failed clone has a row too, but without a path.
     checkouts = _by_checkout(checked.where(F.col("path").isNotNull()).select("repo_key").distinct())
-    return repos.join(checkouts, "checkout_key", "left_anti")
+    fileless = repos.join(checkouts, "checkout_key", "left_anti")
+    return fileless.withColumn("fetch_error", F.lit(None).cast("string"))
 
 
 def _findings(
@@ -96,7 +101,9 @@ def _findings(
         .select(F.lit("bad_url").alias("reason"), "arrival")
         .distinct()
     )
-    failed_fetches = failed.select(F.lit("fetch_failed").alias("reason"), "arrival", "repo_key")
+    failed_fetches = failed.select(
+        F.lit("fetch_failed").alias("reason"), "arrival", "repo_key", "fetch_error"
+    )
     bad_lines = _by_checkout(checked.select(*FILE, F.explode("bad_import_lines").alias("line_no")))
     bad_imports = salted_join(bad_lines, repos, ["checkout_key"], ["path", "line_no"]).select(
         F.lit("bad_import").alias("reason"), "arrival", "repo_key", "path", "line_no"

@@ -3,33 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from codecensus import schemas
 from codecensus.functions.urls import Identity
 from codecensus.operators.intake import repo_dedup, sample_repos
-from codecensus.operators.report import analyse
+from codecensus.operators.report import analyse, locate
 from codecensus.plans.output import ReportOutput
 from codecensus.plans.publish import load_lists
-from codecensus.sources.git import FetchOptions, repo_fetch
+from codecensus.sources.fetched import failed_clones, mark_fetched
+from codecensus.sources.git import CLONES_PER_TASK, FetchOptions, repo_fetch
 from codecensus.sources.manifests import manifest_messages
+from codecensus.sources.tables import read_parquet
 from codecensus.storage.scratch import checkpointed, temporary_folder
 
 
 def clone_and_report(
-    messages: DataFrame,
-    repos: DataFrame,
-    output: ReportOutput,
-    fetch: FetchOptions,
-    batch: str | None = None,
+    messages: DataFrame, repos: DataFrame, output: ReportOutput, fetch: FetchOptions, batch: str
 ) -> None:
-    """Clone the ``repos`` accepted from ``messages`` and append their records; keep no files.
+    """Clone the stored ``repos`` accepted from ``messages`` and append their records.
 
-    A repository that cannot be cloned gets the empty record and a ``fetch_failed`` finding.
+    The repositories are taken in portions. Each portion's records appear as soon as it is done
+    and its files are then removed, so a backlog needs little room and a stop loses little work:
+    running ``batch`` again skips the portions that are there. A repository that cannot be cloned
+    gets the empty record, and a ``fetch_failed`` finding with the reason.
     """
-    located = repos.withColumn("checkout_key", F.col("repo_key"))
-    has_failed = F.col("fetch_error").isNotNull()
-    with temporary_folder(repos.sparkSession, "fetched") as folder:
-        fetched = repo_fetch(repos, f"{folder}/files", fetch)
-        failed = repos.join(fetched.where(has_failed), "repo_key", "left_semi")
-        output.append(analyse(messages, located, fetched.where(~has_failed), failed), batch)
+    spark = repos.sparkSession
+    prefix = f"{batch}-portion-"
+    done = [name for name in output.results.batches() if name.startswith(prefix)]
+    begun = [name for name in output.diagnostics.batches() if name.startswith(prefix)]
+    size = fetch.repos_per_portion or CLONES_PER_TASK * spark.sparkContext.defaultParallelism
+    # A batch keeps the number of portions that it began with, even on a cluster of another size.
+    portions = int(begun[0].rpartition("-")[2]) if begun else max(1, -(-repos.count() // size))
+    for number in range(portions):
+        name = f"{prefix}{number + 1}-of-{portions}"
+        if name in done:
+            continue
+        portion = repos.where(F.pmod(F.xxhash64("repo_key"), portions) == number)
+        located = portion.withColumn("checkout_key", F.col("repo_key"))
+        unreported = messages.limit(0) if number else messages
+        with temporary_folder(spark, "fetched") as folder:
+            fetched = repo_fetch(portion, f"{folder}/files", fetch)
+            files = fetched.where(F.col("fetch_error").isNull())
+            output.append(analyse(unreported, located, files, failed_clones(fetched)), name)
 
 
 def run_clone_report(
@@ -43,10 +57,31 @@ def run_clone_report(
 ) -> ReportOutput:
     """Go from CSV lists of URLs to the report in one batch, with no broker in between.
 
-    A ``fraction`` below 1 makes it a trial run on a repeatable sample of the repositories.
+    A ``fraction`` below 1 makes it a trial run on a repeatable sample of the repositories. The
+    batch is named after its URLs, so running the job again continues where it stopped.
     """
     messages = manifest_messages(load_lists(spark, lists_path, f"{output_path}/rejected_lines"))
     repos = checkpointed(sample_repos(repo_dedup(messages, identity), fraction))
+    wanted = F.xxhash64("repo_key", "repository_url", F.lit(fetch.branch))
+    digest = repos.agg(F.hex(F.zeroifnull(F.bit_xor(wanted)))).first()[0]
     output = ReportOutput(spark, output_path, trailing_commas)
-    clone_and_report(messages, repos, output, fetch)
+    clone_and_report(messages, repos, output, fetch, f"lists-{digest}")
     return output
+
+
+def run_fetch(
+    spark: SparkSession,
+    messages_path: str,
+    table: str,
+    fetch: FetchOptions = FetchOptions(),
+    identity: Identity = Identity.NAME,
+) -> None:
+    """Clone the submitted repositories into a new table for reports of the same ``identity``."""
+    messages = read_parquet(spark, messages_path, schemas.REPO_MESSAGES)
+    checkouts = (
+        locate(repo_dedup(messages, identity))
+        .groupBy(F.col("checkout_key").alias("repo_key"))
+        .agg(F.min("repository_url").alias("repository_url"))
+    )
+    repo_fetch(checkpointed(checkouts), table, fetch)
+    mark_fetched(spark, table, identity)

@@ -1,5 +1,7 @@
 """The stored checkouts, kept current by merging file changes into them."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from codecensus import schemas
 from codecensus.operators.changes import deciding_changes, version
 from codecensus.operators.lines import FILE
 from codecensus.scaling.selection import RowFilter, only_keys
+from codecensus.sources.tables import read_source_files
+from codecensus.storage.filesystem import FileSystem
 from codecensus.storage.keyed_table import KeyedTable
 
 STORED_FILES = f"{schemas.SOURCE_FILES}, is_deleted BOOLEAN, changed_at TIMESTAMP, change_id BIGINT"
@@ -19,16 +23,21 @@ class FileStore:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._table = KeyedTable(spark, path, STORED_FILES, FILE)
 
-    def create(self, files: DataFrame) -> None:
-        """Start the store with ``files``, unless it exists."""
+    def create(self, files_path: str) -> Self:
+        """Start the store as a copy of a table of files, unless it exists."""
+        if self._table.exists():
+            return self
         unchanged = {
             "is_deleted": F.lit(False),
             "changed_at": F.lit(None).cast("timestamp"),
             "change_id": F.lit(None).cast("bigint"),
         }
-        self._table.create(files.withColumns(unchanged))
+        files = read_source_files(self._spark, files_path).withColumns(unchanged)
+        self._table.create(files, FileSystem(self._spark, files_path).size(files_path))
+        return self
 
     def files(self, only: RowFilter | None = None) -> DataFrame:
         """``(repo_key, path, content, change_id)`` for the files that are present."""

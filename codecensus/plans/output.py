@@ -1,28 +1,52 @@
 """The output folder that all report jobs share."""
 
-from pyspark.sql import SparkSession
+from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
+
+from codecensus import schemas
+from codecensus.functions import urls
+from codecensus.functions.urls import Identity
 from codecensus.operators.report import Analysis
-from codecensus.session import side_by_side
 from codecensus.storage.folders import BatchFolder, new_batch_name
 from codecensus.storage.results import ResultsFolder
-from codecensus.storage.scratch import checkpointed
 
 
 class ReportOutput:
     """``<path>/results`` with the records as JSON Lines, and ``<path>/diagnostics`` in Parquet."""
 
     def __init__(self, spark: SparkSession, path: str, trailing_commas: bool = False) -> None:
-        self._spark = spark
         self.results = ResultsFolder(spark, f"{path}/results", trailing_commas)
         self.diagnostics = BatchFolder(spark, f"{path}/diagnostics")
 
     def append(self, analysis: Analysis, batch: str | None = None) -> None:
         """Add one run or micro-batch. Records appear last, so none is without its findings."""
         batch = batch or new_batch_name()
-        records, _ = side_by_side(
-            self._spark,
-            lambda: checkpointed(analysis.records),
-            lambda: self.diagnostics.append(analysis.diagnostics, batch),
+        add_findings = partial(self.diagnostics.append, _as_stored(analysis.diagnostics), batch)
+        self.results.append(analysis.records, batch, add_findings)
+
+    def findings(self) -> DataFrame:
+        return self.diagnostics.read(schemas.DIAGNOSTICS)
+
+    def records_with_errors(self, identity: Identity = Identity.NAME) -> DataFrame:
+        """The records, each with the ``fetch_error`` that made it empty, if any."""
+        errors = (
+            self.findings()
+            .where(F.col("fetch_error").isNotNull())
+            .groupBy("repo_key")
+            .agg(F.min("fetch_error").alias("fetch_error"))
         )
-        self.results.append(records, batch)
+        key = urls.repo_key(F.col("repository_url"), identity)
+        keyed = self.results.read().withColumn("repo_key", key)
+        return keyed.join(errors, "repo_key", "left").drop("repo_key")
+
+
+def _as_stored(findings: DataFrame) -> DataFrame:
+    """Findings as ``schemas.DIAGNOSTICS``, whatever orders the messages of the job."""
+    arrival, kind = F.col("arrival"), findings.schema["arrival"].dataType
+    if not isinstance(kind, IntegralType):
+        origin = F.to_json(arrival) if isinstance(kind, StructType) else arrival.cast("string")
+        findings = findings.withColumn("origin", origin).drop("arrival")
+    return findings.to(StructType.fromDDL(schemas.DIAGNOSTICS))

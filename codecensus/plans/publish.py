@@ -7,6 +7,7 @@ from codecensus import schemas
 from codecensus.functions import urls
 from codecensus.plans.output import ReportOutput
 from codecensus.plans.report import write_report
+from codecensus.sources.fetched import fetch_errors
 from codecensus.sources.manifests import manifest_messages, read_manifest_lines, url_manifest_scan
 from codecensus.sources.tables import read_source_files
 from codecensus.sources.topic import DEFAULT_TOPIC, Endpoint
@@ -40,14 +41,14 @@ def batch_messages(listed: DataFrame, batches: int, topic: str = DEFAULT_TOPIC)
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
-    """Rows for Spark's Kafka sink: the URL as the value, keyed by batch, its origin in headers."""
+    """Rows for Spark's Kafka sink: the URL under its key, with origin and batch in headers."""
     headers = [
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
-        for name in ("manifest_id", "line_no")
+        for name in ("manifest_id", "line_no", "batch_no")
     ]
     return messages.select(
         "topic",
-        F.col("batch_no").cast("string").alias("key"),
+        urls.repo_name(F.col("repository_url")).alias("key"),
         F.col("repository_url").alias("value"),
         F.array(*headers).alias("headers"),
     )
@@ -56,16 +57,35 @@ def to_kafka(messages: DataFrame) -> DataFrame:
 def url_batch_publish(messages: DataFrame, sink: Endpoint) -> None:
     """Send ``batch_messages`` to Kafka, or append them to a folder with a subfolder per batch.
 
-    Every task writes its own share of each batch, so an oversized batch slows none of them.
+    Every task writes its own share of each batch, so an oversized batch slows none of them. In a
+    folder the messages appear all at once and also have the fields of ``schemas.TOPIC_RECORDS``,
+    so a consumer reads it as it would a topic. A list is a partition and its lines are offsets.
     """
-    writer = to_kafka(messages).write if sink.is_kafka else messages.write.partitionBy("batch_no")
-    writer.format(sink.format).options(**sink.options).mode("append").save()
+    if sink.is_kafka:
+        to_kafka(messages).write.format(sink.format).options(**sink.options).save()
+        return
+    options = dict(sink.options)
+    folder = BatchFolder(messages.sparkSession, options.pop("path"))
+    earlier = folder.read(schemas.TOPIC_RECORDS, file_format=sink.format)
+    last_offset = folder.batches() and earlier.agg(F.max("record_offset")).first()[0]
+    records = messages.withColumns(
+        {
+            "partition_id": F.col("manifest_id"),
+            "record_offset": F.col("line_no") + (last_offset or 0),
+            "record_key": urls.repo_name(F.col("repository_url")).cast("binary"),
+            "record_value": F.col("repository_url").cast("binary"),
+            "logged_at": F.current_timestamp(),
+            "part": F.col("batch_no"),
+        }
+    )
+    writer = records.write.partitionBy("part").format(sink.format).options(**options)
+    folder.publish(new_batch_name(), writer.save)
 
 
 def read_published(spark: SparkSession, folder: Endpoint) -> DataFrame:
     """The messages that have been published to a folder."""
-    reader = spark.read.format(folder.format).schema(schemas.PUBLISHED_MESSAGES)
-    return reader.options(**folder.options).load()
+    published = BatchFolder(spark, folder.options["path"])
+    return published.read(schemas.PUBLISHED_MESSAGES, file_format=folder.format)
 
 
 def run_publish(
@@ -99,5 +119,6 @@ def run_manifest_report(
     run_publish(spark, lists_path, broker, rejected_path, batches, lists_format=lists_format)
     messages = manifest_messages(read_published(spark, broker))
     output = ReportOutput(spark, output_path)
-    write_report(messages, read_source_files(spark, files_path), output)
+    errors = fetch_errors(spark, files_path)
+    write_report(messages, read_source_files(spark, files_path), output, errors=errors)
     return output

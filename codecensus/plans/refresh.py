@@ -20,8 +20,7 @@ def run_merge_files(
     spark: SparkSession, files_path: str, changes_path: str, store_path: str
 ) -> FileStore:
     """Merge changes into ``<store_path>/files``, which on first use starts as ``files_path``."""
-    store = FileStore(spark, f"{store_path}/files")
-    store.create(read_source_files(spark, files_path))
+    store = FileStore(spark, f"{store_path}/files").create(files_path)
     store.merge(_read_changes(spark, changes_path))
     return store
 

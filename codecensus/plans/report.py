@@ -11,6 +11,7 @@ from codecensus.operators.report import analyse, locate
 from codecensus.plans.output import ReportOutput
 from codecensus.scaling.selection import only_repos
 from codecensus.sources.checkouts import source_tree_scan
+from codecensus.sources.fetched import fetch_errors
 from codecensus.sources.git import DEFAULT_BRANCH, hosted_files, public_remotes
 from codecensus.sources.tables import read_parquet, read_source_files
 from codecensus.sources.topic import DEFAULT_TOPIC, topic_messages
@@ -23,11 +24,12 @@ def write_report(
     output: ReportOutput,
     identity: Identity = Identity.NAME,
     remotes: DataFrame | None = None,
+    errors: DataFrame | None = None,
 ) -> None:
     """Append a record for each repository that ``messages`` name, and the run's diagnostics."""
     repos = checkpointed(locate(repo_dedup(messages, identity), remotes))
     submitted = only_repos(repos.select(F.col("checkout_key").alias("repo_key")), may_shuffle=False)
-    output.append(analyse(messages, repos, submitted(files)))
+    output.append(analyse(messages, repos, submitted(files), errors))
 
 
 def run_report(
@@ -41,7 +43,8 @@ def run_report(
     """Report on submitted URLs whose files are already in a table."""
     messages = read_parquet(spark, messages_path, schemas.REPO_MESSAGES)
     output = ReportOutput(spark, output_path, trailing_commas)
-    write_report(messages, read_source_files(spark, files_path), output, identity)
+    errors = fetch_errors(spark, files_path, identity)
+    write_report(messages, read_source_files(spark, files_path), output, identity, errors=errors)
     return output
 
 

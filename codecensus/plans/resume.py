@@ -8,6 +8,7 @@ from codecensus.operators.report import Analysis, analyse, locate
 from codecensus.operators.results import with_repo_keys
 from codecensus.plans.output import ReportOutput
 from codecensus.scaling.selection import only_repos
+from codecensus.sources.fetched import fetch_errors
 from codecensus.sources.tables import read_parquet, read_source_files
 from codecensus.storage.folders import BatchFolder, new_batch_name
 from codecensus.storage.results import ResultsFolder
@@ -41,8 +42,9 @@ def run_resume(
         return with_repo_keys(output.results.read().limit(0))
 
     files = only_repos(pending)(read_source_files(spark, files_path))
-    analysis = analyse(messages, locate(pending), files)
-    new_findings = analysis.diagnostics.subtract(output.diagnostics.read(schemas.DIAGNOSTICS))
+    analysis = analyse(messages, locate(pending), files, fetch_errors(spark, files_path))
+    known_findings = output.findings().select(*analysis.diagnostics.columns)
+    new_findings = analysis.diagnostics.subtract(known_findings)
     batch = new_batch_name()
     output.append(Analysis(analysis.records, new_findings), batch)
     _mark_finished(output.results, finished)

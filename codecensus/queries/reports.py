@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from codecensus.analytics import history
 from codecensus.functions.urls import Identity
 from codecensus.operators import report
 from codecensus.operators.results import merge_results, reconcile
@@ -221,5 +222,11 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_refresh(spark, *inputs, scratch_path(spark, "store")).read()
 
 
+def repo_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored daily history of each changed repository: lines added and removed, and metrics."""
+    files, changes = read_corpus(spark, data_dir), read_table(spark, data_dir, "file_changes")
+    return scratch_table(history.repo_history(files, changes), "history")
+
+
 def _paths(data_dir: str, *tables: str) -> list[str]:
     return [table_path(data_dir, table) for table in tables]

@@ -1,6 +1,7 @@
 """Running a small Python helper that turns one row, such as a URL or a folder, into many."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,13 +28,19 @@ def expand(rows: DataFrame, read: Callable[..., Iterable[tuple]], schema: str) -
     The tuples are passed on in batches of bounded size, so one row may stand for more data than
     fits in memory.
     """
+    return expand_together(rows, lambda task: chain.from_iterable(starmap(read, task)), schema)
+
+
+def expand_together(
+    rows: DataFrame, read: Callable[[Iterator[Iterable]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Like ``expand``, but ``read`` is given all rows of a task and may overlap their work."""
     spark_schema = StructType.fromDDL(schema)
     arrow_row = pa.struct(to_arrow_schema(spark_schema))
 
     def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pointers = (row.values() for batch in batches for row in batch.to_pylist())
-        found = (item for pointer in pointers for item in read(*pointer))
-        for chunk in _bounded_chunks(found):
+        for chunk in _bounded_chunks(read(pointers)):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, arrow_row))
 
     return rows.mapInArrow(read_partition, spark_schema)

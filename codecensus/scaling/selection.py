@@ -1,17 +1,31 @@
 """Narrowing a huge table to the repositories or files that a run needs."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codecensus.scaling.joins import MAX_BROADCAST_BYTES, can_broadcast, hashed_bytes, salted_join
 
-RowFilter = Callable[[DataFrame], DataFrame]
-
-MAX_LITERAL_KEYS = 500
+MAX_LITERAL_KEYS = 10_000
 FILES_PER_TASK = 20_000
 
+# Bounds the broadcast of a Bloom filter. With ten million keys it lets 2% of the others pass.
+BLOOM_FILTER_WORDS = 1 << 21
+_BLOOM_FILTER_HASHES = 4
+
+
+@dataclass(frozen=True)
+class RowFilter:
+    """A function that narrows rows to ``keys``, by which a stored table can also skip files."""
+
+    keys: DataFrame
+    narrow: Callable[[DataFrame], DataFrame]
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return self.narrow(rows)
+
 
 def only_repos(
     repos: DataFrame,
@@ -23,22 +37,23 @@ def only_repos(
 
     The keys are measured first, and the cheapest method that fits is used. A few keys become a
     predicate, with which Parquet skips whole row groups. More are broadcast. Beyond that the
-    files are shuffled, with large repositories split by path. A caller that wants most of the
-    files anyway can forbid the shuffle, and then gets all of them.
+    files pass a Bloom filter and are then shuffled, with large repositories split by path. A
+    caller that does not mind a few other repositories can forbid the shuffle.
     """
     keys = repos.select("repo_key")
-    values, is_small = _measure(keys, max_literal_keys, max_broadcast_bytes)
+    is_listed, is_small = _measure(keys, max_literal_keys, max_broadcast_bytes)
 
     def narrow(files: DataFrame) -> DataFrame:
-        if values is not None:
-            return files.where(F.col("repo_key").isin(values))
+        if is_listed is not None:
+            return files.where(is_listed)
         if is_small:
             return files.join(F.broadcast(keys), "repo_key", "left_semi")
+        likely = _bloom_filtered(files, keys)
         if may_shuffle:
-            return salted_join(files, keys, ["repo_key"], ["path"], "left_semi", FILES_PER_TASK)
-        return files
+            return salted_join(likely, keys, ["repo_key"], ["path"], "left_semi", FILES_PER_TASK)
+        return likely
 
-    return narrow
+    return RowFilter(keys, narrow)
 
 
 def only_keys(keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> RowFilter:
@@ -47,15 +62,35 @@ def only_keys(keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -
     ``keys`` is broadcast if it measures small enough, and shuffled with the table otherwise. If
     its first column has only a few values, they also become a predicate for the scan.
     """
-    values, is_small = _measure(keys, MAX_LITERAL_KEYS, max_broadcast_bytes)
+    is_listed, is_small = _measure(keys, MAX_LITERAL_KEYS, max_broadcast_bytes)
     wanted = F.broadcast(keys) if is_small else keys
-    may_be_wanted = F.lit(True) if values is None else F.col(keys.columns[0]).isin(values)
-    return lambda rows: rows.where(may_be_wanted).join(wanted, keys.columns, "left_semi")
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        likely = rows if is_listed is None else rows.where(is_listed)
+        return likely.join(wanted, keys.columns, "left_semi")
+
+    return RowFilter(keys, narrow)
 
 
-def _measure(keys: DataFrame, max_values: int, max_bytes: int) -> tuple[list | None, bool]:
-    """The first column's values if they are few, and whether the keys can be broadcast."""
-    sizes = dict(keys.groupBy(keys.columns[0]).agg(hashed_bytes(keys)).take(max_values + 1))
+def _measure(keys: DataFrame, max_values: int, max_bytes: int) -> tuple[Column | None, bool]:
+    """A test for the first column's values if they are few, and whether to broadcast the keys."""
+    name, kind = keys.dtypes[0]
+    in_hex = F.hex(F.col(name).cast("string"))
+    sizes = dict(keys.groupBy(in_hex).agg(hashed_bytes(keys)).take(max_values + 1))
     if len(sizes) > max_values:
         return None, can_broadcast(keys, max_bytes)
-    return list(sizes), sum(sizes.values()) <= max_bytes
+    # One SQL text takes one call to Spark, where ``isin`` would take several for each value.
+    values = ", ".join(f"CAST(STRING(X'{key}') AS {kind})" for key in sizes if key is not None)
+    return F.expr(f"{name} IN ({values})" if values else "false"), sum(sizes.values()) <= max_bytes
+
+
+def _bloom_filtered(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows with one of ``keys`` and a few others. A key sets some bits of one 64-bit word."""
+    word = F.pmod(F.xxhash64(*keys.columns), BLOOM_FILTER_WORDS).alias("word")
+    mask = F.lit(0)
+    for seed in range(_BLOOM_FILTER_HASHES):
+        place = F.pmod(F.hash(F.lit(seed), *keys.columns), 64)
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    words = keys.groupBy(word).agg(F.bit_or(mask).alias("bits"))
+    matched = rows.select("*", word).join(F.broadcast(words), "word")
+    return matched.where(F.col("bits").bitwiseAND(mask) == mask).select(*rows.columns)

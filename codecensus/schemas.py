@@ -32,7 +32,12 @@ PROCESSED_REPOS = "repo_key STRING, instance_id BIGINT"
 
 RESULT_LINES = "instance_id BIGINT, line_no BIGINT, line_text STRING"
 
-DIAGNOSTICS = "reason STRING, arrival BIGINT, repo_key STRING, path STRING, line_no INT"
+# The stored findings of every report job. Where messages are not numbered, ``origin`` says where
+# one came from, such as a line of a list or an offset of a topic, and ``arrival`` is null.
+DIAGNOSTICS = (
+    "reason STRING, arrival BIGINT, repo_key STRING, path STRING, line_no INT, "
+    "fetch_error STRING, origin STRING"
+)
 
 REPO_LABELS = "repo_key STRING, category STRING, is_holdout BOOLEAN"
 

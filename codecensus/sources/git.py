@@ -1,7 +1,14 @@
 """From a table of Git URLs to a table of file contents, cloned in parallel by the executors."""
 
-from collections.abc import Callable, Iterator
+import marshal
+import tempfile
+import time
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
+from functools import partial
+from itertools import count, islice
+from typing import IO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +16,7 @@ from pyspark.sql import functions as F
 from codecensus import schemas
 from codecensus.functions import paths, urls
 from codecensus.functions.files import utf8_text
-from codecensus.scaling.expansion import expand, spread_out
+from codecensus.scaling.expansion import expand_together, spread_out
 from codecensus.sources.git_client import FetchError, shallow_clone
 from codecensus.sources.tables import read_parquet
 from codecensus.storage.filesystem import mounted_path
@@ -19,6 +26,9 @@ DEFAULT_BRANCH = "master"
 FETCHED_FILES = f"{schemas.SOURCE_FILES}, fetch_error STRING"
 CLONES_PER_TASK = 100
 
+_FIRST_PAUSE_SECONDS = 1
+_SPOOL_MEMORY_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class FetchOptions:
@@ -28,16 +38,24 @@ class FetchOptions:
         branch: The only branch that is read.
         suffix: The files that are read, by the end of their path in any case.
         protocols: URLs are untrusted, so any other scheme is reported as ``unreachable``.
-        timeout_seconds: A clone that takes longer is stopped and reported as ``timeout``.
+        stall_seconds: A clone that makes no progress for this long is stopped, as ``timeout``.
+            One that keeps making progress may take any time.
+        attempts: How often a clone is tried after stalls and faults of the network.
+        clones_at_once: In each task, so that waiting for one remote holds up no other.
+        repos_per_portion: How many repositories a report job clones before it appends their
+            records. The default is one task's share for each core.
         clone_url: Maps a submitted URL to the one that is cloned, for example on a mirror.
-        work_dir: A mounted folder in which each task keeps its current clone. The default is
+        work_dir: A mounted folder in which each task keeps its current clones. The default is
             the folder of ``spark.checkpoint.dir``; name another if that is not a mount.
     """
 
     branch: str = DEFAULT_BRANCH
     suffix: str = paths.PYTHON_SUFFIX
     protocols: tuple[str, ...] = ("https", "http", "git")
-    timeout_seconds: float = 900
+    stall_seconds: float = 300
+    attempts: int = 3
+    clones_at_once: int = 4
+    repos_per_portion: int | None = None
     clone_url: Callable[[Column], Column] = urls.without_trailing_slashes
     work_dir: str | None = None
 
@@ -54,25 +72,51 @@ def repo_fetch(repos: DataFrame, table: str, options: FetchOptions = FetchOption
     tasks = spread_out(wanted, wanted.count(), CLONES_PER_TASK)
     # Tasks remove their own clones; this folder takes with it those of lost executors.
     with temporary_folder(spark, "clones") as shared_work_dir:
-        fetch = _fetcher(options, mounted_path(options.work_dir or shared_work_dir))
-        expand(tasks, fetch, FETCHED_FILES).write.parquet(table)
+        fetch = partial(_fetch_all, options, mounted_path(options.work_dir or shared_work_dir))
+        expand_together(tasks, fetch, FETCHED_FILES).write.parquet(table)
     return read_parquet(spark, table, FETCHED_FILES)
 
 
-def _fetcher(options: FetchOptions, work_dir: str) -> Callable[..., Iterator[tuple]]:
-    """What a task does with one ``(repo_key, url)``."""
-    suffix = options.suffix
-    settings = (options.branch, options.protocols, options.timeout_seconds, work_dir)
-
-    def fetch(repo_key: str, url: str | None) -> Iterator[tuple]:
+def fetch_one(
+    options: FetchOptions, work_dir: str, repo_key: str, url: str | None
+) -> Iterable[tuple]:
+    """Clone one remote now, and return its rows: all of its files, or only its error."""
+    settings = (options.branch, options.protocols, options.stall_seconds, work_dir)
+    for attempt in count(1):
+        # The files wait here until the last has been read, on disk if they are many.
+        spool = tempfile.SpooledTemporaryFile(_SPOOL_MEMORY_BYTES, dir=work_dir)
         try:
             with shallow_clone(url, *settings) as clone:
-                for path, raw in clone.files(suffix):
-                    yield repo_key, path, raw.decode(errors="replace"), None
+                for path, raw in clone.files(options.suffix):
+                    marshal.dump((repo_key, path, raw.decode(errors="replace"), None), spool)
+            return _spooled_rows(spool)
         except FetchError as error:
-            yield repo_key, None, None, str(error)
-
-    return fetch
+            spool.close()
+            if not error.is_transient or attempt >= options.attempts:
+                return [(repo_key, None, None, str(error))]
+        time.sleep(_FIRST_PAUSE_SECONDS * 2 ** (attempt - 1))
+
+
+def _spooled_rows(spool: IO[bytes]) -> Iterator[tuple]:
+    with spool:
+        end = spool.tell()
+        spool.seek(0)
+        while spool.tell() < end:
+            yield marshal.load(spool)
+
+
+def _fetch_all(options: FetchOptions, work_dir: str, repos: Iterator[Iterable]) -> Iterator[tuple]:
+    """The rows of a task's ``(repo_key, url)``, in the order in which their clones end."""
+    with ThreadPoolExecutor(options.clones_at_once) as pool:
+        running = set()
+        while True:
+            for repo in islice(repos, options.clones_at_once - len(running)):
+                running.add(pool.submit(fetch_one, options, work_dir, *repo))
+            if not running:
+                return
+            ended, running = wait(running, return_when=FIRST_COMPLETED)
+            for clone in ended:
+                yield from clone.result()
 
 
 def hosted_files(entries: DataFrame, branch: str = DEFAULT_BRANCH) -> DataFrame:

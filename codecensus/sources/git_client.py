@@ -1,23 +1,32 @@
 """Reading one branch of one untrusted remote with the ``git`` program, inside a task.
 
 The clone is bare and shallow. Files are read from its object store and never checked out, so
-nothing in a repository can run, follow a link or write outside the clone.
+nothing in a repository can run, follow a link or write outside the clone. No step has a limit on
+its size or duration: it is stopped only when it has been silent for too long.
 """
 
 import errno
+import io
 import os
 import re
+import select
 import signal
 import subprocess
 import tempfile
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
-_URL = re.compile(r"(?P<protocol>[a-z]+)://[^\x00-\x1f]{1,8000}")
+_URL = re.compile(r"(?P<protocol>[a-z]+)://[^\x00-\x1f]+")
 # Git marks whatever it merely relays with "remote", so a host cannot fake this.
 _DISK_FULL = re.compile(rb"^(?!.*remote).*No space left on device$", re.MULTILINE)
+_TRANSPORT_FAULT = re.compile(
+    rb"early EOF|RPC failed|unexpected disconnect|hung up|Connection (reset|refused|timed out)"
+    rb"|Failed to connect|Could not resolve|returned error: (429|5\d\d)"
+)
 _NO_SUCH_BRANCH = b"not found in upstream"
+_BLOB_HEADER = re.compile(rb"\w+ blob (?P<size>\d+)\n")
 _REGULAR_FILE_MODE = b"100"
+_LAST_MESSAGE_BYTES = 1 << 16
 # All that git inherits from the worker: enough to reach a host, nothing to log in with.
 _INHERITED_VARIABLES = (
     "PATH",
@@ -32,18 +41,40 @@ _INHERITED_VARIABLES = (
 
 
 class FetchError(Exception):
-    """A failed clone. The message is ``unreachable``, ``no_branch`` or ``timeout``."""
+    """A failed clone: ``unreachable``, ``no_branch``, ``unreadable`` or ``timeout``."""
+
+    def __init__(self, reason: str, is_transient: bool = False) -> None:
+        super().__init__(reason)
+        self.is_transient = is_transient
+
+
+class _WatchedPipe(io.RawIOBase):
+    """The output of a process, which may never be silent for longer than ``stall_seconds``."""
+
+    def __init__(self, process: subprocess.Popen, stall_seconds: float) -> None:
+        self._pipe = process.stdout
+        self._stall_seconds = stall_seconds
+        self._watcher = select.poll()
+        self._watcher.register(self._pipe, select.POLLIN)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if not self._watcher.poll(1000 * self._stall_seconds):
+            raise FetchError("timeout", is_transient=True)
+        return self._pipe.readinto(buffer)
 
 
 class Clone:
     """The tip of one branch, in a folder that exists for the length of ``shallow_clone``."""
 
     def __init__(
-        self, folder: str, branch: str, protocols: Sequence[str], timeout_seconds: float
+        self, folder: str, branch: str, protocols: Sequence[str], stall_seconds: float
     ) -> None:
         self._folder = folder
         self._branch = branch
-        self._timeout_seconds = timeout_seconds
+        self._stall_seconds = stall_seconds
         self._environment = {
             **{name: os.environ[name] for name in _INHERITED_VARIABLES if name in os.environ},
             "HOME": os.devnull,
@@ -54,62 +85,77 @@ class Clone:
         }
 
     def download(self, url: str) -> None:
-        options = ["--quiet", "--bare", "--template=", "--depth=1", "--no-tags"]
-        cloned = self._run("clone", *options, f"--branch={self._branch}", "--", url, ".")
-        if cloned.returncode == 0:
-            return
-        if _DISK_FULL.search(cloned.stderr):
+        # Keeping the pack makes git report its progress however few objects there are.
+        command = ["-c", "fetch.unpackLimit=1", "clone", "--progress", f"--branch={self._branch}"]
+        options = ["--bare", "--template=", "--depth=1", "--no-tags", "--", url, "."]
+        messages = b""
+        with self._git(*command, *options, errors=subprocess.STDOUT) as (git, output):
+            while chunk := output.read1():
+                messages = (messages + chunk.replace(b"\r", b"\n"))[-_LAST_MESSAGE_BYTES:]
+            if git.wait() == 0:
+                return
+        if _DISK_FULL.search(messages):
             # Failing the task gets it retried. The remote would keep its empty record for good.
             raise OSError(errno.ENOSPC, "No room for a clone", self._folder)
-        raise FetchError("no_branch" if _NO_SUCH_BRANCH in cloned.stderr else "unreachable")
+        if _NO_SUCH_BRANCH in messages:
+            raise FetchError("no_branch")
+        raise FetchError("unreachable", is_transient=bool(_TRANSPORT_FAULT.search(messages)))
 
     def files(self, suffix: str) -> Iterator[tuple[str, bytes]]:
         """The path and bytes of each regular file with the suffix, one file at a time."""
-        wanted = [entry for entry in self._listing() if entry[0].lower().endswith(suffix.lower())]
-        with self._start("--git-dir=.", "cat-file", "--batch") as git:
-            for path, blob in wanted:
-                git.stdin.write(blob + b"\n")
-                git.stdin.flush()
-                size = int(git.stdout.readline().split()[2])
-                yield path, git.stdout.read(size)
-                git.stdout.readline()
+        with self._git("--git-dir=.", "cat-file", "--batch") as (git, output):
+            for path, blob in self._listing():
+                if path.lower().endswith(suffix.lower()):
+                    with suppress(BrokenPipeError):
+                        git.stdin.write(blob + b"\n")
+                    header = _BLOB_HEADER.fullmatch(output.readline())
+                    content = header and output.read(int(header["size"]))
+                    if not header or output.read(1) != b"\n":
+                        raise FetchError("unreadable")
+                    yield path, content
 
     def _listing(self) -> Iterator[tuple[str, bytes]]:
-        listed = self._run("--git-dir=.", "ls-tree", "-r", "-z", f"refs/heads/{self._branch}")
-        if listed.returncode:
-            # Cloning also accepts a tag with the branch's name.
-            raise FetchError("no_branch")
-        for entry in listed.stdout.split(b"\0"):
-            if entry.startswith(_REGULAR_FILE_MODE):
-                header, _, path = entry.partition(b"\t")
-                yield path.decode(errors="backslashreplace"), header.split()[2]
+        """The tree is streamed: a few small objects can list billions of paths."""
+        tip = f"refs/heads/{self._branch}"
+        with self._git("--git-dir=.", "ls-tree", "-r", "-z", tip) as (git, output):
+            rest, has_entries = b"", False
+            while chunk := output.read1():
+                *entries, rest = (rest + chunk).split(b"\0")
+                has_entries = True
+                for entry in entries:
+                    if entry.startswith(_REGULAR_FILE_MODE):
+                        header, _, path = entry.partition(b"\t")
+                        yield path.decode(errors="backslashreplace"), header.split()[2]
+            if git.wait():
+                # Cloning also accepts a tag with the branch's name.
+                raise FetchError("unreadable" if has_entries else "no_branch")
 
-    def _run(self, *arguments: str) -> subprocess.CompletedProcess:
-        with self._start(*arguments) as git:
-            try:
-                output, errors = git.communicate(timeout=self._timeout_seconds)
-            except subprocess.TimeoutExpired:
-                # The transport runs in child processes, so the whole process group has to go.
-                os.killpg(git.pid, signal.SIGKILL)
-                raise FetchError("timeout") from None
-        return subprocess.CompletedProcess(git.args, git.returncode, output, errors)
-
-    def _start(self, *arguments: str) -> subprocess.Popen:
-        return subprocess.Popen(
+    @contextmanager
+    def _git(
+        self, *arguments: str, errors: int = subprocess.DEVNULL
+    ) -> Iterator[tuple[subprocess.Popen, io.BufferedReader]]:
+        with subprocess.Popen(
             # A clone is thrown away after use, so it need not reach the disk safely.
             ["git", "-c", "core.fsync=none", *arguments],
+            bufsize=0,
             cwd=self._folder,
             env=self._environment,
             stdin=subprocess.PIPE,
             stdout=subprocess.PIPE,
-            stderr=subprocess.PIPE,
+            stderr=errors,
             start_new_session=True,
-        )
+        ) as git:
+            try:
+                yield git, io.BufferedReader(_WatchedPipe(git, self._stall_seconds))
+            finally:
+                if git.returncode is None:
+                    # The transport runs in child processes, so the whole process group has to go.
+                    os.killpg(git.pid, signal.SIGKILL)
 
 
 @contextmanager
 def shallow_clone(
-    url: str | None, branch: str, protocols: Sequence[str], timeout_seconds: float, work_dir: str
+    url: str | None, branch: str, protocols: Sequence[str], stall_seconds: float, work_dir: str
 ) -> Iterator[Clone]:
     """Clone into a new folder under ``work_dir``, and remove that folder afterwards."""
     match = _URL.fullmatch(url or "")
@@ -117,6 +163,11 @@ def shallow_clone(
         raise FetchError("unreachable")
     os.makedirs(work_dir, exist_ok=True)
     with tempfile.TemporaryDirectory(prefix="clone-", dir=work_dir) as folder:
-        clone = Clone(folder, branch, protocols, timeout_seconds)
-        clone.download(url)
+        clone = Clone(folder, branch, protocols, stall_seconds)
+        try:
+            clone.download(url)
+        except OSError as error:
+            if error.errno != errno.E2BIG:
+                raise
+            raise FetchError("unreachable") from error
         yield clone

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from codecensus import schemas
 from codecensus.functions import arrays
 from codecensus.sources.text_lines import read_numbered_lines
-from codecensus.storage.results import without_trailing_comma
+from codecensus.storage.results import ANY_SIZE, without_trailing_comma
 
-_NUMBER_TYPES = "^(BIGINT|DECIMAL|DOUBLE)"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_SIZE}
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_STRING_MARK = "s"
 
 
 def read_result_lines(spark: SparkSession, path: str, file_format: str = "text") -> DataFrame:
@@ -26,43 +28,44 @@ def parse_result_lines(lines: DataFrame) -> DataFrame:
 
     A valid line is exactly one strict JSON object that has each field with the right type.
     """
-    text = without_trailing_comma(F.col("line_text"))
-    record = F.from_json(F.when(_is_record(text), text), schemas.RECORD, {"mode": "FAILFAST"})
+    record = _record(without_trailing_comma(F.col("line_text")))
     return lines.withColumn("record", record).select(
         *lines.columns, F.col("record").isNotNull().alias("is_valid"), "record.*"
     )
 
 
-def _is_record(text: Column) -> Column:
-    """The check that ``from_json`` lacks: it coerces types and ignores whatever follows.
+def _record(text: Column) -> Column:
+    """``from_json`` with the checks that it lacks: it coerces types and ignores what follows.
 
-    The text is parsed as a variant, which keeps JSON's own types, inside an array that ends
-    with the text's digest. No text contains its own digest, so finding that in second place
-    proves that the text was one whole value.
+    Every string of the text gets a mark in front, so a field that is read as text still shows
+    whether it was one. The text is parsed inside an array that ends with its own digest, which no
+    text can contain, so finding that in second place proves that it was one whole value.
     """
     digest = F.sha2(text, 256)
-    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    marked = F.regexp_replace(text, _JSON_STRING, f'"{_STRING_MARK}$1')
+    enclosed = F.concat(F.lit("["), marked, F.lit(',{"digest":"'), digest, F.lit('"}]'))
+    fields = ", ".join(f"{_STRING_MARK}{name}: STRING" for name in schemas.RECORD_FIELDS)
 
-    def is_valid(document: Column) -> Column:
-        checks = [
-            _has_type(F.try_variant_get(document, f"$[0].{name}", "variant"), declared)
+    def checked(values: Column) -> Column:
+        typed = {
+            name: _typed(F.get(values, 0)[_STRING_MARK + name], declared)
             for name, declared in schemas.RECORD_TYPES.items()
-        ]
-        is_whole = F.try_variant_get(document, "$[1]", "string") == digest
-        return reduce(operator.and_, checks, is_whole)
+        }
+        is_whole = F.get(values, 1)["digest"] == digest
+        is_valid = reduce(operator.and_, (value.isNotNull() for value in typed.values()), is_whole)
+        return F.when(is_valid, F.struct(*(value.alias(name) for name, value in typed.items())))
 
-    return arrays.let(enclosed, is_valid)
+    parsed = F.from_json(enclosed, f"ARRAY<STRUCT<{fields}, digest: STRING>>", _STRICT)
+    return arrays.let(parsed, checked)
 
 
-def _has_type(value: Column, declared: str) -> Column:
-    found = F.schema_of_variant(value)
+def _typed(field: Column, declared: str) -> Column:
+    """A field's value, or null if JSON gave it another type."""
     match declared:
         case "STRING":
-            return found == "STRING"
-        case "BIGINT":
-            return found == "BIGINT"
-        case "DOUBLE":
-            return found.rlike(_NUMBER_TYPES)
+            return F.when(field.startswith(_STRING_MARK), F.substr(field, F.lit(2)))
+        case "BIGINT" | "DOUBLE":
+            return field.try_cast(declared)
         case "FLOAT":
-            return found.rlike(_NUMBER_TYPES) | (value.cast("string") == "NaN")
+            return F.when(field == f"{_STRING_MARK}NaN", "NaN").otherwise(field).try_cast(declared)
     raise ValueError(f"No JSON type is known for {declared}")

@@ -1,29 +1,49 @@
 """Text files as numbered lines, which Spark's text reader does not provide."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import io
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.fs
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from codecensus.scaling.expansion import expand, spread_out
 from codecensus.scaling.ranks import running_weight
+from codecensus.storage.filesystem import FileSystem
 from codecensus.storage.scratch import checkpointed
 
 _SPLIT = ["file", "split_start"]
+_LINES = "file STRING, split_start BIGINT, row_id BIGINT, line_text STRING"
+
+# What writers leave beside their data: commit markers, checksums and unfinished output.
+_BOOKKEEPING = re.compile(
+    r"_SUCCESS|_temporary|_spark_metadata|(_started_|_committed_|_staging-|\.spark-staging-).*"
+    r"|\..*\.crc|.*\._COPYING_",
+    re.DOTALL,
+)
+_SKIPPED_BY_SPARK = re.compile(r"\..*|_[^=]*", re.DOTALL)
 
 
 def read_numbered_lines(spark: SparkSession, path: str, file_id: str) -> DataFrame:
-    """``(<file_id>, line_no, line_text)`` for the files under ``path``, at any depth.
+    """``(<file_id>, line_no, line_text)`` for the files under ``path``, whatever their names.
 
     Files are numbered from 1 in the order of their paths, and lines from 1 within their file.
     Each split of a file numbers its own lines and only the splits' lengths are summed, so a
     huge file is still read in parallel.
     """
-    lines = checkpointed(
-        spark.read.text(path, recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.make_valid_utf8("value").alias("line_text"),
-        )
+    found = spark.read.text(path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.make_valid_utf8("value").alias("line_text"),
     )
+    if skipped := _skipped_files(spark, path):
+        uris = spread_out(spark.createDataFrame(pa.table({"uri": skipped})), len(skipped), 1)
+        found = found.union(expand(uris, _read_lines, _LINES))
+    lines = checkpointed(found.withColumn("file", _without_scheme(F.col("file"))))
+
     lines_so_far = F.sum("lines").over(Window.partitionBy("file").orderBy("split_start"))
     splits = (
         lines.groupBy(*_SPLIT)
@@ -36,3 +56,20 @@ def read_numbered_lines(spark: SparkSession, path: str, file_id: str) -> DataFra
         (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),
         "line_text",
     )
+
+
+def _skipped_files(spark: SparkSession, path: str) -> list[str]:
+    """The data files that Spark's readers take for hidden, by their own or a folder's name."""
+    files = FileSystem(spark, path).walk(path, skip=_BOOKKEEPING.fullmatch)
+    return [uri for uri, names in files if any(map(_SKIPPED_BY_SPARK.fullmatch, names))]
+
+
+def _read_lines(uri: str) -> Iterator[tuple]:
+    files, path = pyarrow.fs.FileSystem.from_uri(uri)
+    with io.TextIOWrapper(files.open_input_stream(path), "utf-8-sig", "replace") as lines:
+        for number, line in enumerate(lines):
+            yield uri, 0, number, line.removesuffix("\n")
+
+
+def _without_scheme(uri: Column) -> Column:
+    return F.regexp_replace(uri, "^[^/]*/+", "")

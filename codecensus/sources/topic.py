@@ -31,7 +31,8 @@ class Endpoint:
         """A stream of rows with a declared schema, from the start of a file source."""
         if self.is_kafka:
             raise ValueError("Kafka delivers raw records, which only read_topic can read")
-        return spark.readStream.format(self.format).schema(schema).options(**self.options).load()
+        options = {"recursiveFileLookup": "true", **self.options}
+        return spark.readStream.format(self.format).schema(schema).options(**options).load()
 
 
 def read_topic(spark: SparkSession, source: Endpoint, topic: str = DEFAULT_TOPIC) -> DataFrame:

@@ -1,24 +1,32 @@
-"""A Parquet table that is upserted by key, all or nothing."""
+"""A Parquet table that is upserted by key, all or nothing, and read only where it is asked."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from codecensus.scaling.joins import can_broadcast
 from codecensus.scaling.selection import RowFilter
+from codecensus.storage.filesystem import FileSystem
 from codecensus.storage.folders import BatchFolder, new_batch_name
 
-_SNAPSHOT = "snapshot"
+BUCKET_BYTES = 128 << 20
+ROW_GROUP_BYTES = 8 << 20
+# The Bloom filter of a row group, by which a scan for many scattered keys can skip it.
+KEY_FILTER_BYTES = 128 << 10
+
+_MERGED_FROM = "merged-from-"
+_BUCKET_OF = "bucket_of_"
 
 
 class KeyedTable:
-    """A snapshot of all rows, followed by the batches of rows upserted since.
+    """Batches of rows, in which a later row replaces an earlier one with the same key.
 
-    An upsert writes only its own rows, so it costs the same whatever the size of the table, and
-    it appears atomically: a job that stops midway leaves the table as it was. After
-    ``compact_after`` upserts a new snapshot is written. Batches older than the last two
-    snapshots are no longer needed and can be left to a retention policy. One job writes at a time.
+    An upsert writes only its own rows and appears atomically: a job that stops midway leaves the
+    table as it was. A large batch is divided into hash buckets of the first key and sorted, so a
+    look-up opens only its keys' buckets and skips most of their row groups. Once there are
+    ``compact_after`` upserts, the latest batches are merged; a much larger one is left alone.
+    Batches that have been merged can be left to a retention policy. One job writes at a time.
     """
 
     def __init__(
@@ -27,9 +35,10 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        compact_after: int = 100,
+        compact_after: int = 20,
     ) -> None:
         self._spark = spark
+        self._files = FileSystem(spark, path)
         self._folder = BatchFolder(spark, path)
         self._schema = schema
         self._keys = list(keys)
@@ -38,10 +47,13 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._folder.batches())
 
-    def create(self, rows: DataFrame) -> None:
-        """Start the table with ``rows``, one per key. An existing table is left as it is."""
+    def create(self, rows: DataFrame, expected_bytes: int = 0) -> None:
+        """Start the table with ``rows``, one per key. An existing table is left as it is.
+
+        Giving their rough size saves writing many rows twice, once to learn it.
+        """
         if not self.exists():
-            self._publish(rows, _SNAPSHOT)
+            self._publish(rows, "created", expected_bytes)
 
     def has_batch(self, batch: str) -> bool:
         """Whether an upsert of that name has been applied."""
@@ -53,57 +65,97 @@ class KeyedTable:
         if self.has_batch(batch):
             return
         self._publish(rows, batch)
-        _, upserts = self._live_batches()
-        if len(upserts) >= self._compact_after:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the upserts into a new snapshot, which makes reading a plain scan again."""
-        self._publish(self.read(), _SNAPSHOT)
+        live = self._live_batches()
+        if len(live) > self._compact_after:
+            sizes = [self._size(name) for name in live]
+            first = len(live) - 2
+            while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+                first -= 1
+            self._merge(live[first:], sum(sizes[first:]))
 
     def read(self, only: RowFilter | None = None) -> DataFrame:
         """The current rows. ``only`` filters them by key at the scan, ahead of any shuffle."""
-        snapshot, upserts = self._live_batches()
-        if snapshot is None:
-            return self._folder.read(self._schema)
-        narrow = only or (lambda rows: rows)
-        stored = narrow(self._scan([snapshot]))
-        if not upserts:
-            return stored
-        replaced = narrow(self._scan(upserts)).select(*self._keys)
+        return self._current(self._live_batches(), only)
+
+    def _current(self, batches: list[str], only: RowFilter | None) -> DataFrame:
+        oldest, later = self._scan(batches[:1], only), batches[1:]
+        if not later:
+            return oldest.drop("stored_in")
+        latest = self._scan(later, only)
+        replaced = latest.select(*self._keys)
         if only is None and can_broadcast(replaced):
             replaced = F.broadcast(replaced)
-        kept = stored.join(replaced, self._keys, "left_anti")
-        return self._latest(upserts, narrow).unionByName(kept)
-
-    def _latest(self, upserts: list[str], narrow: RowFilter) -> DataFrame:
-        rows = self._scan(upserts)
-        if len(upserts) == 1:
-            return narrow(rows)
-        # Batch folders are numbered, so a later batch has the greater path.
-        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("stored_in"))
+        if len(later) > 1:
+            # Batch folders are numbered, so a later batch has the greater path.
+            newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("stored_in"))
+            aged = latest.withColumn("age", F.row_number().over(newest_first))
+            latest = aged.where(F.col("age") == 1).drop("age")
+        return latest.unionByName(oldest.join(replaced, self._keys, "left_anti")).drop("stored_in")
+
+    def _live_batches(self) -> list[str]:
+        """The batches that no merge has replaced, oldest first."""
+        live: list[str] = []
+        for name in self._folder.batches():
+            if _label(name).startswith(_MERGED_FROM):
+                first_merged = int(_label(name).removeprefix(_MERGED_FROM))
+                live = [earlier for earlier in live if _number(earlier) < first_merged]
+            live.append(name)
+        return live
+
+    def _scan(self, batches: list[str], only: RowFilter | None) -> DataFrame:
+        folders = [folder for name in batches for folder in self._folders(name, only)]
+        if not folders:
+            return self._spark.createDataFrame([], f"{self._schema}, stored_in STRING").limit(0)
+        rows = self._spark.read.load(folders, "parquet", self._schema, recursiveFileLookup=True)
+        located = rows.withColumn("stored_in", F.col("_metadata.file_path"))
+        return only(located) if only else located
+
+    def _folders(self, batch: str, only: RowFilter | None) -> list[str]:
+        """The folders of a batch in which the wanted keys can be."""
+        location = self._folder.location(batch)
+        names = {name for name in self._files.names_in(location) if name.startswith(_BUCKET_OF)}
+        if only is None or not names:
+            return [location]
+        column = min(names).partition("=")[0]
+        touched = only.keys.select(self._bucket(int(column.removeprefix(_BUCKET_OF)))).distinct()
+        wanted = {f"{column}={bucket}" for (bucket,) in touched.collect()}
+        return [f"{location}/{name}" for name in sorted(names & wanted)]
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self._keys[0]), buckets)
+
+    def _size(self, batch: str) -> int:
+        return self._files.size(self._folder.location(batch))
+
+    def _merge(self, batches: list[str], size: int) -> None:
+        self._publish(self._current(batches, None), f"{_MERGED_FROM}{_number(batches[0])}", size)
+
+    def _publish(self, rows: DataFrame, label: str, expected_bytes: int = 0) -> None:
+        names = self._folder.batches()
+        name = f"{_number(names[-1]) + 1 if names else 0:010d}-{label}"
+        if (buckets := 1 + expected_bytes // BUCKET_BYTES) > 1:
+            self._folder.publish(name, self._bucketed(rows, buckets).parquet)
+            return
+        self._folder.append(rows, name)
+        if (size := self._size(name)) > 2 * BUCKET_BYTES:
+            self._merge([name], size)
+
+    def _bucketed(self, rows: DataFrame, buckets: int) -> DataFrameWriter:
+        """Rebalancing spreads the bucket of a huge repository over many tasks and files."""
+        folder = f"{_BUCKET_OF}{buckets}"
         return (
-            narrow(rows.withColumn("stored_in", F.col("_metadata.file_path")))
-            .withColumn("age", F.row_number().over(newest_first))
-            .where(F.col("age") == 1)
-            .drop("stored_in", "age")
+            rows.withColumn(folder, self._bucket(buckets))
+            .hint("rebalance", folder)
+            .sortWithinPartitions(folder, *self._keys)
+            .write.partitionBy(folder)
+            .option("parquet.block.size", ROW_GROUP_BYTES)
+            .option(f"parquet.bloom.filter.enabled#{self._keys[0]}", True)
+            .option("parquet.bloom.filter.max.bytes", KEY_FILTER_BYTES)
         )
 
-    def _live_batches(self) -> tuple[str | None, list[str]]:
-        """The latest snapshot, which the first batch always is, and the upserts after it."""
-        names = self._folder.batches()
-        if not names:
-            return None, []
-        start = max((at for at, name in enumerate(names) if _label(name) == _SNAPSHOT), default=0)
-        return names[start], names[start + 1 :]
-
-    def _scan(self, names: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*map(self._folder.location, names))
 
-    def _publish(self, rows: DataFrame, label: str) -> None:
-        names = self._folder.batches()
-        number = int(names[-1].partition("-")[0]) + 1 if names else 0
-        self._folder.append(rows, f"{number:010d}-{label}")
+def _number(batch_name: str) -> int:
+    return int(batch_name.partition("-")[0])
 
 
 def _label(batch_name: str) -> str:

@@ -1,11 +1,17 @@
 """The results folder: one JSON record per line."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codecensus import schemas
+from codecensus.session import side_by_side
 from codecensus.storage.folders import BatchFolder, new_batch_name
 
+# Options of Spark's JSON parser, which by default refuses long strings and deep nesting.
+ANY_SIZE = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+
 
 def without_trailing_comma(line: Column) -> Column:
     return F.when(line.endswith(","), F.left(line, F.length(line) - 1)).otherwise(line)
@@ -25,10 +31,19 @@ class ResultsFolder:
     def batches(self) -> list[str]:
         return self._folder.batches()
 
-    def append(self, records: DataFrame, batch: str | None = None) -> None:
-        """Add the records. Appending a named batch a second time does nothing."""
+    def append(
+        self, records: DataFrame, batch: str | None = None, *meanwhile: Callable[[], None]
+    ) -> None:
+        """Add the records. Appending a named batch a second time does nothing.
+
+        The actions ``meanwhile`` run while the records are written, and end before they appear.
+        """
         writer = records.select(*schemas.RECORD_FIELDS).write.option("lineSep", self._line_end)
-        self._folder.publish(batch or new_batch_name(), writer.json)
+
+        def write(staged: str) -> None:
+            side_by_side(records.sparkSession, lambda: writer.json(staged), *meanwhile)
+
+        self._folder.publish(batch or new_batch_name(), write)
 
     def read(self, batch: str | None = None) -> DataFrame:
         """The records of one batch, or of all."""
@@ -37,8 +52,7 @@ class ResultsFolder:
     def read_with_text(self, batch: str | None = None) -> DataFrame:
         """The records, each with the ``line_text`` it was parsed from."""
         lines = self._folder.read("value STRING", batch, "text")
-        record = F.from_json(
-            without_trailing_comma(F.col("value")), schemas.RECORD, {"mode": "FAILFAST"}
-        )
+        text = without_trailing_comma(F.col("value"))
+        record = F.from_json(text, schemas.RECORD, {"mode": "FAILFAST", **ANY_SIZE})
         parsed = lines.select(record.alias("record"), F.col("value").alias("line_text"))
         return parsed.select("record.*", "line_text")

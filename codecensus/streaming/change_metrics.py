@@ -20,6 +20,7 @@ from codecensus.scaling.selection import only_keys
 from codecensus.session import side_by_side
 from codecensus.sources.tables import read_source_files
 from codecensus.sources.topic import Endpoint
+from codecensus.storage.filesystem import FileSystem
 from codecensus.storage.keyed_table import KeyedTable
 from codecensus.storage.scratch import checkpointed
 from codecensus.streaming.runtime import start_stream
@@ -35,21 +36,22 @@ class ChangeMetrics:
     def __init__(self, spark: SparkSession, path: str) -> None:
         totals = ", ".join(["repo_key STRING", *(f"{name} BIGINT" for name in _SUMS)])
         line_counts = "repo_key STRING, line STRING, copies BIGINT"
+        self._spark = spark
         self._files = FileStore(spark, f"{path}/files")
         self._line_counts = KeyedTable(spark, f"{path}/line_counts", line_counts, _LINE)
         self._totals = KeyedTable(spark, f"{path}/totals", totals, ["repo_key"])
 
-    def create(self, files: DataFrame) -> None:
-        """Start from ``files``. Tables that an earlier start has written are left alone."""
+    def create(self, files_path: str) -> None:
+        """Start from a table of files. Tables that an earlier start has written are left alone."""
         if self._totals.exists():
             return
+        files = read_source_files(self._spark, files_path)
         added = counted_files(files.withColumn("sign", F.lit(1)))
-        # Stored in order of repository, so that later batches can skip most of the table.
-        line_counts = _line_changes(added).repartitionByRange(*_LINE)
+        size = FileSystem(self._spark, files_path).size(files_path)
         side_by_side(
-            files.sparkSession,
-            lambda: self._files.create(files),
-            lambda: self._line_counts.create(line_counts),
+            self._spark,
+            lambda: self._files.create(files_path),
+            lambda: self._line_counts.create(_line_changes(added), size),
         )
         gained = self._line_counts.read().select("repo_key", F.lit(1).alias("distinct_lines"))
         self._totals.create(_add_up(_counter_changes(added), gained))
@@ -103,7 +105,7 @@ def start_change_metrics(
 ) -> StreamingQuery:
     """Apply a stream of changes to ``ChangeMetrics``, which on first use start as the files."""
     metrics = ChangeMetrics(spark, store_path)
-    metrics.create(read_source_files(spark, files_path))
+    metrics.create(files_path)
     changes = source.read_stream(spark, schemas.FILE_CHANGES)
     return start_stream(changes, metrics.apply, checkpoint_path, until_drained)
 

@@ -1,7 +1,8 @@
 """Keeping the six metrics current while files keep landing, in any order.
 
-This is ``operators.totals`` with its distinct step held in stream state. A batch therefore costs
-as much as its own files, however large their repositories have already grown.
+This is ``operators.totals`` with its distinct step done against a stored table of what has been
+seen. The stream itself has no state. A batch analyses only its own files, and looks up only the
+repositories that they belong to.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,18 @@ from codecensus.operators.totals import TOTALS_SCHEMA, file_facts, repo_totals,
 from codecensus.scaling.selection import only_keys
 from codecensus.sources.topic import Endpoint
 from codecensus.storage.keyed_table import KeyedTable
-from codecensus.streaming.runtime import first_seen, start_stream
+from codecensus.storage.scratch import checkpointed
+from codecensus.streaming.runtime import start_stream
+
+# A file is known by its path and a line by its text, either one shortened to a digest.
+_SEEN = "repo_key STRING, is_file BOOLEAN, digest BINARY"
+_SEEN_KEYS = ["repo_key", "is_file", "digest"]
 
 
 def start_file_metrics(
     spark: SparkSession,
     source: Endpoint,
-    table_path: str,
+    store_path: str,
     checkpoint_path: str,
     until_drained: bool = False,
 ) -> StreamingQuery:
@@ -29,22 +35,31 @@ def start_file_metrics(
 
     Files are only ever added here; ``change_metrics`` handles edits and deletions.
     """
-    table = _totals_table(spark, table_path)
+    totals = _totals_table(spark, store_path)
+    seen = KeyedTable(spark, f"{store_path}/seen", _SEEN, _SEEN_KEYS)
 
-    def add(new_facts: DataFrame, batch: str) -> None:
-        stored = table.read(only_keys(new_facts.select("repo_key").distinct()))
-        tallies = tally_facts(new_facts).select(*stored.columns)
-        table.upsert(repo_totals(stored.unionByName(tallies)), batch)
+    def add(facts: DataFrame, batch: str) -> None:
+        touched = only_keys(facts.select("repo_key").distinct())
+        new_facts = checkpointed(facts.distinct().join(seen.read(touched), _SEEN_KEYS, "left_anti"))
+        stored = totals.read(touched)
+        lines = new_facts.withColumn("line", F.when(~F.col("is_file"), F.col("digest")))
+        # The totals go first: until the batch is marked as seen, it can be worked out again.
+        totals.upsert(repo_totals(stored.union(tally_facts(lines).select(*stored.columns))), batch)
+        seen.upsert(new_facts.select(*_SEEN_KEYS), batch)
 
-    facts = file_facts(source.read_stream(spark, schemas.SOURCE_FILES))
-    new_facts = first_seen(facts.withColumn("line", short_key(F.col("line"))), facts.columns)
-    return start_stream(new_facts, add, checkpoint_path, until_drained)
+    facts = file_facts(source.read_stream(spark, schemas.SOURCE_FILES)).select(
+        "repo_key",
+        F.col("line").isNull().alias("is_file"),
+        short_key(F.coalesce("line", "file.path")).alias("digest"),
+        "file",
+    )
+    return start_stream(facts, add, checkpoint_path, until_drained)
 
 
-def read_file_metrics(spark: SparkSession, table_path: str) -> DataFrame:
+def read_file_metrics(spark: SparkSession, store_path: str) -> DataFrame:
     """``repo_key`` and the six metrics, as of the last finished batch."""
-    return _totals_table(spark, table_path).read().select("repo_key", *metric_columns())
+    return _totals_table(spark, store_path).read().select("repo_key", *metric_columns())
 
 
-def _totals_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, TOTALS_SCHEMA, ["repo_key"])
+def _totals_table(spark: SparkSession, store_path: str) -> KeyedTable:
+    return KeyedTable(spark, f"{store_path}/totals", TOTALS_SCHEMA, ["repo_key"])

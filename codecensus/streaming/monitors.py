@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from codecensus import schemas
 from codecensus.functions import urls
 from codecensus.operators.packages import external_libraries
+from codecensus.plans.file_store import FileStore
 from codecensus.scaling.joins import salted_join
 from codecensus.scaling.selection import only_keys, only_repos
-from codecensus.sources.tables import read_parquet, read_source_files
+from codecensus.sources.tables import read_parquet
 from codecensus.sources.topic import Endpoint
 from codecensus.storage.keyed_table import KeyedTable
 from codecensus.storage.scratch import checkpointed
@@ -85,13 +86,17 @@ def start_library_counts(
     checkpoint_path: str,
     until_drained: bool = False,
 ) -> StreamingQuery:
-    """Count the accepted repositories that use each third-party package, and name the first."""
+    """Count the accepted repositories that use each third-party package, and name the first.
+
+    The first start copies the files beside the checkpoint, laid out so that a batch reads only
+    the parts that hold its repositories.
+    """
     table = _library_table(spark, table_path)
-    files = read_source_files(spark, files_path)
+    store = FileStore(spark, f"{checkpoint_path}/files").create(files_path)
     stdlib = read_parquet(spark, stdlib_path, schemas.STDLIB_MODULES)
 
     def add(repos: DataFrame, batch: str) -> None:
-        uses = checkpointed(external_libraries(only_repos(repos)(files), stdlib))
+        uses = checkpointed(external_libraries(store.files(only_repos(repos)), stdlib))
         counts = (
             salted_join(uses, repos, ["repo_key"], ["package"])
             .groupBy("package")

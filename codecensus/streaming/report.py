@@ -9,11 +9,14 @@ from codecensus.functions import urls
 from codecensus.functions.urls import Identity
 from codecensus.operators.report import analyse, locate
 from codecensus.plans.cloning import clone_and_report
+from codecensus.plans.file_store import FileStore
 from codecensus.plans.output import ReportOutput
+from codecensus.plans.publish import run_publish
 from codecensus.scaling.selection import only_repos
+from codecensus.sources.fetched import fetch_errors
 from codecensus.sources.git import FetchOptions
-from codecensus.sources.tables import read_source_files
 from codecensus.sources.topic import DEFAULT_TOPIC, Endpoint, read_topic, topic_messages
+from codecensus.storage.scratch import checkpointed
 from codecensus.streaming.dedup import new_messages
 from codecensus.streaming.runtime import start_stream
 
@@ -27,13 +30,20 @@ def start_repo_report(
     trailing_commas: bool = False,
     until_drained: bool = False,
 ) -> StreamingQuery:
-    """Report on a stream of messages whose repositories are already in a table of files."""
+    """Report on a stream of messages whose repositories are already in a table of files.
+
+    The first start copies the files beside the checkpoint, laid out so that a batch reads only
+    the parts that hold its repositories.
+    """
     output = ReportOutput(spark, output_path, trailing_commas)
-    files = read_source_files(spark, files_path)
+    errors = fetch_errors(spark, files_path)
+    errors = errors and checkpointed(errors)
+    store = FileStore(spark, f"{checkpoint_path}/files").create(files_path)
 
     def report(messages: DataFrame, batch: str) -> None:
         repos = _accepted(messages)
-        output.append(analyse(messages, locate(repos), only_repos(repos)(files)), batch)
+        files = store.files(only_repos(repos))
+        output.append(analyse(messages, locate(repos), files, errors), batch)
 
     messages = new_messages(source.read_stream(spark, schemas.REPO_MESSAGES))
     return start_stream(messages, report, checkpoint_path, until_drained)
@@ -63,5 +73,25 @@ def start_clone_report(
     return start_stream(messages, report, checkpoint_path, until_drained)
 
 
+def run_publish_and_consume(
+    spark: SparkSession,
+    lists_path: str,
+    broker: Endpoint,
+    output_path: str,
+    checkpoint_path: str,
+    fetch: FetchOptions = FetchOptions(),
+) -> ReportOutput:
+    """The whole system in one run: publish CSV lists, then clone and report until all is drained.
+
+    After a stop the job is simply run again. The lists are then sent once more, which the consumer
+    takes for redeliveries, and no repository that has its record is cloned a second time.
+    """
+    run_publish(spark, lists_path, broker, f"{output_path}/rejected_lines")
+    start_clone_report(
+        spark, broker, output_path, checkpoint_path, fetch=fetch, until_drained=True
+    ).awaitTermination()
+    return ReportOutput(spark, output_path)
+
+
 def _accepted(messages: DataFrame) -> DataFrame:
     return messages.where(urls.is_usable(F.col("repository_url")))

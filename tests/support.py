@@ -104,7 +104,8 @@ def write_tree(root, files):
 def git(root, *arguments):
     # The committer is made up for the tests.
     identity = ["-c", "user.name=Test", "-c", "user.email=test@example.com"]
-    subprocess.run(["git", *identity, *arguments], cwd=root, check=True, capture_output=True)
+    ran = subprocess.run(["git", *identity, *arguments], cwd=root, check=True, capture_output=True)
+    return ran.stdout.decode().strip()
 
 
 def commit_tree(root, branch="master"):
@@ -115,12 +116,12 @@ def commit_tree(root, branch="master"):
     return root.as_uri()
 
 
-def stop_before_publishing(monkeypatch, folder_name):
-    """Raise ``Stopped`` the next time a batch is about to appear in a folder of that name."""
+def stop_before_publishing(monkeypatch, folder_name, batch=""):
+    """Raise ``Stopped`` the next time such a ``batch`` is about to appear in such a folder."""
     rename = FileSystem.rename
 
     def rename_or_stop(files, source, target):
-        if Path(target).parent.name != folder_name:
+        if Path(target).parent.name != folder_name or not target.endswith(batch):
             return rename(files, source, target)
         monkeypatch.setattr(FileSystem, "rename", rename)
         raise Stopped(target)

@@ -1,17 +1,21 @@
 """The commands, chained as a user would chain them."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from codecensus import cli, schemas
+from codecensus.plans import cloning
 from codecensus.plans.output import ReportOutput
 from codecensus.plans.publish import read_published
 from codecensus.sources.topic import Endpoint
 from tests import repositories
 from tests.support import (
     EMPTY_RECORD,
+    Stopped,
     assert_same_rows,
     commit_tree,
     minute,
+    stop_before_publishing,
     write_parquet,
     write_tree,
 )
@@ -53,6 +57,88 @@ def test_fetch_then_report_then_merge(spark, tmp_path):
     assert_same_rows(findings.select("reason", "repo_key"), [("fetch_failed", "gone")])
 
 
+@pytest.mark.parametrize(("identity", "other"), [("name", "url"), ("url", "name")])
+def test_report_knows_the_errors_and_the_identity_of_a_fetch(spark, tmp_path, identity, other):
+    urls = [
+        commit_tree(write_tree(tmp_path / "alpha", repositories.FILES["alpha"])) + "/",
+        commit_tree(write_tree(tmp_path / "prose", {"README": "x"})),
+        commit_tree(write_tree(tmp_path / "newer", {"a.py": "x"}), "main"),
+    ]
+    rows = [(at, url, minute(at)) for at, url in enumerate(urls)]
+    messages = write_parquet(tmp_path / "messages.parquet", rows, schemas.REPO_MESSAGES)
+    files = f"{tmp_path}/files --identity"
+
+    run(f"fetch --messages {messages} --protocols file --output {files} {identity}")
+    with pytest.raises(ValueError, match="was fetched with the identity"):
+        run(f"report --messages {messages} --output {tmp_path}/out --files {files} {other}")
+    run(f"report --messages {messages} --output {tmp_path}/out --files {files} {identity}")
+
+    output = ReportOutput(spark, f"{tmp_path}/out")
+    assert output.findings().count() == 1
+    assert_same_rows(
+        output.records_with_errors(identity),
+        [
+            (urls[0], *repositories.METRICS["alpha"], None),
+            (urls[1], *EMPTY_RECORD, None),
+            (urls[2], *EMPTY_RECORD, "no_branch"),
+        ],
+    )
+
+
+def test_resume_continues_after_every_kind_of_report(spark, tmp_path):
+    names = ["listed", "cloned", "consumed", "folder", "resumed"]
+    write_tree(tmp_path, {f"{name}.csv": f"url\nann/{name}\n" for name in names})
+    rows = [(at, f"ann/{name}", minute(at)) for at, name in enumerate(names)]
+    messages = write_parquet(tmp_path / "messages.parquet", rows, schemas.REPO_MESSAGES)
+    files = write_parquet(tmp_path / "files.parquet", [], schemas.SOURCE_FILES)
+    checkouts = write_parquet(tmp_path / "c.parquet", [("ann/folder", "gone")], schemas.CHECKOUTS)
+    out, topic = f"--output {tmp_path}/out", f"--format json --option path={tmp_path}/topic"
+
+    run(f"report-lists --lists {tmp_path}/listed.csv --files {files} {out}")
+    run(f"clone-report --lists {tmp_path}/cloned.csv {out}")
+    run(f"publish --lists {tmp_path}/consumed.csv --rejected {tmp_path}/rejected {topic}")
+    run(f"consume {topic} --checkpoint {tmp_path}/state --until-drained {out}")
+    run(f"report-folders --checkouts {checkouts} {out}")
+    run(f"resume --messages {messages} --files {files} {out}")
+
+    output = ReportOutput(spark, f"{tmp_path}/out")
+    assert_same_rows(output.results.read(), [(f"ann/{name}", *EMPTY_RECORD) for name in names])
+    findings = {row.repo_key: (row.arrival, row.origin) for row in output.findings().collect()}
+    assert len(findings) == 5
+    assert findings["listed"] == (None, '{"manifest_id":1,"line_no":2}')
+    assert findings["resumed"] == (4, None)
+
+
+@pytest.mark.parametrize(
+    "command",
+    ["clone-report", "publish-and-consume --format parquet --option path={0}/t --checkpoint {0}/c"],
+    ids=["batch", "stream"],
+)
+def test_a_restart_clones_no_finished_portion_again(spark, tmp_path, monkeypatch, command):
+    host = tmp_path / "host"
+    urls = [commit_tree(write_tree(host / key, files)) for key, files in repositories.FILES.items()]
+    write_tree(tmp_path, {"list.csv": "\n".join(["url", *urls])})
+    line = f"{command} --lists {{0}}/list.csv --output {{0}}/out --protocols file".format(tmp_path)
+    results = ReportOutput(spark, f"{tmp_path}/out").results
+
+    stop_before_publishing(monkeypatch, "results", "2-of-2")
+    with pytest.raises((Stopped, StreamingQueryException), match="2-of-2"):
+        run(f"{line} --portion 3")
+    recorded = [row.repository_url for row in results.read().collect()]
+
+    fetch, cloned_later = cloning.repo_fetch, []
+
+    def watched_fetch(repos, *arguments):
+        cloned_later.extend(row.repository_url for row in repos.collect())
+        return fetch(repos, *arguments)
+
+    monkeypatch.setattr(cloning, "repo_fetch", watched_fetch)
+    run(line)
+    assert recorded
+    assert sorted(recorded + cloned_later) == sorted(urls)
+    assert_same_rows(results.read(), repositories.records(host.as_uri()))
+
+
 def test_consume_another_topic_and_branch(spark, tmp_path):
     url = commit_tree(write_tree(tmp_path / "hidden", repositories.FILES["hidden"]), "main") + "/"
     records = [("urls", 0, 0, None, url.encode(), minute(0))]
@@ -70,12 +156,15 @@ def test_consume_another_topic_and_branch(spark, tmp_path):
 
 def test_publish(spark, tmp_path):
     write_tree(tmp_path, {"list.csv": "url\nann/alpha\n"})
-    run(
-        f"publish --lists {tmp_path}/list.csv --rejected {tmp_path}/rejected --batches 1 "
-        f"--format json --option path={tmp_path}/topic --topic urls"
-    )
+    for _ in range(2):
+        run(
+            f"publish --lists {tmp_path}/list.csv --rejected {tmp_path}/rejected --batches 1 "
+            f"--format json --option path={tmp_path}/topic --topic urls"
+        )
     published = read_published(spark, Endpoint.folder(f"{tmp_path}/topic", "json"))
-    assert_same_rows(published, [(1, 2, "urls", "ann/alpha", 0)])
+    assert_same_rows(published, [(1, 2, "urls", "ann/alpha", 0)] * 2)
+    offsets = spark.read.json(f"{tmp_path}/topic").select("partition_id", "record_offset")
+    assert_same_rows(offsets, [(1, 2), (1, 4)])
 
 
 def test_query(spark, odd_dir, tmp_path, capsys):

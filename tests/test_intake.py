@@ -93,6 +93,20 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     assert_same_rows(read_numbered_lines(session, str(tmp_path), "file_id"), expected)
 
 
+def test_lists_count_whatever_their_names_but_a_writers_bookkeeping_does_not(spark, tmp_path):
+    lists = [".c.csv", "_a [1]%.csv", "_d/e.csv", "b.csv"]
+    clutter = ["_SUCCESS", ".gone.csv.crc", "_temporary/0/part-0", "_staging-1/part-0"]
+    write_tree(tmp_path, {name: f"url\r\n{name}\r" for name in lists + clutter})
+
+    def scanned(path):
+        lines = manifests.read_manifest_lines(spark, str(path))
+        return manifests.url_manifest_scan(lines).select("manifest_id", "line_no", "repository_url")
+
+    assert_same_rows(scanned(tmp_path), [(at, 2, name) for at, name in enumerate(lists, 1)])
+    assert_same_rows(scanned(tmp_path / ".c.csv"), [(1, 2, ".c.csv")])
+    assert_same_rows(scanned(tmp_path / "_d"), [(1, 2, "_d/e.csv")])
+
+
 def test_a_keys_draw_depends_only_on_the_key_and_the_seed(spark):
     repos = spark.range(20_000).select(F.col("id").cast("string").alias("repo_key"))
 
@@ -160,7 +174,9 @@ def test_what_is_sent_to_kafka_decodes_to_the_same_url(spark):
     assert [tuple(header) for header in sent.first().headers] == [
         ("manifest_id", b"7"),
         ("line_no", b"2"),
+        ("batch_no", b"0"),
     ]
+    assert sent.first().key == "\u00e9"
     records = topic.from_kafka(delivered)
     assert records.dtypes == frame(spark, [], schemas.TOPIC_RECORDS).dtypes
     assert topic.decode_records(records).first()[:3] == (3, 9, "a/\u00e9")

@@ -28,10 +28,10 @@ from tests.support import (
 
 URLS = [*(f"{HOST}/{key}" for key in METRICS), "https://git.example.com/bob/alpha/", None, "//"]
 FINDINGS = [
-    ("fetch_failed", 4, "empty", None, None),
-    ("bad_import", 5, "reloader", "r.py", 2),
-    ("bad_url", 7, None, None, None),
-    ("bad_url", 8, None, None, None),
+    ("fetch_failed", 4, "empty", None, None, None, None),
+    ("bad_import", 5, "reloader", "r.py", 2, None, None),
+    ("bad_url", 7, None, None, None, None, None),
+    ("bad_url", 8, None, None, None, None, None),
 ]
 
 
@@ -56,7 +56,7 @@ def test_report_writes_json_lines_and_diagnostics(spark, tables, tmp_path):
 
     assert_same_rows(output.results.read(), repositories.records())
     assert {tuple(json.loads(line)) for line in written_lines(tmp_path)} == {RECORD_FIELDS}
-    assert_same_rows(spark.read.parquet(output.diagnostics.path).drop("batch"), FINDINGS)
+    assert_same_rows(output.findings(), FINDINGS)
 
 
 def test_a_run_with_trailing_commas_keeps_the_earlier_lines(spark, tables, tmp_path):
@@ -135,4 +135,4 @@ def test_a_stopped_resume_neither_loses_nor_repeats(spark, tables, tmp_path, mon
 
     output = ReportOutput(spark, str(tmp_path))
     assert_same_rows(output.results.read(), repositories.records())
-    assert_same_rows(spark.read.parquet(output.diagnostics.path).drop("batch"), FINDINGS)
+    assert_same_rows(output.findings(), FINDINGS)

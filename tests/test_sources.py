@@ -1,7 +1,10 @@
 """Cloning real local Git repositories, and scanning real folders."""
 
 import os
+import shutil
+import subprocess
 import time
+import tracemalloc
 
 import pytest
 
@@ -9,7 +12,7 @@ from codecensus import schemas
 from codecensus.plans.report import run_checkout_report
 from codecensus.scaling import expansion
 from codecensus.sources.checkouts import source_tree_scan
-from codecensus.sources.git import FetchOptions, repo_fetch
+from codecensus.sources.git import FetchOptions, fetch_one, repo_fetch
 from codecensus.sources.git_client import FetchError, shallow_clone
 from codecensus.storage import scratch
 from tests import repositories
@@ -104,13 +107,78 @@ def test_a_hanging_clone_is_stopped_and_the_others_finish(spark, tmp_path):
     os.mkfifo(tmp_path / "hung/.git/packed-refs")
 
     started = time.monotonic()
-    fetched = fetch(spark, tmp_path, urls, timeout_seconds=3)
+    fetched = fetch(spark, tmp_path, urls, stall_seconds=3, attempts=1)
 
     assert time.monotonic() - started < 60
     assert_same_rows(fetched, [("good", "a.py", "x", None), ("hung", None, None, "timeout")])
     assert os.listdir(tmp_path / "work") == []
 
 
+@pytest.fixture
+def fetch_through(tmp_path, monkeypatch):
+    """Fetch two files through a git, made up for the test, that runs a script for one command."""
+    url = commit_tree(write_tree(tmp_path / "remote", {"a.py": "x", "b.py": "y"}))
+
+    def fetch_with(command, script):
+        wrapper = f'case "$*" in *" {command} "*) {script};; esac\nexec {shutil.which("git")} "$@"'
+        (write_tree(tmp_path / "bin", {"git": f"#!/bin/sh\n{wrapper}\n"}) / "git").chmod(0o755)
+        monkeypatch.setenv("PATH", str(tmp_path / "bin"), os.pathsep)
+        options = FetchOptions(protocols=("file",), stall_seconds=1.5, attempts=2)
+        return [row[1:] for row in fetch_one(options, str(tmp_path / "work"), "r", url)]
+
+    return fetch_with
+
+
+@pytest.mark.parametrize(
+    "script",
+    [
+        "for step in 1 2 3 4 5 6 7 8; do echo Receiving objects >&2; sleep 0.4; done",
+        '[ -e "$0.tried" ] || { touch "$0.tried"; sleep 60; }',
+        '[ -e "$0.tried" ] || { touch "$0.tried"; echo fatal: early EOF >&2; exit 128; }',
+    ],
+    ids=["slow", "stalled-once", "cut-off-once"],
+)
+def test_a_slow_or_interrupted_clone_still_finishes(fetch_through, script):
+    assert fetch_through("clone", script) == [("a.py", "x", None), ("b.py", "y", None)]
+
+
+@pytest.mark.parametrize(
+    ("second_reply", "error"),
+    [
+        ("echo $blob missing", "unreadable"),
+        ("echo $blob blob 9; echo cut", "unreadable"),
+        ("head -c 1000000 /dev/zero >&2", "unreadable"),
+        ("sleep 60", "timeout"),
+    ],
+    ids=["missing", "short", "noisy", "silent"],
+)
+def test_a_fault_after_the_first_file_gives_only_an_error_row(fetch_through, second_reply, error):
+    script = f"read blob; echo $blob blob 1; echo x; read blob; {second_reply}; exit"
+    assert fetch_through("cat-file", script) == [(None, None, error)]
+
+
+def test_a_tree_of_a_million_paths_is_listed_in_little_memory(tmp_path):
+    remote = write_tree(tmp_path / "remote", {})
+    url = commit_tree(remote)
+
+    def store(text, *command):
+        return subprocess.check_output(["git", *command], cwd=remote, input=text, text=True).strip()
+
+    file = entry = f"100644 blob {store('x', 'hash-object', '-w', '--stdin')}"
+    for _ in range(6):
+        ten_times = "".join(f"{entry}\t{name}\n" for name in range(10))
+        entry = f"040000 tree {store(ten_times, 'mktree')}"
+    tree = store(f"{entry}\tmany\n{file}\tz.py\n", "mktree")
+    git(remote, "update-ref", "refs/heads/master", git(remote, "commit-tree", "-mMany", tree))
+
+    tracemalloc.start()
+    rows = list(fetch_one(FetchOptions(protocols=("file",)), str(tmp_path / "work"), "r", url))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert rows == [("r", "z.py", "x", None)]
+    assert peak < 2 << 20
+
+
 # These attacks are made up for the test.
 @pytest.mark.parametrize(
     "template",

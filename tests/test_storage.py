@@ -1,26 +1,32 @@
 """Atomic folders and tables, and the jobs that keep stored tables current."""
 
 import math
+from collections import Counter, defaultdict
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from codecensus import schemas
 from codecensus.plans.refresh import run_merge_files, run_refresh
 from codecensus.plans.results import ResultsTable, run_merge_results
 from codecensus.queries import reports
+from codecensus.scaling.selection import only_keys
 from codecensus.sources.result_files import parse_result_lines
 from codecensus.sources.tables import table_path
-from codecensus.storage import scratch
+from codecensus.storage import keyed_table, scratch
 from codecensus.storage.filesystem import mounted_path
 from codecensus.storage.folders import BatchFolder
 from codecensus.storage.keyed_table import KeyedTable
-from tests import odd_tables, repositories
+from tests import odd_tables, plain, repositories
 from tests.support import (
     Stopped,
     assert_same_rows,
     frame,
+    read_rows,
     run_sql,
     stop_before_publishing,
     write_parquet,
@@ -36,7 +42,16 @@ RECORD = (
 VALUES = ("a/b", 3, "[os]", 0.5, math.nan, 2.0, 0.1)
 
 # The damaged lines are made up for the test.
-VALID_LINES = [RECORD, RECORD + ",", f" {RECORD} ,", RECORD.replace("{", '{"more":{"a":[1]},')]
+VALID_LINES = [
+    RECORD,
+    RECORD + ",",
+    f" {RECORD} ,",
+    RECORD.replace("libraries", "\\u006cibraries").replace("a/b", "a\\/b"),
+    *(
+        RECORD.replace("{", f'{{"more":{more},')
+        for more in ('{"a":[1],"a":2}', '1,"more":"\\"\\\\"', "[" * 2000 + "]" * 2000, "9" * 2000)
+    ),
+]
 INVALID_LINES = [
     "",
     ",",
@@ -66,6 +81,11 @@ INVALID_LINES = [
     RECORD.replace('"a/b"', "7"),
     RECORD.replace("a/b", "a\tb"),
     RECORD.replace("libraries", "Libraries"),
+    RECORD.replace(":3", ":3.0"),
+    RECORD.replace(":3", ":3e0"),
+    RECORD.replace("{", '{"more":[1,],'),
+    RECORD.replace("{", '{"more":"\\x",'),
+    RECORD[:20] + '\\"' * 200_000,
 ]
 
 
@@ -99,6 +119,50 @@ def test_the_latest_upsert_wins_before_and_after_compaction(spark, tmp_path):
     assert_same_rows(table.read(), expected.items())
 
 
+def numbered_pairs(spark, count):
+    return spark.range(count).select(F.sha2(F.hex("id"), 512), "id").toDF("key", "value")
+
+
+def scanned_rows(rows):
+    """How many rows the Parquet scans of a finished query have decoded."""
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "Scan" in leaf.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_hundreds_of_keys_read_only_their_part_of_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 1 << 20)
+    monkeypatch.setattr(keyed_table, "ROW_GROUP_BYTES", 1 << 10)
+    monkeypatch.setattr(keyed_table, "KEY_FILTER_BYTES", 1 << 10)
+    KeyedTable(spark, str(tmp_path), PAIRS, ["key"]).upsert(numbered_pairs(spark, 300_000))
+    # Adaptive execution would hide the scans inside its stages.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    table = KeyedTable(session, str(tmp_path), PAIRS, ["key"])
+
+    def look_up(count):
+        found = table.read(only_keys(numbered_pairs(session, count).select("key")))
+        assert sorted(row.value for row in found.collect()) == list(range(count))
+        return found
+
+    assert len(look_up(3).inputFiles()) <= 3 < len(table.read().inputFiles()) / 10
+    assert 600 <= scanned_rows(look_up(600)) < 300_000 / 4
+
+
+def test_merging_small_upserts_leaves_a_large_batch_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=2)
+    table.create(numbered_pairs(spark, 5000))
+    created = set(table.read().inputFiles())
+    for value in range(3):
+        changed = numbered_pairs(spark, 3 - value).withColumn("value", F.lit(-value).cast("long"))
+        table.upsert(changed)
+
+    files = set(table.read().inputFiles())
+    assert created < files
+    assert len({Path(file).parent for file in files}) == 2
+    assert sorted(row.value for row in table.read().collect()) == [-2, -1, 0, *range(3, 5000)]
+
+
 def test_a_stopped_upsert_leaves_the_old_table_and_can_be_repeated(spark, tmp_path, monkeypatch):
     old, new = repositories.records("old")[:2], repositories.records("new")[1:3]
     table = ResultsTable(spark, str(tmp_path / "table"))
@@ -138,6 +202,12 @@ def test_only_one_strict_and_complete_json_object_is_a_record(spark):
     assert_same_rows(parsed.drop("instance_id", "line_no"), expected)
 
 
+def test_a_record_may_have_any_size(spark):
+    line = RECORD.replace("[os]", "x" * 21_000_000)
+    parsed = parse_result_lines(frame(spark, [(1, 1, line)], schemas.RESULT_LINES))
+    assert_same_rows(parsed.select("is_valid", F.length("libraries")), [(True, 21_000_000)])
+
+
 def test_workers_files_are_merged_and_their_bad_lines_kept(spark, tmp_path):
     no_url = RECORD.replace("a/b", "/")
     files = {
@@ -160,6 +230,15 @@ def test_a_temporary_folder_lies_in_the_shared_one_and_is_removed(spark):
     assert not Path(mounted_path(folder)).exists()
 
 
+def test_scratch_tables_go_when_discarded_or_at_the_end(spark):
+    with scratch.scratch_tables(spark, "test") as store:
+        first, second = store(spark.range(1)), store(spark.range(2))
+        store.discard(first, spark.range(3))
+        assert len(list(Path(mounted_path(store.folder)).iterdir())) == 1
+        assert second.count() == 2
+    assert not Path(mounted_path(store.folder)).exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -173,3 +252,28 @@ def test_only_mounted_locations_have_a_plain_path():
     assert mounted_path("file:/mnt/work") == mounted_path("/mnt/work") == "/mnt/work"
     with pytest.raises(ValueError, match="not on a mounted"):
         mounted_path("hdfs://nn/work")
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
+def test_the_history_equals_a_replay_of_each_day(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    files = defaultdict(dict)
+    for key, path, content in read_rows(data_dir, "source_files"):
+        files[key][path] = content
+
+    def code(key):
+        per_file = plain.repo_code([(path, path, text) for path, text in files[key].items()])
+        return Counter((path, line) for path, lines in per_file.items() for line in lines)
+
+    expected = []
+    changes = sorted(read_rows(data_dir, "file_changes"), key=itemgetter(1, 5, 0))
+    for (key, day), of_day in groupby(changes, lambda change: (change[1], change[5].date())):
+        before = code(key)
+        for _, _, path, is_deleted, content, _ in of_day:
+            files[key][path] = content
+            if is_deleted:
+                del files[key][path]
+        rows = [(key, "README", None), *((key, *file) for file in files[key].items())]
+        ((_, *metrics),), after = plain.repo_metrics(rows), code(key)
+        expected.append((key, day, (after - before).total(), (before - after).total(), *metrics))
+    assert_same_rows(reports.repo_history(spark, data_dir), expected)

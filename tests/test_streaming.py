@@ -78,7 +78,7 @@ def test_the_stream_report_equals_the_batch_report(spark, odd_dir, feed):
 
     output = ReportOutput(spark, path)
     assert_same_rows(output.results.read(), run_sql(reports.REPO_REPORT_SQL, odd_dir)[1])
-    findings = spark.read.parquet(output.diagnostics.path).drop("batch")
+    findings = output.findings().drop("fetch_error", "origin")
     assert_same_rows(findings, run_sql(reports.REPO_DIAGNOSTICS_SQL, odd_dir)[1])
 
 
@@ -124,8 +124,12 @@ def test_the_consumer_clones_each_new_repository_once(spark, tmp_path, feed):
     expected = [*repositories.records(host.as_uri()), (missing, *EMPTY_RECORD)]
     assert_same_rows(output.results.read(), expected)
     assert_same_rows(
-        spark.read.parquet(output.diagnostics.path).select("reason", "repo_key"),
-        [("fetch_failed", "late"), ("bad_import", "reloader"), ("bad_url", None)],
+        output.findings().select("reason", "repo_key", "fetch_error"),
+        [
+            ("fetch_failed", "late", "unreachable"),
+            ("bad_import", "reloader", None),
+            ("bad_url", None, None),
+        ],
     )
     assert list((tmp_path / "work").iterdir()) == []
 
@@ -157,7 +161,8 @@ def test_each_repository_counts_once_for_its_packages(spark, odd_dir, feed):
 def test_files_may_land_in_any_order_and_twice(spark, odd_dir, feed):
     files = odd_tables.SOURCE_FILES
     batches = [files[1::2], files[::2] + files[:6]]
-    output = feed(file_metrics.start_file_metrics, schemas.SOURCE_FILES, batches)
+    stops = ["totals", "seen"]
+    output = feed(file_metrics.start_file_metrics, schemas.SOURCE_FILES, batches, stops=stops)
 
     expected = run_sql(metrics.REPO_METRICS_SQL, odd_dir)[1]
     assert_same_rows(file_metrics.read_file_metrics(spark, output), expected)
