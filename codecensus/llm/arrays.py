@@ -1,5 +1,6 @@
 """NumPy and Arrow helpers for work inside a task, on slices of bounded size."""
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -13,6 +14,29 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 10_000
 
+# For passes that make several times as much as they read. A batch then is a single large slice.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+LARGE_SLICE_BYTES = 6 << 20
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A worker is reused, and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def group_function(compute: Callable[..., pa.Table], *arguments: object) -> Callable:
+    """``compute(*arguments, group)`` in the form that ``applyInArrow`` takes."""
+
+    def over_group(group: pa.Table) -> pa.Table:
+        result = compute(*arguments, group)
+        if group.nbytes > SLICE_BYTES:
+            release_memory()
+        return result
+
+    return over_group
+
 
 def bounded_slices(sizes: np.ndarray, max_size: int, max_items: int = 1 << 62) -> Iterator[slice]:
     """Cut items into runs whose sizes add up to at most ``max_size``; a larger item is alone."""
@@ -37,6 +61,7 @@ def text_batches(
     """A task's batches, cut down by the size of their ``text`` column."""
     for batch in batches:
         yield from (batch[part] for part in text_slices(batch["text"], max_bytes, max_rows))
+    release_memory()
 
 
 def text_function(
@@ -46,7 +71,9 @@ def text_function(
 
     def over_slices(texts: pa.Array) -> pa.Array:
         parts = text_slices(texts, max_rows=max_rows)
-        return pa.concat_arrays([compute(texts[part]) for part in parts])
+        results = pa.concat_arrays([compute(texts[part]) for part in parts])
+        release_memory()
+        return results
 
     return F.arrow_udf(over_slices, result_type)
 

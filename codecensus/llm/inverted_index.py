@@ -7,7 +7,7 @@ frequent term has no long list, and every phrase can be matched inside one segme
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -23,9 +23,10 @@ from codecensus.llm.postings import Postings, merged_spans
 from codecensus.llm.rows import IDENTITY, ascii_lower, identity
 from codecensus.llm.words import NOT_ALPHANUMERIC, split_words
 from codecensus.scaling.joins import MAX_BROADCAST_BYTES, hashed_bytes
+from codecensus.session import default_settings
 from codecensus.storage.scratch import checkpointed
 
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = arrays.LARGE_SLICE_BYTES
 
 # A row has either a term and its positions, or a document and the positions that it spans.
 INDEX = (
@@ -57,7 +58,8 @@ def write_index(docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES)
     """Index every word of every ``text`` in a new folder, without a shuffle, and open it."""
     segments = partial(_segments, arrays.arrow_schema(INDEX), segment_bytes)
     rows = docs.select(identity().alias("identity"), "text").mapInArrow(segments, INDEX)
-    rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+    with default_settings(docs.sparkSession, arrays.SMALL_BATCHES):
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return read_index(docs.sparkSession, path)
 
 
@@ -88,11 +90,13 @@ def phrase_matches(
     for block in _phrase_blocks(phrases, block_bytes):
         numbered = pa.table({"term": block.terms, "number": np.arange(len(block.terms))})
         postings = index.join(F.broadcast(spark.createDataFrame(numbered)), "term")
+        shared = spark.sparkContext.broadcast(block)
+        search = arrays.group_function(_search, arrays.arrow_schema(MATCHES), shared, slop)
         found.append(
             postings.select("segment", "number", "positions")
             .unionByName(documents, allowMissingColumns=True)
             .groupBy("segment")
-            .applyInArrow(_searcher(spark.sparkContext.broadcast(block), slop), MATCHES)
+            .applyInArrow(search, MATCHES)
         )
     return reduce(DataFrame.union, found)
 
@@ -137,35 +141,30 @@ def _phrase_blocks(phrases: DataFrame, block_bytes: int) -> Iterator[_PhraseBloc
             yield _PhraseBlock(terms.dictionary, padded, items.dictionary, items.indices.to_numpy())
 
 
-def _searcher(shared: Broadcast, slop: int) -> Callable[[pa.Table], pa.Table]:
-    schema = arrays.arrow_schema(MATCHES)
-
-    def search(segment: pa.Table) -> pa.Table:
-        block = shared.value
-        lists = segment.filter(pc.is_valid(segment["number"])).sort_by("number")
-        docs = segment.filter(pc.is_null(segment["number"])).sort_by(
-            [("first_position", "ascending"), ("n_words", "ascending")]
-        )
-        doc_starts = docs["first_position"].to_numpy()
-        positions, lengths = arrays.flattened(lists["positions"])
-        postings = Postings(len(block.terms), lists["number"].to_numpy(), positions, lengths)
-
-        batches = []
-        for phrase, first, end, is_exact in postings.occurrences(block.phrases, slop):
-            doc = np.searchsorted(doc_starts, first, "right") - 1
-            inside = doc == np.searchsorted(doc_starts, end - 1, "right") - 1
-            groups = np.stack([doc, block.item_of[phrase], is_exact])[:, inside]
-            (doc, item, is_exact), first, end = merged_spans(groups, first[inside], end[inside])
-            batches.append(
-                arrays.record_batch(
-                    schema,
-                    identity=docs["identity"].combine_chunks().take(doc),
-                    item_id=block.item_ids.take(item),
-                    first_word=first - doc_starts[doc],
-                    end_word=end - doc_starts[doc],
-                    is_exact=is_exact.astype(bool),
-                )
+def _search(schema: pa.Schema, shared: Broadcast, slop: int, segment: pa.Table) -> pa.Table:
+    block = shared.value
+    lists = segment.filter(pc.is_valid(segment["number"])).sort_by("number")
+    docs = segment.filter(pc.is_null(segment["number"])).sort_by(
+        [("first_position", "ascending"), ("n_words", "ascending")]
+    )
+    doc_starts = docs["first_position"].to_numpy()
+    positions, lengths = arrays.flattened(lists["positions"])
+    postings = Postings(len(block.terms), lists["number"].to_numpy(), positions, lengths)
+
+    batches = []
+    for phrase, first, end, is_exact in postings.occurrences(block.phrases, slop):
+        doc = np.searchsorted(doc_starts, first, "right") - 1
+        inside = doc == np.searchsorted(doc_starts, end - 1, "right") - 1
+        groups = np.stack([doc, block.item_of[phrase], is_exact])[:, inside]
+        (doc, item, is_exact), first, end = merged_spans(groups, first[inside], end[inside])
+        batches.append(
+            arrays.record_batch(
+                schema,
+                identity=docs["identity"].combine_chunks().take(doc),
+                item_id=block.item_ids.take(item),
+                first_word=first - doc_starts[doc],
+                end_word=end - doc_starts[doc],
+                is_exact=is_exact.astype(bool),
             )
-        return pa.Table.from_batches(batches, schema)
-
-    return search
+        )
+    return pa.Table.from_batches(batches, schema)

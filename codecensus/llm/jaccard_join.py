@@ -11,7 +11,7 @@ than a shingle is one shingle. A null or blank text has the empty set and is sim
 Shingles and whole sets are compared by 64-bit hashes.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,12 +21,13 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from codecensus.graphs.components import connected_components
-from codecensus.llm.arrays import bounds_of, flattened
+from codecensus.llm.arrays import SMALL_BATCHES, bounds_of, flattened, group_function
 from codecensus.llm.prefix_tree import PrefixTree, TokenSets
 from codecensus.llm.rows import among, identity, packed, unpacked, without
 from codecensus.llm.shingles import HOT_SHINGLE_SETS, ordered_sets
 from codecensus.scaling.joins import pinned, salted_join
 from codecensus.scaling.ranks import top_per_group
+from codecensus.session import default_settings
 from codecensus.storage.scratch import ScratchTables, checkpointed, scratch_tables
 
 _EDGES = "src BIGINT, dst BIGINT"
@@ -60,7 +61,7 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> S
     with scratch_tables(docs.sparkSession, "jaccard") as store:
         members, sets, prefixes = _candidates(docs, settings, store)
         tiles = _tiles(sets, store(_visits(sets, prefixes, F.lit(False))), settings)
-        links = tiles.applyInArrow(_link_lister(settings.min_percent), _LINKS)
+        links = tiles.applyInArrow(group_function(_all_links, settings.min_percent), _LINKS)
         names = store(members.groupBy("node").agg(F.min("identity.doc_id").alias("name")))
         for end, other in (("src", "dst"), ("dst", "src")):
             links = salted_join(store(links), names.toDF(end, f"{end}_id"), [end], [other])
@@ -90,8 +91,8 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
         members, sets, prefixes = _candidates(docs, settings, store)
         sets, known_edges = _with_crowds_connected(sets, settings, store)
         tiles = _tiles(sets, store(_visits(sets, prefixes, F.col("is_connected"))), settings)
-        edges = tiles.applyInArrow(_link_spanner(settings.min_percent), _EDGES).union(known_edges)
-        components = connected_components(store(edges))
+        edges = tiles.applyInArrow(group_function(_spanning_edges, settings.min_percent), _EDGES)
+        components = connected_components(store(edges.union(known_edges)))
 
         classed = store(
             salted_join(members.where("size > 0"), components, ["node"], ["identity"], "left")
@@ -132,12 +133,13 @@ def _candidates(docs: DataFrame, settings: JoinSettings, store: ScratchTables) -
     percent = settings.min_percent
     if not 0 < percent <= 100 or settings.shingle_words < 1:
         raise ValueError("A similarity from 1 to 100 percent and a word per shingle are needed")
-    members, sets = ordered_sets(docs, settings.shingle_words, store, settings.hot_shingle_sets)
 
     def in_prefix(token: Column) -> Column:
         return 100 * token["remaining"] >= percent * F.col("size")
 
-    sets = store(sets.where(in_prefix(F.col("tokens")[0])))
+    with default_settings(docs.sparkSession, SMALL_BATCHES):
+        members, sets = ordered_sets(docs, settings.shingle_words, store, settings.hot_shingle_sets)
+        sets = store(sets.where(in_prefix(F.col("tokens")[0])))
     # The largest set that this one can be similar to if their first common token is this one.
     max_partner = F.expr(f"{100 + percent} * remaining DIV {percent} - size").alias("max_partner")
     prefixes = sets.select("node", "size", F.inline(F.filter("tokens", in_prefix))).select(
@@ -184,7 +186,7 @@ def _with_crowds_connected(
     crowds = store(salted_join(sets, crowded, ["family"], ["node"]))
     cores = crowds.where(F.pmod(F.xxhash64("family", "node"), F.col("n_slices")) == 0)
     tiles = _tiles(cores, crowds.withColumn("visited", F.col("family")), settings)
-    edges = store(tiles.applyInArrow(_link_spanner(settings.min_percent), _EDGES))
+    edges = store(tiles.applyInArrow(group_function(_spanning_edges, settings.min_percent), _EDGES))
 
     parts = store(connected_components(edges).join(crowds.select("node", "load"), "node"))
     large = _larger_than_a_slice(parts, "component", settings)
@@ -268,24 +270,18 @@ def _links(tile: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, ...]]:
         yield visitors[found], np.full(len(found), nodes[member]), overlaps, unions
 
 
-def _link_lister(percent: int) -> Callable[[pa.Table], pa.Table]:
-    def all_links(tile: pa.Table) -> pa.Table:
-        columns = np.hstack([np.empty((4, 0), np.int64), *_links(tile, percent)])
-        return pa.table(list(columns), names=["src", "dst", "intersection", "union"])
+def _all_links(percent: int, tile: pa.Table) -> pa.Table:
+    columns = np.hstack([np.empty((4, 0), np.int64), *_links(tile, percent)])
+    return pa.table(list(columns), names=["src", "dst", "intersection", "union"])
 
-    return all_links
 
-
-def _link_spanner(percent: int) -> Callable[[pa.Table], pa.Table]:
-    def spanning_edges(tile: pa.Table) -> pa.Table:
-        """An edge from each set to the smallest that the tile's links connect it with."""
-        nodes = np.unique(tile["node"].to_numpy())
-        roots = np.arange(len(nodes))
-        for visitors, members, _, _ in _links(tile, percent):
-            linked = roots[np.searchsorted(nodes, np.append(visitors, members[:1]))]
-            if len(linked) and linked.min() < linked.max():
-                roots[np.isin(roots, linked)] = linked.min()
-        has_moved = nodes != nodes[roots]
-        return pa.table({"src": nodes[has_moved], "dst": nodes[roots[has_moved]]})
-
-    return spanning_edges
+def _spanning_edges(percent: int, tile: pa.Table) -> pa.Table:
+    """An edge from each set to the smallest that the tile's links connect it with."""
+    nodes = np.unique(tile["node"].to_numpy())
+    roots = np.arange(len(nodes))
+    for visitors, members, _, _ in _links(tile, percent):
+        linked = roots[np.searchsorted(nodes, np.append(visitors, members[:1]))]
+        if len(linked) and linked.min() < linked.max():
+            roots[np.isin(roots, linked)] = linked.min()
+    has_moved = nodes != nodes[roots]
+    return pa.table({"src": nodes[has_moved], "dst": nodes[roots[has_moved]]})

@@ -6,7 +6,7 @@ pair of near copies thus shrinks to about one token, with every overlap unchange
 64-bit integer whose top bits grow with its frequency, so ascending order puts the rare ones first.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -23,7 +23,6 @@ from codecensus.llm.words import WHITE_SPACE, split_words, window_hashes
 from codecensus.scaling.joins import shuffle_partitions
 from codecensus.storage.scratch import ScratchTables
 
-SLICE_BYTES = 8 << 20
 POSTINGS_PER_BUCKET = 2_000_000
 
 # A shingle that more sets hold is spread over all buckets. The second limit bounds a broadcast;
@@ -73,7 +72,7 @@ def ordered_sets(
         texts.select("text")
         .mapInArrow(partial(_postings, width, buckets, hot), _POSTINGS)
         .groupBy("bucket")
-        .applyInArrow(_token_maker(hot), _TOKENS)
+        .applyInArrow(arrays.group_function(_tokens, hot), _TOKENS)
         .groupBy("node", "token")
         .agg(F.sum("weight").alias("weight"))
         .withColumn("remaining", F.sum("weight").over(from_here_on))
@@ -122,7 +121,7 @@ def _shingled(texts: pa.Array, width: int) -> _Shingled:
 def _census(
     schema: pa.Schema, width: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.text_batches(batches, SLICE_BYTES):
+    for batch in arrays.text_batches(batches, arrays.LARGE_SLICE_BYTES):
         nodes, sizes, _, shingles = _shingled(batch["text"], width)
         yield arrays.record_batch(schema, identity=batch["identity"], node=nodes, size=sizes)
         shingles.sort()
@@ -134,7 +133,7 @@ def _postings(
     width: int, buckets: int, hot: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A slice's ``(node, shingle)`` pairs, in one row for each bucket."""
-    for batch in arrays.text_batches(batches, SLICE_BYTES):
+    for batch in arrays.text_batches(batches, arrays.LARGE_SLICE_BYTES):
         _, _, holders, shingles = _shingled(batch["text"], width)
         salt = np.where(_is_among(shingles, hot.value), holders, 0)
         bucket_of = ((shingles ^ salt) % buckets).astype(np.min_scalar_type(buckets))
@@ -149,27 +148,24 @@ def _postings(
         )
 
 
-def _token_maker(hot: Broadcast) -> Callable[[pa.Table], pa.Table]:
-    def tokens_of_bucket(bucket: pa.Table) -> pa.Table:
-        nodes, shingles = (arrays.flattened(bucket[name])[0] for name in ("nodes", "shingles"))
-        order = np.argsort(shingles)
-        nodes, shingles = nodes[order], shingles[order]
-        postings = np.diff(arrays.run_bounds(shingles))
-        may_be_shared = np.repeat(postings > 1, postings) | _is_among(shingles, hot.value)
-        shingles, nodes, _ = _distinct_pairs(shingles[may_be_shared], nodes[may_be_shared])
-
-        # Only some holders of a hot shingle are here, so it stays a token of its own.
-        bounds = arrays.run_bounds(shingles)
-        holders, distinct = np.diff(bounds), shingles[bounds[:-1]]
-        is_hot = _is_among(distinct, hot.value)
-        signature = np.where(is_hot, distinct, arrays.run_sums(arrays.mixed(nodes), bounds))
-        frequency = np.where(is_hot, _HOT_FREQUENCY_CLASS, 3 * np.log2(holders)).astype(np.int64)
-        tokens = frequency << _SIGNATURE_BITS | signature & (1 << _SIGNATURE_BITS) - 1
-        is_shared = np.repeat(is_hot | (holders > 1), holders)
-        found = _distinct_pairs(nodes[is_shared], np.repeat(tokens, holders)[is_shared])
-        return pa.table(list(found), names=["node", "token", "weight"])
-
-    return tokens_of_bucket
+def _tokens(hot: Broadcast, bucket: pa.Table) -> pa.Table:
+    nodes, shingles = (arrays.flattened(bucket[name])[0] for name in ("nodes", "shingles"))
+    order = np.argsort(shingles)
+    nodes, shingles = nodes[order], shingles[order]
+    postings = np.diff(arrays.run_bounds(shingles))
+    may_be_shared = np.repeat(postings > 1, postings) | _is_among(shingles, hot.value)
+    shingles, nodes, _ = _distinct_pairs(shingles[may_be_shared], nodes[may_be_shared])
+
+    # Only some holders of a hot shingle are here, so it stays a token of its own.
+    bounds = arrays.run_bounds(shingles)
+    holders, distinct = np.diff(bounds), shingles[bounds[:-1]]
+    is_hot = _is_among(distinct, hot.value)
+    signature = np.where(is_hot, distinct, arrays.run_sums(arrays.mixed(nodes), bounds))
+    frequency = np.where(is_hot, _HOT_FREQUENCY_CLASS, 3 * np.log2(holders)).astype(np.int64)
+    tokens = frequency << _SIGNATURE_BITS | signature & (1 << _SIGNATURE_BITS) - 1
+    is_shared = np.repeat(is_hot | (holders > 1), holders)
+    found = _distinct_pairs(nodes[is_shared], np.repeat(tokens, holders)[is_shared])
+    return pa.table(list(found), names=["node", "token", "weight"])
 
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...]:
