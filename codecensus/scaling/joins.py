@@ -84,8 +84,11 @@ class HotKeys:
             counted = side.join(F.broadcast(self._slices), self._keys, "left")
             return counted.select(*side.columns, salt.alias("salt"))
 
+        # A row with a null key matches nothing, so it may go to any task.
+        has_null = F.array_max(F.array(*map(F.isnull, self._keys)))
+        spread = F.xxhash64(*spread_by)
         return (
-            with_salt(rows, F.pmod(F.xxhash64(*spread_by), slices)),
+            with_salt(rows, F.when(has_null, spread).otherwise(F.pmod(spread, slices))),
             with_salt(lookup, F.explode(F.sequence(F.lit(0), slices - 1))),
         )
 
