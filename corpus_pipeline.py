@@ -61,11 +61,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to the folder's documents.
 
     What a stage keeps is written as Parquet to the shared folder and read again by the next.
-    Those tables are removed once the result is checkpointed.
+    Each of those tables is removed as soon as the next one, or the result, is stored.
     """
     docs = read_table(spark, sf_dir, "documents")
     *preparing, (_, last_stage) = STAGES
     with scratch_tables(spark, "pipeline") as store:
         for _, stage in preparing:
-            docs = store(stage(spark, docs, sf_dir))
+            docs, before = store(stage(spark, docs, sf_dir)), docs
+            store.discard(before)
         return checkpointed(last_stage(spark, docs, sf_dir))
