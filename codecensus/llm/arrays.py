@@ -6,18 +6,29 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+SLICE_BYTES = 512 << 10
 SLICE_ROWS = 10_000
-
-# For passes that make several times as much as they read. A batch then is a single large slice.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+# For work that gains from large slices. A batch that ends a little over its limit stays whole.
 LARGE_SLICE_BYTES = 6 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(docs: DataFrame) -> None:
+    """Limit the batches that are sent to Python, unless the session has a limit of its own.
+
+    Spark holds several copies of each outside its heap. The setting stays, because it is read
+    only when a plan runs.
+    """
+    if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
 
 def release_memory() -> None:
     """Return freed memory to the system. A worker is reused, and would otherwise keep its peak."""

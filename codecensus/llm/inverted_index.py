@@ -23,7 +23,6 @@ from codecensus.llm.postings import Postings, merged_spans
 from codecensus.llm.rows import IDENTITY, ascii_lower, identity
 from codecensus.llm.words import NOT_ALPHANUMERIC, split_words
 from codecensus.scaling.joins import MAX_BROADCAST_BYTES, hashed_bytes
-from codecensus.session import default_settings
 from codecensus.storage.scratch import checkpointed
 
 SEGMENT_BYTES = arrays.LARGE_SLICE_BYTES
@@ -56,10 +55,10 @@ def terms_of(text: Column) -> Column:
 
 def write_index(docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """Index every word of every ``text`` in a new folder, without a shuffle, and open it."""
+    arrays.use_small_batches(docs)
     segments = partial(_segments, arrays.arrow_schema(INDEX), segment_bytes)
     rows = docs.select(identity().alias("identity"), "text").mapInArrow(segments, INDEX)
-    with default_settings(docs.sparkSession, arrays.SMALL_BATCHES):
-        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+    rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return read_index(docs.sparkSession, path)
 
 

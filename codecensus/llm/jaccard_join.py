@@ -21,13 +21,12 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from codecensus.graphs.components import connected_components
-from codecensus.llm.arrays import SMALL_BATCHES, bounds_of, flattened, group_function
+from codecensus.llm.arrays import bounds_of, flattened, group_function
 from codecensus.llm.prefix_tree import PrefixTree, TokenSets
 from codecensus.llm.rows import among, identity, packed, unpacked, without
 from codecensus.llm.shingles import HOT_SHINGLE_SETS, ordered_sets
 from codecensus.scaling.joins import pinned, salted_join
 from codecensus.scaling.ranks import top_per_group
-from codecensus.session import default_settings
 from codecensus.storage.scratch import ScratchTables, checkpointed, scratch_tables
 
 _EDGES = "src BIGINT, dst BIGINT"
@@ -137,9 +136,8 @@ def _candidates(docs: DataFrame, settings: JoinSettings, store: ScratchTables) -
     def in_prefix(token: Column) -> Column:
         return 100 * token["remaining"] >= percent * F.col("size")
 
-    with default_settings(docs.sparkSession, SMALL_BATCHES):
-        members, sets = ordered_sets(docs, settings.shingle_words, store, settings.hot_shingle_sets)
-        sets = store(sets.where(in_prefix(F.col("tokens")[0])))
+    members, sets = ordered_sets(docs, settings.shingle_words, store, settings.hot_shingle_sets)
+    sets = store(sets.where(in_prefix(F.col("tokens")[0])))
     # The largest set that this one can be similar to if their first common token is this one.
     max_partner = F.expr(f"{100 + percent} * remaining DIV {percent} - size").alias("max_partner")
     prefixes = sets.select("node", "size", F.inline(F.filter("tokens", in_prefix))).select(

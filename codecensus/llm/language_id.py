@@ -16,7 +16,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codecensus.llm.arrays import owners_of, run_bounds, struct_array, text_batches, text_function
+from codecensus.llm.arrays import (
+    owners_of,
+    run_bounds,
+    struct_array,
+    text_batches,
+    text_function,
+    use_small_batches,
+)
 from codecensus.llm.words import joined_bytes
 from codecensus.scaling.ranks import top_per_group
 from codecensus.storage.scratch import checkpointed
@@ -49,6 +56,7 @@ class _Block(NamedTuple):
 
 def fit_profiles(docs: DataFrame, size: int = LANGUAGE_GRAMS) -> LanguageProfiles:
     """The profile of each ``lang``, counted over every whole ``text`` that has one."""
+    use_small_batches(docs)
     labelled = docs.where(F.col("lang").isNotNull())
     counts = (
         labelled.select("lang", F.make_valid_utf8("text").alias("text"))
@@ -74,6 +82,7 @@ def with_language(
     Ties go to the first language by name. A text that is null or has no letter is ``und`` with
     score 0, as is every text when there are no profiles. Nothing is shuffled.
     """
+    use_small_batches(docs)
     document_grams = min(document_grams, profiles.size)
     nearest = F.struct(F.lit(np.inf).alias("distance"), F.lit(None).cast("string").alias("lang"))
     for block in _blocks(profiles.table, languages_per_block):

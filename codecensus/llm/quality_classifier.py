@@ -12,7 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codecensus.llm.arrays import bounds_of, flattened, list_array, struct_array, text_function
+from codecensus.llm.arrays import (
+    bounds_of,
+    flattened,
+    list_array,
+    struct_array,
+    text_function,
+    use_small_batches,
+)
 from codecensus.llm.attention import Bags, Weights, forward, initial_weights, train
 from codecensus.llm.passages import FEATURES, passage_features
 from codecensus.scaling.ranks import top_per_group
@@ -36,6 +43,7 @@ def fit_quality_model(
     and labels are ignored. An id counts once, with the mean of its labels and the first of its
     texts. Without any labelled document the model scores everything 0.5.
     """
+    use_small_batches(docs)
     sample = _training_sample(docs, labels, max_documents, seed)
     fitting, room = [], max_passages
     for draw, values in sorted(sample.select("draw", F.size("features")).collect()):
@@ -58,6 +66,7 @@ def with_quality_scores(docs: DataFrame, model: Weights) -> DataFrame:
     The score depends on the whole ``text`` and on nothing else, so equal texts tie. A null or
     empty text is scored as one empty passage. Nothing is shuffled.
     """
+    use_small_batches(docs)
     judged = text_function(partial(_judge, model), "score DOUBLE, attention ARRAY<FLOAT>")("text")
     return docs.withColumns({"score": judged["score"], "attention": judged["attention"]})
 

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codecensus.llm.arrays import run_sums, struct_array, text_function
+from codecensus.llm.arrays import run_sums, struct_array, text_function, use_small_batches
 from codecensus.llm.words import WHITE_SPACE, WORD_PATTERN, split_words
 from codecensus.scaling.joins import lookup_join
 from codecensus.storage.scratch import checkpointed
@@ -88,6 +88,7 @@ def fit_prior(hosts: DataFrame) -> BetaPrior:
 
 
 def _measured(docs: DataFrame, host: Column) -> DataFrame:
+    use_small_batches(docs)
     word_measures = text_function(
         _word_measures, "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_repeat_words BIGINT"
     )

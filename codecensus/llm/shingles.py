@@ -59,6 +59,7 @@ def ordered_sets(
     ``remaining`` is the weight of a token and of all that follow it. The texts are read twice,
     first for sizes and hot shingles. Then every shingle is shuffled once, to be counted exactly.
     """
+    arrays.use_small_batches(docs)
     texts = docs.select(identity().alias("identity"), "text")
     take_census = partial(_census, arrays.arrow_schema(_CENSUS), width)
     census = store(texts.mapInArrow(take_census, _CENSUS))

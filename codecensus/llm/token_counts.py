@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from codecensus.llm.arrays import use_small_batches
+
 CHUNK_CHARS = 16_384
 OVERLAP_CHARS = 256
 
@@ -239,6 +241,7 @@ def _tokenized(
         raise ValueError(f"A tokenizer file must end in one of {', '.join(ENCODERS)}")
     if min(chunk_chars, overlap_chars) < 1:
         raise ValueError("Chunks and overlaps need at least one character")
+    use_small_batches(docs)
     load = ENCODERS[path.suffix]
     model = docs.sparkSession.sparkContext.broadcast(path.read_bytes())
 
