@@ -89,7 +89,7 @@ def phrase_matches(
     for block in _phrase_blocks(phrases, block_bytes):
         numbered = pa.table({"term": block.terms, "number": np.arange(len(block.terms))})
         postings = index.join(F.broadcast(spark.createDataFrame(numbered)), "term")
-        shared = spark.sparkContext.broadcast(block)
+        shared = spark.sparkContext.broadcast(tuple(block))
         search = arrays.group_function(_search, arrays.arrow_schema(MATCHES), shared, slop)
         found.append(
             postings.select("segment", "number", "positions")
@@ -141,7 +141,7 @@ def _phrase_blocks(phrases: DataFrame, block_bytes: int) -> Iterator[_PhraseBloc
 
 
 def _search(schema: pa.Schema, shared: Broadcast, slop: int, segment: pa.Table) -> pa.Table:
-    block = shared.value
+    block = _PhraseBlock(*shared.value)
     lists = segment.filter(pc.is_valid(segment["number"])).sort_by("number")
     docs = segment.filter(pc.is_null(segment["number"])).sort_by(
         [("first_position", "ascending"), ("n_words", "ascending")]

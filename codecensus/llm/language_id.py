@@ -86,7 +86,7 @@ def with_language(
     document_grams = min(document_grams, profiles.size)
     nearest = F.struct(F.lit(np.inf).alias("distance"), F.lit(None).cast("string").alias("lang"))
     for block in _blocks(profiles.table, languages_per_block):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
+        shared = docs.sparkSession.sparkContext.broadcast(tuple(block))
         compare = partial(_nearest_language, shared, profiles.size, document_grams)
         in_block = text_function(compare, "distance DOUBLE, lang STRING", _MAX_GROUPS)
         nearest = F.least(nearest, in_block(F.make_valid_utf8("text")))
@@ -130,7 +130,7 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 def _nearest_language(
     shared: Broadcast, penalty: int, document_grams: int, texts: pa.Array
 ) -> pa.StructArray:
-    block = shared.value
+    block = _Block(*shared.value)
     keys, counts, alphabet = _gram_counts(texts, np.arange(len(texts)))
     owners = keys >> 3 * _LETTER_BITS
     by_frequency = np.argsort((owners << 32) - counts, kind="stable")
