@@ -1,6 +1,7 @@
 """Distances from the nearest of some seeds, in one graph per repository."""
 
 from collections.abc import Iterator
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ REACHED = "repo_key STRING, node STRING, hops INT, seed STRING"
 
 # Leaps double in length as long as that makes at most this many for each link of the graph.
 _LEAPS_PER_LINK = 4
+# Doubling rewrites all leaps, which pays only once a search has proved to be deep.
+_STEPS_PER_STRIDE = 8
 
 _FROM, _TO = ["repo_key", "src"], ["repo_key", "dst"]
 
@@ -39,34 +42,41 @@ def nearest_seeds(
 def _search_by_joins(links: DataFrame, store: ScratchTables) -> DataFrame:
     """All seeds advance together, by *leaps* of ``stride`` edges.
 
-    The nodes of the latest ``stride`` distances leap to all those of the next ``stride``. Leaps
-    into reached nodes are dropped, so no step looks at earlier ones, and hubs soon vanish. What
-    is left of a thin graph is leapt in doubling strides, so a long chain takes few steps.
+    The nodes of the latest ``stride`` distances leap to all those of the next ``stride``. Every
+    few steps the leaps into reached nodes are dropped, so hubs vanish and no step looks far back.
+    If what is left is thin, the stride then doubles, so a long chain takes few steps.
     """
-    found = BatchFolder(links.sparkSession, f"{store.folder}/reached")
-    budget = _LEAPS_PER_LINK * links.count()
+    levels = BatchFolder(links.sparkSession, f"{store.folder}/levels")
+
+    def level(step: int, nodes: DataFrame) -> DataFrame:
+        levels.append(nodes.withColumnRenamed("dst", "node"), str(step))
+        return levels.read(REACHED, str(step)).withColumnRenamed("node", "dst")
+
     seeds = links.where(F.col("src").isNull()).select(*_TO).distinct()
-    band = store(seeds.select(*_TO, F.lit(0).alias("hops"), F.col("dst").alias("seed")))
-    leaps, stride = store(_not_into(band, links.where(F.col("src").isNotNull()))), 1
-    found.append(band.withColumnRenamed("dst", "node"))
-    while True:
+    band = level(0, seeds.select(*_TO, F.lit(0).alias("hops"), F.col("dst").alias("seed")))
+    leaps, stride, recent = links.where(F.col("src").isNotNull()), 1, band
+    for step in count(1):
         arrival = F.struct((F.col("hops") + stride).alias("hops"), "seed")
-        new = store(
+        arrivals = (
             lookup_join(leaps, band.withColumnRenamed("dst", "src"), _FROM, ["dst"])
             .groupBy(*_TO)
             .agg(F.min(arrival).alias("first"))
             .select(*_TO, "first.*")
         )
+        new = level(step, arrivals.join(recent, _TO, "left_anti"))
         if new.isEmpty():
-            return found.read(REACHED)
-        found.append(new.withColumnRenamed("dst", "node"))
-        onward, finished = store(_not_into(new, leaps)), [band, leaps]
-        if _walk_count(leaps, onward) <= budget:
-            finished += [new, onward]
-            band, leaps, stride = store(band.union(new)), store(_walks(leaps, onward)), 2 * stride
+            return levels.read(REACHED)
+        if step % _STEPS_PER_STRIDE:
+            band, recent = new, recent.union(new)
+            continue
+        open_leaps = store(_not_into(recent, leaps))
+        store.discard(leaps)
+        onward, recent = _not_into(new, open_leaps), new
+        if _walk_count(open_leaps, onward) <= _LEAPS_PER_LINK * links.count():
+            band, leaps, stride = band.union(new), store(_walks(open_leaps, onward)), 2 * stride
+            store.discard(open_leaps)
         else:
-            band, leaps = new, onward
-        store.discard(*finished)
+            band, leaps = new, open_leaps
 
 
 def _not_into(nodes: DataFrame, leaps: DataFrame) -> DataFrame:

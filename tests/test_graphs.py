@@ -98,7 +98,8 @@ def test_nearest_seeds_break_ties_by_name(spark, max_task_links):
     assert_same_rows(found, [(*node, *best) for node, best in nearest.items()])
 
 
-def test_joins_cross_a_long_ring_beside_a_hub_as_a_single_task_does(spark):
+def test_joins_cross_a_long_ring_beside_a_hub_as_a_single_task_does(spark, monkeypatch):
+    monkeypatch.setattr("codecensus.graphs.reach._STEPS_PER_STRIDE", 2)
     spokes = [(f"m{number:03}", "hub") for number in range(40)]
     leaves = [("hub", f"leaf{number}") for number in range(300)]
     edges = repo_edges(spark, {"r": [*ring("m", 40), *spokes, *leaves, ("leaf7", "hub")]})
