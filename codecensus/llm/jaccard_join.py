@@ -24,7 +24,7 @@ from codecensus.graphs.components import connected_components
 from codecensus.llm.arrays import bounds_of, flattened, group_function
 from codecensus.llm.prefix_tree import PrefixTree, TokenSets
 from codecensus.llm.rows import among, identity, packed, unpacked, without
-from codecensus.llm.shingles import HOT_SHINGLE_SETS, ordered_sets
+from codecensus.llm.shingles import Bucketing, ordered_sets
 from codecensus.scaling.joins import pinned, salted_join
 from codecensus.scaling.ranks import top_per_group
 from codecensus.storage.scratch import ScratchTables, checkpointed, scratch_tables
@@ -41,7 +41,7 @@ class JoinSettings(NamedTuple):
     min_percent: int = 75
     # These two divide the work and do not change the result.
     slice_load: int = 500_000
-    hot_shingle_sets: int = HOT_SHINGLE_SETS
+    bucketing: Bucketing = Bucketing()
 
 
 class SimilarPairs(NamedTuple):
@@ -136,7 +136,7 @@ def _candidates(docs: DataFrame, settings: JoinSettings, store: ScratchTables) -
     def in_prefix(token: Column) -> Column:
         return 100 * token["remaining"] >= percent * F.col("size")
 
-    members, sets = ordered_sets(docs, settings.shingle_words, store, settings.hot_shingle_sets)
+    members, sets = ordered_sets(docs, settings.shingle_words, store, settings.bucketing)
     sets = store(sets.where(in_prefix(F.col("tokens")[0])))
     # The largest set that this one can be similar to if their first common token is this one.
     max_partner = F.expr(f"{100 + percent} * remaining DIV {percent} - size").alias("max_partner")

@@ -6,7 +6,7 @@ pair of near copies thus shrinks to about one token, with every overlap unchange
 64-bit integer whose top bits grow with its frequency, so ascending order puts the rare ones first.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -23,11 +23,7 @@ from codecensus.llm.words import WHITE_SPACE, split_words, window_hashes
 from codecensus.scaling.joins import shuffle_partitions
 from codecensus.storage.scratch import ScratchTables
 
-POSTINGS_PER_BUCKET = 2_000_000
-
-# A shingle that more sets hold is spread over all buckets. The second limit bounds a broadcast;
-# a shingle beyond it gives the same result from a single bucket.
-HOT_SHINGLE_SETS = 50_000
+# Bounds a broadcast. A hot shingle beyond it gives the same result from a single bucket.
 MAX_HOT_SHINGLES = 2_000_000
 
 # A row has either a document and its set, or a shingle that several sets of one slice hold.
@@ -38,6 +34,16 @@ _TOKENS = "node BIGINT, token BIGINT, weight BIGINT"
 _SIGNATURE_BITS = 56
 _HOT_FREQUENCY_CLASS = 127
 
+_Dealer = Callable[[np.ndarray, np.ndarray], pa.RecordBatch]
+
+
+class Bucketing(NamedTuple):
+    """How the postings, pairs of a set and one of its shingles, are divided among tasks."""
+
+    bucket_postings: int = 2_000_000
+    fan_out: int = 4_096  # the most ways that one shuffle divides them
+    hot_shingle_sets: int = 50_000  # a shingle that more sets hold is spread over all buckets
+
 
 class OrderedSets(NamedTuple):
     members: DataFrame  # (identity, node, size) per document, where node is a hash of its set
@@ -52,26 +58,28 @@ class _Shingled(NamedTuple):
 
 
 def ordered_sets(
-    docs: DataFrame, width: int, store: ScratchTables, hot_shingle_sets: int = HOT_SHINGLE_SETS
+    docs: DataFrame, width: int, store: ScratchTables, bucketing: Bucketing = Bucketing()
 ) -> OrderedSets:
     """The set of every document, and the tokens of the distinct sets that share any shingle.
 
     ``remaining`` is the weight of a token and of all that follow it. The texts are read twice,
-    first for sizes and hot shingles. Then every shingle is shuffled once, to be counted exactly.
+    first for sizes and hot shingles. Then every shingle goes to its bucket, to be counted exactly.
     """
+    if bucketing.bucket_postings < 1 or bucketing.fan_out < 2:
+        raise ValueError("A bucket needs room for a posting, and a shuffle at least two ways")
     arrays.use_small_batches(docs)
     texts = docs.select(identity().alias("identity"), "text")
     take_census = partial(_census, arrays.arrow_schema(_CENSUS), width)
     census = store(texts.mapInArrow(take_census, _CENSUS))
     members = census.where(F.col("node").isNotNull()).select("identity", "node", "size")
 
-    hot = docs.sparkSession.sparkContext.broadcast(_hot_shingles(census, hot_shingle_sets))
+    context = docs.sparkSession.sparkContext
+    hot = context.broadcast(_hot_shingles(census, bucketing.hot_shingle_sets))
     postings = members.agg(F.sum("size")).first()[0] or 0
-    buckets = max(shuffle_partitions(docs), postings // POSTINGS_PER_BUCKET)
+    buckets = max(shuffle_partitions(docs), postings // bucketing.bucket_postings)
     from_here_on = Window.partitionBy("node").orderBy(F.desc("token"))
     sets = (
-        texts.select("text")
-        .mapInArrow(partial(_postings, width, buckets, hot), _POSTINGS)
+        _bucketed_postings(docs, width, buckets, bucketing.fan_out, hot)
         .groupBy("bucket")
         .applyInArrow(arrays.group_function(_tokens, hot), _TOKENS)
         .groupBy("node", "token")
@@ -96,6 +104,26 @@ def _hot_shingles(census: DataFrame, hot_shingle_sets: int) -> pa.Array:
     return hottest.toArrow()["shingle"].combine_chunks()
 
 
+def _bucketed_postings(
+    docs: DataFrame, width: int, buckets: int, fan_out: int, hot: Broadcast
+) -> DataFrame:
+    """``_POSTINGS`` of all texts, in rows that each belong to one bucket.
+
+    Cutting a slice of texts into millions of buckets would make a row of every posting. So they
+    are first gathered by runs of buckets, which are then cut again. Repeats are dropped on the
+    way, so what a huge group of exact copies sends to a bucket does not grow with the corpus.
+    """
+    spans = [1]
+    while spans[-1] * fan_out < buckets:
+        spans.append(spans[-1] * fan_out)
+    coarsest, *finer = (partial(_dealt, buckets, span, hot) for span in reversed(spans))
+    rows = docs.select("text").mapInArrow(partial(_postings, width, coarsest), _POSTINGS)
+    for deal in finer:
+        gathered = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        rows = gathered.mapInArrow(partial(_dealt_again, deal), _POSTINGS)
+    return rows
+
+
 def _shingled(texts: pa.Array, width: int) -> _Shingled:
     words = split_words(texts, WHITE_SPACE, lower_case=True)
     # A text with too few words is padded to one shingle.
@@ -131,26 +159,42 @@ def _census(
 
 
 def _postings(
-    width: int, buckets: int, hot: Broadcast, batches: Iterator[pa.RecordBatch]
+    width: int, deal: _Dealer, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A slice's ``(node, shingle)`` pairs, in one row for each bucket."""
     for batch in arrays.text_batches(batches, arrays.LARGE_SLICE_BYTES):
         _, _, holders, shingles = _shingled(batch["text"], width)
-        salt = np.where(_is_among(shingles, hot.value), holders, 0)
-        bucket_of = ((shingles ^ salt) % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket_of, kind="stable")
-        bounds = arrays.run_bounds(bucket_of[order])
-        yield pa.record_batch(
-            {
-                "bucket": bucket_of[order[bounds[:-1]]].astype(np.int64),
-                "nodes": arrays.list_array(holders[order], bounds),
-                "shingles": arrays.list_array(shingles[order], bounds),
-            }
-        )
+        yield deal(holders, shingles)
+
+
+def _dealt_again(deal: _Dealer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        nodes, shingles, _ = _distinct_pairs(*_nodes_and_shingles(batch))
+        yield deal(nodes, shingles)
+
+
+def _dealt(
+    buckets: int, span: int, hot: Broadcast, nodes: np.ndarray, shingles: np.ndarray
+) -> pa.RecordBatch:
+    """Postings in one row for each run of ``span`` buckets."""
+    salt = np.where(_is_among(shingles, hot.value), nodes, 0)
+    run_of = ((shingles ^ salt) % buckets // span).astype(np.min_scalar_type(buckets // span))
+    order = np.argsort(run_of, kind="stable")
+    bounds = arrays.run_bounds(run_of[order])
+    return pa.record_batch(
+        {
+            "bucket": run_of[order[bounds[:-1]]].astype(np.int64),
+            "nodes": arrays.list_array(nodes[order], bounds),
+            "shingles": arrays.list_array(shingles[order], bounds),
+        }
+    )
+
+
+def _nodes_and_shingles(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    return [arrays.flattened(rows[name])[0] for name in ("nodes", "shingles")]
 
 
 def _tokens(hot: Broadcast, bucket: pa.Table) -> pa.Table:
-    nodes, shingles = (arrays.flattened(bucket[name])[0] for name in ("nodes", "shingles"))
+    nodes, shingles = _nodes_and_shingles(bucket)
     order = np.argsort(shingles)
     nodes, shingles = nodes[order], shingles[order]
     postings = np.diff(arrays.run_bounds(shingles))

@@ -4,12 +4,14 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from codecensus.llm import jaccard_join, prefix_tree
 from codecensus.llm.jaccard_join import JoinSettings
+from codecensus.llm.shingles import Bucketing, _bucketed_postings
 from tests.llm.corpus import (
     assert_columns_are_passed_on,
     prose,
@@ -20,7 +22,9 @@ from tests.llm.corpus import (
 from tests.support import assert_same_rows
 
 CLASSES = ["doc_id", "n_shingles", "component_id"]
-FINELY_DIVIDED = JoinSettings(slice_load=3000, hot_shingle_sets=10)
+FINELY_DIVIDED = JoinSettings(
+    slice_load=3000, bucketing=Bucketing(bucket_postings=500, fan_out=4, hot_shingle_sets=10)
+)
 
 
 def shingles(text):
@@ -155,6 +159,22 @@ def test_the_work_for_a_crowd_of_near_copies_grows_with_its_size(spark, monkeypa
     assert sum(tiled_rows) < 10 * 2000
 
 
+def test_with_many_buckets_rows_stay_full_and_copies_collapse_on_the_way(spark):
+    texts = [prose(at, 24) for at in range(160)] + [prose("copied", 24)] * 160
+    docs = texts_frame(spark, enumerate(texts)).repartition(16, "doc_id")
+    none_hot = spark.sparkContext.broadcast(pa.array([], pa.int64()))
+
+    def postings(rows):
+        return [(row.bucket, *pair) for row in rows for pair in zip(row.nodes, row.shingles)]
+
+    at_once, in_steps = (
+        _bucketed_postings(docs, 5, 256, fan_out, none_hot).collect() for fan_out in (256, 16)
+    )
+    assert sorted(postings(in_steps)) == sorted(set(postings(at_once)))
+    assert len(postings(in_steps)) < len(postings(at_once))
+    assert 5 * len(in_steps) < len(at_once)
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(1, 80)
     rows = [(3, text), (3, text), (4, f"{text} more"), (None, text), (3, "other"), (5, None)]
