@@ -2,19 +2,25 @@
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codecensus.graphs.parts import MAX_TASK_LINKS, adjacency, split_by_size
 from codecensus.scaling.expansion import expand
-from codecensus.scaling.joins import HotKeys, lookup_join, salted_join
+from codecensus.scaling.joins import hashed_bytes, lookup_join, salted_join
+from codecensus.scaling.measures import stored_and_measured
 from codecensus.storage.scratch import ScratchTables, checkpointed, scratch_tables
 
 CYCLE_GROUPS = "repo_key STRING, node STRING, first_node STRING, size BIGINT"
 
 # Peeling goes on while a pass removes at least this share of the links.
 _MIN_PEELED_SHARE = 0.1
+# Jumping joins all labels to themselves, which pays only once a graph has proved to be deep.
+_STEPS_BEFORE_JUMPS = 16
+# The most that a label, two numbers and two flags, takes in a hash table.
+_LABEL_BYTES = 96
 
 
 def cycle_groups(edges: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
@@ -48,16 +54,17 @@ def _peeled(links: DataFrame, store: ScratchTables) -> DataFrame:
         ends = links.select("repo_key", F.posexplode(F.array("src", "dst")).alias("end", "node"))
         is_outer = (F.min("end") == F.max("end")).alias("is_outer")
         nodes = ends.groupBy("repo_key", "node").agg(is_outer)
-        outer = store(nodes.where("is_outer").drop("is_outer"))
-        if outer.isEmpty():
+        outer = nodes.where("is_outer").drop("is_outer")
+        outer, outer_bytes = stored_and_measured(outer, store, hashed_bytes(outer))
+        if not outer_bytes:
             break
         inner = links
         for end, other in (("src", "dst"), ("dst", "src")):
             keys = ["repo_key", end]
-            inner = lookup_join(inner, outer.toDF(*keys), keys, [other], "left_anti")
-        inner = store(inner)
+            inner = lookup_join(inner, outer.toDF(*keys), keys, [other], "left_anti", outer_bytes)
+        inner, inner_count = stored_and_measured(inner, store, F.count("*"))
         store.discard(links, outer)
-        links, before, remaining = inner, remaining, inner.count()
+        links, before, remaining = inner, remaining, inner_count
         if remaining > (1 - _MIN_PEELED_SHARE) * before:
             break
     return links
@@ -87,9 +94,9 @@ def _labelled_nodes(links: DataFrame, seed: int, store: ScratchTables) -> DataFr
 def _lowest_relatives(ids: DataFrame, edges: DataFrame, store: ScratchTables) -> DataFrame:
     """``(is_forward, id, label)``: the lowest id that reaches a node, and the lowest it reaches.
 
-    A node hears those of its neighbours whose label has just changed. It also listens to the node
-    it is currently labelled with, which lets a label jump along a long cycle instead of walking
-    it. Both joins are salted: a hub has many listeners, and so has a large component's label.
+    A node hears those of its neighbours whose label has just changed. In a deep graph it also
+    listens to the node it is labelled with, which lets a label jump along a long cycle instead of
+    walking it. Neither join has a hot task, though a hub or a label may have many listeners.
     """
 
     def listening(is_forward: bool, listener: str, speaker: str) -> Column:
@@ -99,23 +106,26 @@ def _lowest_relatives(ids: DataFrame, edges: DataFrame, store: ScratchTables) ->
     directions = F.array(listening(True, "dst_id", "src_id"), listening(False, "src_id", "dst_id"))
     neighbours = store(edges.select(F.inline(directions)))
     source = ["is_forward", "speaker"]
-    hubs = HotKeys(neighbours, source).counted_once()
     direction = F.explode(F.lit([True, False])).alias("is_forward")
     labels = ids.select(direction, "id", F.col("id").alias("label"), F.lit(True).alias("moved"))
-    while True:
+    moved_bytes = None
+    for step in count(1):
         speakers = labels.withColumnRenamed("id", "speaker")
-        from_near = hubs.join(neighbours, speakers.where("moved"), ["id"])
-        listeners = labels.select("is_forward", "id", F.col("label").alias("speaker"))
-        heard = from_near.union(salted_join(listeners, speakers, source, ["id"]))
-        updated = store(
+        news = speakers.where("moved")
+        heard = lookup_join(neighbours, news, source, ["id"], lookup_bytes=moved_bytes)
+        if step > _STEPS_BEFORE_JUMPS:
+            listeners = labels.select("is_forward", "id", F.col("label").alias("speaker"))
+            heard = heard.union(salted_join(listeners, speakers, source, ["id"]))
+        lowest = (
             labels.withColumn("before", F.col("label"))
             .unionByName(heard, allowMissingColumns=True)
             .groupBy("is_forward", "id")
             .agg(F.min("label").alias("label"), (F.min("label") < F.min("before")).alias("moved"))
         )
+        updated, moved = stored_and_measured(lowest, store, F.count_if("moved"))
         store.discard(labels)
-        labels = updated
-        if labels.where("moved").isEmpty():
+        labels, moved_bytes = updated, moved * _LABEL_BYTES
+        if not moved:
             return labels
 
 

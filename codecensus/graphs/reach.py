@@ -2,14 +2,16 @@
 
 from collections.abc import Iterator
 from itertools import count
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codecensus.graphs.parts import MAX_TASK_LINKS, adjacency, split_by_size
 from codecensus.scaling.expansion import expand
-from codecensus.scaling.joins import lookup_join, salted_join
-from codecensus.storage.folders import BatchFolder
+from codecensus.scaling.joins import hashed_bytes, lookup_join, salted_join
+from codecensus.scaling.measures import stored_and_measured
+from codecensus.storage.folders import BatchFolder, new_batch_name
 from codecensus.storage.scratch import ScratchTables, checkpointed, scratch_tables
 
 REACHED = "repo_key STRING, node STRING, hops INT, seed STRING"
@@ -22,6 +24,14 @@ _STEPS_PER_STRIDE = 8
 _FROM, _TO = ["repo_key", "src"], ["repo_key", "dst"]
 
 
+class _Reached(NamedTuple):
+    nodes: DataFrame  # stored rows of (repo_key, dst, hops, seed)
+    size: int  # their hashed_bytes
+
+    def union(self, other: Self) -> Self:
+        return _Reached(self.nodes.union(other.nodes), self.size + other.size)
+
+
 def nearest_seeds(
     edges: DataFrame, seeds: DataFrame, max_task_links: int = MAX_TASK_LINKS
 ) -> DataFrame:
@@ -44,43 +54,57 @@ def _search_by_joins(links: DataFrame, store: ScratchTables) -> DataFrame:
 
     The nodes of the latest ``stride`` distances leap to all those of the next ``stride``. Every
     few steps the leaps into reached nodes are dropped, so hubs vanish and no step looks far back.
-    If what is left is thin, the stride then doubles, so a long chain takes few steps.
+    If the rest is long and thin, the stride then doubles, so a long chain takes few steps.
     """
     levels = BatchFolder(links.sparkSession, f"{store.folder}/levels")
 
-    def level(step: int, nodes: DataFrame) -> DataFrame:
-        levels.append(nodes.withColumnRenamed("dst", "node"), str(step))
-        return levels.read(REACHED, str(step)).withColumnRenamed("node", "dst")
+    def appended(nodes: DataFrame) -> DataFrame:
+        batch = new_batch_name()
+        levels.append(nodes.withColumnRenamed("dst", "node"), batch)
+        return levels.read(REACHED, batch).withColumnRenamed("node", "dst")
+
+    def level(nodes: DataFrame) -> _Reached:
+        return _Reached(*stored_and_measured(nodes, appended, hashed_bytes(nodes)))
 
     seeds = links.where(F.col("src").isNull()).select(*_TO).distinct()
-    band = level(0, seeds.select(*_TO, F.lit(0).alias("hops"), F.col("dst").alias("seed")))
+    band = level(seeds.select(*_TO, F.lit(0).alias("hops"), F.col("dst").alias("seed")))
     leaps, stride, recent = links.where(F.col("src").isNotNull()), 1, band
     for step in count(1):
-        arrival = F.struct((F.col("hops") + stride).alias("hops"), "seed")
-        arrivals = (
-            lookup_join(leaps, band.withColumnRenamed("dst", "src"), _FROM, ["dst"])
-            .groupBy(*_TO)
-            .agg(F.min(arrival).alias("first"))
-            .select(*_TO, "first.*")
-        )
-        new = level(step, arrivals.join(recent, _TO, "left_anti"))
-        if new.isEmpty():
+        new = level(_first_arrivals(band, leaps, stride, recent))
+        if not new.size:
             return levels.read(REACHED)
         if step % _STEPS_PER_STRIDE:
             band, recent = new, recent.union(new)
             continue
-        open_leaps = store(_not_into(recent, leaps))
+        open_leaps, still_open = stored_and_measured(_not_into(recent, leaps), store, F.count("*"))
         store.discard(leaps)
         onward, recent = _not_into(new, open_leaps), new
-        if _walk_count(open_leaps, onward) <= _LEAPS_PER_LINK * links.count():
+        ahead = onward.count()
+        is_far = ahead > _STEPS_PER_STRIDE * (still_open - ahead)
+        if is_far and _walk_count(open_leaps, onward) <= _LEAPS_PER_LINK * links.count():
             band, leaps, stride = band.union(new), store(_walks(open_leaps, onward)), 2 * stride
             store.discard(open_leaps)
         else:
             band, leaps = new, open_leaps
 
 
-def _not_into(nodes: DataFrame, leaps: DataFrame) -> DataFrame:
-    return lookup_join(leaps, nodes.select(*_TO), _TO, ["src"], "left_anti")
+def _first_arrivals(band: _Reached, leaps: DataFrame, stride: int, known: _Reached) -> DataFrame:
+    """The nodes one leap from ``band`` that are not ``known``, each by its best way."""
+    starts = band.nodes.withColumnRenamed("dst", "src")
+    arrivals = lookup_join(leaps, starts, _FROM, ["dst"], lookup_bytes=band.size).select(
+        *_TO, (F.col("hops") + stride).alias("hops"), "seed", F.lit(True).alias("is_new")
+    )
+    return (
+        arrivals.union(known.nodes.withColumn("is_new", F.lit(False)))
+        .groupBy(*_TO)
+        .agg(F.min(F.struct("is_new", "hops", "seed")).alias("first"))
+        .where("first.is_new")
+        .select(*_TO, "first.hops", "first.seed")
+    )
+
+
+def _not_into(reached: _Reached, leaps: DataFrame) -> DataFrame:
+    return lookup_join(leaps, reached.nodes.select(*_TO), _TO, ["src"], "left_anti", reached.size)
 
 
 def _walk_count(first: DataFrame, second: DataFrame) -> int:

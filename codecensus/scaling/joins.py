@@ -116,9 +116,15 @@ def lookup_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
-    """Join to a stored ``lookup``: by broadcast if it measures small, else by ``salted_join``."""
-    if can_broadcast(lookup):
+    """Join to a stored ``lookup``: by broadcast if it measures small, else by ``salted_join``.
+
+    ``lookup_bytes`` are its ``hashed_bytes``, if they are known already.
+    """
+    if lookup_bytes is None:
+        lookup_bytes = lookup.agg(hashed_bytes(lookup)).first()[0]
+    if lookup_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, spread_by, how)
 

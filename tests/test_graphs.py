@@ -11,6 +11,7 @@ from codecensus.graphs.components import connected_components
 from codecensus.graphs.cycles import cycle_groups
 from codecensus.graphs.reach import nearest_seeds
 from codecensus.queries import graphs as queries
+from codecensus.scaling.measures import stored_and_measured
 from tests.support import assert_same_rows, frame, read_rows, run_sql
 
 EDGES = "src STRING, dst STRING"
@@ -100,6 +101,7 @@ def test_nearest_seeds_break_ties_by_name(spark, max_task_links):
 
 def test_joins_cross_a_long_ring_beside_a_hub_as_a_single_task_does(spark, monkeypatch):
     monkeypatch.setattr("codecensus.graphs.reach._STEPS_PER_STRIDE", 2)
+    monkeypatch.setattr("codecensus.graphs.cycles._STEPS_BEFORE_JUMPS", 2)
     spokes = [(f"m{number:03}", "hub") for number in range(40)]
     leaves = [("hub", f"leaf{number}") for number in range(300)]
     edges = repo_edges(spark, {"r": [*ring("m", 40), *spokes, *leaves, ("leaf7", "hub")]})
@@ -109,6 +111,34 @@ def test_joins_cross_a_long_ring_beside_a_hub_as_a_single_task_does(spark, monke
     assert_same_rows(cycle_groups(edges, 10), cycle_groups(edges).collect())
 
 
+def test_joins_cross_a_long_chain_in_few_steps(spark, monkeypatch):
+    steps = count()
+
+    def counted(*arguments):
+        next(steps)
+        return stored_and_measured(*arguments)
+
+    monkeypatch.setattr("codecensus.graphs.reach._STEPS_PER_STRIDE", 1)
+    monkeypatch.setattr("codecensus.graphs.reach.stored_and_measured", counted)
+    seeds = frame(spark, [("r", "m000")], "repo_key STRING, node STRING")
+
+    found = nearest_seeds(repo_edges(spark, {"r": chain("m", 100)}), seeds, 0)
+
+    assert_same_rows(found, [("r", f"m{hops:03}", hops, "m000") for hops in range(100)])
+    assert next(steps) < 25
+
+
+def test_joins_need_no_broadcast_and_no_seed(spark, monkeypatch):
+    monkeypatch.setattr("codecensus.scaling.joins.MAX_BROADCAST_BYTES", 0)
+    edges = repo_edges(spark, {"r": ring("m", 3)})
+    seeds = frame(spark, [("r", "m000")], "repo_key STRING, node STRING")
+
+    found = nearest_seeds(edges, seeds, 0)
+    assert_same_rows(found, [("r", f"m{hops:03}", hops, "m000") for hops in range(3)])
+    assert_same_rows(cycle_groups(edges, 0), [("r", f"m{at:03}", "m000", 3) for at in range(3)])
+    assert nearest_seeds(edges, seeds.limit(0), 0).collect() == []
+
+
 def test_a_very_long_import_chain_needs_no_recursion(spark):
     found = cycle_groups(repo_edges(spark, {"r": ring("m", 5000)}))
     assert_same_rows(found.groupBy("first_node", "size").count(), [("m000", 5000, 5000)])
