@@ -8,7 +8,7 @@ handled once from there on. Shapes are then compared as sets of overlapping toke
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codecensus.analytics.set_pairs import similar_sets
+from codecensus.analytics.set_pairs import connecting_pairs
 from codecensus.functions import arrays, tokens
 from codecensus.functions.digests import digest
 from codecensus.graphs.components import connected_components
@@ -31,22 +31,21 @@ def renamed_code_clones(files: DataFrame, min_similarity: float = MIN_SIMILARITY
     """
     with scratch_tables(files.sparkSession, "functions") as store:
         functions = store(_functions(files))
-        shapes = store(functions.groupBy("shape").agg(F.first("runs").alias("runs")))
+        shapes = store(_shapes(functions))
         components = connected_components(store(_similar_shapes(shapes, min_similarity)))
-        return _described_groups(functions, components)
+        grouped = shapes.join(components.toDF("shape_no", "group"), "shape_no", "left").select(
+            "shape", "shape_no", F.coalesce("group", "shape_no").alias("group")
+        )
+        members = salted_join(functions, grouped, ["shape"], LINE).drop("shape", "shape_tokens")
+        return _described_groups(checkpointed(members))
 
 
-def _described_groups(functions: DataFrame, components: DataFrame) -> DataFrame:
-    members = checkpointed(
-        salted_join(
-            functions.drop("runs"), components.toDF("shape", "group"), ["shape"], LINE, "left"
-        ).withColumn("group", F.coalesce("group", "shape"))
-    )
+def _described_groups(members: DataFrame) -> DataFrame:
     groups = (
         members.groupBy("group")
         .agg(
             F.count("*").alias("group_size"),
-            F.min(F.struct(*LINE, "text_hash", "token_hash", "shape")).alias("first"),
+            F.min(F.struct(*LINE, "text_hash", "token_hash", "shape_no")).alias("first"),
             (F.min("text_hash") < F.max("text_hash")).alias("varies"),
         )
         .where("varies")
@@ -59,7 +58,7 @@ def _described_groups(functions: DataFrame, components: DataFrame) -> DataFrame:
         F.when(same("repo_key") & same("path") & same("line_no"), "first")
         .when(same("text_hash"), "copied")
         .when(same("token_hash"), "reformatted")
-        .when(same("shape"), "renamed")
+        .when(same("shape_no"), "renamed")
         .otherwise("edited")
     )
     return salted_join(members, groups, ["group"], LINE).select(
@@ -73,22 +72,18 @@ def _described_groups(functions: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _functions(files: DataFrame) -> DataFrame:
-    """Each function with hashes of its body and the sorted hashes of its runs."""
+    """Each function with hashes of its body and the tokens of its shape."""
 
     def describe(words: Column) -> Column:
         def summary(shape: Column) -> Column:
-            runs = F.transform(
-                arrays.one_to(F.size(shape) - RUN_TOKENS + 1),
-                lambda start: F.xxhash64(F.array_join(F.slice(shape, start, RUN_TOKENS), " ")),
-            )
             return F.struct(
                 F.size(words).alias("tokens"),
                 F.xxhash64(F.array_join(words, " ")).alias("token_hash"),
-                digest(F.array_join(shape, " ")).alias("shape"),
-                F.sort_array(F.array_distinct(runs)).alias("runs"),
+                digest(shape).alias("shape"),
+                shape.alias("shape_tokens"),
             )
 
-        return F.array(arrays.let(tokens.shape_of(words), summary))
+        return F.array(arrays.let(F.array_join(tokens.shape_of(words), " "), summary))
 
     body = F.col("body")
     return (
@@ -104,8 +99,26 @@ def _functions(files: DataFrame) -> DataFrame:
     )
 
 
+def _shapes(functions: DataFrame) -> DataFrame:
+    """Each distinct shape with the hashes of its runs, and a number that storing fixes."""
+
+    def runs(shape: Column) -> Column:
+        return F.transform(
+            arrays.one_to(F.size(shape) - RUN_TOKENS + 1),
+            lambda start: F.xxhash64(F.array_join(F.slice(shape, start, RUN_TOKENS), " ")),
+        )
+
+    shapes = functions.groupBy("shape").agg(F.first("shape_tokens").alias("shape_tokens"))
+    return shapes.select(
+        "shape",
+        F.monotonically_increasing_id().alias("shape_no"),
+        F.array_distinct(arrays.let(F.split("shape_tokens", " "), runs)).alias("runs"),
+    )
+
+
 def _similar_shapes(shapes: DataFrame, min_similarity: float) -> DataFrame:
-    """``(src, dst)`` shapes whose sets of runs have at least that Jaccard similarity."""
-    runs = shapes.select("shape", F.size("runs"), F.explode("runs")).toDF("set_id", "size", "high")
-    pairs = similar_sets(runs.withColumn("low", F.col("high")), min_similarity)
-    return pairs.select(F.col("set_a").alias("src"), F.col("set_b").alias("dst"))
+    """``(src, dst)`` edges that connect all shapes whose runs have that Jaccard similarity."""
+    sized = shapes.select(F.col("shape_no").alias("set_id"), F.size("runs").alias("size"), "runs")
+    runs = sized.select("set_id", "size", F.explode("runs").alias("high"))
+    pairs = connecting_pairs(runs.withColumn("low", F.col("high")), min_similarity)
+    return pairs.toDF("src", "dst")

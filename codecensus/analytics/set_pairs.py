@@ -1,67 +1,214 @@
-"""Every pair of sets with at least a given Jaccard similarity, without comparing all pairs.
+"""Sets with at least a given Jaccard similarity, found exactly without comparing all pairs.
 
 ``items`` has one row per member of each set: ``(set_id, size, high, low)``, where ``size`` is the
-set's and the last two are hashes that identify the member. It should be stored data.
+set's and the last two are hashes that identify the member. It should be stored data, and as every
+member travels with its ``set_id``, that should be short.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from codecensus.scaling.joins import HotKeys, fan_out_join, salted_join
+from codecensus.scaling.joins import MAX_HOT_KEYS, HotKeys, fan_out_join, lookup_join, salted_join
 from codecensus.scaling.ranks import running_weight
-from codecensus.storage.scratch import checkpointed
+from codecensus.scaling.selection import bloom_filtered
+from codecensus.storage.scratch import ScratchTables, checkpointed, scratch_tables
 
 ITEMS_PER_SHARD = 50_000
 PAIRS_PER_TASK = 5_000
+CROWDED_BUCKET_SETS = 100
+
+# An item with about this many holders is too common to send them all to one task.
+_COMMON_HOLDERS = 10_000
+_ROWS_PER_PROBE = 100
+# A bucket is a number of holders followed by this many bits of a hash, so rare buckets sort first.
+_BUCKET_HASH_BITS = 40
+_BITMAP = [f"bitmap_{word}" for word in range(4)]
+_SKETCH = ["shareable", *_BITMAP]
 
 
 def similar_sets(
     items: DataFrame, min_similarity: float, items_per_shard: int = ITEMS_PER_SHARD
 ) -> DataFrame:
     """``(set_a, set_b, shared, similarity)``, exactly and each pair once."""
-    buckets = checkpointed(_rare_item_buckets(items, min_similarity))
-    proposed = checkpointed(_propose(buckets, min_similarity))
+    with scratch_tables(items.sparkSession, "sets") as store:
+        sets = store(_rare_item_buckets(items, min_similarity, items_per_shard, store))
+        proposed = checkpointed(_propose(sets, min_similarity).select("a", "b").distinct())
     return _measure(proposed, items, items_per_shard).where(F.col("similarity") >= min_similarity)
 
 
-def _rare_item_buckets(items: DataFrame, min_similarity: float) -> DataFrame:
-    """``(set, at_most, bucket)``; a pair that first meets there shares ``at_most`` so many items.
+def connecting_pairs(
+    items: DataFrame, min_similarity: float, items_per_shard: int = ITEMS_PER_SHARD
+) -> DataFrame:
+    """``(set_a, set_b)`` of enough ``similar_sets`` to connect exactly what all of them connect.
 
-    This is prefix filtering (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search",
-    2007). With items ordered from rare to common, two similar sets must meet while enough of
-    both remains. Items that exactly the same sets hold go into one bucket together.
+    A family of near copies has quadratically many pairs. So the sets of a crowded bucket are first
+    measured against its smallest one, and two that are similar to the same leader need no pair.
     """
-    holders = (
-        items.groupBy("high")
-        .agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("set_id")).alias("bucket"))
-        .where(F.col("holders") > 1)
+    with scratch_tables(items.sparkSession, "sets") as store:
+
+        def similar(proposed: DataFrame) -> DataFrame:
+            measured = _measure(proposed, items, items_per_shard)
+            return measured.where(F.col("similarity") >= min_similarity).select("set_a", "set_b")
+
+        sets = store(_rare_item_buckets(items, min_similarity, items_per_shard, store))
+        likely_leaders = store(_propose_leaders(sets, min_similarity, store))
+        if likely_leaders.isEmpty():
+            led = likely_leaders.select("a.set_id", "b.set_id")
+            unsettled = _propose(sets, min_similarity)
+        else:
+            led = store(similar(likely_leaders))
+            sets = store(sets.join(led.toDF("leader", "set_id"), "set_id", "left"))
+            leader_a, leader_b = (F.coalesce(f"{side}_leader", f"{side}.set_id") for side in "ab")
+            unsettled = _propose(sets, min_similarity).where(leader_a != leader_b)
+        return checkpointed(similar(store(unsettled.select("a", "b").distinct())).union(led))
+
+
+def _shareable_items(items: DataFrame) -> DataFrame:
+    """``(set_id, size, bucket, bit)`` for each item that is in more than one set.
+
+    Items that exactly the same sets hold go into one bucket together. The holders of the most
+    common items are only estimated: any order of the buckets finds the same pairs.
+    """
+
+    def bucket(holders: Column, hashed: Column) -> Column:
+        rank = F.least(holders, F.lit(2 ** (63 - _BUCKET_HASH_BITS) - 1))
+        return F.shiftleft(rank, _BUCKET_HASH_BITS) + F.pmod(hashed, F.lit(2**_BUCKET_HASH_BITS))
+
+    estimate = F.count("*") * _ROWS_PER_PROBE
+    common = checkpointed(
+        items.where(F.xxhash64("set_id", "high") % _ROWS_PER_PROBE == 0)
+        .groupBy("high")
+        .agg(bucket(estimate, F.col("high")).alias("bucket"))
+        .where(_holders() >= _COMMON_HOLDERS)
+        .orderBy(F.desc("bucket"))
+        .limit(MAX_HOT_KEYS)
     )
-    blocks = checkpointed(
-        salted_join(items, holders, ["high"], ["set_id"])
-        .groupBy(F.struct("size", "set_id").alias("set"), "holders", "bucket")
-        .count()
+    item = Window.partitionBy("high")
+    by_holders = bucket(F.count("*").over(item), F.bit_xor(F.xxhash64("set_id")).over(item))
+    bit = F.pmod(F.hash("high"), F.lit(64 * len(_BITMAP)))
+    return (
+        items.join(F.broadcast(common), "high", "left_anti")
+        .withColumn("bucket", by_holders)
+        .where(_holders() > 1)
+        .unionByName(items.join(F.broadcast(common), "high"))
+        .select("set_id", "size", "bucket", bit.alias("bit"))
     )
+
+
+def _holders() -> Column:
+    return F.shiftright("bucket", _BUCKET_HASH_BITS)
+
+
+def _rare_item_buckets(
+    items: DataFrame, min_similarity: float, items_per_shard: int, store: ScratchTables
+) -> DataFrame:
+    """Sets with their sketch and the ``buckets`` to search, as ``(bucket, at_most)`` structs.
+
+    This is prefix filtering (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search",
+    2007). With items ordered from rare to common, two similar sets must meet while enough of
+    both remains: a pair that first meets in a bucket shares ``at_most`` so many items. A set is
+    sorted inside one row, unless it is larger than a shard and gets a row for each bucket.
+    """
+    shareable = _shareable_items(items)
+    is_large = F.col("size") > items_per_shard
+    if items.where(is_large).isEmpty():
+        return _buckets_of_small_sets(shareable, min_similarity)
+    shareable = store(shareable)
+    small = _buckets_of_small_sets(shareable.where(~is_large), min_similarity)
+    return small.unionByName(_buckets_of_large_sets(shareable.where(is_large), min_similarity))
+
+
+def _buckets_of_small_sets(shareable: DataFrame, min_similarity: float) -> DataFrame:
+    def entry(bucket: Column, at: Column) -> Column:
+        return F.struct(bucket.alias("bucket"), (F.col("shareable") - at).alias("at_most"))
+
+    def is_searched(found: Column, at: Column) -> Column:
+        is_repeat = found["bucket"].eqNullSafe(F.get("buckets", at - 1))
+        return (found["at_most"] / F.col("size") >= min_similarity) & ~is_repeat
+
     return (
-        running_weight(blocks, ["set"], ["holders", "bucket"], F.col("count"))
+        # A task holds too few items of any one set to gain by combining them before the shuffle.
+        shareable.repartition("set_id")
+        .groupBy("set_id", "size")
+        .agg(*_sketch(), F.sort_array(F.collect_list("bucket")).alias("buckets"))
+        .where(F.col("shareable") / F.col("size") >= min_similarity)
+        .withColumn("buckets", F.filter(F.transform("buckets", entry), is_searched))
+    )
+
+
+def _buckets_of_large_sets(shareable: DataFrame, min_similarity: float) -> DataFrame:
+    blocks = checkpointed(shareable.groupBy("set_id", "size", "bucket").count())
+    searched = (
+        running_weight(blocks, ["set_id"], ["bucket"], F.col("count"))
         .withColumn("at_most", F.col("group_weight") - F.col("weight_before"))
-        .where(F.col("at_most") / F.col("set.size") >= min_similarity)
-        .select("set", "at_most", "bucket")
+        .where(F.col("at_most") / F.col("size") >= min_similarity)
     )
+    sketches = shareable.groupBy("set_id").agg(*_sketch())
+    buckets = F.array(F.struct("bucket", "at_most")).alias("buckets")
+    sketched = HotKeys(blocks, ["set_id"]).join(searched, sketches, ["bucket"])
+    return sketched.select("set_id", "size", *_SKETCH, buckets)
+
+
+def _sketch() -> list[Column]:
+    """Aggregates of a set's shareable items: their number, and a bitmap where each flips a bit."""
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit") % 64)
+    words = (
+        F.bit_xor(F.when(F.shiftright("bit", 6) == word, mask).otherwise(0)).alias(name)
+        for word, name in enumerate(_BITMAP)
+    )
+    return [F.count("*").alias("shareable"), *words]
+
 
+def _entries(sets: DataFrame) -> DataFrame:
+    return sets.select("*", F.inline("buckets")).drop("buckets")
 
-def _propose(buckets: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs of a set ``a`` and a larger set ``b`` that share a bucket and could be similar."""
+
+def _as_side(entries: DataFrame, side: str) -> DataFrame:
+    own = (name for name in entries.columns if name != "bucket")
+    return entries.withColumnsRenamed({name: f"{side}_{name}" for name in own})
+
+
+def _propose(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs that could be similar, once for each bucket in which they meet."""
+    entries = _entries(sets)
     # Against a partner of its own size a set does best, so this needs no partner to test.
-    at_most, size = F.col("at_most"), F.col("set.size")
-    smaller = buckets.where(at_most / (2 * size - at_most) >= min_similarity)
-    first, second = smaller.toDF("a", "a_most", "bucket"), buckets.toDF("b", "b_most", "bucket")
-    best_case = _jaccard(F.least("a_most", "b_most"))
-    return (
-        fan_out_join(first, second, ["bucket"], ["a"])
-        .where((F.col("a") < F.col("b")) & (best_case >= min_similarity))
-        .select("a", "b")
-        .distinct()
+    at_most = F.col("at_most")
+    smaller = entries.where(at_most / (2 * F.col("size") - at_most) >= min_similarity)
+    met = fan_out_join(_as_side(smaller, "a"), _as_side(entries, "b"), ["bucket"], ["a_set_id"])
+    return _could_be_similar(met, min_similarity)
+
+
+def _propose_leaders(sets: DataFrame, min_similarity: float, store: ScratchTables) -> DataFrame:
+    """For each set ``b``, at most one ``a`` that is the smallest in a crowded bucket of both."""
+    entries = _entries(sets).where(_holders() >= CROWDED_BUCKET_SETS)
+    smallest = F.min(F.struct("size", "set_id", "at_most", *_SKETCH))
+    leaders = store(
+        entries.groupBy("bucket")
+        .agg(smallest.alias("leader"), F.count("*").alias("sets"))
+        .where(F.col("sets") >= CROWDED_BUCKET_SETS)
+        .select("bucket", "leader.*")
     )
+    met = lookup_join(_as_side(entries, "b"), _as_side(leaders, "a"), ["bucket"], ["b_set_id"])
+    return _could_be_similar(met, min_similarity).groupBy("b").agg(F.min("a").alias("a"))
+
+
+def _could_be_similar(met: DataFrame, min_similarity: float) -> DataFrame:
+    """Keep the pairs of a set ``a`` and a larger set ``b`` that no bound rules out.
+
+    Each bit in which two bitmaps differ stands for an item that only one of the sets has (Sandes,
+    Teodoro and Melo, "Bitmap filter", 2020). That settles most pairs before they are shuffled.
+    """
+    differing = sum(F.bit_count(F.col(f"a_{w}").bitwiseXOR(F.col(f"b_{w}"))) for w in _BITMAP)
+    by_bitmaps = F.shiftright(F.col("a_shareable") + F.col("b_shareable") - differing, 1)
+    shared = F.least("a_at_most", "b_at_most", by_bitmaps)
+    size_a, size_b = F.col("a_size"), F.col("b_size")
+    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("a_set_id") < F.col("b_set_id")))
+    sides = {
+        side: F.struct(*(F.col(f"{side}_{name}").alias(name) for name in ("size", "set_id")))
+        for side in "ab"
+    }
+    best_case = shared / (size_a + size_b - shared)
+    return met.where(in_order & (best_case >= min_similarity)).withColumns(sides)
 
 
 def _measure(pairs: DataFrame, items: DataFrame, items_per_shard: int) -> DataFrame:
@@ -75,6 +222,8 @@ def _measure(pairs: DataFrame, items: DataFrame, items_per_shard: int) -> DataFr
         doublings = F.greatest(F.ceil(F.log2(F.col(size) / items_per_shard)), F.lit(0))
         return F.pow(2, doublings).cast("bigint")
 
+    paired = pairs.select(F.explode(F.array("a.set_id", "b.set_id")).alias("set_id"))
+    items = bloom_filtered(items, paired)
     pieces = items.groupBy("set_id", F.pmod("high", shards("size"))).agg(F.collect_list("low"))
     finer = F.sequence(F.lit(0), F.greatest(shards("a.size"), shards("b.size")) - 1)
     wanted = pairs.withColumn("shard", F.explode(finer))

@@ -48,7 +48,7 @@ def only_repos(
             return files.where(is_listed)
         if is_small:
             return files.join(F.broadcast(keys), "repo_key", "left_semi")
-        likely = _bloom_filtered(files, keys)
+        likely = bloom_filtered(files, keys)
         if may_shuffle:
             return salted_join(likely, keys, ["repo_key"], ["path"], "left_semi", FILES_PER_TASK)
         return likely
@@ -84,7 +84,7 @@ def _measure(keys: DataFrame, max_values: int, max_bytes: int) -> tuple[Column |
     return F.expr(f"{name} IN ({values})" if values else "false"), sum(sizes.values()) <= max_bytes
 
 
-def _bloom_filtered(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def bloom_filtered(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """All rows with one of ``keys`` and a few others. A key sets some bits of one 64-bit word."""
     word = F.pmod(F.xxhash64(*keys.columns), BLOOM_FILTER_WORDS).alias("word")
     mask = F.lit(0)

@@ -111,6 +111,55 @@ def test_sets_that_are_half_alike_equal_brute_force(spark):
     assert_same_rows(found, expected)
 
 
+@pytest.fixture
+def measured_pairs(monkeypatch):
+    """How many pairs had their whole sets compared, call by call."""
+    measure, counts = set_pairs._measure, []
+
+    def count_and_measure(pairs, *arguments):
+        counts.append(pairs.count())
+        return measure(pairs, *arguments)
+
+    monkeypatch.setattr(set_pairs, "_measure", count_and_measure)
+    return counts
+
+
+def components(pairs):
+    groups = {}
+    for a, b in pairs:
+        if b not in groups.get(a, ()):
+            joined = groups.get(a, frozenset([a])) | groups.get(b, {b})
+            groups.update(dict.fromkeys(joined, joined))
+    return set(groups.values())
+
+
+def test_connecting_pairs_connect_what_all_pairs_do(spark, monkeypatch, measured_pairs):
+    monkeypatch.setattr(set_pairs, "CROWDED_BUCKET_SETS", 10)
+    monkeypatch.setattr(set_pairs, "_COMMON_HOLDERS", 200)
+    rng = random.Random(7)
+    sets = [set(rng.sample(range(40), rng.randint(4, 14))) for _ in range(400)]
+    rows = [(at, len(own), item, item) for at, own in enumerate(sets) for item in own]
+    items = frame(spark, rows, "set_id BIGINT, size BIGINT, high BIGINT, low BIGINT")
+
+    found = set_pairs.connecting_pairs(items, 0.5, items_per_shard=11).collect()
+
+    pairs = combinations(enumerate(sets), 2)
+    expected = {(i, j) for (i, a), (j, b) in pairs if 2 * len(a & b) >= len(a | b)}
+    assert {tuple(sorted(pair)) for pair in found} <= expected
+    assert components(found) == components(expected)
+    assert sum(measured_pairs) < 5 * len(expected)
+
+
+def test_a_family_of_edited_functions_is_not_compared_pair_by_pair(spark, measured_pairs):
+    endings = (" ".join(f"{'+-'[int(bit)]} 1" for bit in f"{at:09b}") for at in range(400))
+    rows = [("r", f"{at}.py", f"{ORIGINAL[:-1]} {end}\n") for at, end in enumerate(endings)]
+
+    found = renamed_code_clones(files_frame(spark, rows)).collect()
+
+    assert [row.group_size for row in found] == [400] * 400
+    assert sum(measured_pairs) < 2 * 400
+
+
 def test_each_kind_of_clone_is_named(spark):
     reformatted = ORIGINAL.replace(", ", ",\n            ").replace("= 0\n", "= 0  # start\n\n")
     renamed = ORIGINAL.replace("order", "gr\u00f6\u00dfe").replace("total", "t").replace("2", "4")
