@@ -1,5 +1,7 @@
 """Reporting on repositories that have yet to be cloned."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from codecensus.sources.manifests import manifest_messages
 from codecensus.sources.tables import read_parquet
 from codecensus.storage.scratch import checkpointed, temporary_folder
 
+PORTION_GROWTH = 8
+MAX_SHARES_PER_PORTION = 64
+
 
 def clone_and_report(
     messages: DataFrame, repos: DataFrame, output: ReportOutput, fetch: FetchOptions, batch: str
@@ -25,21 +30,30 @@ def clone_and_report(
     and its files are then removed, so a backlog needs little room and a stop loses little work:
     running ``batch`` again skips the portions that are there. A repository that cannot be cloned
     gets the empty record, and a ``fetch_failed`` finding with the reason.
+
+    Every portion costs the same Spark jobs, during which cores stand idle. So unless ``fetch``
+    fixes their size, only the first is small, and the later ones grow up to a limit.
     """
     spark = repos.sparkSession
     prefix = f"{batch}-portion-"
-    done = [name for name in output.results.batches() if name.startswith(prefix)]
+    done = {name for name in output.results.batches() if name.startswith(prefix)}
     begun = [name for name in output.diagnostics.batches() if name.startswith(prefix)]
     size = fetch.repos_per_portion or CLONES_PER_TASK * spark.sparkContext.defaultParallelism
-    # A batch keeps the number of portions that it began with, even on a cluster of another size.
-    portions = int(begun[0].rpartition("-")[2]) if begun else max(1, -(-repos.count() // size))
-    for number in range(portions):
-        name = f"{prefix}{number + 1}-of-{portions}"
+    # A portion is a run of equal shares, and is named after its last one. A batch keeps the shares
+    # and the portions that it began with, even on a cluster of another size.
+    shares = int(begun[0].rpartition("-")[2]) if begun else max(1, -(-repos.count() // size))
+    ends = [0, *sorted(int(name.removeprefix(prefix).partition("-")[0]) for name in begun)]
+    most = 1 if fetch.repos_per_portion else MAX_SHARES_PER_PORTION
+    while ends[-1] < shares:
+        ends.append(min(max(1, PORTION_GROWTH * ends[-1]), ends[-1] + most, shares))
+    share = F.pmod(F.xxhash64("repo_key"), shares)
+    for start, end in pairwise(ends):
+        name = f"{prefix}{end}-of-{shares}"
         if name in done:
             continue
-        portion = repos.where(F.pmod(F.xxhash64("repo_key"), portions) == number)
+        portion = repos.where((share >= start) & (share < end))
         located = portion.withColumn("checkout_key", F.col("repo_key"))
-        unreported = messages.limit(0) if number else messages
+        unreported = messages.limit(0) if start else messages
         with temporary_folder(spark, "fetched") as folder:
             fetched = repo_fetch(portion, f"{folder}/files", fetch)
             files = fetched.where(F.col("fetch_error").isNull())

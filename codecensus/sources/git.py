@@ -43,7 +43,7 @@ class FetchOptions:
         attempts: How often a clone is tried after stalls and faults of the network.
         clones_at_once: In each task, so that waiting for one remote holds up no other.
         repos_per_portion: How many repositories a report job clones before it appends their
-            records. The default is one task's share for each core.
+            records. By default that is one task's share for each core at first, and then more.
         clone_url: Maps a submitted URL to the one that is cloned, for example on a mirror.
         work_dir: A mounted folder in which each task keeps its current clones. The default is
             the folder of ``spark.checkpoint.dir``; name another if that is not a mount.
