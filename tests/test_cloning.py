@@ -2,10 +2,12 @@
 
 import pytest
 
+from codecensus import schemas
 from codecensus.plans import cloning
+from codecensus.plans.output import ReportOutput
 from codecensus.sources.topic import Endpoint
 from codecensus.streaming import report
-from tests.support import EMPTY_RECORD, assert_same_rows, write_tree
+from tests.support import EMPTY_RECORD, assert_same_rows, minute, write_parquet, write_tree
 
 
 @pytest.fixture
@@ -27,3 +29,15 @@ def test_a_published_backlog_takes_few_portions(spark, tmp_path, backlog):
 
     assert portions(output) == {"1-of-20", "8-of-20", "20-of-20"}
     assert_same_rows(output.results.read(), [(url, *EMPTY_RECORD) for url in backlog])
+
+
+def test_the_portions_of_a_topic_stop_growing(spark, tmp_path, backlog, monkeypatch):
+    monkeypatch.setattr(cloning, "MAX_SHARES_PER_PORTION", 10)
+    records = [("users", 0, at, None, url.encode(), minute(0)) for at, url in enumerate(backlog)]
+    write_parquet(tmp_path / "topic/0.parquet", records, schemas.TOPIC_RECORDS)
+    locations = Endpoint.folder(f"{tmp_path}/topic"), f"{tmp_path}/out", f"{tmp_path}/state"
+    report.start_clone_report(spark, *locations, until_drained=True).awaitTermination()
+
+    output = ReportOutput(spark, f"{tmp_path}/out")
+    assert portions(output) == {"1-of-20", "8-of-20", "18-of-20", "20-of-20"}
+    assert_same_rows(output.results.read(), [(url, *EMPTY_RECORD) for url in backlog])
