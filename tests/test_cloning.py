@@ -7,7 +7,15 @@ from codecensus.plans import cloning
 from codecensus.plans.output import ReportOutput
 from codecensus.sources.topic import Endpoint
 from codecensus.streaming import report
-from tests.support import EMPTY_RECORD, assert_same_rows, minute, write_parquet, write_tree
+from tests.support import (
+    EMPTY_RECORD,
+    Stopped,
+    assert_same_rows,
+    minute,
+    stop_before_publishing,
+    write_parquet,
+    write_tree,
+)
 
 
 @pytest.fixture
@@ -41,3 +49,16 @@ def test_the_portions_of_a_topic_stop_growing(spark, tmp_path, backlog, monkeypa
     output = ReportOutput(spark, f"{tmp_path}/out")
     assert portions(output) == {"1-of-20", "8-of-20", "18-of-20", "20-of-20"}
     assert_same_rows(output.results.read(), [(url, *EMPTY_RECORD) for url in backlog])
+
+
+def test_a_grown_portion_keeps_its_bounds_on_restart(spark, tmp_path, backlog, monkeypatch):
+    arguments = spark, f"{tmp_path}/list.csv", f"{tmp_path}/out"
+    stop_before_publishing(monkeypatch, "results", "-8-of-20")
+    with pytest.raises(Stopped):
+        cloning.run_clone_report(*arguments)
+    monkeypatch.setattr(cloning, "PORTION_GROWTH", 3)
+    output = cloning.run_clone_report(*arguments)
+
+    assert portions(output) == {"1-of-20", "8-of-20", "20-of-20"}
+    assert_same_rows(output.results.read(), [(url, *EMPTY_RECORD) for url in backlog])
+    assert output.findings().count() == len(backlog)
