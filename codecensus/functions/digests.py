@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DIGEST_BYTES = 32
+_COMPACT_BYTES = 16
 
 
 def digest(text: Column) -> Column:
@@ -16,6 +17,18 @@ def short_key(text: Column) -> Column:
     return F.when(F.octet_length(text) < _DIGEST_BYTES, text.cast("binary")).otherwise(digest(text))
 
 
+def compact_key(text: Column) -> Column:
+    """At most 16 bytes that identify the text: itself if it fits, otherwise half of its digest."""
+    halved = F.substring(digest(text), 1, _COMPACT_BYTES)
+    return F.when(F.octet_length(text) <= _COMPACT_BYTES, text.cast("binary")).otherwise(halved)
+
+
+def as_compact_key(key: Column) -> Column:
+    """The ``compact_key`` of a text, from that key itself or from its ``short_key``."""
+    halved = F.substring(key, 1, _COMPACT_BYTES)
+    return F.when(F.octet_length(key) == _DIGEST_BYTES, halved).otherwise(compact_key(key))
+
+
 def wide_hash(value: Column) -> Column:
     """A 128-bit hash as a ``(high, low)`` struct, for where a digest per line is too slow.
 

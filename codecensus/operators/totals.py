@@ -32,8 +32,13 @@ def file_facts(files: DataFrame) -> DataFrame:
     Each file gives one row per code ``line``, and one row whose ``file`` struct holds
     everything else there is to know about it.
     """
+    return _facts(packed_facts(files), F.col("file"), ["repo_key"])
+
+
+def packed_facts(files: DataFrame) -> DataFrame:
+    """``(repo_key, code, file)``: all ``file_facts`` of a file in one row, to take less room."""
     summary = F.struct("path", *COUNTERS, "libraries", "bad_import_lines")
-    return _facts(counted_files(files), summary, ["repo_key"])
+    return counted_files(files).select("repo_key", "code", summary.alias("file"))
 
 
 def tally_facts(distinct_facts: DataFrame) -> DataFrame:

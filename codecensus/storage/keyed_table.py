@@ -1,11 +1,11 @@
 """A Parquet table that is upserted by key, all or nothing, and read only where it is asked."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from codecensus.scaling.joins import can_broadcast
+from codecensus.scaling.joins import can_broadcast, shuffle_partitions
 from codecensus.scaling.selection import RowFilter
 from codecensus.storage.filesystem import FileSystem
 from codecensus.storage.folders import BatchFolder, new_batch_name
@@ -14,6 +14,9 @@ BUCKET_BYTES = 128 << 20
 ROW_GROUP_BYTES = 8 << 20
 # The Bloom filter of a row group, by which a scan for many scattered keys can skip it.
 KEY_FILTER_BYTES = 128 << 10
+# As many keys as a task can tell apart and sort in memory, without spilling.
+KEYS_PER_TASK = 1_000_000
+KEYS_PER_BUCKET = 5_000_000
 
 _MERGED_FROM = "merged-from-"
 _BUCKET_OF = "bucket_of_"
@@ -65,6 +68,13 @@ class KeyedTable:
         if self.has_batch(batch):
             return
         self._publish(rows, batch)
+        self._compact()
+
+    def read(self, only: RowFilter | None = None) -> DataFrame:
+        """The current rows. ``only`` filters them by key at the scan, ahead of any shuffle."""
+        return self._current(self._live_batches(), only)
+
+    def _compact(self) -> None:
         live = self._live_batches()
         if len(live) > self._compact_after:
             sizes = [self._size(name) for name in live]
@@ -73,10 +83,6 @@ class KeyedTable:
                 first -= 1
             self._merge(live[first:], sum(sizes[first:]))
 
-    def read(self, only: RowFilter | None = None) -> DataFrame:
-        """The current rows. ``only`` filters them by key at the scan, ahead of any shuffle."""
-        return self._current(self._live_batches(), only)
-
     def _current(self, batches: list[str], only: RowFilter | None) -> DataFrame:
         oldest, later = self._scan(batches[:1], only), batches[1:]
         if not later:
@@ -130,9 +136,12 @@ class KeyedTable:
     def _merge(self, batches: list[str], size: int) -> None:
         self._publish(self._current(batches, None), f"{_MERGED_FROM}{_number(batches[0])}", size)
 
-    def _publish(self, rows: DataFrame, label: str, expected_bytes: int = 0) -> None:
+    def _next_name(self, label: str) -> str:
         names = self._folder.batches()
-        name = f"{_number(names[-1]) + 1 if names else 0:010d}-{label}"
+        return f"{_number(names[-1]) + 1 if names else 0:010d}-{label}"
+
+    def _publish(self, rows: DataFrame, label: str, expected_bytes: int = 0) -> None:
+        name = self._next_name(label)
         if (buckets := 1 + expected_bytes // BUCKET_BYTES) > 1:
             self._folder.publish(name, self._bucketed(rows, buckets).parquet)
             return
@@ -143,10 +152,12 @@ class KeyedTable:
     def _bucketed(self, rows: DataFrame, buckets: int) -> DataFrameWriter:
         """Rebalancing spreads the bucket of a huge repository over many tasks and files."""
         folder = f"{_BUCKET_OF}{buckets}"
+        placed = rows.withColumn(folder, self._bucket(buckets))
+        return self._sorted_into(folder, placed.hint("rebalance", folder))
+
+    def _sorted_into(self, folder: str, rows: DataFrame) -> DataFrameWriter:
         return (
-            rows.withColumn(folder, self._bucket(buckets))
-            .hint("rebalance", folder)
-            .sortWithinPartitions(folder, *self._keys)
+            rows.sortWithinPartitions(folder, *self._keys)
             .write.partitionBy(folder)
             .option("parquet.block.size", ROW_GROUP_BYTES)
             .option(f"parquet.bloom.filter.enabled#{self._keys[0]}", True)
@@ -154,6 +165,46 @@ class KeyedTable:
         )
 
 
+class KeySet(KeyedTable):
+    """A table of nothing but keys. None is stored twice, so reading needs no shuffle."""
+
+    def add(
+        self, keys: DataFrame, known: DataFrame, batch: str, handle: Callable[[DataFrame], None]
+    ) -> None:
+        """Add those ``keys`` that are not ``known``, which must hold all of them that are stored.
+
+        ``handle`` is given the new keys before they appear, and again if the job stops meanwhile.
+        One shuffle drops repeated and known keys and lays out the others. It goes by ranges, so
+        the bucket of a huge repository is spread over many tasks. A batch is added only once.
+        """
+        if self.has_batch(batch):
+            return
+        offered = keys.count()
+        buckets = 1 + offered // KEYS_PER_BUCKET
+        tasks = max(shuffle_partitions(keys), (offered + known.count()) // KEYS_PER_TASK)
+        folder = f"{_BUCKET_OF}{buckets}"
+        new = (
+            keys.withColumn("is_known", F.lit(False))
+            .unionByName(known.withColumn("is_known", F.lit(True)))
+            .withColumn(folder, self._bucket(buckets))
+            .repartitionByRange(tasks, folder, *self._keys)
+            .groupBy(folder, *self._keys)
+            .agg(F.bool_or("is_known").alias("is_known"))
+            .where(~F.col("is_known"))
+            .drop("is_known")
+        )
+
+        def write(staged: str) -> None:
+            self._sorted_into(folder, new).parquet(staged)
+            handle(self._spark.read.load(staged, "parquet", self._schema, recursiveFileLookup=True))
+
+        self._folder.publish(self._next_name(batch), write)
+        self._compact()
+
+    def _current(self, batches: list[str], only: RowFilter | None) -> DataFrame:
+        return self._scan(batches, only).drop("stored_in")
+
+
 def _number(batch_name: str) -> int:
     return int(batch_name.partition("-")[0])
 

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from codecensus import schemas
-from codecensus.functions.digests import short_key
+from codecensus.functions.digests import as_compact_key, compact_key
 from codecensus.functions.metrics import metric_columns
-from codecensus.operators.totals import TOTALS_SCHEMA, file_facts, repo_totals, tally_facts
+from codecensus.operators.totals import TOTALS_SCHEMA, packed_facts, repo_totals, tally_facts
 from codecensus.scaling.selection import only_keys
 from codecensus.sources.topic import Endpoint
-from codecensus.storage.keyed_table import KeyedTable
-from codecensus.storage.scratch import checkpointed
+from codecensus.storage.keyed_table import KeyedTable, KeySet
 from codecensus.streaming.runtime import start_stream
 
 # A file is known by its path and a line by its text, either one shortened to a digest.
@@ -36,24 +35,27 @@ def start_file_metrics(
     Files are only ever added here; ``change_metrics`` handles edits and deletions.
     """
     totals = _totals_table(spark, store_path)
-    seen = KeyedTable(spark, f"{store_path}/seen", _SEEN, _SEEN_KEYS)
+    seen = KeySet(spark, f"{store_path}/seen", _SEEN, _SEEN_KEYS)
 
     def add(facts: DataFrame, batch: str) -> None:
         touched = only_keys(facts.select("repo_key").distinct())
-        new_facts = checkpointed(facts.distinct().join(seen.read(touched), _SEEN_KEYS, "left_anti"))
-        stored = totals.read(touched)
-        lines = new_facts.withColumn("line", F.when(~F.col("is_file"), F.col("digest")))
+        # A store may have been begun with longer digests.
+        earlier = seen.read(touched).withColumn("digest", as_compact_key(F.col("digest")))
+        files = facts.select("repo_key", compact_key(F.col("file.path")).alias("digest"), "file")
+        new_files = files.join(earlier.where("is_file"), ["repo_key", "digest"], "left_anti")
+
+        def add_to_totals(new_keys: DataFrame) -> None:
+            lines = new_keys.where(~F.col("is_file")).withColumnRenamed("digest", "line")
+            tallies = tally_facts(lines.unionByName(new_files.distinct(), allowMissingColumns=True))
+            stored = totals.read(touched)
+            totals.upsert(repo_totals(stored.union(tallies.select(*stored.columns))), batch)
+
         # The totals go first: until the batch is marked as seen, it can be worked out again.
-        totals.upsert(repo_totals(stored.union(tally_facts(lines).select(*stored.columns))), batch)
-        seen.upsert(new_facts.select(*_SEEN_KEYS), batch)
-
-    facts = file_facts(source.read_stream(spark, schemas.SOURCE_FILES)).select(
-        "repo_key",
-        F.col("line").isNull().alias("is_file"),
-        short_key(F.coalesce("line", "file.path")).alias("digest"),
-        "file",
-    )
-    return start_stream(facts, add, checkpoint_path, until_drained)
+        seen.add(_seen_keys(facts), earlier, batch, add_to_totals)
+
+    facts = packed_facts(source.read_stream(spark, schemas.SOURCE_FILES))
+    code = F.array_distinct(F.coalesce("code", F.array()))
+    return start_stream(facts.withColumn("code", code), add, checkpoint_path, until_drained)
 
 
 def read_file_metrics(spark: SparkSession, store_path: str) -> DataFrame:
@@ -63,3 +65,12 @@ def read_file_metrics(spark: SparkSession, store_path: str) -> DataFrame:
 
 def _totals_table(spark: SparkSession, store_path: str) -> KeyedTable:
     return KeyedTable(spark, f"{store_path}/totals", TOTALS_SCHEMA, ["repo_key"])
+
+
+def _seen_keys(facts: DataFrame) -> DataFrame:
+    texts = F.posexplode(F.concat(F.array("file.path"), "code")).alias("place", "text")
+    return (
+        facts.select("repo_key", texts)
+        .select("repo_key", F.col("place") == 0, compact_key(F.col("text")))
+        .toDF(*_SEEN_KEYS)
+    )

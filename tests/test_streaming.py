@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from codecensus import schemas
+from codecensus.functions.digests import short_key
 from codecensus.plans.output import ReportOutput
 from codecensus.queries import intake, libraries, metrics, reports
 from codecensus.sources.git import FetchOptions
@@ -168,6 +169,30 @@ def test_files_may_land_in_any_order_and_twice(spark, odd_dir, feed):
     assert_same_rows(file_metrics.read_file_metrics(spark, output), expected)
 
 
+def test_what_has_been_seen_is_stored_once_and_in_short_keys(spark, feed):
+    long_line = "value = " + "1 + " * 20
+    files = [("r", f"{at}.py", f"{long_line}\n{long_line}{at}\n{long_line}") for at in range(4)]
+    batches = [files[:3], files[2:]]
+    output = feed(file_metrics.start_file_metrics, schemas.SOURCE_FILES, batches, stops=())
+
+    seen = spark.read.parquet(f"{output}/seen", recursiveFileLookup=True)
+    assert sorted(len(row.digest) for row in seen.collect()) == [4] * 4 + [16] * 5
+
+
+def test_a_store_with_longer_digests_is_continued(spark, tmp_path, monkeypatch):
+    code = "\n".join("x" * length for length in (1, 16, 17, 31, 32, 33))
+    files = [("r", "p" * length + ".py", code) for length in (1, 20, 40, 60)]
+    source, store = Endpoint.folder(f"{tmp_path}/inbox"), f"{tmp_path}/store"
+    for at, (rows, key) in enumerate([(files[:3], short_key), (files, file_metrics.compact_key)]):
+        monkeypatch.setattr(file_metrics, "compact_key", key)
+        write_parquet(tmp_path / f"inbox/{at}.parquet", rows, schemas.SOURCE_FILES)
+        stream = file_metrics.start_file_metrics(spark, source, store, f"{tmp_path}/c", True)
+        stream.awaitTermination()
+
+    found = file_metrics.read_file_metrics(spark, store)
+    assert_same_rows(found.select("numberOfLines", "codeDuplication"), [(24, 75.0)])
+
+
 def test_changes_count_once_wherever_the_job_is_stopped(spark, odd_dir, feed):
     batches = [odd_tables.FILE_CHANGES[:8], odd_tables.FILE_CHANGES[4:]]
     output = feed(
