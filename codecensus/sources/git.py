@@ -5,6 +5,7 @@ import tempfile
 import time
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
 from functools import partial
 from itertools import count, islice
@@ -17,7 +18,7 @@ from codecensus import schemas
 from codecensus.functions import paths, urls
 from codecensus.functions.files import utf8_text
 from codecensus.scaling.expansion import expand_together, spread_out
-from codecensus.sources.git_client import FetchError, shallow_clone
+from codecensus.sources.git_client import Clone, FetchError, empty_clone
 from codecensus.sources.tables import read_parquet
 from codecensus.storage.filesystem import mounted_path
 from codecensus.storage.scratch import temporary_folder
@@ -72,7 +73,7 @@ def repo_fetch(repos: DataFrame, table: str, options: FetchOptions = FetchOption
     tasks = spread_out(wanted, wanted.count(), CLONES_PER_TASK)
     # Tasks remove their own clones; this folder takes with it those of lost executors.
     with temporary_folder(spark, "clones") as shared_work_dir:
-        fetch = partial(_fetch_all, options, mounted_path(options.work_dir or shared_work_dir))
+        fetch = partial(fetch_all, options, mounted_path(options.work_dir or shared_work_dir))
         expand_together(tasks, fetch, FETCHED_FILES).write.parquet(table)
     return read_parquet(spark, table, FETCHED_FILES)
 
@@ -81,12 +82,22 @@ def fetch_one(
     options: FetchOptions, work_dir: str, repo_key: str, url: str | None
 ) -> Iterable[tuple]:
     """Clone one remote now, and return its rows: all of its files, or only its error."""
-    settings = (options.branch, options.protocols, options.stall_seconds, work_dir)
+    with _new_clone(options, work_dir) as clone:
+        return _fetch_into(clone, options, work_dir, repo_key, url)
+
+
+def _new_clone(options: FetchOptions, work_dir: str) -> AbstractContextManager[Clone]:
+    return empty_clone(options.branch, options.protocols, options.stall_seconds, work_dir)
+
+
+def _fetch_into(
+    clone: Clone, options: FetchOptions, work_dir: str, repo_key: str, url: str | None
+) -> Iterable[tuple]:
     for attempt in count(1):
         # The files wait here until the last has been read, on disk if they are many.
         spool = tempfile.SpooledTemporaryFile(_SPOOL_MEMORY_BYTES, dir=work_dir)
         try:
-            with shallow_clone(url, *settings) as clone:
+            with clone.holding(url):
                 for path, raw in clone.files(options.suffix):
                     marshal.dump((repo_key, path, raw.decode(errors="replace"), None), spool)
             return _spooled_rows(spool)
@@ -105,18 +116,19 @@ def _spooled_rows(spool: IO[bytes]) -> Iterator[tuple]:
             yield marshal.load(spool)
 
 
-def _fetch_all(options: FetchOptions, work_dir: str, repos: Iterator[Iterable]) -> Iterator[tuple]:
+def fetch_all(options: FetchOptions, work_dir: str, repos: Iterator[Iterable]) -> Iterator[tuple]:
     """The rows of a task's ``(repo_key, url)``, in the order in which their clones end."""
-    with ThreadPoolExecutor(options.clones_at_once) as pool:
-        running = set()
+    with ExitStack() as clones, ThreadPoolExecutor(options.clones_at_once) as pool:
+        running, idle = {}, []
         while True:
             for repo in islice(repos, options.clones_at_once - len(running)):
-                running.add(pool.submit(fetch_one, options, work_dir, *repo))
+                clone = idle.pop() if idle else clones.enter_context(_new_clone(options, work_dir))
+                running[pool.submit(_fetch_into, clone, options, work_dir, *repo)] = clone
             if not running:
                 return
-            ended, running = wait(running, return_when=FIRST_COMPLETED)
-            for clone in ended:
-                yield from clone.result()
+            for ended in wait(running, return_when=FIRST_COMPLETED).done:
+                idle.append(running.pop(ended))
+                yield from ended.result()
 
 
 def hosted_files(entries: DataFrame, branch: str = DEFAULT_BRANCH) -> DataFrame:

@@ -1,11 +1,13 @@
 import os
+import shutil
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from codecensus.session import build_session
 from tests import odd_tables
-from tests.support import write_tables
+from tests.support import write_tables, write_tree
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +42,15 @@ def odd_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """A data folder whose tables have no rows."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def git_calls(spark, tmp_path, monkeypatch):
+    """A function that counts the commands that clones have run, here and in Spark's tasks."""
+    log = tmp_path / "calls"
+    wrapper = f'#!/bin/sh\necho "$*" >> {log}\nexec {shutil.which("git")} "$@"\n'
+    (write_tree(tmp_path / "bin", {"git": wrapper}) / "git").chmod(0o755)
+    monkeypatch.setenv("PATH", str(tmp_path / "bin"), os.pathsep)
+    monkeypatch.setitem(spark.sparkContext.environment, "PATH", os.environ["PATH"])
+    commands = ("fetch", "ls-tree", "cat-file")
+    return lambda: Counter(word for word in log.read_text().split() if word in commands)

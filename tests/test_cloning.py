@@ -5,12 +5,15 @@ import pytest
 from codecensus import schemas
 from codecensus.plans import cloning
 from codecensus.plans.output import ReportOutput
+from codecensus.sources.git import FetchOptions
 from codecensus.sources.topic import Endpoint
 from codecensus.streaming import report
+from tests import repositories
 from tests.support import (
     EMPTY_RECORD,
     Stopped,
     assert_same_rows,
+    commit_tree,
     minute,
     stop_before_publishing,
     write_parquet,
@@ -62,3 +65,24 @@ def test_a_grown_portion_keeps_its_bounds_on_restart(spark, tmp_path, backlog, m
     assert portions(output) == {"1-of-20", "8-of-20", "20-of-20"}
     assert_same_rows(output.results.read(), [(url, *EMPTY_RECORD) for url in backlog])
     assert output.findings().count() == len(backlog)
+
+
+def test_a_small_remote_of_a_topic_needs_no_command_but_its_fetch(spark, tmp_path, git_calls):
+    cores = spark.sparkContext.defaultParallelism
+    remote = write_tree(tmp_path / "alpha", repositories.FILES["alpha"])
+    commit_tree(remote)
+    mirrors = [tmp_path / f"mirror{at}" for at in range(5 * cores)]
+    for mirror in mirrors:
+        mirror.symlink_to(remote)
+    urls = [mirror.as_uri() for mirror in mirrors]
+    records = [("users", 0, at, None, url.encode(), minute(0)) for at, url in enumerate(urls)]
+    write_parquet(tmp_path / "topic/0.parquet", records, schemas.TOPIC_RECORDS)
+    locations = Endpoint.folder(f"{tmp_path}/topic"), f"{tmp_path}/out", f"{tmp_path}/state"
+    fetch = FetchOptions(protocols=("file",), clones_at_once=1)
+    report.start_clone_report(spark, *locations, fetch=fetch, until_drained=True).awaitTermination()
+
+    expected = [(url, *repositories.METRICS["alpha"]) for url in urls]
+    assert_same_rows(ReportOutput(spark, f"{tmp_path}/out").results.read(), expected)
+    calls = git_calls()
+    assert (calls["fetch"], calls["ls-tree"]) == (len(urls), 0)
+    assert calls["cat-file"] <= cores

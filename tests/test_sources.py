@@ -11,9 +11,10 @@ import pytest
 from codecensus import schemas
 from codecensus.plans.report import run_checkout_report
 from codecensus.scaling import expansion
+from codecensus.sources import git_client
 from codecensus.sources.checkouts import source_tree_scan
-from codecensus.sources.git import FetchOptions, fetch_one, repo_fetch
-from codecensus.sources.git_client import FetchError, shallow_clone
+from codecensus.sources.git import FetchOptions, fetch_all, fetch_one, repo_fetch
+from codecensus.sources.git_client import FetchError, empty_clone, shallow_clone
 from codecensus.storage import scratch
 from tests import repositories
 from tests.support import assert_same_rows, commit_tree, frame, git, write_tree
@@ -100,6 +101,48 @@ def test_a_branch_that_is_named_like_the_reference_of_master_is_not_master(tmp_p
     assert list(rows) == [("r", None, None, "no_branch")]
 
 
+def fetch_in_turn(tmp_path, repos):
+    options = FetchOptions(protocols=("file",), stall_seconds=3, attempts=1, clones_at_once=1)
+    return list(fetch_all(options, str(tmp_path / "work"), iter(repos)))
+
+
+def test_no_remote_is_affected_by_those_before_it(tmp_path):
+    trees = {key: {f"{key}.py": key} for key in ("plain", "sha256", "hung", "main")}
+    trees["fork"] = {"plain.py": "plain", "sub/new.py": "new"}
+    trees["deep"] = {"d/" * 40 + "a.py": "deep"}
+    trees["wide"] = {f"{at:0200}.py": str(at) for at in range(400)}
+    roots = {key: write_tree(tmp_path / key, files) for key, files in trees.items()}
+    git(roots["sha256"], "init", "--object-format=sha256", "--initial-branch=master")
+    urls = {key: commit_tree(root) for key, root in roots.items() if key != "main"}
+    urls |= {"main": commit_tree(roots["main"], "main"), "gone": (tmp_path / "gone").as_uri()}
+    os.mkfifo(tmp_path / "hung/.git/packed-refs")
+    order = [key for other in urls for key in ("plain", other)] + ["plain"]
+
+    rows = {key: [(key, *file, None) for file in files.items()] for key, files in trees.items()}
+    errors = {"hung": "timeout", "main": "no_branch", "gone": "unreachable"}
+    rows |= {key: [(key, None, None, error)] for key, error in errors.items()}
+    fetched = fetch_in_turn(tmp_path, [(key, urls[key]) for key in order])
+    assert fetched == [row for key in order for row in rows[key]]
+    assert os.listdir(tmp_path / "work") == []
+
+
+def test_a_pack_is_removed_as_soon_as_it_has_been_read(tmp_path):
+    url = commit_tree(write_tree(tmp_path / "remote", {"a.py": "x"}))
+    with empty_clone("master", ["file"], 10, str(tmp_path / "work")) as clone:
+        with clone.holding(url):
+            assert list(clone.files(".py")) == [("a.py", b"x")]
+        left = {path.name for path in (tmp_path / "work").rglob("*") if path.is_file()}
+    assert left == {"HEAD", "FETCH_HEAD"}
+
+
+@pytest.mark.parametrize(("bound", "readers"), [("_PACKS_PER_READER", 2), ("_BYTES_PER_READER", 6)])
+def test_a_reader_holds_on_to_few_packs(tmp_path, monkeypatch, git_calls, bound, readers):
+    monkeypatch.setattr(git_client, bound, 3)
+    url = commit_tree(write_tree(tmp_path / "remote", {"a.py": "x"}))
+    assert fetch_in_turn(tmp_path, [("r", url)] * 6) == [("r", "a.py", "x", None)] * 6
+    assert git_calls() == {"fetch": 6, "cat-file": readers}
+
+
 def test_by_default_clones_lie_in_the_shared_folder_and_none_stays(
     spark, tmp_path, awkward_tree, monkeypatch
 ):
