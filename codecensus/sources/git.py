@@ -26,6 +26,7 @@ from codecensus.storage.scratch import temporary_folder
 DEFAULT_BRANCH = "master"
 FETCHED_FILES = f"{schemas.SOURCE_FILES}, fetch_error STRING"
 CLONES_PER_TASK = 100
+MAX_CLONES_PER_TASK = 500
 
 _FIRST_PAUSE_SECONDS = 1
 _SPOOL_MEMORY_BYTES = 4 << 20
@@ -44,7 +45,7 @@ class FetchOptions:
         attempts: How often a clone is tried after stalls and faults of the network.
         clones_at_once: In each task, so that waiting for one remote holds up no other.
         repos_per_portion: How many repositories a report job clones before it appends their
-            records. By default that is one task's share for each core at first, and then more.
+            records. By default that is a small share for each core at first, and then more.
         clone_url: Maps a submitted URL to the one that is cloned, for example on a mirror.
         work_dir: A mounted folder in which each task keeps its current clones. The default is
             the folder of ``spark.checkpoint.dir``; name another if that is not a mount.
@@ -70,7 +71,8 @@ def repo_fetch(repos: DataFrame, table: str, options: FetchOptions = FetchOption
     """
     spark = repos.sparkSession
     wanted = repos.select("repo_key", options.clone_url(F.col("repository_url")).alias("url"))
-    tasks = spread_out(wanted, wanted.count(), CLONES_PER_TASK)
+    clones = wanted.count()
+    tasks = spread_out(wanted, clones, _task_size(clones, spark.sparkContext.defaultParallelism))
     # Tasks remove their own clones; this folder takes with it those of lost executors.
     with temporary_folder(spark, "clones") as shared_work_dir:
         fetch = partial(fetch_all, options, mounted_path(options.work_dir or shared_work_dir))
@@ -78,6 +80,15 @@ def repo_fetch(repos: DataFrame, table: str, options: FetchOptions = FetchOption
     return read_parquet(spark, table, FETCHED_FILES)
 
 
+def _task_size(clones: int, cores: int) -> int:
+    """Each task starts its own readers and writes its own file, so a backlog gets few of them.
+
+    They come in full waves, as a last one that is partly empty would leave cores idle.
+    """
+    waves = max(1, -(-clones // (cores * MAX_CLONES_PER_TASK)))
+    return max(CLONES_PER_TASK, clones // (cores * waves))
+
+
 def fetch_one(
     options: FetchOptions, work_dir: str, repo_key: str, url: str | None
 ) -> Iterable[tuple]:

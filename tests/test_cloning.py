@@ -5,7 +5,7 @@ import pytest
 from codecensus import schemas
 from codecensus.plans import cloning
 from codecensus.plans.output import ReportOutput
-from codecensus.sources.git import FetchOptions
+from codecensus.sources.git import FetchOptions, repo_fetch
 from codecensus.sources.topic import Endpoint
 from codecensus.streaming import report
 from tests import repositories
@@ -86,3 +86,14 @@ def test_a_small_remote_of_a_topic_needs_no_command_but_its_fetch(spark, tmp_pat
     calls = git_calls()
     assert (calls["fetch"], calls["ls-tree"]) == (len(urls), 0)
     assert calls["cat-file"] <= cores
+
+
+@pytest.mark.parametrize(("per_core", "waves"), [(100, 1), (350, 1), (1100, 3)])
+def test_a_long_list_is_cloned_in_few_full_waves_of_tasks(spark, tmp_path, per_core, waves):
+    cores = spark.sparkContext.defaultParallelism
+    columns = "string(id) AS repo_key", "concat('ann/repo', id) AS repository_url"
+    fetched = repo_fetch(spark.range(per_core * cores).selectExpr(*columns), f"{tmp_path}/files")
+
+    assert len(fetched.inputFiles()) == waves * cores
+    expected = [(str(at), None, None, "unreachable") for at in range(per_core * cores)]
+    assert_same_rows(fetched, expected)
